@@ -1,0 +1,56 @@
+"""The rows of a growing table that a stored table has not taken yet."""
+
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from myolake.operators.skew import lookup_join
+from myolake.schemas import TIME
+from myolake.sources.table import Progress, Table
+
+
+def new_arrivals(
+    rows: DataFrame, arrival: str, table: Table, parts: int = 1
+) -> list[tuple[DataFrame, Progress]]:
+    """The rows that arrived after the last that `table` took, in up to `parts` successive parts.
+
+    `arrival` names a time or position that is never null and rises from load to load. Commit
+    each part with its `Progress`; the next call then starts after it. The bounds are plain
+    comparisons, so Parquet skips the earlier rows unread.
+    """
+    last = table.position(arrival)
+    if last is not None:
+        rows = rows.where(F.col(arrival) > _bound(rows, arrival, last))
+    return [(part, Progress(arrival, end)) for part, end in split_by_range(rows, arrival, parts)]
+
+
+def new_files(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows whose `file_name` does not occur in `table`."""
+    if not (table.exists() and table.folders()):
+        return rows
+    loaded = table.read().select("file_name").distinct()
+    return lookup_join(rows, loaded, ["file_name"], "anti").select(*rows.columns)
+
+
+def split_by_range(rows: DataFrame, column: str, parts: int) -> list[tuple[DataFrame, int]]:
+    """All rows, in up to `parts` equally wide ranges of a time or integer, each with its end."""
+    number = F.unix_micros(column) if _is_time(rows, column) else F.col(column)
+    low, high = rows.agg(F.min(number), F.max(number)).first()
+    if low is None:
+        return []
+    starts = sorted({low + (high + 1 - low) * part // parts for part in range(parts + 1)})
+    ranges = [(start, following - 1) for start, following in pairwise(starts)]
+
+    def within(*ends: int) -> Column:
+        return F.col(column).between(*(_bound(rows, column, end) for end in ends))
+
+    return [(rows.where(within(start, end)), end) for start, end in ranges]
+
+
+def _is_time(rows: DataFrame, column: str) -> bool:
+    return rows.schema[column].dataType == TIME
+
+
+def _bound(rows: DataFrame, column: str, position: int) -> Column:
+    return F.timestamp_micros(F.lit(position)) if _is_time(rows, column) else F.lit(position)

@@ -1,0 +1,53 @@
+"""Stored rows as a stream, for backfills and for inputs that arrive as a growing table.
+
+The rows are delivered unchanged to an inbox folder in a few parts, and the stream reads them
+from there in that order. Replaying into the same inbox again delivers only what is new.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from myolake.session import shuffle_width
+from myolake.sources.arrivals import new_arrivals, new_files, split_by_range
+from myolake.sources.filesystem import Folder
+from myolake.sources.table import Table, TableSpec
+
+DELIVERIES = 3
+
+# A batch is one delivery, or less if that would exceed this many bytes for each shuffle task.
+_BATCH_BYTES_PER_TASK = 128 * 2**20
+
+
+def replay(rows: DataFrame, arrival: str, inbox: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """`rows` as a stream, in the order of their `arrival` time or position."""
+    table = _open(inbox, rows)
+    for part, progress in new_arrivals(rows, arrival, table, deliveries):
+        table.append(part, progress)
+    return _stream(table)
+
+
+def replay_files(lines: DataFrame, inbox: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """`lines` as a stream in which the lines of one `file_name` are delivered together."""
+    table = _open(inbox, lines)
+    waiting = new_files(lines, table).withColumn("turn", F.xxhash64("file_name"))
+    for part, _ in split_by_range(waiting, "turn", deliveries):
+        table.append(part)
+    return _stream(table)
+
+
+def _open(inbox: str, rows: DataFrame) -> Table:
+    table = Table(rows.sparkSession, inbox, TableSpec("inbox", rows.schema))
+    table.create()
+    return table
+
+
+def _stream(table: Table) -> DataFrame:
+    # Naming the committed folders keeps the remains of a failed delivery out of the stream.
+    folders = table.folders()
+    largest = max(map(Folder(table.spark, table.path).size, folders), default=1)
+    batch_bytes = min(largest, _BATCH_BYTES_PER_TASK * shuffle_width(table.spark))
+    return (
+        table.spark.readStream.schema(table.spec.schema)
+        .option("maxBytesPerTrigger", batch_bytes)
+        .parquet(f"{table.path}/{{{','.join(folders) or 'nothing'}}}")
+    )
