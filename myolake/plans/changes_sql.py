@@ -12,14 +12,20 @@ from myolake.plans.shared_sql import (
 
 _AGE_BYTES = f"TRY(hex(from_base64(nullif({json_text('doc', 'age.value')}, ''))))"
 
+_UNSCALED_AGE = f"""list_reduce(
+    list_transform(regexp_extract_all({_AGE_BYTES}, '..'), lambda b: ('0x' || b)::INT),
+    lambda total, b: total * 256 + b,
+    CASE WHEN {_AGE_BYTES} >= '8' THEN -1 ELSE 0 END::HUGEINT)"""
+
+_AGE_SCALE = json_integer("doc", "age.scale")
+
+# Thousandths cut toward zero are all that rounding half up to hundredths looks at.
+_AGE_THOUSANDTHS = f"""{_UNSCALED_AGE} * ('1' || repeat('0', 3 - {_AGE_SCALE}))::HUGEINT
+    // ('1' || repeat('0', {_AGE_SCALE} - 3))::HUGEINT"""
+
 _AGE = f"""CASE json_type(doc, '$.age')
     WHEN 'VARCHAR' THEN {cast_if("(doc->>'$.age')", PLAIN_DECIMAL, "DECIMAL(5,2)")}
-    WHEN 'OBJECT' THEN TRY_CAST(
-        list_reduce(
-            list_transform(regexp_extract_all({_AGE_BYTES}, '..'), lambda b: ('0x' || b)::INT),
-            lambda total, b: total * 256 + b,
-            CASE WHEN {_AGE_BYTES} >= '8' THEN -1 ELSE 0 END::HUGEINT)::VARCHAR
-        || 'e' || -({json_integer("doc", "age.scale")}) AS DECIMAL(5,2))
+    WHEN 'OBJECT' THEN TRY_CAST(TRY_CAST({_AGE_THOUSANDTHS} AS INT) * 0.001 AS DECIMAL(5,2))
     ELSE TRY_CAST(doc->>'$.age' AS DECIMAL(5,2)) END"""
 
 
