@@ -46,7 +46,7 @@ def merge_into_days(
 ) -> None:
     """Add `signals` to the daily table, once for each `progress`. Other days are not rewritten."""
     days.merge(
-        session_pieces(signals, gap),
+        session_pieces(signals, gap, with_muscles=True),
         lambda stored, pieces: revise_days(stored, pieces, as_of, gap),
         progress,
     )

@@ -7,6 +7,8 @@ refuse the first and keep the second apart, so they split records with these exp
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from myolake.functions.evaluation import fence
+
 # A field holds no double quote, or is wholly enclosed in double quotes with inner ones doubled.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
@@ -14,13 +16,12 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 def split_record(record: Column, width: int) -> Column:
     """The fields of `record`, still quoted; null unless there are `width` well-quoted ones.
 
-    The result is a one-row generator, so give it a column of its own. That keeps Catalyst from
-    copying the split into every later filter.
+    The result is behind a `fence`.
     """
     well_formed = record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
     fields = F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-    return F.explode(F.array(F.when(well_formed, fields)))
+    return fence(F.when(well_formed, fields))
 
 
 def unquote(field: Column) -> Column:

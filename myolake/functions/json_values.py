@@ -1,45 +1,53 @@
 """Typed access to JSON documents.
 
-`from_json` turns a number into text where text is expected, which hides mistyped keys. These
-functions go through Spark's variant type instead, and give null unless a value has the JSON type
-asked for.
+`from_json` turns a number into text where text is expected, which hides mistyped keys. Here the
+declared keys are read as variants instead, and each `as_*` function gives null unless its value
+has the JSON type asked for.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from myolake.functions.evaluation import bind, fence
 from myolake.functions.numbers import parse_rounded_decimal
 from myolake.functions.text import matches
 from myolake.schemas import DECIMAL
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 _BASE64 = "(?=.)(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?"
 
 
-def parse_object(text: Column) -> Column:
-    """The keys and values of a JSON object; null if `text` is anything else or repeats a key.
+def parse_object(text: Column, keys: Iterable[str]) -> Column:
+    """A struct with the values of `keys`; null unless `text` is exactly one JSON object.
 
-    The result is a one-row generator, so give it a column of its own. That keeps Catalyst from
-    copying the parse into every later filter.
+    An absent key is null, unlike one that holds JSON `null`. The result is behind a `fence`.
     """
-    # Spark ignores whatever follows the first value. Inside an array that ends in a known mark,
-    # trailing text is a syntax error or displaces the mark.
+    # Spark ignores whatever follows the first value. Inside this frame, trailing text is a syntax
+    # error, adds an item or cuts off the mark.
     mark = F.octet_length(text)
-    framed = F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))
+    framed = F.concat(F.lit('{"items":['), text, F.lit('],"mark":'), mark.cast("string"), F.lit("}"))
+    layout = f"items array<{_variants(keys)}>, mark int, broken string"
 
-    def only_object(items: Column) -> Column:
-        alone = (F.array_size(items) == 2) & (as_integer(F.get(items, 1)) == mark)
-        return F.when(alone, as_object(F.get(items, 0)))
+    def only_item(frame: Column) -> Column:
+        intact = frame["broken"].isNull() & (frame["mark"] == mark)
+        return F.when(intact & (F.array_size(frame["items"]) == 1), frame["items"][0])
 
-    return F.explode(F.transform(F.array(as_array(F.try_parse_json(framed))), only_object))
+    return fence(bind(F.from_json(framed, layout, _STRICT_JSON), only_item))
 
 
-def as_object(value: Column) -> Column:
-    """A JSON object as a map from key to value."""
-    return value.try_cast("map<string,variant>")
+def as_object(value: Column, keys: Iterable[str]) -> Column:
+    """A JSON object, as a struct with the values of `keys`."""
+    return value.try_cast(_variants(keys))
 
 
 def as_array(value: Column) -> Column:
-    """A JSON array as an array of values."""
+    """A JSON array, as an array of values."""
     return value.try_cast("array<variant>")
 
 
@@ -69,11 +77,15 @@ def as_decimal(value: Column) -> Column:
     Change capture writes a decimal as a number, as plain decimal text, or as an object whose
     `value` is a base64 big-endian two's-complement integer to be divided by 10^`scale`.
     """
-    parts = as_object(value)
-    return (
-        F.when(_is_number(value), value.try_cast(DECIMAL))
-        .when(parts.isNotNull(), _unscale(as_text(parts["value"]), as_integer(parts["scale"])))
-        .otherwise(parse_rounded_decimal(as_text(value)))
+
+    def decode(parts: Column) -> Column:
+        digits = bind(as_text(parts["value"]), _base64_to_hex)
+        return bind(digits, lambda bound: _unscale(bound, as_integer(parts["scale"])))
+
+    return F.coalesce(
+        F.when(_is_number(value), value.try_cast(DECIMAL)),
+        bind(as_text(value), parse_rounded_decimal),
+        bind(as_object(value, ["scale", "value"]), decode),
     )
 
 
@@ -89,16 +101,24 @@ def quote(text: Column) -> Column:
     # Spark writes the hexadecimal digits of an escape in upper case; the mart uses lower case.
     pieces = F.regexp_extract_all(quoted, F.lit(r"(\\u.{4}|\\.|[^\\]+)"))
     lowered = F.transform(pieces, lambda p: F.when(p.startswith("\\u"), F.lower(p)).otherwise(p))
-    return F.when(quoted.contains("\\u"), F.array_join(lowered, "")).otherwise(quoted)
+    plain = F.concat(F.lit('"'), text, F.lit('"'))
+    return F.when(text.rlike(r'["\\\x00-\x1f]'), F.array_join(lowered, "")).otherwise(plain)
+
+
+def _variants(keys: Iterable[str]) -> str:
+    return f"struct<{', '.join(f'`{key}` variant' for key in keys)}>"
 
 
 def _is_number(value: Column) -> Column:
     return F.schema_of_variant(value).rlike("^(?:BIGINT|DECIMAL|DOUBLE)")
 
 
-def _unscale(encoded: Column, scale: Column) -> Column:
+def _base64_to_hex(text: Column) -> Column:
+    return F.when(matches(text, _BASE64), F.hex(F.unbase64(text)))
+
+
+def _unscale(digits: Column, scale: Column) -> Column:
     """Exact for integers of up to 38 digits; longer ones are divided in double precision."""
-    digits = F.when(matches(encoded, _BASE64), F.hex(F.unbase64(encoded)))
     octets = F.regexp_extract_all(digits, F.lit("(..)"))
     sign = F.when(digits >= "8", -1).otherwise(0)
 

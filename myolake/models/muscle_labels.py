@@ -1,46 +1,53 @@
 """Telling the muscle from a signal's prosthesis type and measurements.
 
-Naive Bayes over binned measurements trains in one aggregation, however many signals there are.
-Spikes and missing values fall into bins of their own instead of distorting a mean.
+Measurements are binned, so spikes and missing values get bins of their own instead of distorting
+a mean. Signals with the same type and bins look alike to the model. Naive Bayes is therefore
+trained on counts per such cell and applied once per cell, not once per signal.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MEASUREMENTS = ("signal_frequency", "signal_duration", "signal_amplitude")
+from myolake.operators.skew import lookup_join
+from myolake.session import materialize
+
+_CELL = ["type_bin", "frequency_bin", "duration_bin", "amplitude_bin"]
 
 # Bins per factor of e, so that each is about 10% wider than the one before.
 _BIN_DENSITY = 10
 
+# The bin of measurements that are missing, zero or negative.
+_UNUSABLE = -1000
+
 
 def train_muscle_model(signals: DataFrame) -> PipelineModel:
     """Learn `muscle_group` from the signals that have one."""
-    labelled = _binned(signals.where(F.col("muscle_group").isNotNull()))
-    indexer = StringIndexer(inputCol="muscle_group", outputCol="label").fit(labelled)
-    if not indexer.labels:
+    labelled = _with_cell(signals.where(F.col("muscle_group").isNotNull()))
+    counts = materialize(labelled.groupBy(*_CELL, "muscle_group").count())
+    if counts.isEmpty():
         raise ValueError("There are no labelled signals to learn from.")
-    inputs = ["prosthesis_type", *(f"{name}_bin" for name in _MEASUREMENTS)]
+    indexer = StringIndexer(inputCol="muscle_group", outputCol="label").fit(counts)
     stages = [
-        FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=2**13),
-        NaiveBayes(smoothing=0.01, probabilityCol="", rawPredictionCol=""),
+        FeatureHasher(inputCols=_CELL, categoricalCols=_CELL, outputCol="features", numFeatures=8192),
+        NaiveBayes(weightCol="count", smoothing=0.01, probabilityCol="", rawPredictionCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_muscle", labels=indexer.labels),
     ]
-    # Spark ML allows no empty label in column metadata, so only the numbers are passed on.
-    numbered = indexer.transform(labelled).withMetadata("label", {})
-    return Pipeline(stages=stages).fit(numbered)
+    return Pipeline(stages=stages).fit(indexer.transform(counts))
 
 
 def predict_muscles(model: PipelineModel, signals: DataFrame) -> DataFrame:
     """Add `predicted_muscle` to every signal. Its own label plays no part."""
-    return model.transform(_binned(signals)).select(*signals.columns, "predicted_muscle")
+    placed = _with_cell(signals)
+    verdicts = model.transform(placed.select(*_CELL).distinct()).select(*_CELL, "predicted_muscle")
+    return lookup_join(placed, verdicts, _CELL, "inner").select(*signals.columns, "predicted_muscle")
 
 
-def _binned(signals: DataFrame) -> DataFrame:
-    def bin_of(name: str):
-        number = F.floor(F.log(name) * _BIN_DENSITY).cast("string")
-        return F.coalesce(number, F.lit("unusable"))
+def _with_cell(signals: DataFrame) -> DataFrame:
+    def bin_of(name: str) -> Column:
+        return F.coalesce(F.floor(F.log(name) * _BIN_DENSITY), F.lit(_UNUSABLE))
 
-    return signals.withColumns({f"{name}_bin": bin_of(name) for name in _MEASUREMENTS})
+    measurements = map(bin_of, ("signal_frequency", "signal_duration", "signal_amplitude"))
+    return signals.withColumns(dict(zip(_CELL, [F.xxhash64("prosthesis_type"), *measurements])))

@@ -14,6 +14,17 @@ from myolake.operators.reports import reports_for
 from myolake.operators.skew import lookup_join
 from myolake.session import materialize
 
+_CLAIMS = (
+    "sub",
+    "id",
+    "preferred_username",
+    "email",
+    "default_email",
+    "roles",
+    "user_id",
+    "crm_user_id",
+)
+
 
 def principals(logins: DataFrame) -> DataFrame:
     """The typed identity of each sign-in whose `claims` are a JSON object.
@@ -23,22 +34,22 @@ def principals(logins: DataFrame) -> DataFrame:
     """
     claims = F.col("keys")
 
-    def claim(name: str, stand_in: str) -> Column:
-        return F.when(F.map_contains_key(claims, name), claims[name]).otherwise(claims[stand_in])
+    def text(*names: str) -> Column:
+        return as_text(F.coalesce(*(claims[name] for name in names)))
 
     roles = F.array_compact(F.transform(as_array(claims["roles"]), as_text))
     return (
-        logins.withColumn("keys", parse_object(F.col("claims")))
+        logins.withColumn("keys", parse_object(F.col("claims"), _CLAIMS))
         .where(claims.isNotNull())
         .select(
             "login_id",
             "seen_at",
-            as_text(claim("sub", "id")).alias("principal_id"),
-            as_text(claims["preferred_username"]).alias("username"),
-            as_text(claim("email", "default_email")).alias("email"),
+            text("sub", "id").alias("principal_id"),
+            text("preferred_username").alias("username"),
+            text("email", "default_email").alias("email"),
             F.coalesce(roles, F.array()).alias("roles"),
-            F.coalesce(parse_integer(as_text(claims["user_id"])), F.lit(0)).alias("user_id"),
-            parse_integer(as_text(claims["crm_user_id"])).alias("crm_user_id"),
+            F.coalesce(parse_integer(text("user_id")), F.lit(0)).alias("user_id"),
+            parse_integer(text("crm_user_id")).alias("crm_user_id"),
         )
         .fillna("")
     )

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from myolake.functions.evaluation import fence
 from myolake.functions.json_values import (
     as_decimal,
     as_integer,
@@ -19,7 +20,16 @@ from myolake.functions.json_values import (
 )
 from myolake.functions.text import strip
 from myolake.functions.times import whole_seconds
-from myolake.schemas import BOOLEAN, CUSTOMER_TEXT_LIMITS, CUSTOMER_VERSION, INT, LONG, TEXT, schema
+from myolake.schemas import (
+    BOOLEAN,
+    CUSTOMER,
+    CUSTOMER_TEXT_LIMITS,
+    CUSTOMER_VERSION,
+    INT,
+    LONG,
+    TEXT,
+    schema,
+)
 
 # What is captured, and the start of its topic names: <prefix>.<schema>.<table>.
 TOPIC_PREFIX = "dbz"
@@ -33,6 +43,8 @@ ROUTED_CHANGE = schema(
     envelope_id=LONG, topic=TEXT, op=TEXT, seq=LONG, row_id=LONG, deleted=BOOLEAN, message=TEXT
 )
 
+_ENVELOPE_KEYS = ("before", "after", "source", "op")
+_SOURCE_KEYS = ("schema", "table", "lsn")
 _MARKER_KEYS = ("op", "seq", "__deleted")
 
 
@@ -82,7 +94,7 @@ def versions_from_messages(messages: DataFrame) -> DataFrame:
     row = F.col("row")
     changes = (
         lines.where(strip(F.col("raw_text")) != "")
-        .withColumn("row", parse_object(F.col("raw_text")))
+        .withColumn("row", parse_object(F.col("raw_text"), [*CUSTOMER.names, *_MARKER_KEYS]))
         .withColumns(
             {
                 "line_no": F.col("index") + 1,
@@ -97,12 +109,13 @@ def versions_from_messages(messages: DataFrame) -> DataFrame:
 
 def _open_envelopes(envelopes: DataFrame, tables: Sequence[str]) -> DataFrame:
     """The row changes of `tables` and the unreadable envelopes. Null ones only mark deletes."""
-    body = F.col("body")
-    source = as_object(body["source"])
+    body, source = F.col("body"), F.col("source")
     deleted = as_text(body["op"]) == "d"
+    image = F.when(deleted, body["before"]).otherwise(body["after"])
     opened = (
         envelopes.dropna(subset=["envelope"])
-        .withColumn("body", parse_object(F.col("envelope")))
+        .withColumn("body", parse_object(F.col("envelope"), _ENVELOPE_KEYS))
+        .withColumn("source", fence(as_object(body["source"], _SOURCE_KEYS)))
         .withColumns(
             {
                 "readable": body.isNotNull(),
@@ -111,7 +124,8 @@ def _open_envelopes(envelopes: DataFrame, tables: Sequence[str]) -> DataFrame:
                 "seq": as_integer(source["lsn"]),
                 "op": as_text(body["op"]),
                 "deleted": deleted,
-                "row": as_object(F.when(deleted, body["before"]).otherwise(body["after"])),
+                "image": image,
+                "row": as_object(image, [*CUSTOMER.names, *_MARKER_KEYS]),
             }
         )
     )
@@ -129,8 +143,9 @@ def _flat_message() -> Column:
     copied = F.when(F.col("deleted"), F.get_json_object("envelope", "$.before")).otherwise(
         F.get_json_object("envelope", "$.after")
     )
-    rebuilt = F.to_json(F.map_filter("row", lambda key, _: ~key.isin(*_MARKER_KEYS)))
-    clashes = F.arrays_overlap(F.map_keys("row"), F.lit(list(_MARKER_KEYS)))
+    entries = F.col("image").try_cast("map<string,variant>")
+    rebuilt = F.to_json(F.map_filter(entries, lambda key, _: ~key.isin(*_MARKER_KEYS)))
+    clashes = F.coalesce(*(F.col("row")[key] for key in _MARKER_KEYS)).isNotNull()
     fields = F.coalesce(F.when(~clashes, copied), rebuilt)
     markers = F.to_json(
         F.struct("op", "seq", F.col("deleted").cast("string").alias("__deleted")),

@@ -3,11 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from myolake.functions.evaluation import bind
 from myolake.functions.text import ascii_lower, digits_only, null_if_empty, strip
 from myolake.operators.components import connect_by_keys
 from myolake.operators.skew import lookup_join
 from myolake.session import materialize
 
+# The details that confirm a nearly equal name, and those that confirm a single equal word.
+_CONFIRM_NAME = (["email"], ["phone"], ["address"], ["age", "gender", "country"])
+_CONFIRM_WORD = (["email", "age"], ["phone", "age"], ["address", "age"])
+
+# Shorter forms of a name are initials or placeholders such as "NA".
+_SHORTEST_FORM = 3
+
 # What each agreement adds to a match score. Name similarity, from 0 to 1, supplies the rest.
 _WEIGHTS = {"email": 0.25, "phone": 0.15, "address": 0.1, "age": 0.1}
 
@@ -43,26 +51,26 @@ def probable_duplicates(customers: DataFrame) -> DataFrame:
     Matching records share a key, so no pairs are compared and no common name or placeholder phone
     has to be skipped. Matches chain; each record is scored against the first of its chain.
     """
+    words = F.regexp_extract_all(F.lower("name"), F.lit(r"([\p{L}\p{M}]+)"))
     people = materialize(
         customers.select(
-            "id",
-            "name",
-            "age",
-            F.regexp_extract_all(F.lower("name"), F.lit(r"([\p{L}\p{M}]+)")).alias("words"),
+            *("id", "name", "age"),
+            words.alias("words"),
             _email().alias("email"),
             _phone().alias("phone"),
             *(_bare(name).alias(name) for name in ("address", "gender", "country")),
-        ).withColumn("letters", F.array_join("words", ""))
+        )
     )
     groups = connect_by_keys(_match_keys(people), ["name_key", "detail_key"])
     later = materialize(people.join(groups.where(F.col("id") != F.col("group_id")), "id"))
+    leaders = later.select("group_id").distinct()
     first = people.select(F.col("id").alias("group_id"), F.struct("*").alias("first"))
+    pairs = lookup_join(later, first.join(leaders, "group_id", "semi"), ["group_id"], "inner")
 
-    longer = F.greatest(F.length("letters"), F.length("first.letters"))
-    similarity = 1 - F.levenshtein("letters", "first.letters") / longer
+    similarity = _name_similarity(F.col("words"), F.col("first.words"))
     same = {c: F.coalesce(F.col(c) == F.col(f"first.{c}"), F.lit(False)) for c in _WEIGHTS}
     agreement = sum(weight * same[column].cast("int") for column, weight in _WEIGHTS.items())
-    return lookup_join(later, first, ["group_id"], "inner").select(
+    return pairs.select(
         F.col("id").alias("user_id"),
         F.col("group_id").alias("same_as_id"),
         "name",
@@ -74,26 +82,44 @@ def probable_duplicates(customers: DataFrame) -> DataFrame:
 
 
 def _match_keys(people: DataFrame) -> DataFrame:
-    """Each form of a name beside each detail that may confirm it."""
-    letters = F.col("letters")
-    # Two names that differ by a wrong, missing or swapped letter are equal once each drops one.
-    shortened = F.transform(
-        F.sequence(F.lit(1), F.length(letters) + 1),
-        lambda position: F.overlay(letters, F.lit(""), position, 1),
+    """Each form of a name beside each detail that may confirm it.
+
+    Most details belong to one record alone, and are dropped before names are multiplied.
+    """
+    rules = [*_CONFIRM_NAME, *_CONFIRM_WORD]
+    listed = F.posexplode(F.array(*map(_detail_key, rules))).alias("rule", "detail_key")
+    details = people.select("id", "words", listed).dropna(subset=["detail_key"])
+    shared = details.groupBy("detail_key").count().where("count > 1").drop("count")
+
+    forms = F.when(F.col("rule") < len(_CONFIRM_NAME), _spellings()).otherwise(F.col("words"))
+    telling = F.array_distinct(F.filter(forms, lambda form: F.length(form) >= _SHORTEST_FORM))
+    return (
+        lookup_join(details, shared, ["detail_key"], "semi")
+        .withColumn("form", F.explode(telling))
+        .select("id", F.xxhash64("form").alias("name_key"), "detail_key")
     )
-    spellings = F.array_append(shortened, F.array_join(F.sort_array("words"), ""))
-    contacts = [["email"], ["phone"], ["address"]]
-
-    def keys(forms: Column, details: list[list[str]]) -> DataFrame:
-        telling = F.array_distinct(F.filter(forms, lambda form: F.length(form) > 1))
-        known = F.array_compact(F.array(*map(_detail_key, details)))
-        by_form = people.select("id", known.alias("details"), F.explode(telling).alias("form"))
-        return by_form.select(
-            "id", F.xxhash64("form").alias("name_key"), F.explode("details").alias("detail_key")
-        )
 
-    by_spelling = keys(spellings, [*contacts, ["age", "gender", "country"]])
-    return by_spelling.union(keys(F.col("words"), [[*contact, "age"] for contact in contacts]))
+
+def _spellings() -> Column:
+    """A name in full, with its words sorted, and without each of its letters in turn.
+
+    Names that differ by a wrong, missing or swapped letter have one of these forms in common.
+    """
+
+    def shortened(letters: Column) -> Column:
+        positions = F.sequence(F.lit(1), F.length(letters) + 1)
+        return F.transform(positions, lambda position: F.overlay(letters, F.lit(""), position, 1))
+
+    reordered = F.array_join(F.sort_array("words"), "")
+    return F.array_append(bind(F.array_join("words", ""), shortened), reordered)
+
+
+def _name_similarity(words: Column, others: Column) -> Column:
+    """One less the share of letters to edit, in the given or in sorted word order."""
+    mine, theirs = F.array_join(words, ""), F.array_join(others, "")
+    reordered = [F.array_join(F.sort_array(name), "") for name in (words, others)]
+    edits = F.least(F.levenshtein(mine, theirs), F.levenshtein(*reordered))
+    return 1 - edits / F.greatest(F.length(mine), F.length(theirs))
 
 
 def _detail_key(columns: list[str]) -> Column:

@@ -2,7 +2,7 @@
 
 A session is a user's signals within one UTC day that follow each other by at most the gap.
 Signals are first aggregated into slots as long as the gap, which cannot contain a break. Only
-these pieces are sorted, so with the default gap a window holds at most 48 rows, however many
+these pieces are sorted, so with the default gap a window holds 48 slots at most, however many
 signals the user sends. A stored session is a piece too, which is how late signals are merged in.
 """
 
@@ -25,8 +25,10 @@ USER_DAY = ("user_id", "report_date")
 SESSION = schema(session_start=TIME, session_end=TIME, signal_count=LONG, total_duration=LONG)
 SESSION_WITH_MUSCLES = schema(SESSION, muscles=ArrayType(TEXT))
 
-# How the measures of two pieces combine into those of a longer one.
+# How the columns of two pieces combine into those of a longer one.
 _COMBINE = {
+    "session_start": F.min,
+    "session_end": F.max,
     "signal_count": F.sum,
     "total_duration": F.sum,
     "muscles": union_of_labels,
@@ -34,23 +36,26 @@ _COMBINE = {
 }
 
 
-def session_pieces(signals: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+def session_pieces(
+    signals: DataFrame, gap: timedelta = SESSION_GAP, with_muscles: bool = False
+) -> DataFrame:
     """Unbroken pieces of sessions. Signals without a user or a time are left out."""
+    keys = ["user_id", utc_date("signal_time").alias("report_date"), floor_time("signal_time", gap)]
+    columns = [*USER_DAY, *SESSION.names]
+    if with_muscles:
+        # Grouping by muscle keeps this a hash aggregation; collecting a set would sort the signals.
+        keys.append("muscle_group")
+        columns.append(F.expr("nvl2(muscle_group, array(muscle_group), array()) AS muscles"))
     return (
         signals.dropna(subset=["user_id", "signal_time"])
-        .groupBy(
-            "user_id",
-            utc_date("signal_time").alias("report_date"),
-            floor_time("signal_time", gap).alias("slot"),
-        )
+        .groupBy(*keys)
         .agg(
             F.min("signal_time").alias("session_start"),
             F.max("signal_time").alias("session_end"),
             F.count("*").alias("signal_count"),
             duration_sum().alias("total_duration"),
-            F.collect_set("muscle_group").alias("muscles"),
         )
-        .drop("slot")
+        .select(*columns)
     )
 
 
@@ -58,41 +63,24 @@ def join_pieces(
     pieces: DataFrame, gap: timedelta = SESSION_GAP, keys: Sequence[str] = USER_DAY
 ) -> DataFrame:
     """Join the pieces of a key that overlap or lie at most `gap` apart, and number the results."""
-    reach = F.max("session_end").over(earlier_rows(keys, "session_start"))
-    continues = micros_between(reach, "session_start") <= micros(gap)
-    in_order = Window.partitionBy(*keys).orderBy("session_start")
     measures = [_COMBINE[name](name).alias(name) for name in pieces.columns if name in _COMBINE]
-    return (
-        pieces.withColumn("opens", F.when(continues, 0).otherwise(1))
-        .withColumn("session_no", F.sum("opens").over(in_order).cast("int"))
-        .groupBy(*keys, "session_no")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            *measures,
-        )
-    )
+    return _with_session_no(pieces, gap, keys).groupBy(*keys, "session_no").agg(*measures)
 
 
-def sessionize(signals: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """One row per session, with its user, date, number, span, size and muscles."""
-    return join_pieces(session_pieces(signals, gap), gap)
+def sessionize(
+    signals: DataFrame, gap: timedelta = SESSION_GAP, with_muscles: bool = False
+) -> DataFrame:
+    """One row per session, with its user, date, number, span, size and, if asked, `muscles`."""
+    return join_pieces(session_pieces(signals, gap, with_muscles), gap)
 
 
-def roll_up_days(sessions: DataFrame, as_of: datetime, *aggregates: Column) -> DataFrame:
-    """One daily report row per user and day, followed by `aggregates` over its sessions.
+def daily_rows(signals: DataFrame, as_of: datetime, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """One daily report row per user and day.
 
     `avg_duration` is the time per session. Signals carry no accuracy, so that stays null.
     """
-    return sessions.groupBy(*USER_DAY).agg(
-        F.sum("signal_count").alias("total_signals"),
-        (F.sum("total_duration") / F.count("*")).alias("avg_duration"),
-        F.array_join(union_of_labels("muscles"), ",").alias("muscle_groups"),
-        F.count("*").alias("session_count"),
-        F.lit(None).cast(DOUBLE).alias("avg_accuracy"),
-        F.lit(as_of).alias("created_at"),
-        *aggregates,
-    )
+    pieces = session_pieces(signals, gap, with_muscles=True)
+    return _roll_up(_with_session_no(pieces, gap, USER_DAY), as_of)
 
 
 def revise_days(
@@ -105,10 +93,30 @@ def revise_days(
     """
     earlier = stored.select(*USER_DAY, F.inline("sessions"), "revision")
     sessions = join_pieces(earlier.unionByName(pieces.withColumn("revision", F.lit(0))), gap)
-    days = roll_up_days(
+    days = _roll_up(
         sessions,
         as_of,
         F.sort_array(F.collect_list(F.struct(*SESSION_WITH_MUSCLES.names))).alias("sessions"),
         (F.max("revision") + 1).alias("revision"),
     )
     return days.select(*DAILY_REPORT.names, "sessions", "revision")
+
+
+def _with_session_no(pieces: DataFrame, gap: timedelta, keys: Sequence[str]) -> DataFrame:
+    reach = F.max("session_end").over(earlier_rows(keys, "session_start"))
+    opens = F.when(micros_between(reach, "session_start") <= micros(gap), 0).otherwise(1)
+    opened = F.sum("opens").over(Window.partitionBy(*keys).orderBy("session_start"))
+    return pieces.withColumn("opens", opens).withColumn("session_no", opened.cast("int"))
+
+
+def _roll_up(numbered: DataFrame, as_of: datetime, *aggregates: Column) -> DataFrame:
+    sessions = F.max("session_no").cast(LONG)
+    return numbered.groupBy(*USER_DAY).agg(
+        F.sum("signal_count").alias("total_signals"),
+        (F.sum("total_duration") / sessions).alias("avg_duration"),
+        F.array_join(union_of_labels("muscles"), ",").alias("muscle_groups"),
+        sessions.alias("session_count"),
+        F.lit(None).cast(DOUBLE).alias("avg_accuracy"),
+        F.lit(as_of).alias("created_at"),
+        *aggregates,
+    )

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from myolake.session import shuffle_width
+from myolake.session import broadcast_limit, materialize, shuffle_width
 
 SALT = "_salt"
 
@@ -16,10 +17,34 @@ _SLICES_PER_TASK = 4
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on `keys`, with null equal to null. The key columns come from `left`."""
     aliases = {key: f"_right_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join large, skewed `facts` to a `lookup` of any size that has few rows per key.
+
+    `how` is `inner`, `left`, `semi` or `anti`. The lookup is computed and measured first. If it
+    is within the session's broadcast limit, the facts are not shuffled at all; otherwise their
+    hot keys are salted. Adaptive execution does neither here: it learns the size only after it
+    has shuffled the facts, and it cannot split a join whose other side is an aggregation.
+    """
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"A salted {how} join would repeat lookup rows.")
+    lookup = materialize(lookup)
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    facts, lookup = salt_hot_keys(facts, lookup, keys)
+    return facts.join(lookup, [*keys, SALT], how).drop(SALT)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the measured size of `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = broadcast_limit(rows.sparkSession)
+    size = f"coalesce(sum({' + '.join(map(_field_bytes, rows.schema))}), 0)"
+    return limit >= 0 and rows.selectExpr(size).first()[0] <= limit
+
+
 def heavy_keys(rows: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
     """The keys that hold at least one in `one_in` rows, with `key_rows` and `all_rows`.
 
@@ -52,18 +77,6 @@ def salt_hot_keys(
     return salted(facts, one_slice), salted(lookup, every_slice)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join skewed `facts` to a `lookup` of any size that has few rows per key.
-
-    `how` is `inner`, `left`, `semi` or `anti`. Adaptive execution cannot split a skewed join
-    whose other side comes straight from an aggregation, which is why the keys are salted here.
-    """
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"A salted {how} join would repeat lookup rows.")
-    facts, lookup = salt_hot_keys(facts, lookup, keys)
-    return facts.join(lookup, [*keys, SALT], how).drop(SALT)
-
-
 def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sorted partitions of similar size whose key ranges meet at most at their ends."""
     ranged = rows.withColumn(SALT, _scatter(rows)).repartitionByRange(*keys, SALT)
@@ -73,3 +86,13 @@ def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _scatter(rows: DataFrame) -> Column:
     """A hash that also parts exact copies, yet is the same when a lost task is run again."""
     return F.xxhash64(F.spark_partition_id(), *rows.columns)
+
+
+def _field_bytes(field: StructField) -> str:
+    """SQL for a generous estimate of the bytes that a value takes in a broadcast table."""
+    value = f"`{field.name}`"
+    if not isinstance(field.dataType, AtomicType):
+        return f"16L + 4L * coalesce(octet_length(to_json({value})), 0)"
+    if isinstance(field.dataType, StringType | BinaryType):
+        return f"24L + coalesce(octet_length({value}), 0)"
+    return "16L"

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from myolake.functions.evaluation import bind, fence
 from myolake.functions.json_values import as_boolean, as_integer, as_number, as_text, parse_object
 from myolake.functions.times import iso_text, parse_iso_time, utc_date
 from myolake.operators.reports import identities
@@ -65,12 +66,12 @@ def parse_bodies(objects: DataFrame, as_of: datetime) -> DataFrame:
         reader, default = _READERS[USER_REPORT[name].dataType]
         value = reader(keys[name])
         if name in _TIME_KEYS:
-            return F.coalesce(parse_iso_time(value), F.lit(as_of))
+            return F.coalesce(bind(value, parse_iso_time), F.lit(as_of))
         return value if name == "message" else F.coalesce(value, F.lit(default))
 
     report = F.struct(*(read(name).alias(name) for name in USER_REPORT.names))
-    parsed = objects.withColumn("keys", parse_object(F.col("body")))
-    return parsed.withColumn("report", F.when(keys.isNotNull(), report)).drop("keys", "body")
+    parsed = objects.withColumn("keys", parse_object(F.col("body"), USER_REPORT.names))
+    return parsed.withColumn("report", fence(F.when(keys.isNotNull(), report))).drop("keys", "body")
 
 
 def as_served(parsed: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ def report_findings(objects: DataFrame, versions: DataFrame, daily: DataFrame) -
     keys = F.col("keys")
     stored = (
         published(objects)
-        .withColumn("keys", parse_object(F.col("body")))
+        .withColumn("keys", parse_object(F.col("body"), ["user_id", "username", "email"]))
         .select(
             "user_id",
             "stored_at",

@@ -19,6 +19,7 @@ from myolake.operators.signal_totals import (
 )
 from myolake.operators.skew import null_safe_join
 from myolake.schemas import INT
+from myolake.session import materialize
 
 # Sketches of 2^14 hashes are exact up to that many users, and about 0.8% off beyond.
 _SKETCH_BITS = 14
@@ -149,7 +150,8 @@ def top_users(customers: DataFrame, signals: DataFrame, top: int) -> DataFrame:
     usage = signals.groupBy("user_id").agg(
         F.count("*").alias("signal_count"), duration_sum().alias("total_duration")
     )
-    candidates = as_users(customers).select("user_id", "country").join(usage, "user_id")
+    residents = as_users(customers).select("user_id", "country")
+    candidates = materialize(residents.join(usage, "user_id"))
     # Spark applies a limit on the rank inside each task before it shuffles, so a large country
     # sends only `top` rows per task.
     order = Window.partitionBy("country").orderBy(F.desc("total_duration"), "user_id")

@@ -13,7 +13,7 @@ from myolake.operators.changes import (
 from myolake.operators.dimension import without_deletes
 from myolake.schemas import CUSTOMER_VERSION
 from myolake.sources.inputs import read_table
-from myolake.sources.replay import replay
+from myolake.sources.replay import stream_table
 from myolake.sources.warehouse import Warehouse
 from myolake.streaming.customers import (
     append_versions,
@@ -31,8 +31,7 @@ def capture_changes_stream(
     """Route captured changes to one topic per table, as flat rows with a delete marker."""
     warehouse = Warehouse(spark, output_dir)
     folder = warehouse.path("topics")
-    envelopes = read_table(spark, data_dir, "change_envelopes")
-    stream = replay(envelopes, "envelope_id", warehouse.inbox("capture"))
+    stream = stream_table(spark, data_dir, "change_envelopes", warehouse.inbox("capture"))
     runner = StreamRunner(warehouse.checkpoint("capture"))
     capture_changes(stream, folder, runner).awaitTermination()
     routed = spark.read.schema(ROUTED_CHANGE).parquet(folder).select(*ROUTED_CHANGE.names)
@@ -46,8 +45,8 @@ def consume_customer_messages(
     warehouse = Warehouse(spark, output_dir)
     versions = warehouse.table(tables.CONSUMED_VERSIONS)
     quarantine = warehouse.table(tables.UNCONSUMED_LINES)
-    messages = read_table(spark, data_dir, "customer_messages")
-    changes = versions_from_messages(replay(messages, "message_id", warehouse.inbox("consume")))
+    stream = stream_table(spark, data_dir, "customer_messages", warehouse.inbox("consume"))
+    changes = versions_from_messages(stream)
     runner = StreamRunner(warehouse.checkpoint("consume"))
     append_versions(changes, versions, quarantine, runner).awaitTermination()
     return versions.read()
@@ -58,8 +57,8 @@ def maintain_customer_dim(
 ) -> DataFrame:
     """Merge the customer topic into the dimension. Deleted ids stay, with `is_deleted` 1."""
     warehouse = Warehouse(spark, output_dir)
-    messages = read_table(spark, data_dir, "customer_messages")
-    changes = versions_from_messages(replay(messages, "message_id", warehouse.inbox("messages")))
+    stream = stream_table(spark, data_dir, "customer_messages", warehouse.inbox("messages"))
+    changes = versions_from_messages(stream)
     return _merge_into_dimension(changes, data_dir, warehouse, "messages")
 
 
@@ -68,8 +67,7 @@ def envelopes_to_dimension_stream(
 ) -> DataFrame:
     """Merge captured envelopes straight into the dimension, and return the live customers."""
     warehouse = Warehouse(spark, output_dir)
-    envelopes = read_table(spark, data_dir, "change_envelopes")
-    stream = replay(envelopes, "envelope_id", warehouse.inbox("envelopes"))
+    stream = stream_table(spark, data_dir, "change_envelopes", warehouse.inbox("envelopes"))
     changes = versions_from_envelopes(stream)
     return without_deletes(_merge_into_dimension(changes, data_dir, warehouse, "envelopes"))
 
@@ -82,8 +80,7 @@ def enrich_signals_stream(
     dimension = warehouse.table(tables.CUSTOMER_DIMENSION)
     enriched = warehouse.table(tables.ENRICHED_SIGNALS)
     seed_dimension(read_table(spark, data_dir, "customer_versions"), dimension)
-    signals = read_table(spark, data_dir, "emg_signals")
-    stream = replay(signals, "loaded_at", warehouse.inbox("enrich"))
+    stream = stream_table(spark, data_dir, "emg_signals", warehouse.inbox("enrich"))
     runner = StreamRunner(warehouse.checkpoint("enrich"))
     append_enriched(stream, dimension, enriched, runner).awaitTermination()
     return enriched.read()

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from myolake import tables
 from myolake.batch.marts import refresh_days
-from myolake.operators.sessions import SESSION, USER_DAY, roll_up_days, sessionize
+from myolake.operators.sessions import SESSION, USER_DAY, daily_rows, sessionize
 from myolake.plans import DEFAULT_AS_OF
 from myolake.sources.inputs import read_table
-from myolake.sources.replay import replay
+from myolake.sources.replay import stream_table
 from myolake.sources.warehouse import Warehouse
 from myolake.streaming.runner import StreamRunner
 from myolake.streaming.usage import maintain_days, maintain_sessions
 
-_SESSION_INPUTS = ("user_id", "muscle_group", "signal_duration", "signal_time", "loaded_at")
+_SESSION_INPUTS = ("user_id", "signal_time", "signal_duration")
 _DAY_FIGURES = (*USER_DAY, "total_signals", "avg_duration", "muscle_groups", "session_count")
 
 
@@ -34,7 +34,7 @@ def daily_rollup(
 ) -> DataFrame:
     """Rebuild the table of per-user daily figures from the raw signals."""
     daily = Warehouse(spark, output_dir).table(tables.DAILY_ROLLUP)
-    daily.replace(roll_up_days(sessionize(read_table(spark, data_dir, "emg_signals")), as_of))
+    daily.replace(daily_rows(read_table(spark, data_dir, "emg_signals"), as_of))
     return daily.read()
 
 
@@ -70,8 +70,8 @@ def usage_sessions_stream(
     """Keep the session table current as signals arrive, merging sessions that late ones bridge."""
     warehouse = Warehouse(spark, output_dir)
     sessions = warehouse.table(tables.LIVE_SESSIONS)
-    signals = read_table(spark, data_dir, "emg_signals").select(*_SESSION_INPUTS)
-    stream = replay(signals, "loaded_at", warehouse.inbox("sessions"))
+    inbox = warehouse.inbox("sessions")
+    stream = stream_table(spark, data_dir, "emg_signals", inbox, _SESSION_INPUTS)
     runner = StreamRunner(warehouse.checkpoint("sessions"))
     maintain_sessions(stream, sessions, runner).awaitTermination()
     return sessions.read().select("user_id", *SESSION.names)
@@ -83,7 +83,7 @@ def daily_rollup_stream(
     """Keep the per-user daily figures current as signals arrive, however late they are."""
     warehouse = Warehouse(spark, output_dir)
     days = warehouse.table(tables.LIVE_DAYS)
-    signals = read_table(spark, data_dir, "emg_signals").select(*_SESSION_INPUTS)
-    stream = replay(signals, "loaded_at", warehouse.inbox("days"))
+    columns = (*_SESSION_INPUTS, "muscle_group")
+    stream = stream_table(spark, data_dir, "emg_signals", warehouse.inbox("days"), columns)
     maintain_days(stream, days, StreamRunner(warehouse.checkpoint("days"))).awaitTermination()
     return days.read().select(*_DAY_FIGURES)

@@ -10,7 +10,7 @@ from myolake.operators.mart import as_users
 from myolake.schemas import CUSTOMER, SIGNAL
 from myolake.sources.csv_files import read_handoff, write_handoff
 from myolake.sources.inputs import read_table
-from myolake.sources.replay import replay, replay_files
+from myolake.sources.replay import stream_table
 from myolake.sources.warehouse import Warehouse
 from myolake.streaming.runner import StreamRunner
 from myolake.streaming.signals import append_distinct, ingest_lines
@@ -56,7 +56,7 @@ def ingest_signal_files_stream(
     warehouse = Warehouse(spark, output_dir)
     signals = warehouse.table(tables.INGESTED_SIGNALS)
     quarantine = warehouse.table(tables.QUARANTINED_LINES)
-    lines = replay_files(read_table(spark, data_dir, "signal_csv_lines"), warehouse.inbox("ingest"))
+    lines = stream_table(spark, data_dir, "signal_csv_lines", warehouse.inbox("ingest"))
     runner = StreamRunner(warehouse.checkpoint("ingest"))
     ingest_lines(lines, signals, quarantine, runner).awaitTermination()
     return ingest_receipts(signals.read(), quarantine.read())
@@ -67,11 +67,11 @@ def dedupe_signals_stream(
 ) -> DataFrame:
     """Remove re-sent signals from the telemetry stream, so that retries do not inflate counts."""
     warehouse = Warehouse(spark, output_dir)
-    folder = warehouse.path("distinct_signals")
-    signals = read_table(spark, data_dir, "emg_signals")
-    stream = replay(signals, "loaded_at", warehouse.inbox("dedupe"))
-    append_distinct(stream, folder, StreamRunner(warehouse.checkpoint("dedupe"))).awaitTermination()
-    return spark.read.schema(SIGNAL).parquet(folder)
+    distinct = warehouse.table(tables.DISTINCT_SIGNALS)
+    stream = stream_table(spark, data_dir, "emg_signals", warehouse.inbox("dedupe"))
+    runner = StreamRunner(warehouse.checkpoint("dedupe"))
+    append_distinct(stream, distinct, runner).awaitTermination()
+    return distinct.read().select(*SIGNAL.names)
 
 
 def cluster_signals_by_user(

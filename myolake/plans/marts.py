@@ -13,7 +13,7 @@ from myolake.operators.summary import usage_by_user, user_summary
 from myolake.plans import DEFAULT_AS_OF
 from myolake.plans.loads import load_customers_csv, load_telemetry_csv
 from myolake.sources.inputs import read_table
-from myolake.sources.replay import replay
+from myolake.sources.replay import stream_table
 from myolake.sources.warehouse import Warehouse
 from myolake.streaming.runner import StreamRunner
 from myolake.streaming.usage import backfill_usage, maintain_usage
@@ -97,8 +97,8 @@ def maintain_user_summary(
     warehouse = Warehouse(spark, output_dir)
     usage = warehouse.table(tables.USER_USAGE)
     signals = read_table(spark, data_dir, "emg_signals")
-    later = backfill_usage(signals, usage, as_of - timedelta(days=31))
-    stream = replay(later, "loaded_at", warehouse.inbox("usage"))
+    later = F.col("loaded_at") >= backfill_usage(signals, usage, as_of - timedelta(days=31))
+    stream = stream_table(spark, data_dir, "emg_signals", warehouse.inbox("usage"), where=later)
     maintain_usage(stream, usage, StreamRunner(warehouse.checkpoint("usage"))).awaitTermination()
     customers = live_customers(read_table(spark, data_dir, "customer_versions"))
     return user_summary(usage.read(), customers)

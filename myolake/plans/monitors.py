@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from myolake import tables
 from myolake.plans import DEFAULT_AS_OF
-from myolake.sources.inputs import read_table
-from myolake.sources.replay import replay
+from myolake.sources.replay import stream_table
 from myolake.sources.warehouse import Warehouse
 from myolake.streaming.monitors import (
+    hourly_activity,
     maintain_countries,
     maintain_hourly,
     maintain_silences,
@@ -23,11 +23,14 @@ def hourly_activity_stream(
 ) -> DataFrame:
     """Keep signals, users and signal levels per hour and prosthesis type as signals arrive."""
     warehouse = Warehouse(spark, output_dir)
-    hourly = warehouse.table(tables.HOURLY_ACTIVITY)
-    signals = read_table(spark, data_dir, "emg_signals").drop("muscle_group", "signal_duration")
-    stream = replay(signals, "loaded_at", warehouse.inbox("hourly"))
-    maintain_hourly(stream, hourly, StreamRunner(warehouse.checkpoint("hourly"))).awaitTermination()
-    return hourly.read()
+    hourly = warehouse.table(tables.HOURLY_TOTALS)
+    maintain_hourly(
+        stream_table(spark, data_dir, "emg_signals", warehouse.inbox("hourly")).drop("muscle_group"),
+        hourly,
+        warehouse.table(tables.HOURLY_USERS),
+        StreamRunner(warehouse.checkpoint("hourly")),
+    ).awaitTermination()
+    return hourly_activity(hourly.read())
 
 
 def country_usage_two_streams(
@@ -36,12 +39,10 @@ def country_usage_two_streams(
     """Keep the usage of each country right while signals and customer changes both arrive."""
     warehouse = Warehouse(spark, output_dir)
     countries = warehouse.table(tables.COUNTRY_USAGE)
-    signals = read_table(spark, data_dir, "emg_signals")
-    durations = signals.select("user_id", "signal_duration", "loaded_at")
-    versions = read_table(spark, data_dir, "customer_versions")
+    columns = ("user_id", "signal_duration")
     maintain_countries(
-        replay(durations, "loaded_at", warehouse.inbox("country_signals")),
-        replay(versions, "updated_at", warehouse.inbox("country_versions")),
+        stream_table(spark, data_dir, "emg_signals", warehouse.inbox("country_signals"), columns),
+        stream_table(spark, data_dir, "customer_versions", warehouse.inbox("country_versions")),
         warehouse.table(tables.CUSTOMER_USAGE),
         countries,
         StreamRunner(warehouse.checkpoint("countries")),
@@ -59,9 +60,8 @@ def device_silence_stream(
     """Raise an alert for every time that a wearer has sent no signal for over three days."""
     warehouse = Warehouse(spark, output_dir)
     silences = warehouse.table(tables.SILENCES)
-    signals = read_table(spark, data_dir, "emg_signals")
-    times = signals.select("user_id", "signal_time", "loaded_at")
-    stream = replay(times, "loaded_at", warehouse.inbox("silences"))
+    columns = ("user_id", "signal_time")
+    stream = stream_table(spark, data_dir, "emg_signals", warehouse.inbox("silences"), columns)
     runner = StreamRunner(warehouse.checkpoint("silences"))
     maintain_silences(stream, silences, runner).awaitTermination()
     return silence_alerts(silences.read(), as_of)

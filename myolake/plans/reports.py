@@ -20,7 +20,7 @@ from myolake.plans import DEFAULT_AS_OF
 from myolake.plans.days import daily_rollup
 from myolake.session import materialize
 from myolake.sources.inputs import read_table
-from myolake.sources.replay import replay
+from myolake.sources.replay import stream_table
 from myolake.sources.warehouse import Warehouse
 from myolake.streaming.runner import StreamRunner
 from myolake.streaming.usage import maintain_figures
@@ -74,8 +74,7 @@ def current_reports_stream(
     """Keep every user's stored report figures current as daily rows and corrections arrive."""
     warehouse = Warehouse(spark, output_dir)
     figures = warehouse.table(tables.CURRENT_REPORTS)
-    daily = read_table(spark, data_dir, "daily_reports")
-    stream = replay(daily, "created_at", warehouse.inbox("figures"))
+    stream = stream_table(spark, data_dir, "daily_reports", warehouse.inbox("figures"))
     runner = StreamRunner(warehouse.checkpoint("figures"))
     maintain_figures(stream, figures, runner).awaitTermination()
     return figures.read()

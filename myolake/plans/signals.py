@@ -36,7 +36,8 @@ def muscle_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_muscle_sets(spark: SparkSession, data_dir: str, *, one_in: int = 100) -> DataFrame:
     """Find the sets of muscles that are used together in one in `one_in` sessions or more."""
-    return frequent_sets(sessionize(read_table(spark, data_dir, "emg_signals")), one_in)
+    sessions = sessionize(read_table(spark, data_dir, "emg_signals"), with_muscles=True)
+    return frequent_sets(sessions, one_in)
 
 
 def amplitude_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -43,3 +48,10 @@ def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a large shuffle."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if it is off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch("(-?[0-9]+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

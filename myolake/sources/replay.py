@@ -1,53 +1,76 @@
-"""Stored rows as a stream, for backfills and for inputs that arrive as a growing table.
+"""Input tables as streams, for backfills and for feeds that arrive as a growing table."""
 
-The rows are delivered unchanged to an inbox folder in a few parts, and the stream reads them
-from there in that order. Replaying into the same inbox again delivers only what is new.
-"""
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from myolake.session import shuffle_width
 from myolake.sources.arrivals import new_arrivals, new_files, split_by_range
 from myolake.sources.filesystem import Folder
+from myolake.sources.inputs import read_table
 from myolake.sources.table import Table, TableSpec
 
-DELIVERIES = 3
+# The column by which the rows of each table arrive. Lines arrive file by file.
+_ARRIVAL = {
+    "emg_signals": "loaded_at",
+    "customer_versions": "updated_at",
+    "daily_reports": "created_at",
+    "customer_messages": "message_id",
+    "change_envelopes": "envelope_id",
+    "signal_csv_lines": "file_name",
+}
 
-# A batch is one delivery, or less if that would exceed this many bytes for each shuffle task.
+# A backlog is read in about this many batches, or in more if a task would get too many bytes.
+_BATCHES = 3
 _BATCH_BYTES_PER_TASK = 128 * 2**20
 
 
-def replay(rows: DataFrame, arrival: str, inbox: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """`rows` as a stream, in the order of their `arrival` time or position."""
-    table = _open(inbox, rows)
-    for part, progress in new_arrivals(rows, arrival, table, deliveries):
-        table.append(part, progress)
-    return _stream(table)
+def stream_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    inbox: str,
+    columns: Sequence[str] = (),
+    where: Column | None = None,
+) -> DataFrame:
+    """An input table, or the needed `columns` and rows of it, as a stream of several batches.
 
+    A table of many files is read where it lies, oldest file first, and may grow by further files.
+    One of very few files cannot be read in batches, so its rows are delivered unchanged to
+    `inbox` in order of arrival. Calling this again delivers only the rows that are new.
+    """
 
-def replay_files(lines: DataFrame, inbox: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """`lines` as a stream in which the lines of one `file_name` are delivered together."""
-    table = _open(inbox, lines)
-    waiting = new_files(lines, table).withColumn("turn", F.xxhash64("file_name"))
-    for part, _ in split_by_range(waiting, "turn", deliveries):
-        table.append(part)
-    return _stream(table)
+    def needed(rows: DataFrame) -> DataFrame:
+        rows = rows if where is None else rows.where(where)
+        return rows.select(*dict.fromkeys([*columns, _ARRIVAL[name]])) if columns else rows
 
+    stored = read_table(spark, data_dir, name)
+    rows = needed(stored)
+    delivered = Table(spark, inbox, TableSpec("inbox", rows.schema))
+    if len(stored.inputFiles()) >= _BATCHES and not delivered.exists():
+        share = Folder(spark, data_dir).size(f"{name}.parquet") // _BATCHES
+        return needed(_stream(spark, f"{data_dir}/{name}.parquet", stored.schema, share))
 
-def _open(inbox: str, rows: DataFrame) -> Table:
-    table = Table(rows.sparkSession, inbox, TableSpec("inbox", rows.schema))
-    table.create()
-    return table
+    _deliver(rows, _ARRIVAL[name], delivered)
+    # Naming the committed folders keeps the remains of a failed delivery out of the stream.
+    folders = delivered.folders()
+    largest = max(map(Folder(spark, inbox).size, folders), default=1)
+    return _stream(spark, f"{inbox}/{{{','.join(folders) or 'nothing'}}}", rows.schema, largest)
 
 
-def _stream(table: Table) -> DataFrame:
-    # Naming the committed folders keeps the remains of a failed delivery out of the stream.
-    folders = table.folders()
-    largest = max(map(Folder(table.spark, table.path).size, folders), default=1)
-    batch_bytes = min(largest, _BATCH_BYTES_PER_TASK * shuffle_width(table.spark))
-    return (
-        table.spark.readStream.schema(table.spec.schema)
-        .option("maxBytesPerTrigger", batch_bytes)
-        .parquet(f"{table.path}/{{{','.join(folders) or 'nothing'}}}")
-    )
+def _deliver(rows: DataFrame, arrival: str, inbox: Table) -> None:
+    inbox.create()
+    if arrival == "file_name":
+        waiting = new_files(rows, inbox).withColumn("turn", F.xxhash64("file_name"))
+        for part, _ in split_by_range(waiting, "turn", _BATCHES):
+            inbox.append(part)
+    else:
+        for part, progress in new_arrivals(rows, arrival, inbox, _BATCHES):
+            inbox.append(part, progress)
+
+
+def _stream(spark: SparkSession, path: str, schema: StructType, batch_bytes: int) -> DataFrame:
+    most = min(batch_bytes, _BATCH_BYTES_PER_TASK * shuffle_width(spark))
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", most).parquet(path)

@@ -34,7 +34,7 @@ class TableSpec:
         order_by: Columns by which rows are spread over files and sorted within them.
         partition_by: A column whose values each get a folder.
         key: Columns by which `KeyedTable.upsert` replaces rows.
-        date_column: A date among the key columns, by which lookups skip untouched days.
+        date_column: A date by which reads skip days. In a keyed table it is part of the key.
     """
 
     name: str
@@ -82,6 +82,10 @@ class Table:
         """The rows as of now. Later changes do not affect the returned DataFrame."""
         return self._scan(self.folders()).drop("commit")
 
+    def read_days(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the dates that occur in `wanted`. Parquet's statistics skip other days."""
+        return self.read().where(self._on_days_of(wanted))
+
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add `rows` without rewriting earlier ones, unless `progress` was reached before."""
         if not self.has_reached(progress):
@@ -133,6 +137,13 @@ class Table:
         rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{f}" for f in folders))
         return rows.selectExpr(*self.spec.schema.names, "commit")
 
+    def _on_days_of(self, rows: DataFrame) -> str:
+        """A filter for the dates in `rows`. The calendar bounds how many are fetched."""
+        column = self.spec.date_column
+        days, undated = rows.selectExpr(f"collect_set({column})", f"any({column} IS NULL)").first()
+        listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
+        return f"{column} IN ({listed})" + (f" OR {column} IS NULL" if undated else "")
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.spec.schema.names).to(self.spec.schema)
 
@@ -168,8 +179,7 @@ class KeyedTable(Table):
         folders = self._head().folders
         stored = self._scan(folders)
         if folders and self.spec.date_column:
-            dates = keys.agg(F.collect_set(self.spec.date_column)).first()[0]
-            stored = stored.where(F.col(self.spec.date_column).isin(dates))
+            stored = stored.where(self._on_days_of(keys))
         found = null_safe_join(stored, keys.select(*self.spec.key), self.spec.key, "semi")
         return self._newest(found) if len(folders) > 1 else found.drop("commit")
 

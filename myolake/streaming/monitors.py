@@ -6,42 +6,51 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from myolake.functions.times import UNSET_CLOCK, floor_time, micros, micros_between
+from myolake.functions.times import UNSET_CLOCK, floor_time, micros, micros_between, utc_date
 from myolake.operators.dimension import VERSION_ORDER
 from myolake.operators.sessions import join_pieces
-from myolake.operators.signal_totals import amplitude_sum, mean_amplitude
+from myolake.operators.signal_totals import added_totals, mean_amplitude, total_signals
 from myolake.session import materialize
 from myolake.sources.table import KeyedTable, Progress, Table
 from myolake.streaming.runner import StreamRunner
-from myolake.streaming.signals import first_sightings
+from myolake.streaming.signals import unseen_rows
 
 SILENCE_LIMIT = timedelta(hours=72)
 
+_HOUR = ("hour_start", "prosthesis_type")
 
-def maintain_hourly(signals: DataFrame, hourly: KeyedTable, runner: StreamRunner) -> StreamingQuery:
-    """Keep signals, distinct users and signal levels per hour and prosthesis type.
 
-    Streams cannot count distinct values, so the first sighting of a user in an hour enters the
-    aggregate as a row of its own, and those rows are counted.
+def maintain_hourly(
+    signals: DataFrame, hourly: KeyedTable, users: Table, runner: StreamRunner
+) -> StreamingQuery:
+    """Keep the signal totals and the number of distinct users of each hour and prosthesis type.
+
+    `users` remembers who was counted in each hour, so a batch adds only those who are new to it.
     """
-    keys = ["hour_start", "prosthesis_type"]
-    timed = signals.where(F.col("signal_time").isNotNull()).withColumn(
-        "hour_start", floor_time("signal_time", timedelta(hours=1))
-    )
-    newcomers = first_sightings(timed.select(*keys, "user_id").dropna(subset=["user_id"]))
-    totals = (
-        timed.select(*keys, "signal_amplitude", "signal_frequency")
-        .unionByName(newcomers, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(
-            F.count_if(F.col("user_id").isNull()).alias("signal_count"),
-            F.count("user_id").alias("user_count"),
-            amplitude_sum().alias("amplitude_sum"),
-            F.count("signal_amplitude").alias("amplitude_count"),
-            F.max("signal_frequency").alias("max_frequency"),
-        )
-    )
-    return runner.upsert_into(totals.withColumn("avg_signal_amplitude", mean_amplitude()), hourly)
+
+    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return _per_hour(stored.unionByName(new))
+
+    def merge(batch: DataFrame, progress: Progress) -> None:
+        by_user = materialize(total_signals(batch, [*_HOUR, "user_id"]))
+        visits = by_user.select(*_HOUR, "user_id", utc_date("hour_start").alias("signal_date"))
+        newcomers = materialize(unseen_rows(visits.where("user_id IS NOT NULL"), users))
+        counted = newcomers.select(*_HOUR, F.lit(1).alias("user_count"))
+        # The totals go first: until the users follow, a retry finds the same newcomers.
+        hourly.merge(_per_hour(by_user.unionByName(counted, allowMissingColumns=True)), add, progress)
+        users.append(newcomers, progress)
+
+    hourly.create()
+    users.create()
+    hour = floor_time("signal_time", timedelta(hours=1))
+    timed = signals.where("signal_time IS NOT NULL").withColumn("hour_start", hour)
+    return runner.for_each_batch(timed, merge)
+
+
+def hourly_activity(totals: DataFrame) -> DataFrame:
+    """The figures that the fleet monitor shows, from the totals of `maintain_hourly`."""
+    level = mean_amplitude().alias("avg_signal_amplitude")
+    return totals.select(*_HOUR, "signal_count", "user_count", level, "max_frequency")
 
 
 def maintain_countries(
@@ -123,6 +132,11 @@ def silence_alerts(
     )
 
 
+def _per_hour(totals: DataFrame) -> DataFrame:
+    users = F.coalesce(F.sum("user_count"), F.lit(0)).alias("user_count")
+    return totals.groupBy(*_HOUR).agg(*added_totals(), users)
+
+
 def _per_customer(events: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("signal_count", "total_duration")]
     known = events.where(F.col("user_id").isNotNull())

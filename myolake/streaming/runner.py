@@ -4,15 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from myolake.session import materialize
 from myolake.sources.table import KeyedTable, Progress, Table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -39,8 +36,7 @@ class StreamRunner:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             apply(batch, Progress(query_id or self.checkpoint, number))
 
-        writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
-        return self._start(stream.sparkSession, writer)
+        return self._start(stream.writeStream.outputMode(mode).foreachBatch(on_batch))
 
     def upsert_into(self, aggregate: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Keep `table` equal to a streaming aggregate by upserting the groups that change."""
@@ -55,26 +51,16 @@ class StreamRunner:
         table.create()
         return self.for_each_batch(aggregate, upsert, "update")
 
-    def append_to(self, stream: DataFrame, folder: str, *partition_by: str) -> StreamingQuery:
+    def append_to(self, stream: DataFrame, folder: str, partition_by: str) -> StreamingQuery:
         """Append to a Parquet folder through Spark's file sink, which logs the finished files."""
         writer = stream.writeStream.format("parquet").option("path", folder)
-        return self._start(stream.sparkSession, writer.partitionBy(*partition_by))
+        return self._start(writer.partitionBy(partition_by))
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", self.checkpoint)
         if self.every is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{self.every.total_seconds()} seconds")
-        if spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        # State never expires, so it belongs on disk and not on the heap. A query copies the
-        # session's settings as it starts, after which the session is put back as it was.
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(_STATE_STORE)
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{self.every.total_seconds()} seconds").start()
 
 
 def set_aside_rejects(batch: DataFrame, quarantine: Table, progress: Progress) -> DataFrame:

@@ -1,14 +1,15 @@
 """Telemetry as it arrives: ingestion, enrichment and the removal of re-sent signals."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from myolake.functions.times import utc_date
 from myolake.operators.csv_rows import check_signal_lines
 from myolake.operators.dimension import enrich_signals, without_deletes
+from myolake.operators.skew import fits_broadcast
 from myolake.schemas import SIGNAL
+from myolake.session import materialize
 from myolake.sources.table import KeyedTable, Progress, Table
 from myolake.streaming.runner import StreamRunner, set_aside_rejects
 
@@ -38,21 +39,36 @@ def append_enriched(
     return runner.for_each_batch(signals.select(*SIGNAL.names), append)
 
 
-def append_distinct(signals: DataFrame, folder: str, runner: StreamRunner) -> StreamingQuery:
-    """Append each signal to `folder` once, however much later a copy of it arrives."""
-    return runner.append_to(first_sightings(signals.select(*SIGNAL.names)), folder)
+def append_distinct(signals: DataFrame, distinct: Table, runner: StreamRunner) -> StreamingQuery:
+    """Append each signal to `distinct` once, however much later a copy of it arrives.
+
+    The table is its own memory. Spark's `dropDuplicates` would keep every signal a second time
+    in the state store, for ever, and would send a flood of one signal to a single task.
+    """
 
+    def append(batch: DataFrame, progress: Progress) -> None:
+        if not distinct.has_reached(progress):
+            distinct.append(unseen_rows(batch, distinct), progress)
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """The distinct rows of a stream, remembered in Spark's state store.
+    distinct.create()
+    dated = signals.select(*SIGNAL.names, utc_date("signal_time").alias("signal_date"))
+    return runner.for_each_batch(dated, append)
 
-    Unlike an aggregation, Spark's streaming `distinct` shuffles every row. Dropping copies within
-    each Arrow batch first keeps a flood of one row from landing on a single task.
-    """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+def unseen_rows(rows: DataFrame, seen: Table) -> DataFrame:
+    """The distinct `rows` that are not in `seen`, sorted by its date within each partition.
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates()
+    Only the days that `rows` fall on are read. If their user-days are few enough to broadcast,
+    the stored rows of other users are dropped before the shuffle as well.
+    """
+    day = seen.spec.date_column
+    candidates = rows.withColumn("_seen", F.lit(False))
+    if seen.folders():
+        cell = F.xxhash64("user_id", day).alias("_cell")
+        cells = materialize(rows.select(cell, day).distinct())
+        stored = seen.read_days(cells).select(*rows.columns, cell, F.lit(True).alias("_seen"))
+        if fits_broadcast(cells.drop(day)):
+            stored = stored.join(F.broadcast(cells.drop(day)), "_cell", "semi")
+        candidates = candidates.unionByName(stored.drop("_cell"))
+    compared = candidates.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen"))
+    return compared.where("NOT _seen").drop("_seen").sortWithinPartitions(day)

@@ -17,16 +17,15 @@ from myolake.streaming.runner import StreamRunner
 _BACKFILL = "backfill"
 
 
-def backfill_usage(signals: DataFrame, usage: KeyedTable, before: datetime) -> DataFrame:
-    """Add the signals loaded `before` a time to the usage table; return those left to stream.
+def backfill_usage(signals: DataFrame, usage: KeyedTable, before: datetime) -> datetime:
+    """Add the signals loaded `before` a time to the usage table; return where streaming starts.
 
-    The table is backfilled once and remembers that time, so later calls divide the signals alike.
+    The table is backfilled once and remembers that time, so later calls return the first one.
     """
     if usage.position(_BACKFILL) is None:
         earlier = usage_by_user(signals.where(F.col("loaded_at") < before))
         usage.merge(earlier, add_usage, Progress(_BACKFILL, micros(before - EPOCH)))
-    boundary = F.timestamp_micros(F.lit(usage.position(_BACKFILL)))
-    return signals.where(F.col("loaded_at") >= boundary)
+    return EPOCH + timedelta(microseconds=usage.position(_BACKFILL))
 
 
 def maintain_usage(signals: DataFrame, usage: KeyedTable, runner: StreamRunner) -> StreamingQuery:
@@ -55,7 +54,7 @@ def maintain_sessions(
         return join_pieces(stored.unionByName(pieces), gap)
 
     def merge(batch: DataFrame, progress: Progress) -> None:
-        sessions.merge(session_pieces(batch, gap).drop("muscles"), rejoin, progress)
+        sessions.merge(session_pieces(batch, gap), rejoin, progress)
 
     sessions.create()
     return runner.for_each_batch(signals, merge)

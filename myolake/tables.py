@@ -27,6 +27,7 @@ from myolake.schemas import (
 from myolake.sources.table import TableSpec
 
 _USER = schema(user_id=LONG)
+_HOUR = schema(hour_start=TIME, prosthesis_type=TEXT)
 _PROFILE = schema(name=TEXT, age=DECIMAL, gender=TEXT, email=TEXT, country=TEXT)
 _STATISTICS = schema(
     total_signals=LONG,
@@ -44,6 +45,9 @@ _BY_DEVICE_AND_TIME = ("user_id", "prosthesis_type", "signal_time")
 LOADED_SIGNALS = TableSpec("loaded_signals", schema(SIGNAL, file_name=TEXT), _BY_DEVICE_AND_TIME)
 INGESTED_SIGNALS = replace(LOADED_SIGNALS, name="ingested_signals")
 CLUSTERED_SIGNALS = TableSpec("clustered_signals", INPUT_TABLES["emg_signals"], _BY_DEVICE_AND_TIME)
+DISTINCT_SIGNALS = TableSpec(
+    "distinct_signals", schema(SIGNAL, signal_date=DATE), date_column="signal_date"
+)
 ENRICHED_SIGNALS = TableSpec("enriched_signals", schema(SIGNAL, _PROFILE))
 QUARANTINED_LINES = TableSpec(
     "quarantined_lines", schema(file_name=TEXT, raw_line=TEXT, reason=TEXT)
@@ -119,18 +123,11 @@ LIVE_DAYS = replace(MERGED_DAYS, name="live_days")
 LIVE_SESSIONS = replace(
     MERGED_DAYS, name="live_sessions", schema=schema(_USER, SESSION, report_date=DATE)
 )
-HOURLY_ACTIVITY = TableSpec(
-    "hourly_activity",
-    schema(
-        hour_start=TIME,
-        prosthesis_type=TEXT,
-        signal_count=LONG,
-        user_count=LONG,
-        avg_signal_amplitude=DOUBLE,
-        max_frequency=LONG,
-    ),
-    ("hour_start",),
-    key=("hour_start", "prosthesis_type"),
+HOURLY_TOTALS = TableSpec(
+    "hourly_totals", schema(_HOUR, TOTALS, user_count=LONG), ("hour_start",), key=tuple(_HOUR.names)
+)
+HOURLY_USERS = TableSpec(
+    "hourly_users", schema(_HOUR, _USER, signal_date=DATE), date_column="signal_date"
 )
 SILENCES = TableSpec(
     "silences",
