@@ -30,12 +30,11 @@ def load_customer_files(records: DataFrame, customers: Table, refused: Table) ->
     Files that an earlier run loaded are skipped, and an id that they hold refuses a new file.
     """
     checked = check_customer_records(new_files(records, customers))
-    reason = F.get("broken_rules", 0)
     if customers.exists():
         taken = customers.read().select("id", F.lit("id_repeated").alias("clash"))
         checked = lookup_join(checked, taken, ["id"], "left")
-        reason = F.coalesce(reason, "clash")
-    _load_whole_files(checked.withColumn("reason", reason), customers, refused)
+        checked = checked.withColumn("reason", F.coalesce("reason", "clash"))
+    _load_whole_files(checked, customers, refused)
 
 
 def append_daily_rows(

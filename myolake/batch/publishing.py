@@ -58,7 +58,7 @@ def publish(
     wanted = materialize(users.join(published(bucket.objects()), "user_id", "left"))
     listed = F.col("object_key").isNotNull()
     fresh = reports_for(wanted.where(~listed), versions, daily, as_of)
-    results = _store(fresh, bucket, as_of, replace=False)
+    results = _store(as_objects(fresh, as_of), bucket, replace=False)
     outcome = F.col("outcome")
     status = (
         F.when(listed | (outcome == EXISTS), "existing")
@@ -86,8 +86,10 @@ def refresh(
     """
     reports = materialize(with_cache_state(bucket.objects(), requests, as_of))
     due = F.col("expired") | F.col("purged")
-    fresh = reports_for(reports.where(due), versions, daily, as_of)
-    results = _store(fresh, bucket, as_of, replace=True)
+    fresh = reports_for(reports.where(due), versions, daily, as_of).join(reports, "user_id")
+    # A report is dated after the purge that it answers, or the next run would replace it again.
+    stored_at = F.greatest(F.lit(as_of), F.expr("timestamp_micros(unix_micros(purged_at) + 1)"))
+    results = _store(as_objects(fresh, stored_at), bucket, replace=True)
     status = (
         F.when(~due, "kept")
         .when(F.col("outcome") == WRITTEN, "replaced")
@@ -115,9 +117,9 @@ def export(reports: DataFrame, folder: str, manifest: Table) -> DataFrame:
     return documents
 
 
-def _store(reports: DataFrame, bucket: ReportBucket, as_of: datetime, replace: bool) -> DataFrame:
-    """Store the reports with data. Gives each user's `outcome`, and the `report` if written."""
-    outcomes = published(bucket.put(as_objects(reports, as_of), replace))
+def _store(objects: DataFrame, bucket: ReportBucket, replace: bool) -> DataFrame:
+    """Store reports. Gives each user's `outcome` and, if written, the `report` in the file."""
+    outcomes = published(bucket.put(objects, replace))
     written = F.col("outcome") == WRITTEN
     read_back = bucket.fetch(outcomes.where(written)).select(
         "user_id", "outcome", F.from_json("body", USER_REPORT).alias("report")

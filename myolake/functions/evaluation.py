@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once. Spark would repeat it in each branch of a `when`."""
+    """`use(value)` with `value` computed once, where Spark would repeat it in every branch."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 

@@ -31,7 +31,8 @@ def parse_object(text: Column, keys: Iterable[str]) -> Column:
     # Spark ignores whatever follows the first value. Inside this frame, trailing text is a syntax
     # error, adds an item or cuts off the mark.
     mark = F.octet_length(text)
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"mark":'), mark.cast("string"), F.lit("}"))
+    ending = F.concat(F.lit('],"mark":'), mark.cast("string"), F.lit("}"))
+    framed = F.concat(F.lit('{"items":['), text, ending)
     layout = f"items array<{_variants(keys)}>, mark int, broken string"
 
     def only_item(frame: Column) -> Column:

@@ -31,7 +31,9 @@ def train_muscle_model(signals: DataFrame) -> PipelineModel:
         raise ValueError("There are no labelled signals to learn from.")
     indexer = StringIndexer(inputCol="muscle_group", outputCol="label").fit(counts)
     stages = [
-        FeatureHasher(inputCols=_CELL, categoricalCols=_CELL, outputCol="features", numFeatures=8192),
+        FeatureHasher(
+            inputCols=_CELL, categoricalCols=_CELL, outputCol="features", numFeatures=8192
+        ),
         NaiveBayes(weightCol="count", smoothing=0.01, probabilityCol="", rawPredictionCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_muscle", labels=indexer.labels),
     ]
@@ -42,7 +44,8 @@ def predict_muscles(model: PipelineModel, signals: DataFrame) -> DataFrame:
     """Add `predicted_muscle` to every signal. Its own label plays no part."""
     placed = _with_cell(signals)
     verdicts = model.transform(placed.select(*_CELL).distinct()).select(*_CELL, "predicted_muscle")
-    return lookup_join(placed, verdicts, _CELL, "inner").select(*signals.columns, "predicted_muscle")
+    scored = lookup_join(placed, verdicts, _CELL, "inner")
+    return scored.select(*signals.columns, "predicted_muscle")
 
 
 def _with_cell(signals: DataFrame) -> DataFrame:

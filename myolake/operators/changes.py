@@ -18,7 +18,6 @@ from myolake.functions.json_values import (
     is_given,
     parse_object,
 )
-from myolake.functions.text import strip
 from myolake.functions.times import whole_seconds
 from myolake.schemas import (
     BOOLEAN,
@@ -89,11 +88,13 @@ def versions_from_envelopes(envelopes: DataFrame) -> DataFrame:
 def versions_from_messages(messages: DataFrame) -> DataFrame:
     """One customer version, or a `reason`, for each line of a payload that is not blank."""
     lines = messages.select(
-        "message_id", "arrived_at", F.posexplode(F.split("payload", "\n")).alias("index", "raw_text")
+        "message_id",
+        "arrived_at",
+        F.posexplode(F.split("payload", "\n")).alias("index", "raw_text"),
     )
     row = F.col("row")
     changes = (
-        lines.where(strip(F.col("raw_text")) != "")
+        lines.where(F.col("raw_text").rlike(r"\S"))
         .withColumn("row", parse_object(F.col("raw_text"), [*CUSTOMER.names, *_MARKER_KEYS]))
         .withColumns(
             {

@@ -25,7 +25,8 @@ def connect_by_keys(holders: DataFrame, keys: Sequence[str]) -> DataFrame:
     led = lookup_join(holders, shared, keys, "inner")
     tied = materialize(led.groupBy("id").agg(F.collect_set("leader").alias("leaders")))
     lowest = F.array_min("leaders")
-    roots = connected_components(tied.select(F.explode("leaders").alias("high"), lowest.alias("low")))
+    edges = tied.select(F.explode("leaders").alias("high"), lowest.alias("low"))
+    roots = connected_components(edges)
     placed = lookup_join(tied.select("id", lowest.alias("high")), roots, ["high"], "left")
     return placed.select("id", F.coalesce("low", "high").alias("group_id"))
 

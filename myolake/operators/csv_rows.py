@@ -66,7 +66,8 @@ def coerce_signal_lines(lines: DataFrame, fallback_user: int = UNPAIRED_USER) ->
 def check_customer_records(records: DataFrame) -> DataFrame:
     """The typed customer of each record after the header, with the list of its `broken_rules`.
 
-    An id counts as repeated if another record of any file has the same number.
+    An id counts as repeated if another record of any file has the same number. `reason` is the
+    first of the broken rules by name.
     """
     fields = _with_fields(records.where(F.col("record_no") != 1), "raw_record", CUSTOMER)
     typed = fields.withColumns(
@@ -93,7 +94,8 @@ def check_customer_records(records: DataFrame) -> DataFrame:
         F.col("count").isNotNull(), F.array_append("broken_rules", "id_repeated")
     ).otherwise(F.col("broken_rules"))
     joined = lookup_join(checked, repeated, ["id"], "left")
-    return joined.withColumn("broken_rules", with_repeats).select(*checked.columns)
+    complete = joined.withColumn("broken_rules", with_repeats)
+    return complete.select(*checked.columns, F.array_min("broken_rules").alias("reason"))
 
 
 def refused_files(checked: DataFrame) -> DataFrame:
@@ -117,7 +119,9 @@ def ingest_receipts(loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
     return outcomes.groupBy("file_name").agg(
         F.count("*").alias("line_count"),
         F.count_if(reason.isNull()).alias("loaded"),
-        *(F.count_if(reason == name).alias(name) for name in ("bad_shape", "bad_number", "bad_time")),
+        F.count_if(reason == "bad_shape").alias("bad_shape"),
+        F.count_if(reason == "bad_number").alias("bad_number"),
+        F.count_if(reason == "bad_time").alias("bad_time"),
         F.max("signal_time").alias("last_signal_time"),
     )
 

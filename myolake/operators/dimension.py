@@ -54,7 +54,7 @@ def validity_periods(versions: DataFrame) -> DataFrame:
         & ~F.col("version.state").eqNullSafe(F.col("previous.state"))
     ).select("id", F.col("updated_at").alias("valid_from"), "version.state")
     periods = with_next_time(changes, "valid_to", "id", "valid_from")
-    return periods.where(F.col("state").isNotNull()).select("id", "valid_from", "valid_to", "state.*")
+    return periods.where("state IS NOT NULL").select("id", "valid_from", "valid_to", "state.*")
 
 
 def signals_as_of(
@@ -108,7 +108,9 @@ def drift_from_crm(customers: DataFrame, versions: DataFrame) -> DataFrame:
     )
     compared = crm.join(dimension, "id", "full").withColumn("finding", finding)
     return compared.where(F.col("finding").isNotNull()).select(
-        "id", "finding", F.when(F.col("finding") == "different", differing).alias("differing_columns")
+        "id",
+        "finding",
+        F.when(F.col("finding") == "different", differing).alias("differing_columns"),
     )
 
 

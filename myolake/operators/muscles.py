@@ -34,10 +34,11 @@ def numbered_activations(signals: DataFrame, max_run: int = _MAX_RUN) -> DataFra
     )
     block = ["user_id", "hour"]
     sizes = runs.groupBy(*block).agg(F.sum("copies").alias("items"), F.max("copies").alias("most"))
+    hours_so_far = Window.partitionBy("user_id").orderBy("hour")
     hours = sizes.select(
         *block,
         (F.col("most") > max_run).alias("has_long_run"),
-        F.coalesce(F.sum("items").over(earlier_rows(["user_id"], "hour")), F.lit(0)).alias("offset"),
+        (F.sum("items").over(hours_so_far) - F.col("items")).alias("offset"),
         F.sum("items").over(Window.partitionBy("user_id")).alias("list_length"),
     )
     within_hour = Window.partitionBy(*block).orderBy("signal_time", "muscle_group")

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from myolake.functions.times import UNSET_CLOCK, micros, micros_between, utc_date
 from myolake.operators.dimension import VERSION_ORDER, current_versions
+from myolake.operators.ordering import greatest_per_key, with_earlier_max
+from myolake.operators.skew import lookup_join
 from myolake.schemas import UNSIGNED_MAX
+from myolake.session import materialize
 
 
 def any_null(columns: Iterable[str]) -> Column:
@@ -93,6 +96,62 @@ def arrival_delays(signals: DataFrame) -> DataFrame:
     )
 
 
+def change_arrivals(versions: DataFrame) -> DataFrame:
+    """For each day, how many customer versions were new, re-sent or overtaken when they arrived.
+
+    A version is re-sent if its id and `seq` have arrived before. Otherwise it is overtaken if a
+    higher `seq` of its id arrived earlier.
+    """
+    arrivals = materialize(
+        versions.groupBy("id", *VERSION_ORDER).agg(F.count("*").alias("versions"))
+    )
+    originals = arrivals.groupBy("id", "seq").agg(F.min("updated_at").alias("updated_at"))
+    moment = ["id", "updated_at"]
+    highest = arrivals.groupBy(*moment).agg(F.max("seq").alias("highest"))
+    before = with_earlier_max(highest, "highest_before", "highest", *moment)
+    arrival_date = utc_date("updated_at").alias("arrival_date")
+    overtaken = F.coalesce(F.col("seq") < F.col("highest_before"), F.lit(False))
+    judged = lookup_join(originals, before, moment, "inner").select(
+        arrival_date, overtaken.alias("overtaken")
+    )
+    return (
+        judged.unionByName(arrivals.select(arrival_date, "versions"), allowMissingColumns=True)
+        .groupBy("arrival_date")
+        .agg(
+            F.sum("versions").alias("versions"),
+            F.count_if(~F.col("overtaken")).alias("in_order"),
+            F.count_if("overtaken").alias("overtaken"),
+            (F.sum("versions") - F.count("overtaken")).alias("resent"),
+        )
+    )
+
+
+def daily_feed_agreement(daily: DataFrame, signals: DataFrame) -> DataFrame:
+    """For each date, on how many users the daily feed and the raw signals agree or differ."""
+    keys = ["user_id", "report_date"]
+    corrections = daily.select(*keys, "created_at", "total_signals")
+    reported = greatest_per_key(corrections, keys, ["created_at"])
+    measured = (
+        signals.dropna(subset=["user_id", "signal_time"])
+        .groupBy("user_id", utc_date("signal_time").alias("report_date"))
+        .count()
+    )
+    in_feed, in_signals = F.col("total_signals"), F.col("count")
+    return (
+        reported.join(measured, keys, "full")
+        .groupBy("report_date")
+        .agg(
+            F.count_if(in_feed == in_signals).alias("users_agreeing"),
+            F.count_if(in_feed != in_signals).alias("users_differing"),
+            F.count_if(in_signals.isNull()).alias("users_only_in_feed"),
+            F.count_if(in_feed.isNull()).alias("users_only_in_signals"),
+            F.sum(in_feed).alias("reported_signals"),
+            F.sum(in_signals).alias("stored_signals"),
+        )
+        .fillna(0)
+    )
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 

@@ -74,13 +74,20 @@ def sessionize(
     return join_pieces(session_pieces(signals, gap, with_muscles), gap)
 
 
-def daily_rows(signals: DataFrame, as_of: datetime, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """One daily report row per user and day.
+def daily_rows(
+    signals: DataFrame, as_of: datetime, gap: timedelta = SESSION_GAP, accuracy: str | None = None
+) -> DataFrame:
+    """One daily report row per user and day. `avg_duration` is the time per session.
 
-    `avg_duration` is the time per session. Signals carry no accuracy, so that stays null.
+    Signals usually carry no accuracy, so its mean is null unless `accuracy` names a column.
     """
     pieces = session_pieces(signals, gap, with_muscles=True)
-    return _roll_up(_with_session_no(pieces, gap, USER_DAY), as_of)
+    days = _roll_up(_with_session_no(pieces, gap, USER_DAY), as_of)
+    if accuracy is None:
+        return days
+    by_day = signals.groupBy("user_id", utc_date("signal_time").alias("report_date"))
+    rated = by_day.agg(F.avg(accuracy).cast(DOUBLE).alias("avg_accuracy"))
+    return days.drop("avg_accuracy").join(rated, list(USER_DAY)).select(*days.columns)
 
 
 def revise_days(

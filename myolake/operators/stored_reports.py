@@ -16,6 +16,7 @@ from myolake.schemas import BOOLEAN, DOUBLE, LONG, TEXT, USER_REPORT
 BASE_URL = "http://localhost:8888/reports"
 CACHE_LIFETIME = timedelta(days=7)
 
+_READING_KINDS = ("view", "generate")
 _TIME_KEYS = ("last_activity", "report_generated_at")
 
 # How a key of each type is read, and what stands in when it is absent, null or mistyped.
@@ -44,7 +45,7 @@ def published(objects: DataFrame) -> DataFrame:
     return owned.where(F.col("object_key") == report_key(F.col("user_id")))
 
 
-def as_objects(reports: DataFrame, stored_at: datetime) -> DataFrame:
+def as_objects(reports: DataFrame, stored_at: Column | datetime) -> DataFrame:
     """The reports that have data, as indented JSON objects that keep their null fields."""
     body = F.to_json(F.struct(*USER_REPORT.names), {"ignoreNullFields": "false", "pretty": "true"})
     return reports.where("has_data").select(
@@ -93,6 +94,21 @@ def requested_users(requests: DataFrame, kind: str) -> DataFrame:
     return accepted.select("user_id").distinct()
 
 
+def publishing_backlog(requests: DataFrame, objects: DataFrame, daily: DataFrame) -> DataFrame:
+    """The users who have asked for a report and have none stored, and whether one could be."""
+    asked = (
+        requests.where(F.col("request_kind").isin(*_READING_KINDS) & (F.col("user_id") != 0))
+        .groupBy("user_id")
+        .agg(
+            F.count_distinct("request_id").alias("requests"),
+            F.min("requested_at").alias("waiting_since"),
+        )
+    )
+    with_data = daily.select("user_id").distinct().withColumn("has_data", F.lit(True))
+    missing = asked.join(published(objects), "user_id", "anti")
+    return missing.join(with_data, "user_id", "left").fillna({"has_data": False})
+
+
 def with_cache_state(
     objects: DataFrame, requests: DataFrame, as_of: datetime, lifetime: timedelta = CACHE_LIFETIME
 ) -> DataFrame:
@@ -109,6 +125,7 @@ def with_cache_state(
         .select(
             "user_id",
             "stored_at",
+            "purged_at",
             (stored_at < F.lit(as_of - lifetime)).alias("expired"),
             F.coalesce(F.col("purged_at") >= stored_at, F.lit(False)).alias("purged"),
         )
@@ -177,7 +194,7 @@ def request_outcomes(requests: DataFrame, objects: DataFrame, daily: DataFrame)
 
 def _with_situation(requests: DataFrame, objects: DataFrame, daily: DataFrame) -> DataFrame:
     """Each view or generate request, once, with what was there for its user at that moment."""
-    asked = requests.where(F.col("request_kind").isin("view", "generate")).distinct()
+    asked = requests.where(F.col("request_kind").isin(*_READING_KINDS)).distinct()
     data = daily.groupBy("user_id").agg(F.min("created_at").alias("data_since"))
     known = data.join(published(objects).select("user_id", "stored_at"), "user_id", "full")
     situation = (

@@ -10,8 +10,10 @@ from myolake.operators.quality import (
     any_null,
     any_too_long,
     arrival_delays,
+    change_arrivals,
     count_key_violations,
     count_violations,
+    daily_feed_agreement,
     orphan_users,
 )
 from myolake.operators.skew import heavy_keys
@@ -67,6 +69,17 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_delays(read_table(spark, data_dir, "emg_signals"))
 
 
+def change_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each day how many customer changes arrived in order, too late or a second time."""
+    return change_arrivals(read_table(spark, data_dir, "customer_versions"))
+
+
+def daily_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare, date by date, the signal counts that reports show with the signals that exist."""
+    daily = read_table(spark, data_dir, "daily_reports")
+    return daily_feed_agreement(daily, read_table(spark, data_dir, "emg_signals"))
+
+
 def approx_heavy_users(spark: SparkSession, data_dir: str, *, one_in: int = 500) -> DataFrame:
     """Find the accounts that flood the telemetry: those with one in `one_in` signals or more.
 

@@ -31,7 +31,8 @@ CONSTRAINT_VIOLATIONS = " UNION ALL ".join(
 )
 
 _DIFFERENCES = ", ".join(
-    f"CASE WHEN c.{name} IS DISTINCT FROM v.{name} THEN '{name}' END" for name in CUSTOMER_ATTRIBUTES
+    f"CASE WHEN c.{name} IS DISTINCT FROM v.{name} THEN '{name}' END"
+    for name in CUSTOMER_ATTRIBUTES
 )
 
 DIMENSION_DRIFT = f"""
@@ -77,6 +78,36 @@ SELECT load_date, delay_class, count(*) AS signal_count,
 FROM classed GROUP BY ALL
 """
 
+CHANGE_ARRIVALS = """
+WITH judged AS (
+    SELECT updated_at::DATE AS arrival_date,
+        row_number() OVER (PARTITION BY id, seq ORDER BY updated_at) > 1 AS again,
+        EXISTS (
+            FROM customer_versions e
+            WHERE e.id = v.id AND e.updated_at < v.updated_at AND e.seq > v.seq) AS late
+    FROM customer_versions v)
+SELECT arrival_date, count(*) AS versions, count(*) FILTER (NOT again AND NOT late) AS in_order,
+    count(*) FILTER (NOT again AND late) AS overtaken, count(*) FILTER (again) AS resent
+FROM judged GROUP BY arrival_date
+"""
+
+DAILY_FEED_AGREEMENT = """
+WITH feed AS (
+    SELECT user_id, report_date,
+        first(total_signals ORDER BY created_at DESC, total_signals DESC) AS reported
+    FROM daily_reports GROUP BY ALL),
+signals AS (
+    SELECT user_id, signal_time::DATE AS report_date, count(*) AS measured
+    FROM emg_signals WHERE user_id IS NOT NULL AND signal_time IS NOT NULL GROUP BY ALL)
+SELECT report_date, count(*) FILTER (reported = measured) AS users_agreeing,
+    count(*) FILTER (reported <> measured) AS users_differing,
+    count(*) FILTER (measured IS NULL) AS users_only_in_feed,
+    count(*) FILTER (reported IS NULL) AS users_only_in_signals,
+    coalesce(sum(reported), 0)::BIGINT AS reported_signals,
+    coalesce(sum(measured), 0)::BIGINT AS stored_signals
+FROM feed FULL JOIN signals USING (user_id, report_date) GROUP BY report_date
+"""
+
 HEAVY_USERS = """
 SELECT user_id, count(*) AS estimated_signals, (sum(count(*)) OVER ())::BIGINT AS all_signals
 FROM emg_signals WHERE user_id IS NOT NULL GROUP BY user_id

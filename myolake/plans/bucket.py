@@ -15,6 +15,7 @@ from myolake.operators.stored_reports import (
     BASE_URL,
     parse_bodies,
     published,
+    publishing_backlog,
     report_findings,
     report_url,
     request_outcomes,
@@ -87,7 +88,16 @@ def reports_to_refresh(
     """Select the published reports whose cached copy is over seven days old or was purged."""
     objects = read_table(spark, data_dir, "stored_reports")
     requests = read_table(spark, data_dir, "report_requests")
-    return with_cache_state(objects, requests, as_of).where("expired OR purged")
+    return with_cache_state(objects, requests, as_of).where("expired OR purged").drop("purged_at")
+
+
+def unpublished_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List who is waiting for a report that is not stored, and whether there is data for it."""
+    return publishing_backlog(
+        read_table(spark, data_dir, "report_requests"),
+        read_table(spark, data_dir, "stored_reports"),
+        read_table(spark, data_dir, "daily_reports"),
+    )
 
 
 def list_published_reports(

@@ -53,6 +53,13 @@ _CACHE_STATE = f"""(
 
 DUE_REPORTS = f"FROM {_CACHE_STATE} WHERE expired OR purged"
 
+PUBLISHING_BACKLOG = f"""
+SELECT user_id, count(DISTINCT request_id) AS requests, min(requested_at) AS waiting_since,
+    user_id IN (SELECT user_id FROM daily_reports) AS has_data
+FROM report_requests ANTI JOIN {_PUBLISHED} USING (user_id)
+WHERE request_kind IN ('view', 'generate') AND user_id <> 0 GROUP BY user_id
+"""
+
 PUBLISHED_REPORTS = f"""
 SELECT user_id, object_key, stored_at, strlen(body) AS size_bytes,
     'http://localhost:8888/reports/' || object_key AS url

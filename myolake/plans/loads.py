@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from myolake import tables
 from myolake.batch.loading import load_customer_files, load_signal_files
-from myolake.operators.csv_rows import check_customer_records, coerce_signal_lines, ingest_receipts
+from myolake.operators.csv_rows import (
+    check_customer_records,
+    check_signal_lines,
+    coerce_signal_lines,
+    ingest_receipts,
+    refused_files,
+)
 from myolake.operators.mart import as_users
 from myolake.schemas import CUSTOMER, SIGNAL
 from myolake.sources.csv_files import read_handoff, write_handoff
@@ -44,6 +50,17 @@ def load_telemetry_csv(
     return signals.read().select(*SIGNAL.names)
 
 
+def refused_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which waiting files the two strict loads would refuse and why, without loading any."""
+    exports = check_customer_records(read_table(spark, data_dir, "customer_csv_records"))
+    uploads = check_signal_lines(read_table(spark, data_dir, "signal_csv_lines"))
+    return (
+        refused_files(exports)
+        .selectExpr("'customers' AS feed", "*")
+        .union(refused_files(uploads).selectExpr("'signals' AS feed", "*"))
+    )
+
+
 def coerce_telemetry_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salvage what can be read from each telemetry line, without dropping any."""
     return coerce_signal_lines(read_table(spark, data_dir, "signal_csv_lines"))
@@ -89,7 +106,8 @@ def csv_handoff_roundtrip(
     """Hand over the customers and their last signal time as CSV, and read them as the receiver."""
     signals = read_table(spark, data_dir, "emg_signals")
     last_seen = signals.groupBy("user_id").agg(F.max("signal_time").alias("last_signal_time"))
-    users = as_users(read_table(spark, data_dir, "crm_customers")).join(last_seen, "user_id", "left")
+    customers = as_users(read_table(spark, data_dir, "crm_customers"))
+    users = customers.join(last_seen, "user_id", "left")
     folder = Warehouse(spark, output_dir).new_path("handoffs")
     write_handoff(users, folder)
     return read_handoff(spark, folder, users.schema)

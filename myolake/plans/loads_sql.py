@@ -1,6 +1,6 @@
 """What the jobs in `loads` return, as DuckDB SQL."""
 
-from myolake.plans.shared_sql import ATTRIBUTES, PLAIN_DECIMAL, cast_if, stripped
+from myolake.plans.shared_sql import ATTRIBUTES, PLAIN_DECIMAL, cast_if, label_list, stripped
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _EXACT_TIME = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
@@ -70,6 +70,16 @@ SELECT * EXCLUDE (file_name, outcome) FROM {_CHECKED_LINES}
 QUALIFY bool_and(outcome = 'loaded') OVER (PARTITION BY file_name)
 """
 
+REFUSED_FILES = f"""
+WITH invalid AS (
+    SELECT 'customers' AS feed, file_name, min(rule_name) AS reason
+    FROM ({BROKEN_CUSTOMER_RULES}) GROUP BY file_name, record_no
+    UNION ALL
+    SELECT 'signals', file_name, outcome FROM {_CHECKED_LINES} WHERE outcome <> 'loaded')
+SELECT feed, file_name, count(*) AS invalid_rows, {label_list("list(reason)")} AS reasons
+FROM invalid GROUP BY feed, file_name
+"""
+
 INGEST_RECEIPTS = f"""
 SELECT file_name, count(*) AS line_count,
     count(*) FILTER (outcome = 'loaded') AS loaded,

@@ -25,7 +25,7 @@ def hourly_activity_stream(
     warehouse = Warehouse(spark, output_dir)
     hourly = warehouse.table(tables.HOURLY_TOTALS)
     maintain_hourly(
-        stream_table(spark, data_dir, "emg_signals", warehouse.inbox("hourly")).drop("muscle_group"),
+        stream_table(spark, data_dir, "emg_signals", warehouse.inbox("hourly")),
         hourly,
         warehouse.table(tables.HOURLY_USERS),
         StreamRunner(warehouse.checkpoint("hourly")),

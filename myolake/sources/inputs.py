@@ -14,12 +14,40 @@ from myolake.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
 
+_RAW_TEXT_TABLES = (
+    "signal_csv_lines",
+    "customer_csv_records",
+    "customer_messages",
+    "change_envelopes",
+    "stored_reports",
+    "identity_claims",
+)
+_TEXT_BYTES_PER_TASK = 256 * 2**10
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 _ROW_COUNT = schema(table_name=TEXT, ok=BOOLEAN, row_count=LONG, error_text=TEXT)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    if name not in _RAW_TEXT_TABLES:
+        return rows
+    # Raw text compresses so well that a table too small for Spark to split over all cores can
+    # still take long to parse. Larger tables are never shuffled for this.
+    size, cores = table_bytes(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _TEXT_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else rows
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of an input table on disk."""
+    return Folder(spark, data_dir).size(f"{name}.parquet")
 
 
 def list_tables(spark: SparkSession, data_dir: str) -> list[str]:
@@ -36,7 +64,7 @@ def count_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Da
         if name not in present:
             return {"ok": False, "error_text": f"No such table. Found: {', '.join(present)}."}
         try:
-            return {"ok": True, "row_count": spark.read.parquet(f"{data_dir}/{name}.parquet").count()}
+            return {"ok": True, "row_count": spark.read.parquet(table_path(data_dir, name)).count()}
         except (PySparkException, Py4JJavaError) as error:
             log.warning("Cannot count %s", name, exc_info=True)
             cause = str(getattr(error, "java_exception", error)).partition("\n")[0]

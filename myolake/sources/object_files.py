@@ -8,6 +8,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,9 +22,9 @@ _LONGEST_FILE_NAME = 200
 
 
 def file_name(object_key: str) -> str:
-    """The file that holds an object. No key can name a file outside the bucket's folder."""
-    name = quote(object_key, safe="")
-    if name.strip(".") and len(name) <= _LONGEST_FILE_NAME:
+    """The file that holds an object. No key can name a hidden file or one outside the folder."""
+    name = re.sub("^[._]", lambda first: f"%{ord(first[0]):X}", quote(object_key, safe=""))
+    if 0 < len(name) <= _LONGEST_FILE_NAME:
         return name
     return "=" + hashlib.sha256(object_key.encode()).hexdigest()
 
@@ -63,6 +64,8 @@ def write_objects(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Re
                 stream.write(content)
             store.move(draft, path)
         except OSError as error:
+            with suppress(OSError):
+                store.delete_file(draft)
             return FAILED, str(error)
         return WRITTEN, None
 

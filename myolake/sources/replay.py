@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from myolake.session import shuffle_width
 from myolake.sources.arrivals import new_arrivals, new_files, split_by_range
 from myolake.sources.filesystem import Folder
-from myolake.sources.inputs import read_table
+from myolake.sources.inputs import read_table, table_bytes, table_path
 from myolake.sources.table import Table, TableSpec
 
 # The column by which the rows of each table arrive. Lines arrive file by file.
@@ -50,8 +50,8 @@ def stream_table(
     rows = needed(stored)
     delivered = Table(spark, inbox, TableSpec("inbox", rows.schema))
     if len(stored.inputFiles()) >= _BATCHES and not delivered.exists():
-        share = Folder(spark, data_dir).size(f"{name}.parquet") // _BATCHES
-        return needed(_stream(spark, f"{data_dir}/{name}.parquet", stored.schema, share))
+        share = table_bytes(spark, data_dir, name) // _BATCHES
+        return needed(_stream(spark, table_path(data_dir, name), stored.schema, share))
 
     _deliver(rows, _ARRIVAL[name], delivered)
     # Naming the committed folders keeps the remains of a failed delivery out of the stream.
@@ -73,4 +73,6 @@ def _deliver(rows: DataFrame, arrival: str, inbox: Table) -> None:
 
 def _stream(spark: SparkSession, path: str, schema: StructType, batch_bytes: int) -> DataFrame:
     most = min(batch_bytes, _BATCH_BYTES_PER_TASK * shuffle_width(spark))
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", most).parquet(path)
+    # By default Spark would ignore a file that turns up with a date more than a week old.
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=most, maxFileAge="36500d")
+    return reader.parquet(path)

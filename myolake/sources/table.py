@@ -80,7 +80,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later changes do not affect the returned DataFrame."""
-        return self._scan(self.folders()).drop("commit")
+        return self._rows(self.folders())
 
     def read_days(self, wanted: DataFrame) -> DataFrame:
         """The rows of the dates that occur in `wanted`. Parquet's statistics skip other days."""
@@ -98,6 +98,16 @@ class Table:
             head = self._head()
             self._commit(head, [self._write(self._clustered(rows), head)], progress)
 
+    def compact(self) -> None:
+        """Fold the later folders into one, and into the first once they are a quarter of it."""
+        head = self._head()
+        if len(head.folders) < 2:
+            return
+        first, *later = map(Folder(self.spark, self.path).size, head.folders)
+        kept = 1 if 4 * sum(later) < first else 0
+        folded = self._write(self._clustered(self._rows(head.folders[kept:])), head)
+        self._commit(head, [*head.folders[:kept], folded])
+
     def position(self, writer: str) -> int | None:
         """The last position that `writer` committed."""
         return self._head().positions.get(writer)
@@ -130,6 +140,9 @@ class Table:
         commit = _Commit(head.number + 1, folders, head.positions | reached)
         self._log.create_text(f"{commit.number:010d}.json", json.dumps(asdict(commit)))
 
+    def _rows(self, folders: list[str]) -> DataFrame:
+        return self._scan(folders).drop("commit")
+
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(schema(self.spec.schema, commit=TEXT))
         if not folders:
@@ -164,16 +177,6 @@ class KeyedTable(Table):
     An upsert writes only the changed keys, so its cost follows the change and not the table.
     """
 
-    def read(self) -> DataFrame:
-        """The current rows of every key. Only upserted rows are ranked against each other."""
-        folders = self.folders()
-        base = self._scan(folders[:1]).drop("commit")
-        if len(folders) < 2:
-            return base
-        upserts = self._scan(folders[1:])
-        untouched = null_safe_join(base, upserts.select(*self.spec.key), self.spec.key, "anti")
-        return untouched.unionByName(self._newest(upserts))
-
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in `keys`."""
         folders = self._head().folders
@@ -204,18 +207,14 @@ class KeyedTable(Table):
             changes = materialize(changes)
             self.upsert(combine(self.lookup(changes), changes), progress)
 
-    def compact(self) -> None:
-        """Fold the upserts into one folder, and into the base once they are a quarter of it."""
-        head = self._head()
-        if len(head.folders) < 2:
-            return
-        base, *upserts = head.folders
-        size = Folder(self.spark, self.path).size
-        if 4 * sum(map(size, upserts)) >= size(base):
-            self.replace(self.read())
-        else:
-            folded = self._clustered(self._newest(self._scan(upserts)))
-            self._commit(head, [base, self._write(folded, head)])
+    def _rows(self, folders: list[str]) -> DataFrame:
+        """Only upserted rows are ranked against each other; the large first folder is filtered."""
+        base = super()._rows(folders[:1])
+        if len(folders) < 2:
+            return base
+        upserts = self._scan(folders[1:])
+        untouched = null_safe_join(base, upserts.select(*self.spec.key), self.spec.key, "anti")
+        return untouched.unionByName(self._newest(upserts))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         by_age = Window.partitionBy(*self.spec.key).orderBy(F.desc("commit"))

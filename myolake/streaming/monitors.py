@@ -36,8 +36,9 @@ def maintain_hourly(
         visits = by_user.select(*_HOUR, "user_id", utc_date("hour_start").alias("signal_date"))
         newcomers = materialize(unseen_rows(visits.where("user_id IS NOT NULL"), users))
         counted = newcomers.select(*_HOUR, F.lit(1).alias("user_count"))
+        news = _per_hour(by_user.unionByName(counted, allowMissingColumns=True))
         # The totals go first: until the users follow, a retry finds the same newcomers.
-        hourly.merge(_per_hour(by_user.unionByName(counted, allowMissingColumns=True)), add, progress)
+        hourly.merge(news, add, progress)
         users.append(newcomers, progress)
 
     hourly.create()
@@ -79,8 +80,9 @@ def maintain_countries(
         after = _per_customer(before.unionByName(news))
         entries = countries.read().union(_share(before, -1)).union(_share(after, 1))
         sums = [F.sum(name).alias(name) for name in entries.columns[1:]]
+        totals = entries.groupBy("country").agg(*sums).where("customer_count > 0")
         # The totals go first: until the customers follow, a retry finds the same `before`.
-        countries.replace(entries.groupBy("country").agg(*sums).where("customer_count > 0"), progress)
+        countries.replace(totals, progress)
         customers.upsert(after, progress)
 
     countries.create()

@@ -23,8 +23,8 @@ def _signals() -> list[dict]:
     rows += [signal(3, None, None, signal_duration=None, signal_frequency=None, muscle_group=None)]
     rows += [{"loaded_at": at(loaded)} for loaded in ("2023-12-31 23:59:59", "2024-01-01")]
 
-    quiet = ["1969-12-31 23:59:59.5", "1970-01-01", "2023-12-29", "2024-01-01", "2024-01-04 00:00:01"]
-    quiet += ["2024-01-17 23:59:59", "2024-02-01", "2024-02-09"]
+    quiet = ["1969-12-31 23:59:59.5", "1970-01-01", "2023-12-29", "2024-01-01"]
+    quiet += ["2024-01-04 00:00:01", "2024-01-17 23:59:59", "2024-02-01", "2024-02-09"]
     rows += [signal(6, time, loaded="2024-01-02") for time in quiet]
     rows += [signal(6, "2024-01-10", loaded="2024-01-31"), signal(6, None, loaded="2024-02-03")]
 
@@ -36,9 +36,10 @@ def _signals() -> list[dict]:
     levels = ["1.00", "1.10", "0.90"] * 9 + ["1.60", "1.61", "-999.99", "999.99", "999.99"]
     for step, level in enumerate(levels):
         time = at("2023-12-28") + timedelta(hours=11 * step)
-        rows.append(signal(7, time, level, time, signal_duration=step - 1, signal_frequency=step - 1))
+        measures = {"signal_duration": step - 1, "signal_frequency": step - 1}
+        rows.append(signal(7, time, level, time, **measures))
         rows.append(signal(9, time, "2.57", time, muscle_group="Soleus", signal_duration=0))
-    return rows
+    return rows + rows[::7] + [row | {"loaded_at": at("2024-01-30")} for row in rows[::9]]
 
 
 def _customers() -> list[dict]:
@@ -46,7 +47,8 @@ def _customers() -> list[dict]:
     rows += [customer(1, "41.90"), customer(2, None, name=None, email=None, country=None)]
     rows += [customer(3, "-0.50", country="NA"), customer(7, "999.99"), customer(9, country="")]
     for number, text in enumerate([*_ODD_TEXTS, "\r", "a\r\nb", "#x", '"', "007", "\\"], 20):
-        rows.append(customer(number, name=text, address=text, phone=text, gender="x" * (number - 19)))
+        gender = "x" * (number - 19)
+        rows.append(customer(number, name=text, address=text, phone=text, gender=gender))
     rows += [
         customer(40, email=" CHAIN@example.com\t"),
         customer(43, email="chain@example.com", phone="+1 (555) 0100"),
@@ -90,19 +92,23 @@ def _days() -> list[dict]:
     rows += [day(2), day(2, avg_accuracy=None), day(2, total_signals=11, session_count=99)]
     rows += [day(3, total_signals=0, session_count=0, muscle_groups="", avg_duration=-0.0)]
     rows += [day(4, avg_accuracy=None, muscle_groups=" a ,\tb,,a,"), day(0), day(-5), day(5)]
-    rows += [day(7, created="2024-01-16 00:07"), day(7, created="2024-01-20 12:00", total_signals=1)]
+    rows += [day(7, created="2024-01-16 00:07")]
+    rows += [day(7, created="2024-01-20 12:00", total_signals=1)]
     durations = [59, 59.995, 60, 3599.999, 3600, 0.1, 0.05, 10, 1e7, -1, 1.005, 100.5]
     for number, seconds in enumerate(durations, 10):
         rows.append(day(number, avg_duration=seconds, session_count=3, avg_accuracy=0.8725))
-    return rows + [day(30, avg_duration=math.inf), day(31, avg_duration=math.nan)]
+    rows += [day(30, avg_duration=math.inf), day(31, "2024-01-25", avg_duration=math.nan)]
+    return rows
 
 
 def _signal_lines() -> list[tuple]:
     good = "1,hand,Biceps,100,10,1.25,2024-01-15 10:00:00"
     clean = [good, good, ",,,,,,", '"","","","","","",""', "0004294967295,NA,null,0,0,-999.99,"]
     clean += ['"60"," a,""b"" \\",Пётр,1,2,3,"2024-02-29 23:59:59"']
-    shapes = ["", good + ",", good[:12], '1,ha"nd,a,1,1,1,', '1,"hand"x,a,1,1,1,', '1,"hand,a,1,1,1,']
-    wholes = ["12.7", "-12.7", "-0.5", " 5\t", "+5", "1e2", "NaN", "4294967296", "9" * 20, "٣", "5."]
+    shapes = ["", good + ",", good[:12]]
+    shapes += ['1,ha"nd,a,1,1,1,', '1,"hand"x,a,1,1,1,', '1,"hand,a,1,1,1,']
+    wholes = ["12.7", "-12.7", "-0.5", " 5\t", "+5", "1e2", "NaN", "٣", "5."]
+    wholes += ["4294967296", "9" * 20]
     decimals = ["1.005", "-1.005", "999.994", "999.995", "1000", ".5", "1,5", " 1", "0001.50"]
     times = ["2024-1-5 1:2:3", "2024-01-15 10:00:00.5", "2024-01-15 10:00:00.1234567", "NaT"]
     times += ["2024-01-15", "2024-01-15T10:00:00", "2023-02-29 10:00:00", "2024-01-15 24:00:00"]
@@ -143,12 +149,14 @@ def encoded_decimal(unscaled: int, scale: int) -> dict:
 
 def _changed_rows() -> list[dict]:
     ages = [41.5, 41.125, -0.005, 1e2, 1000, "41.125", "1e1", " 4", "", None, True, [4], {}]
-    ages += [encoded_decimal(*pair) for pair in [(415, 1), (-415, 1), (128, 0), (999995, 3), (4, -1)]]
+    scaled = [(415, 1), (-415, 1), (128, 0), (999995, 3), (4, -1)]
+    ages += [encoded_decimal(*pair) for pair in scaled]
     ages += [encoded_decimal(41125 * 10**21, 24), {"scale": 1, "value": "*?*"}, {"value": "AQ=="}]
     ages += [{"scale": "1", "value": "AQ=="}, {"scale": 1, "value": ""}]
     rows = [{"id": number, "age": age} for number, age in enumerate(ages, 100)]
     rows += [{"id": wrong} for wrong in ("7", 7.0, 7.5, None, 2**63)] + [{"ID": 7}, {}]
-    return rows + [{"id": 200, "name": 5, "email": _ODD_TEXTS[2], "phone": ["1"], "more": {"id": 1}}]
+    rows += [{"id": 200, "name": 5, "email": _ODD_TEXTS[2], "phone": ["1"], "more": {"id": 1}}]
+    return rows
 
 
 def _messages() -> list[tuple]:
@@ -173,7 +181,8 @@ def _envelopes() -> list[tuple]:
     texts += [envelope(row) for row in _changed_rows()]
     texts += [envelope({"id": 1}, op) for op in ("t", "U", None, "d")]
     texts += [envelope({"id": 1}, schema="audit"), envelope({"id": 1}, table="Customers")]
-    texts += [envelope({"id": 1, "amount": "1.50"}, "c", table="orders"), envelope({"id": 1}, lsn="9")]
+    texts += [envelope({"id": 1, "amount": "1.50"}, "c", table="orders")]
+    texts += [envelope({"id": 1}, lsn="9")]
     texts += [envelope(None, "d", {"id": 2}), envelope({"id": 4}, "r"), envelope({"id": 5}, lsn=6)]
     texts += [envelope({"id": 9, "name": name}, lsn=1) for name in ("z", "a later envelope")]
     texts += [envelope({"id": 3, "op": "d", "seq": 0, "__deleted": "true", "name": None})]
@@ -184,15 +193,18 @@ def _objects() -> list[tuple]:
     sound = {"user_id": 1, "username": "Customer 1", "email": "user1@example.com", "has_data": True}
     sound |= {"total_usage_time": 5, "average_accuracy": 0.61, "last_activity": "2024-01-15"}
     mistyped = {"user_id": "2", "total_sessions": 2.0, "has_data": "true", "message": 5, "email": 1}
-    bodies = {1: sound, 2: mistyped | {"average_accuracy": "0.5"}, 0: {}, -5: sound, 3: [], 50: None}
+    mistyped |= {"average_accuracy": "0.5"}
+    bodies = {1: sound, 2: mistyped, 0: {}, -5: sound, 3: [], 50: None}
     times = ["20240115", "20241301", "2024-01-15 10:00:00", "2024-01-15T23:00:00.5-08:00", "junk"]
     times += ["2024-01-15T10:00:00.123456789Z", "2024-01-15T10:00", "10:00:00", "2023-11-31", ""]
     times += ["2024-03-10T02:30:00", "2024-01-15Z", " 2024-01-15", 20240115]
     for number, time in enumerate(times, 18):
-        bodies[number] = {"last_activity": time, "report_generated_at": time, "has_data": number < 22}
+        has_data = number < 22
+        bodies[number] = {"last_activity": time, "report_generated_at": time, "has_data": has_data}
     rows = [(f"report_{user}.json", at("2024-01-25"), json.dumps(v)) for user, v in bodies.items()]
     rows += [(f"report_{user}.json", at("2024-01-24 23:59:59"), '{"user') for user in (4, 7, 8)]
-    strays = ["report_05.json", "report_+5.json", "report_-0.json", "Report_5.json", "report_5.json\n"]
+    strays = ["report_05.json", "report_+5.json", "report_-0.json"]
+    strays += ["Report_5.json", "report_5.json\n"]
     strays += ["old/report_5.json", "../report_5.json", f"report_{2**63}.json", "", "..", "x" * 300]
     return rows + [(key, at("2024-01-01"), "{}") for key in strays]
 
@@ -213,7 +225,7 @@ def _claims() -> list[tuple]:
     documents = [{"sub": "a", "user_id": number, "crm_user_id": number} for number in numbers]
     documents += [
         {"id": "b", "default_email": "b@example.com", "crm_user_id": "7", "roles": "admin"},
-        {"sub": None, "id": "c", "email": None, "default_email": "c@example.com", "crm_user_id": "7"},
+        {"sub": None, "id": "c", "email": None, "default_email": "c@x.example", "crm_user_id": "7"},
         {"sub": 5, "preferred_username": {"value": "d"}, "roles": ["x", 1, None, ["y"], "", "x"]},
         {"sub": "", "crm_user_id": "4"},
         {"sub": "alone", "crm_user_id": "1", "roles": []},

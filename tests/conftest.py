@@ -5,7 +5,7 @@ import pytest
 from myolake.session import build_session
 from myolake.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
-from tests.support import sample_dir, write_tables
+from tests.support import SESSION_SETTINGS, sample_dir, write_tables
 
 
 def pytest_addoption(parser):
@@ -24,17 +24,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "myolake tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            # A zone with a half-hour offset and summer time shows any dependence on the zone.
-            "spark.sql.session.timeZone": "America/St_Johns",
-        },
-    )
+    session = build_session("myolake tests", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -49,9 +39,20 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    """Makes joins take the path that they take when both sides are large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def data_dir(request, awkward_dir):
-    return awkward_dir if request.param == "awkward" else sample_dir(request.param)
+    if request.param != "awkward":
+        return sample_dir(request.param)
+    request.getfixturevalue("without_broadcasts")
+    return awkward_dir
 
 
 @pytest.fixture

@@ -1,5 +1,7 @@
 """Builders of small tables, and comparisons of results."""
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Iterable
@@ -15,6 +17,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from myolake.schemas import INPUT_TABLES
 
+SESSION_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.driver.memory": "4g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A zone with a half-hour offset and summer time shows any dependence on the zone.
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
 
 def sample_dir(name: str) -> str:
     """A folder of sample tables, such as `sf0.001`."""
@@ -53,7 +65,8 @@ def customer(number, age="30", **values):
 
 def version(number, seq, arrived="2024-01-01", deleted=0, **values):
     """A row of `customer_versions`."""
-    return customer(number, **values) | {"is_deleted": deleted, "updated_at": at(arrived), "seq": seq}
+    marks = {"is_deleted": deleted, "updated_at": at(arrived), "seq": seq}
+    return customer(number, **values) | marks
 
 
 def day(user_id, on="2024-01-15", created=None, **values):
@@ -108,6 +121,13 @@ def by_key(result: DataFrame, key: str = "user_id") -> dict:
     return keyed
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What `explain` prints for `result`."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str, **results: DataFrame) -> pa.Table:
     """Run DuckDB SQL over the input tables in `data_dir` and any named `results`."""
     with duckdb.connect() as database:
