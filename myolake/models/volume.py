@@ -2,13 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from myolake.functions.times import utc_date
 
-# How much the same weekday counts one, two, three and four weeks back.
-_WEEK_WEIGHTS = [4, 3, 2, 1]
+HISTORY = timedelta(weeks=4)
 
 
 def daily_volumes(signals: DataFrame) -> DataFrame:
@@ -21,23 +20,31 @@ def daily_volumes(signals: DataFrame) -> DataFrame:
 def forecast_week(volumes: DataFrame, first_day: date) -> DataFrame:
     """`forecast_signals` for seven days from `first_day`, using only the volumes before it.
 
-    Use follows the working week, so a day's forecast is a weighted mean of the same weekday in
-    recent weeks. A type too new to have seen that weekday gets its mean daily volume.
+    Use follows the working week, so the forecast is the fleet's usual volume on that weekday
+    times the type's usual share of it. Both are medians over recent weeks, which one flooded day
+    does not move. A weekday that a young fleet has not seen yet counts as an ordinary day.
     """
+    keys = ["prosthesis_type", "load_date"]
     history = volumes.where(F.col("load_date") < first_day)
-    types = history.groupBy("prosthesis_type").agg(
-        F.min("load_date").alias("since"),
-        (F.sum("signals") / F.datediff(F.lit(first_day), F.min("load_date"))).alias("daily_mean"),
-    )
-    week = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=6)))
-    precedents = (
-        types.withColumn("day", F.explode(week))
-        .select("*", F.posexplode(F.lit(_WEEK_WEIGHTS)).alias("index", "weight"))
-        .withColumn("load_date", F.date_sub("day", 7 * (F.col("index") + 1)))
-        .join(history, ["prosthesis_type", "load_date"], "left")
-    )
-    weight = F.when(F.col("load_date") >= F.col("since"), F.col("weight"))
-    weekday_mean = F.sum(weight * F.coalesce("signals", F.lit(0))) / F.sum(weight)
-    return precedents.groupBy("prosthesis_type", F.col("day").alias("load_date")).agg(
-        F.coalesce(weekday_mean, F.max("daily_mean")).alias("forecast_signals")
+    types = history.select("prosthesis_type").distinct()
+    grid = types.withColumn("load_date", _each_day(first_day - HISTORY, HISTORY.days))
+
+    all_days = Window.partitionBy("prosthesis_type")
+    fleet = F.col("fleet")
+    first_load = F.min(F.when(fleet > 0, F.col("load_date"))).over(all_days)
+    ahead = F.pmod(F.datediff("load_date", F.lit(first_day)), F.lit(7))
+    usual_volume = F.coalesce(F.median(fleet), F.max("ordinary_day"))
+    return (
+        grid.join(history, keys, "left")
+        .fillna({"signals": 0})
+        .withColumn("fleet", F.sum("signals").over(Window.partitionBy("load_date")))
+        .withColumn("fleet", F.when(F.col("load_date") >= first_load, fleet))
+        .withColumn("ordinary_day", F.median(fleet).over(all_days))
+        .withColumn("share", F.median(F.try_divide("signals", fleet)).over(all_days))
+        .groupBy("prosthesis_type", F.date_add(F.lit(first_day), ahead).alias("load_date"))
+        .agg(F.coalesce(usual_volume * F.max("share"), F.lit(0.0)).alias("forecast_signals"))
     )
+
+
+def _each_day(start: date, days: int) -> Column:
+    return F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1))))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from myolake.functions.times import floor_time, micros, micros_between, utc_date
-from myolake.operators.ordering import earlier_rows
 from myolake.operators.sessions import SESSION_GAP
 from myolake.operators.skew import lookup_join
 from myolake.session import materialize, shuffle_width

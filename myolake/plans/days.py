@@ -9,6 +9,7 @@ from myolake import tables
 from myolake.batch.marts import refresh_days
 from myolake.operators.sessions import SESSION, USER_DAY, daily_rows, sessionize
 from myolake.plans import DEFAULT_AS_OF
+from myolake.session import materialize
 from myolake.sources.inputs import read_table
 from myolake.sources.replay import stream_table
 from myolake.sources.warehouse import Warehouse
@@ -34,7 +35,8 @@ def daily_rollup(
 ) -> DataFrame:
     """Rebuild the table of per-user daily figures from the raw signals."""
     daily = Warehouse(spark, output_dir).table(tables.DAILY_ROLLUP)
-    daily.replace(daily_rows(read_table(spark, data_dir, "emg_signals"), as_of))
+    # Ordering the table samples the rows first, which would compute the sessions twice.
+    daily.replace(materialize(daily_rows(read_table(spark, data_dir, "emg_signals"), as_of)))
     return daily.read()
 
 

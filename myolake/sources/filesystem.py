@@ -34,6 +34,10 @@ class Folder:
         """The bytes stored in and below an entry."""
         return self._fs.getContentSummary(self._entry(name)).getLength()
 
+    def file_count(self, name: str) -> int:
+        """The number of files in and below an entry."""
+        return self._fs.getContentSummary(self._entry(name)).getFileCount()
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._fs.open(self._entry(name))

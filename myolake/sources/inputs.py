@@ -50,6 +50,11 @@ def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
     return Folder(spark, data_dir).size(f"{name}.parquet")
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The number of files of an input table, its success marker included."""
+    return Folder(spark, data_dir).file_count(f"{name}.parquet")
+
+
 def list_tables(spark: SparkSession, data_dir: str) -> list[str]:
     """The names of the tables in `data_dir`."""
     return [name.removesuffix(".parquet") for name in Folder(spark, data_dir).names("*.parquet")]

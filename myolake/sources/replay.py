@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from myolake.session import shuffle_width
 from myolake.sources.arrivals import new_arrivals, new_files, split_by_range
 from myolake.sources.filesystem import Folder
-from myolake.sources.inputs import read_table, table_bytes, table_path
+from myolake.sources.inputs import read_table, table_bytes, table_files, table_path
 from myolake.sources.table import Table, TableSpec
 
 # The column by which the rows of each table arrive. Lines arrive file by file.
@@ -49,7 +49,7 @@ def stream_table(
     stored = read_table(spark, data_dir, name)
     rows = needed(stored)
     delivered = Table(spark, inbox, TableSpec("inbox", rows.schema))
-    if len(stored.inputFiles()) >= _BATCHES and not delivered.exists():
+    if table_files(spark, data_dir, name) > _BATCHES and not delivered.exists():
         share = table_bytes(spark, data_dir, name) // _BATCHES
         return needed(_stream(spark, table_path(data_dir, name), stored.schema, share))
 

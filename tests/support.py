@@ -22,7 +22,6 @@ SESSION_SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A zone with a half-hour offset and summer time shows any dependence on the zone.
     "spark.sql.session.timeZone": "America/St_Johns",
 }

@@ -183,12 +183,20 @@ def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark):
     assert error < 0.7 * error_of_mean and actual == loaded
 
 
-def test_the_forecast_repeats_a_weekly_pattern_and_averages_a_new_type(spark):
-    mondays = [signal(loaded=at("2023-12-04") + timedelta(weeks=week)) for week in range(9)] * 5
-    newcomer = [signal(loaded="2024-01-16", prosthesis_type="thigh")] * 4
-    volumes = daily_volumes(frame(spark, "emg_signals", mondays + newcomer))
-    forecast = [signals for _, _, signals in rows_of(forecast_week(volumes, date(2024, 1, 18)))]
-    assert forecast == [0, 0, 0, 0, 5, 0, 0] + [2, 2, 2, 2, 2, 4, 0]
+def test_the_forecast_repeats_the_working_week_and_ignores_a_flood(spark):
+    def forecast(rows):
+        volumes = daily_volumes(frame(spark, "emg_signals", rows))
+        return [signals for _, _, signals in rows_of(forecast_week(volumes, date(2024, 1, 18)))]
+
+    days = [at("2023-12-04") + timedelta(days=number) for number in range(60)]
+    steady = [
+        signal(loaded=loaded, prosthesis_type=kind)
+        for loaded in days
+        for kind in ["hand", "thigh", "thigh", "thigh"] * (2 if loaded.weekday() < 5 else 1)
+    ]
+    flood = [signal(loaded="2024-01-16")] * 500
+    assert forecast(steady + flood) == [2, 2, 1, 1, 2, 2, 2] + [6, 6, 3, 3, 6, 6, 6]
+    assert forecast([signal(loaded="2024-01-17")] * 4) == [4] * 7
 
 
 def test_active_users_are_estimated_closely_and_regardless_of_repeats(spark):

@@ -62,6 +62,7 @@ def write_shuffled(folder: Path, streamed: list[str]) -> str:
         random.Random(1).shuffle(rows)
         files = 3 if name in streamed else 1
         (folder / f"{name}.parquet").mkdir(parents=True)
+        (folder / f"{name}.parquet" / "_SUCCESS").touch()
         for part in range(files):
             path = folder / f"{name}.parquet" / f"{part}.parquet"
             pq.write_table(arrow_table(name, rows[part::files]), path)
