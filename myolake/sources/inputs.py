@@ -22,22 +22,25 @@ _RAW_TEXT_TABLES = (
     "stored_reports",
     "identity_claims",
 )
-_TEXT_BYTES_PER_TASK = 256 * 2**10
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
+# Spark splits no file into pieces below 4 MB, yet 1 MB of compressed text takes seconds to parse.
+_SMALLEST_SPLIT = 4 * 2**20
+_WORTH_SPREADING = 2**20
 
 _ROW_COUNT = schema(table_name=TEXT, ok=BOOLEAN, row_count=LONG, error_text=TEXT)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema."""
+    """An input table under its declared schema.
+
+    Raw text that would leave most cores idle is spread over them. No large table is shuffled.
+    """
     rows = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
     if name not in _RAW_TEXT_TABLES:
         return rows
-    # Raw text compresses so well that a table too small for Spark to split over all cores can
-    # still take long to parse. Larger tables are never shuffled for this.
     size, cores = table_bytes(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _TEXT_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else rows
+    tasks = max(table_files(spark, data_dir, name), size // _SMALLEST_SPLIT)
+    return rows.repartition(cores) if size >= _WORTH_SPREADING and 2 * tasks < cores else rows
 
 
 def table_path(data_dir: str, name: str) -> str:
