@@ -43,7 +43,10 @@ def erase_customers(
         removed = _clean(cleaning, erased.select(key), key)
         receipt = receipt.join(removed.withColumnRenamed("count", count), key, "left")
     return receipt.fillna(0).select(
-        *("user_id", "deleted_at", "signals_removed", "daily_rows_removed"),
+        "user_id",
+        "deleted_at",
+        "signals_removed",
+        "daily_rows_removed",
         (F.col("reports_removed") > 0).alias("report_removed"),
     )
 

@@ -32,14 +32,12 @@ def serve(
 
     A stored report wins however old it is. Fresh reports are stored if they have data.
     """
-    listed = published(bucket.objects()).join(users, "user_id", "semi")
-    stored = materialize(as_served(parse_bodies(bucket.fetch(listed), as_of)))
-    missing = materialize(users.join(stored, "user_id", "anti"))
-    fresh = materialize(reports_for(missing, versions, daily, as_of))
+    found = users.join(published(bucket.objects()), "user_id", "left")
+    parsed = materialize(parse_bodies(found, as_of))
+    fresh = materialize(reports_for(parsed.where("report IS NULL"), versions, daily, as_of))
     bucket.put(as_objects(fresh, as_of), replace=True)
-    return stored.withColumn("origin", F.lit("stored")).unionByName(
-        fresh.withColumn("origin", F.lit("fresh"))
-    )
+    stored = as_served(parsed).withColumn("origin", F.lit("stored"))
+    return stored.unionByName(fresh.withColumn("origin", F.lit("fresh")))
 
 
 def publish(
@@ -55,7 +53,7 @@ def publish(
     The status is `existing`, `published`, `no_data` or `failed`; the last two get no link. Rows
     that were published now also hold the report as read back from its file.
     """
-    wanted = materialize(users.join(published(bucket.objects()), "user_id", "left"))
+    wanted = materialize(users.join(published(bucket.objects().drop("body")), "user_id", "left"))
     listed = F.col("object_key").isNotNull()
     fresh = reports_for(wanted.where(~listed), versions, daily, as_of)
     results = _store(as_objects(fresh, as_of), bucket, replace=False)
@@ -120,9 +118,5 @@ def export(reports: DataFrame, folder: str, manifest: Table) -> DataFrame:
 def _store(objects: DataFrame, bucket: ReportBucket, replace: bool) -> DataFrame:
     """Store reports. Gives each user's `outcome` and, if written, the `report` in the file."""
     outcomes = published(bucket.put(objects, replace))
-    written = F.col("outcome") == WRITTEN
-    read_back = bucket.fetch(outcomes.where(written)).select(
-        "user_id", "outcome", F.from_json("body", USER_REPORT).alias("report")
-    )
-    others = outcomes.where(~written).select("user_id", "outcome")
-    return materialize(read_back).unionByName(others, allowMissingColumns=True)
+    report = F.when(F.col("outcome") == WRITTEN, F.from_json("body", USER_REPORT))
+    return outcomes.select("user_id", "outcome", report.alias("report"))

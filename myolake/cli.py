@@ -20,9 +20,9 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
         for name, function in functions:
-            if function.__module__ == found.name and "data_dir" in _parameters(function)[1:2]:
-                if not name.startswith("_"):
-                    jobs[name] = function
+            own = function.__module__ == found.name and not name.startswith("_")
+            if own and "data_dir" in inspect.signature(function).parameters:
+                jobs[name] = function
     return jobs
 
 
@@ -55,10 +55,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parameters(function: Callable) -> list[str]:
-    return list(inspect.signature(function).parameters)
-
-
 def _option(default: object) -> dict:
     if isinstance(default, datetime):
         now = datetime.now(UTC).replace(microsecond=0)
@@ -66,7 +62,7 @@ def _option(default: object) -> dict:
     if isinstance(default, tuple):
         return {"nargs": "+", "default": default, "help": f"default: {' '.join(default)}"}
     if default is None:
-        return {"help": "folder to write to and resume from (a new one)"}
+        return {"help": "folder to write to and resume from; by default a new one"}
     return {"type": type(default), "default": default, "help": "default: %(default)s"}
 
 

@@ -80,7 +80,10 @@ def versions_from_envelopes(envelopes: DataFrame) -> DataFrame:
         F.lit(1).alias("line_no"),
         F.col("captured_at").alias("arrived_at"),
         F.col("envelope").alias("raw_text"),
-        *("readable", "row", "seq", "deleted"),
+        "readable",
+        "row",
+        "seq",
+        "deleted",
     )
     return _typed_versions(changes)
 

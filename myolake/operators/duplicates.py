@@ -54,7 +54,9 @@ def probable_duplicates(customers: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower("name"), F.lit(r"([\p{L}\p{M}]+)"))
     people = materialize(
         customers.select(
-            *("id", "name", "age"),
+            "id",
+            "name",
+            "age",
             words.alias("words"),
             _email().alias("email"),
             _phone().alias("phone"),

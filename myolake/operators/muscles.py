@@ -101,11 +101,9 @@ def transition_counts(signals: DataFrame, gap: timedelta = SESSION_GAP) -> DataF
     )
     # A run is entered once from the run before it, and then follows itself for each further copy.
     entered = F.when(F.col("pause") <= micros(gap), 1).cast("long")
-    transitions = F.stack(
-        F.lit(2),
-        *(F.col("previous"), entered, F.col("pause") / 1e6),
-        *(F.col("to_muscle"), F.col("copies") - 1, F.lit(0.0)),
-    ).alias("from_muscle", "times", "seconds")
+    entry = [F.col("previous"), entered, F.col("pause") / 1e6]
+    repeats = [F.col("to_muscle"), F.col("copies") - 1, F.lit(0.0)]
+    transitions = F.stack(F.lit(2), *entry, *repeats).alias("from_muscle", "times", "seconds")
     pairs = (
         steps.select("prosthesis_type", "to_muscle", transitions)
         .where(F.col("times") > 0)

@@ -70,7 +70,9 @@ def orphan_users(signals: DataFrame, customers: DataFrame, versions: DataFrame)
             F.col("id").alias("user_id"),
             F.col("in_crm").isNotNull().alias("in_crm"),
             state.alias("dimension_state"),
-            *("signal_count", "first_signal_time", "last_signal_time"),
+            "signal_count",
+            "first_signal_time",
+            "last_signal_time",
         )
         .where("NOT in_crm OR dimension_state != 'live'")
     )

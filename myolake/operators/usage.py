@@ -50,7 +50,10 @@ def silent_customers(
         .join(activity, "user_id", "left")
         .where(last.isNull() | (last < as_of - silence))
         .select(
-            *("user_id", "name", "email", "phone"),
+            "user_id",
+            "name",
+            "email",
+            "phone",
             F.when(last.isNull(), "never").otherwise("lapsed").alias("status"),
             last,
             F.datediff(F.lit(date_of(as_of)), utc_date(last)).alias("days_silent"),
@@ -80,7 +83,11 @@ def segment_totals(customers: DataFrame, signals: DataFrame) -> DataFrame:
     )
     return segments.select(
         (F.col("left_out") + F.col("all_types")).alias("rolled_up"),
-        *("country", "age_band", "prosthesis_type", "user_count", "signal_count"),
+        "country",
+        "age_band",
+        "prosthesis_type",
+        "user_count",
+        "signal_count",
         F.col("duration_sum").alias("total_duration"),
         mean_amplitude().alias("avg_signal_amplitude"),
     )
@@ -98,7 +105,9 @@ def rolling_weeks(signals: DataFrame) -> DataFrame:
     this_week, week_before = calendar.rangeBetween(-6, 0), calendar.rangeBetween(-13, -7)
     earlier = F.coalesce(F.sum("day_duration").over(week_before), F.lit(0))
     return days.select(
-        *("user_id", "signal_date", "day_duration"),
+        "user_id",
+        "signal_date",
+        "day_duration",
         F.sum("day_duration").over(this_week).alias("week_duration"),
         F.count("*").over(this_week).cast(INT).alias("week_active_days"),
         earlier.alias("previous_week_duration"),
@@ -159,7 +168,11 @@ def top_users(customers: DataFrame, signals: DataFrame, top: int) -> DataFrame:
     leaders = ranked.where(F.col("usage_rank") <= top)
     countries = candidates.groupBy("country").agg(F.sum("total_duration").alias("all_duration"))
     return null_safe_join(leaders, countries, ["country"], "inner").select(
-        *("user_id", "country", "usage_rank", "signal_count", "total_duration"),
+        "user_id",
+        "country",
+        "usage_rank",
+        "signal_count",
+        "total_duration",
         F.try_divide("total_duration", "all_duration").alias("country_share"),
     )
 

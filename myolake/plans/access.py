@@ -14,10 +14,14 @@ from myolake.sources.inputs import read_table
 def normalize_principals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the identity documents of both providers into typed principals."""
     return principals(read_table(spark, data_dir, "identity_claims")).select(
-        *("login_id", "principal_id", "username", "email"),
+        "login_id",
+        "principal_id",
+        "username",
+        "email",
         F.array_join("roles", ",").alias("roles"),
         F.array_size("roles").alias("role_count"),
-        *("user_id", "crm_user_id"),
+        "user_id",
+        "crm_user_id",
     )
 
 

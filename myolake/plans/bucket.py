@@ -1,7 +1,7 @@
 """The report bucket and the requests that it answers.
 
-Input tables are never changed. Jobs that store reports work on a bucket in their output folder,
-which starts as a copy of `stored_reports`.
+Input tables are never changed. Jobs that store reports work on a copy of `stored_reports`, the
+bucket's manifest, and write the files to `bucket_dir`, by default `reports` in the output folder.
 """
 
 from datetime import datetime
@@ -34,12 +34,13 @@ def serve_user_reports(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    bucket_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Answer all views at once: the stored report, or a new one that is stored if it has data."""
     return serve(
         requested_users(read_table(spark, data_dir, "report_requests"), "view"),
-        _working_bucket(spark, data_dir, output_dir),
+        _working_bucket(Warehouse(spark, output_dir), data_dir, bucket_dir),
         read_table(spark, data_dir, "customer_versions"),
         read_table(spark, data_dir, "daily_reports"),
         as_of,
@@ -51,13 +52,14 @@ def publish_reports(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    bucket_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     base_url: str = BASE_URL,
 ) -> DataFrame:
     """Make sure that each requested report is stored as a named file, and return its link."""
     return publish(
         requested_users(read_table(spark, data_dir, "report_requests"), "generate"),
-        _working_bucket(spark, data_dir, output_dir),
+        _working_bucket(Warehouse(spark, output_dir), data_dir, bucket_dir),
         read_table(spark, data_dir, "customer_versions"),
         read_table(spark, data_dir, "daily_reports"),
         as_of,
@@ -70,12 +72,13 @@ def refresh_published_reports(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    bucket_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Republish the expired and purged reports from current data, leaving the others alone."""
     return refresh(
         read_table(spark, data_dir, "report_requests"),
-        _working_bucket(spark, data_dir, output_dir),
+        _working_bucket(Warehouse(spark, output_dir), data_dir, bucket_dir),
         read_table(spark, data_dir, "customer_versions"),
         read_table(spark, data_dir, "daily_reports"),
         as_of,
@@ -105,7 +108,9 @@ def list_published_reports(
 ) -> DataFrame:
     """List which users have a stored report, with its size and link."""
     return published(read_table(spark, data_dir, "stored_reports")).select(
-        *("user_id", "object_key", "stored_at"),
+        "user_id",
+        "object_key",
+        "stored_at",
         F.octet_length("body").cast("long").alias("size_bytes"),
         report_url(F.col("user_id"), base_url).alias("url"),
     )
@@ -144,8 +149,8 @@ def request_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _working_bucket(spark: SparkSession, data_dir: str, output_dir: str | None) -> ReportBucket:
-    warehouse = Warehouse(spark, output_dir)
-    bucket = ReportBucket(warehouse.path("reports"), warehouse.table(tables.BUCKET_MANIFEST))
-    bucket.restore(read_table(spark, data_dir, "stored_reports"))
+def _working_bucket(warehouse: Warehouse, data_dir: str, folder: str | None) -> ReportBucket:
+    manifest = warehouse.table(tables.BUCKET_MANIFEST)
+    bucket = ReportBucket(folder or warehouse.path("reports"), manifest)
+    bucket.seed(read_table(warehouse.spark, data_dir, "stored_reports"))
     return bucket

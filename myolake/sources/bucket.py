@@ -4,14 +4,14 @@ import logging
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from myolake.schemas import TEXT, schema
 from myolake.session import materialize
 from myolake.sources import object_files
 from myolake.sources.filesystem import Folder
-from myolake.sources.object_files import FAILED, read_objects, write_objects
+from myolake.sources.object_files import FAILED, write_objects
 from myolake.sources.table import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -21,74 +21,61 @@ cloudpickle.register_pickle_by_value(object_files)
 
 
 class ReportBucket:
-    """Reads and writes objects on the executors, and tracks them in a manifest table.
+    """Writes objects as files on the executors, and keeps a manifest table of all objects.
 
-    Jobs ask the manifest what is stored, because listing a folder with a file for every user
-    would be the slowest step of all. Files are written before the manifest names them.
+    The manifest holds each object's key, time and body. Jobs read it instead of the files, because
+    listing and fetching a small file for every user would be their slowest step by far. A file is
+    always written before the manifest names it.
     """
 
     def __init__(self, folder: str, manifest: KeyedTable):
         self.folder = folder
         self.manifest = manifest
-        self._uri = Folder(manifest.spark, folder).uri()
+
+    def seed(self, objects: DataFrame) -> None:
+        """Start the manifest as a copy of the objects stored so far, unless it exists."""
+        if not self.manifest.exists():
+            self.manifest.replace(objects)
 
     def objects(self) -> DataFrame:
-        """The `object_key` and `stored_at` of every object."""
+        """The `object_key`, `stored_at` and `body` of every object."""
         return self.manifest.read()
 
-    def fetch(self, rows: DataFrame) -> DataFrame:
-        """Add the `body` of each row's `object_key`, null if there is no such object."""
-        reader = partial(read_objects, uri=self._uri)
-        return self._spread(rows).mapInArrow(reader, schema(rows.schema, body=TEXT))
-
     def put(self, objects: DataFrame, replace: bool = False) -> DataFrame:
-        """Store `objects` now and return the `outcome` of each: `written`, `exists` or `failed`.
+        """Store `objects` now; return each with its `outcome` and its `body` as read back.
 
-        With `replace`, objects that the manifest names are replaced. A file that it does not name
-        yet was left by a stopped run; it is kept and entered.
+        The outcome is `written`, `exists` or `failed`. With `replace`, objects that the manifest
+        names are replaced. A file that it does not name was left by a stopped run, and is kept.
         """
         if replace:
             known = self.objects().select("object_key", F.lit(True).alias("may_replace"))
             outcomes = self._write(objects.join(known, "object_key", "left"))
         else:
             outcomes = self._write(objects.withColumn("may_replace", F.lit(False)))
-        stored, failed, error = _tally(outcomes)
+        stored, failed, error = outcomes.agg(
+            F.count("body"), F.count("error"), F.min("error")
+        ).first()
         if failed:
             log.warning("%d objects could not be written to %s: %s", failed, self.folder, error)
         if stored:
             self.manifest.upsert(outcomes.where(F.col("outcome") != FAILED))
         return outcomes
 
-    def restore(self, objects: DataFrame) -> None:
-        """Fill a new bucket from a table of objects. A bucket with a manifest is left alone."""
-        if self.manifest.exists():
-            return
-        outcomes = self._write(objects.withColumn("may_replace", F.lit(False)))
-        _, failed, error = _tally(outcomes)
-        if failed:
-            raise OSError(f"{failed} objects could not be restored to {self.folder}: {error}")
-        self.manifest.replace(outcomes)
-
-    def reindex(self) -> None:
-        """Rebuild the manifest from a listing, to take over a folder that others have filled."""
-        files = self.manifest.spark.read.format("binaryFile").load(self.folder)
-        name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
-        key = F.coalesce(F.try_url_decode(name), name)
-        self.manifest.replace(
-            files.select(key.alias("object_key"), F.col("modificationTime").alias("stored_at"))
-        )
-
     def _write(self, objects: DataFrame) -> DataFrame:
-        rows = self._spread(objects.select("object_key", "stored_at", "body", "may_replace"))
-        outcome = schema(self.manifest.spec.schema, outcome=TEXT, error=TEXT)
-        return materialize(rows.mapInArrow(partial(write_objects, uri=self._uri), outcome))
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Give every core a share: the cost lies in the number of files, not in their bytes."""
-        return rows.repartition(self.manifest.spark.sparkContext.defaultParallelism, "object_key")
-
-
-def _tally(outcomes: DataFrame) -> tuple[int, int, str | None]:
-    """How many objects are stored and how many failed, with one of the errors."""
-    failed = F.col("outcome") == FAILED
-    return outcomes.agg(F.count_if(~failed), F.count_if(failed), F.min("error")).first()
+        spark = self.manifest.spark
+        writer = partial(write_objects, uri=Folder(spark, self.folder).uri())
+        rows = objects.select(*self.manifest.spec.schema.names, "may_replace")
+        # Every core gets a share: the cost lies in the number of files, not in their bytes.
+        spread = rows.repartition(spark.sparkContext.defaultParallelism, "object_key")
+        answer = schema(self.manifest.spec.schema, outcome=TEXT, error=TEXT)
+        return materialize(spread.mapInArrow(writer, answer))
+
+
+def scan_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a bucket in the columns of `stored_reports`, except hidden and empty ones."""
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(
+        F.substring_index("path", "/", -1).alias("object_key"),
+        F.col("modificationTime").alias("stored_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )

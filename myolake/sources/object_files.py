@@ -1,89 +1,65 @@
-"""Reading and writing single named files inside Spark tasks, which Spark's writers cannot do.
+"""Writing single named files inside Spark tasks, which Spark's own writers cannot do.
 
 This module is sent along with the tasks, so it must import nothing from the library.
 """
 
-import hashlib
 import re
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow.fs import FileSystem
 
 WRITTEN, EXISTS, FAILED = "written", "exists", "failed"
 
 # Requests that each task keeps in flight, since object stores answer slowly.
 _REQUESTS_PER_TASK = 8
-_LONGEST_FILE_NAME = 200
-
-
-def file_name(object_key: str) -> str:
-    """The file that holds an object. No key can name a hidden file or one outside the folder."""
-    name = re.sub("^[._]", lambda first: f"%{ord(first[0]):X}", quote(object_key, safe=""))
-    if 0 < len(name) <= _LONGEST_FILE_NAME:
-        return name
-    return "=" + hashlib.sha256(object_key.encode()).hexdigest()
-
-
-def read_objects(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    """Add the `body` of each `object_key`, null where there is no such file."""
-    store, folder = _connect(uri)
-
-    def read(object_key: str) -> str | None:
-        try:
-            return _content(store, f"{folder}/{file_name(object_key)}").decode(errors="replace")
-        except FileNotFoundError:
-            return None
-
-    with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
-        for batch in batches:
-            bodies = list(pool.map(read, batch["object_key"].to_pylist()))
-            yield batch.append_column("body", pa.array(bodies, pa.string()))
 
 
 def write_objects(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    """Store each `body` under its `object_key` and give the `outcome` and `error` in its place.
+    """Store each `body` under its `object_key`, replacing a file only if `may_replace` is set.
 
-    A file appears whole or not at all, and replaces another only if `may_replace` is set. A file
-    that already has this very body counts as written, so a repeated task reports the same.
+    Each row comes back with the `body` that its file now holds, an `outcome` and any `error`. A
+    file that already had this very body counts as written, so a repeated task reports the same.
     """
-    store, folder = _connect(uri)
+    store, folder = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
     store.create_dir(folder)
-
-    def write(row: dict) -> tuple[str, str | None]:
-        path, content = f"{folder}/{file_name(row['object_key'])}", row["body"].encode()
-        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-        try:
-            if not row["may_replace"] and store.get_file_info(path).is_file:
-                return (WRITTEN if _content(store, path) == content else EXISTS), None
-            with store.open_output_stream(draft, compression=None) as stream:
-                stream.write(content)
-            store.move(draft, path)
-        except OSError as error:
-            with suppress(OSError):
-                store.delete_file(draft)
-            return FAILED, str(error)
-        return WRITTEN, None
-
     with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
         for batch in batches:
-            rows = batch.select(["object_key", "body", "may_replace"]).to_pylist()
-            results = list(pool.map(write, rows))
-            yield (
-                batch.drop_columns(["body", "may_replace"])
-                .append_column("outcome", pa.array([r[0] for r in results], pa.string()))
-                .append_column("error", pa.array([r[1] for r in results], pa.string()))
-            )
-
-
-def _connect(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
-def _content(store: fs.FileSystem, path: str) -> bytes:
-    with store.open_input_stream(path, compression=None) as stream:
-        return stream.read()
+            arguments = (batch[name].to_pylist() for name in ("object_key", "body", "may_replace"))
+            results = list(pool.map(partial(_store_object, store, folder), *arguments))
+            answered = batch.drop_columns(["body", "may_replace"])
+            for position, name in enumerate(("body", "outcome", "error")):
+                values = pa.array([result[position] for result in results], pa.string())
+                answered = answered.append_column(name, values)
+            yield answered
+
+
+def _store_object(
+    store: FileSystem, folder: str, key: str, body: str, may_replace: bool
+) -> tuple[str | None, str, str | None]:
+    path = f"{folder}/{quote(key, safe='')}"
+    try:
+        if may_replace or not store.get_file_info(path).is_file:
+            _write_whole(store, f"{folder}/.{uuid.uuid4().hex}.draft", path, body.encode())
+        with store.open_input_stream(path) as stream:
+            stored = stream.read().decode(errors="replace")
+    except OSError as error:
+        return None, FAILED, str(error)
+    return stored, WRITTEN if stored == body else EXISTS, None
+
+
+def _write_whole(store: FileSystem, draft: str, path: str, content: bytes) -> None:
+    """Write under a hidden name first, so that no reader ever sees part of a file."""
+    try:
+        with store.open_output_stream(draft) as stream:
+            stream.write(content)
+        store.move(draft, path)
+    except OSError:
+        with suppress(OSError):
+            store.delete_file(draft)
+        raise

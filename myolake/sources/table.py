@@ -4,8 +4,8 @@ Spark writes each change to a new folder. A small commit file then names the fol
 the table, so a reader sees all of a change or none of it, and a failed write does no harm. The
 same file records how far each writer has come, which lets a retry skip what is already in.
 
-A table takes one writer at a time. Folders that a commit no longer names are left in place for
-readers that are still using them; `Table.superseded_folders` lists them.
+A table takes one writer at a time; one that has been overtaken fails instead of committing.
+Folders that no longer count are left for readers still using them; see `Table.superseded_paths`.
 """
 
 import json
@@ -59,6 +59,10 @@ class _Commit:
     folders: list[str] = field(default_factory=list)
     positions: dict[str, int] = field(default_factory=dict)
 
+    def includes(self, progress: Progress | None) -> bool:
+        last = self.positions.get(progress.writer) if progress else None
+        return last is not None and last >= progress.position
+
 
 class Table:
     """A table that is appended to or replaced whole."""
@@ -88,14 +92,14 @@ class Table:
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add `rows` without rewriting earlier ones, unless `progress` was reached before."""
-        if not self.has_reached(progress):
-            head = self._head()
+        head = self._head()
+        if not head.includes(progress):
             self._commit(head, [*head.folders, self._write(self._clustered(rows), head)], progress)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make `rows` the whole content, unless `progress` was reached before."""
-        if not self.has_reached(progress):
-            head = self._head()
+        head = self._head()
+        if not head.includes(progress):
             self._commit(head, [self._write(self._clustered(rows), head)], progress)
 
     def compact(self) -> None:
@@ -114,8 +118,7 @@ class Table:
 
     def has_reached(self, progress: Progress | None) -> bool:
         """Whether the change that `progress` stands for is already in the table."""
-        last = self.position(progress.writer) if progress else None
-        return last is not None and last >= progress.position
+        return self._head().includes(progress)
 
     def folders(self) -> list[str]:
         """The names of the folders that hold the rows, oldest first."""
@@ -124,12 +127,14 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self.path}.")
         return head.folders
 
-    def superseded_folders(self) -> list[str]:
-        """Folders of earlier contents and failed writes, for a retention policy to remove."""
+    def superseded_paths(self) -> list[str]:
+        """What earlier commits and failed writes have left, for a retention policy to remove."""
         head = self._head()
-        names = Folder(self.spark, self.path).names("commit=*")
-        finished = [name for name in names if name < _folder_prefix(head.number + 1)]
-        return [f"{self.path}/{name}" for name in finished if name not in head.folders]
+        folders = Folder(self.spark, self.path).names("commit=*")
+        settled = {name for name in folders if name < _folder_prefix(head.number + 1)}
+        commits = [name for name in self._log.names("*.json") if name < _commit_file(head.number)]
+        unused = sorted(settled - set(head.folders)) + [f"_commits/{name}" for name in commits]
+        return [f"{self.path}/{name}" for name in unused]
 
     def _head(self) -> _Commit:
         name = self._log.last_name("*.json")
@@ -138,7 +143,7 @@ class Table:
     def _commit(self, head: _Commit, folders: list[str], progress: Progress | None = None) -> None:
         reached = {progress.writer: progress.position} if progress else {}
         commit = _Commit(head.number + 1, folders, head.positions | reached)
-        self._log.create_text(f"{commit.number:010d}.json", json.dumps(asdict(commit)))
+        self._log.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
 
     def _rows(self, folders: list[str]) -> DataFrame:
         return self._scan(folders).drop("commit")
@@ -179,22 +184,13 @@ class KeyedTable(Table):
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in `keys`."""
-        folders = self._head().folders
-        stored = self._scan(folders)
-        if folders and self.spec.date_column:
-            stored = stored.where(self._on_days_of(keys))
-        found = null_safe_join(stored, keys.select(*self.spec.key), self.spec.key, "semi")
-        return self._newest(found) if len(folders) > 1 else found.drop("commit")
+        return self._lookup(self._head().folders, keys)
 
     def upsert(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Let `rows` replace all rows of their keys, unless `progress` was reached before."""
-        if self.has_reached(progress):
-            return
         head = self._head()
-        ordered = self._conformed(rows).sortWithinPartitions(*self.spec.key)
-        self._commit(head, [*head.folders, self._write(ordered, head)], progress)
-        if len(head.folders) >= MAX_FOLDERS:
-            self.compact()
+        if not head.includes(progress):
+            self._upsert(head, rows, progress)
 
     def merge(
         self,
@@ -203,9 +199,25 @@ class KeyedTable(Table):
         progress: Progress | None = None,
     ) -> None:
         """Upsert `combine(stored rows of the changed keys, changes)`, once for each `progress`."""
-        if not self.has_reached(progress):
+        head = self._head()
+        if head.includes(progress):
+            return
+        if head.folders:
             changes = materialize(changes)
-            self.upsert(combine(self.lookup(changes), changes), progress)
+        self._upsert(head, combine(self._lookup(head.folders, changes), changes), progress)
+
+    def _lookup(self, folders: list[str], keys: DataFrame) -> DataFrame:
+        stored = self._scan(folders)
+        if folders and self.spec.date_column:
+            stored = stored.where(self._on_days_of(keys))
+        found = null_safe_join(stored, keys.select(*self.spec.key), self.spec.key, "semi")
+        return self._newest(found) if len(folders) > 1 else found.drop("commit")
+
+    def _upsert(self, head: _Commit, rows: DataFrame, progress: Progress | None) -> None:
+        ordered = self._conformed(rows).sortWithinPartitions(*self.spec.key)
+        self._commit(head, [*head.folders, self._write(ordered, head)], progress)
+        if len(head.folders) >= MAX_FOLDERS:
+            self.compact()
 
     def _rows(self, folders: list[str]) -> DataFrame:
         """Only upserted rows are ranked against each other; the large first folder is filtered."""
@@ -224,3 +236,7 @@ class KeyedTable(Table):
 
 def _folder_prefix(commit_number: int) -> str:
     return f"commit={commit_number:010d}"
+
+
+def _commit_file(commit_number: int) -> str:
+    return f"{commit_number:010d}.json"

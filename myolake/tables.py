@@ -158,10 +158,8 @@ COUNTRY_USAGE = TableSpec(
 )
 
 # Reports.
-BUCKET_MANIFEST = TableSpec(
-    "bucket_manifest", schema(object_key=TEXT, stored_at=TIME), key=("object_key",)
-)
-UNREADABLE_REPORTS = TableSpec("unreadable_reports", BUCKET_MANIFEST.schema)
+BUCKET_MANIFEST = TableSpec("bucket_manifest", INPUT_TABLES["stored_reports"], key=("object_key",))
+UNREADABLE_REPORTS = TableSpec("unreadable_reports", schema(object_key=TEXT, stored_at=TIME))
 EXPORT_MANIFEST = TableSpec("export_manifest", schema(_USER, path=TEXT, report_generated_at=TIME))
 CURRENT_REPORTS = TableSpec(
     "current_reports",

@@ -1,6 +1,7 @@
 """Reports and the bucket. The customers and the damaged bodies are made up for the tests."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from myolake.operators.reports import NO_DATA_MESSAGE, display_texts, latest_fig
 from myolake.plans import DEFAULT_AS_OF, reports
 from myolake.plans.bucket import read_stored_reports
 from myolake.schemas import USER_REPORT
-from myolake.sources.bucket import ReportBucket
+from myolake.sources.bucket import ReportBucket, scan_bucket
 from tests.support import at, day, frame, physical_plan, records, rows_of, version, write_tables
 
 DAYS = [
@@ -39,14 +40,18 @@ FIRST_USERS_REPORT = {
 OBJECTS = [
     ("report_2.json", at("2024-01-30"), '{"username": "as stored"}'),
     ("report_3.json", at("2024-01-01"), '{"username": "cut'),
-    ("../notes+.txt", at("2024-01-01"), "stray"),
+    ("notes (1).txt", at("2024-01-01"), "stray"),
 ]
 
 
 @pytest.fixture
 def bucket(spark, warehouse):
     bucket = ReportBucket(warehouse.path("report bucket"), warehouse.table(tables.BUCKET_MANIFEST))
-    bucket.restore(frame(spark, "stored_reports", OBJECTS))
+    Path(bucket.folder).mkdir(parents=True)
+    for key, stored_at, body in OBJECTS:
+        Path(bucket.folder, key).write_text(body)
+        os.utime(Path(bucket.folder, key), (stored_at.timestamp(), stored_at.timestamp()))
+    bucket.seed(scan_bucket(spark, bucket.folder))
     return bucket
 
 
@@ -147,7 +152,7 @@ def test_a_refresh_replaces_due_reports_once(spark, bucket, sources, purged_at):
     result = refresh(frame(spark, "report_requests", []), bucket, *sources)
     assert rows_of(result, "user_id", "status") == [(2, "kept"), (3, "replaced")]
     assert changed_files(bucket, before) == ["report_3.json"]
-    assert ("report_3.json", DEFAULT_AS_OF) in rows_of(bucket.objects())
+    assert ("report_3.json", DEFAULT_AS_OF) in rows_of(bucket.objects(), "object_key", "stored_at")
 
     purge = frame(spark, "report_requests", [(1, at(purged_at), "purge", 2)])
     for expected in (["report_2.json"], []):
@@ -156,11 +161,17 @@ def test_a_refresh_replaces_due_reports_once(spark, bucket, sources, purged_at):
         assert changed_files(bucket, before) == expected
 
 
-def test_no_key_escapes_the_bucket_and_all_can_be_listed_again(bucket):
-    assert len(files(bucket)) == len(OBJECTS)
-    bucket.reindex()
-    fetched = rows_of(bucket.fetch(bucket.objects()), "object_key", "body")
-    assert fetched == sorted((key, body) for key, _, body in OBJECTS)
+def test_the_manifest_agrees_with_the_files(spark, users, bucket, sources):
+    assert rows_of(bucket.objects()) == sorted(OBJECTS)
+    serve(users, bucket, *sources)
+    on_disk = scan_bucket(spark, bucket.folder)
+    assert rows_of(bucket.objects(), "object_key", "body") == rows_of(on_disk, "object_key", "body")
+
+
+def test_no_key_escapes_the_bucket(spark, bucket):
+    before = files(bucket)
+    bucket.put(frame(spark, "stored_reports", [("../outside.json", DEFAULT_AS_OF, "{}")]))
+    assert changed_files(bucket, before) == ["..%2Foutside.json"]
 
 
 def test_unreadable_reports_are_listed(spark, tmp_path, warehouse):

@@ -38,7 +38,8 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, warehouse):
     table.replace(earlier.withColumn("amount", F.col("amount") + 1))
     assert rows_of(earlier) == [("a", 1)]
     assert rows_of(table.read()) == [("a", 2)]
-    assert table.superseded_folders() == [f"{table.path}/{old_folder}"]
+    unused = [old_folder, "_commits/0000000001.json"]
+    assert table.superseded_paths() == [f"{table.path}/{name}" for name in unused]
 
 
 def test_a_failed_write_changes_nothing_and_can_be_retried(spark, warehouse):
@@ -72,6 +73,18 @@ def test_an_upsert_replaces_all_rows_of_its_keys_including_null(spark, warehouse
     assert rows_of(table.lookup(wanted)) == [(None, 6), ("a", 5)]
 
 
+def test_a_merge_that_another_writer_overtakes_fails_and_loses_no_update(spark, warehouse):
+    table = warehouse.table(KEYED)
+
+    def combine_slowly(stored, changes):
+        warehouse.table(KEYED).upsert(amounts(spark, ("a", 2)))
+        return changes
+
+    with pytest.raises(FileExistsError):
+        table.merge(amounts(spark, ("a", 1)), combine_slowly)
+    assert rows_of(table.read()) == [("a", 2)]
+
+
 def test_many_small_upserts_are_folded_without_rewriting_the_base(spark, warehouse, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_FOLDERS", 3)
     table = warehouse.table(KEYED)
