@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame
 from myolake import plans
 from myolake.session import build_session
 
+_FOLDERS = {
+    "output_dir": "folder to write to and resume from; default: a new one",
+    "bucket_dir": "folder of the report files; default: reports in the output folder",
+}
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every ready-made job by name: the public functions of the modules in `myolake.plans`."""
@@ -38,7 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--save", help="write the result to this new Parquet folder")
         for keyword, default in (job.__kwdefaults__ or {}).items():
-            command.add_argument(f"--{keyword.replace('_', '-')}", **_option(default))
+            command.add_argument(f"--{keyword.replace('_', '-')}", **_option(keyword, default))
     return parser
 
 
@@ -55,14 +60,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _option(default: object) -> dict:
+def _option(keyword: str, default: object) -> dict:
+    if keyword in _FOLDERS:
+        return {"help": _FOLDERS[keyword]}
     if isinstance(default, datetime):
         now = datetime.now(UTC).replace(microsecond=0)
-        return {"type": _utc_time, "default": now, "help": "ISO time, UTC unless stated (now)"}
+        return {"type": _utc_time, "default": now, "help": "ISO time, read as UTC; default: now"}
     if isinstance(default, tuple):
         return {"nargs": "+", "default": default, "help": f"default: {' '.join(default)}"}
-    if default is None:
-        return {"help": "folder to write to and resume from; by default a new one"}
     return {"type": type(default), "default": default, "help": "default: %(default)s"}
 
 

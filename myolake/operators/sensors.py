@@ -3,10 +3,10 @@
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from myolake.functions.times import SECONDS_PER_DAY, floor_time
+from myolake.functions.times import floor_time
 from myolake.operators.usage import dated_signals
 from myolake.session import materialize
 
@@ -19,8 +19,14 @@ FULL_SCALE = Decimal("999.99")
 _FLAT_READINGS = 3
 _FLAT_SLOT = timedelta(minutes=30)
 
+# A trend needs this many daily levels more than the lines through them have parameters.
+_SPARE_DAYS = 5
+
 # Scores are lower confidence bounds, this many standard errors below what was observed.
-_CAUTION = 2.0
+_CAUTION = 3.0
+
+# Scores below this still order the devices, but name no fault.
+_SUSPICIOUS = 0.05
 
 
 def rank_devices(signals: DataFrame, full_scale: Decimal = FULL_SCALE) -> DataFrame:
@@ -28,68 +34,90 @@ def rank_devices(signals: DataFrame, full_scale: Decimal = FULL_SCALE) -> DataFr
 
     - stuck: the share of readings that lie in half hours without any change;
     - saturated: the share of readings at `full_scale`;
-    - drifting: the share of each muscle's variation in log amplitude that a trend explains.
+    - drifting: the share of its level that a steady trend has cost or added since the first day.
 
-    A device with few readings scores low until the evidence is clear. Re-sent signals count once.
+    A device with few readings scores low until the evidence is clear. `drift_per_day` is the
+    trend in the logarithm of amplitude, so -0.01 is a loss of about 1% a day.
     """
-    columns = [*DEVICE, "muscle_group", "signal_time", "signal_amplitude"]
-    usable = dated_signals(signals).dropna(subset=["prosthesis_type", "signal_amplitude"])
-    readings = usable.select(*columns).distinct()
-    readings = readings.withColumn("clipped", F.abs("signal_amplitude") >= full_scale)
-
     scores = {
-        "stuck": _share_at_least(F.col("flat"), F.col("reading_count")),
-        "saturated": _share_at_least(F.col("clipped"), F.col("reading_count")),
-        "drifting": _explained_at_least(F.col("correlation"), F.col("freedom")),
+        "stuck": _share_at_least(F.col("flat"), F.col("readings")),
+        "saturated": _share_at_least(F.col("clipped"), F.col("readings")),
+        "drifting": _drift_at_least(),
     }
     worst = F.greatest(
         *(F.struct(F.col(f"{f}_score").alias("score"), F.lit(f).alias("fault")) for f in scores)
     )
-    fault_score = F.round(worst["score"], 3)
     scored = (
-        _levels(readings)
-        .join(_trends(readings), list(DEVICE))
+        _device_evidence(_slot_evidence(signals, full_scale))
         .select(
             *DEVICE,
-            "reading_count",
-            "drift_per_day",
+            "signal_count",
+            F.try_divide("xy", "xx").alias("drift_per_day"),
             *(score.alias(f"{fault}_score") for fault, score in scores.items()),
         )
-        .withColumn("suspected_fault", F.when(fault_score > 0, worst["fault"]))
-        .withColumn("fault_score", fault_score)
+        .withColumn("suspected_fault", F.when(worst["score"] >= _SUSPICIOUS, worst["fault"]))
+        .withColumn("fault_score", F.round(worst["score"], 3))
     )
     return _with_rank(materialize(scored)).orderBy("service_rank", *DEVICE)
 
 
-def _levels(readings: DataFrame) -> DataFrame:
-    slots = readings.groupBy(*DEVICE, floor_time("signal_time", _FLAT_SLOT)).agg(
-        F.count("*").alias("readings"),
-        F.count_if("clipped").alias("clipped"),
-        (F.min("signal_amplitude") == F.max("signal_amplitude")).alias("constant"),
+def _slot_evidence(signals: DataFrame, full_scale: Decimal) -> DataFrame:
+    """One row per device, half hour and muscle. Flat half hours have no `level`."""
+    amplitude, second = F.col("signal_amplitude"), F.unix_seconds("signal_time")
+    clipped = F.abs(amplitude) >= full_scale
+    slot = floor_time("signal_time", _FLAT_SLOT).alias("slot")
+    # A sensor reads at most once a second, so a flood of re-sent signals adds no evidence.
+    readings = F.least(F.count("*"), F.max(second) - F.min(second) + 1)
+    slots = (
+        dated_signals(signals)
+        .dropna(subset=["prosthesis_type", "signal_amplitude"])
+        .groupBy(*DEVICE, "muscle_group", "signal_date", slot)
+        .agg(
+            F.count("*").alias("signal_count"),
+            readings.alias("readings"),
+            (readings * F.avg(clipped.cast("int"))).alias("clipped"),
+            F.min(amplitude).alias("lowest"),
+            F.max(amplitude).alias("highest"),
+            F.avg(F.when(~clipped, F.log(amplitude))).alias("level"),
+        )
     )
-    flat = F.col("constant") & (F.col("readings") >= _FLAT_READINGS) & (F.col("clipped") == 0)
-    return slots.groupBy(*DEVICE).agg(
-        F.sum("readings").alias("reading_count"),
-        F.sum(F.when(flat, F.col("readings")).otherwise(0)).alias("flat"),
-        F.sum("clipped").alias("clipped"),
+    all_muscles = Window.partitionBy(*DEVICE, "slot")
+    is_flat = (
+        (F.min("lowest").over(all_muscles) == F.max("highest").over(all_muscles))
+        & (F.sum("readings").over(all_muscles) >= _FLAT_READINGS)
+        & (F.col("clipped") == 0)
     )
+    judged = slots.withColumn("flat", F.when(is_flat, F.col("readings")).otherwise(0))
+    return judged.withColumn("level", F.when(F.col("flat") == 0, F.col("level")))
 
 
-def _trends(readings: DataFrame) -> DataFrame:
-    """One slope per device around each muscle's own level, so a new muscle mix is no drift."""
-    level = F.when(~F.col("clipped"), F.log("signal_amplitude"))
-    day = F.unix_seconds("signal_time") / SECONDS_PER_DAY
-    muscles = readings.groupBy(*DEVICE, "muscle_group").agg(
-        F.greatest(F.count(level) - 1, F.lit(0)).alias("freedom"),
-        F.regr_sxx(level, day).alias("xx"),
-        F.regr_sxy(level, day).alias("xy"),
-        F.regr_syy(level, day).alias("yy"),
-    )
-    xx, xy, yy = F.sum("xx"), F.sum("xy"), F.sum("yy")
-    return muscles.groupBy(*DEVICE).agg(
-        F.sum("freedom").alias("freedom"),
-        F.try_divide(xy, xx).alias("drift_per_day"),
-        F.when(yy > 1e-12, F.try_divide(xy, F.sqrt(xx * yy))).alias("correlation"),
+def _device_evidence(slots: DataFrame) -> DataFrame:
+    """Counts per device, and the sums for one slope through the daily levels of its muscles.
+
+    Each muscle is centred on its own level, so a change in the mix of muscles is not a drift.
+    """
+    counts = [F.sum(name).alias(name) for name in ("signal_count", "readings", "clipped", "flat")]
+    day = F.unix_date("signal_date")
+    measured_day = F.when(F.col("level").isNotNull(), day)
+    return (
+        slots.groupBy(*DEVICE, "muscle_group", "signal_date")
+        .agg(*counts, F.avg("level").alias("level"))
+        .groupBy(*DEVICE, "muscle_group")
+        .agg(
+            *counts,
+            F.greatest(F.count("level") - 1, F.lit(0)).alias("spare_days"),
+            (F.max(measured_day) - F.min(measured_day)).alias("span"),
+            F.regr_sxx("level", day).alias("xx"),
+            F.regr_sxy("level", day).alias("xy"),
+            F.regr_syy("level", day).alias("yy"),
+        )
+        .groupBy(*DEVICE)
+        .agg(
+            *counts,
+            (F.sum("spare_days") - 1).alias("spare_days"),
+            F.max("span").alias("span"),
+            *(F.sum(name).alias(name) for name in ("xx", "xy", "yy")),
+        )
     )
 
 
@@ -99,11 +127,12 @@ def _share_at_least(hits: Column, trials: Column) -> Column:
     return (hits + _CAUTION**2 / 2 - margin) / (trials + _CAUTION**2)
 
 
-def _explained_at_least(correlation: Column, freedom: Column) -> Column:
-    """The square of the lower end of Fisher's interval for the strength of a correlation."""
-    strength = F.atanh(F.least(F.abs(correlation), F.lit(0.99)))
-    cautious = F.tanh(F.greatest(strength - _CAUTION / F.sqrt(freedom - 2), F.lit(0.0)))
-    return F.when(correlation.isNotNull() & (freedom > 2), cautious**2).otherwise(0.0)
+def _drift_at_least() -> Column:
+    """The relative change in level under the gentlest slope that the daily levels allow."""
+    xx, xy, yy, spare_days = map(F.col, ("xx", "xy", "yy", "spare_days"))
+    error = F.sqrt(F.try_divide(F.abs(xx * yy - xy * xy), spare_days * xx * xx))
+    slope = F.greatest(F.abs(F.try_divide(xy, xx)) - _CAUTION * error, F.lit(0.0))
+    return F.when(spare_days >= _SPARE_DAYS, 1 - F.exp(-slope * F.col("span"))).otherwise(0.0)
 
 
 def _with_rank(scored: DataFrame) -> DataFrame:

@@ -26,6 +26,9 @@ _ARRIVAL = {
 _BATCHES = 3
 _BATCH_BYTES_PER_TASK = 128 * 2**20
 
+# Deliveries come in small files, so that many tasks share the work of a batch.
+_INBOX_FILE_ROWS = 100_000
+
 
 def stream_table(
     spark: SparkSession,
@@ -48,7 +51,7 @@ def stream_table(
 
     stored = read_table(spark, data_dir, name)
     rows = needed(stored)
-    delivered = Table(spark, inbox, TableSpec("inbox", rows.schema))
+    delivered = Table(spark, inbox, TableSpec("inbox", rows.schema, rows_per_file=_INBOX_FILE_ROWS))
     if table_files(spark, data_dir, name) > _BATCHES and not delivered.exists():
         share = table_bytes(spark, data_dir, name) // _BATCHES
         return needed(_stream(spark, table_path(data_dir, name), stored.schema, share))

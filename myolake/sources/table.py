@@ -35,6 +35,7 @@ class TableSpec:
         partition_by: A column whose values each get a folder.
         key: Columns by which `KeyedTable.upsert` replaces rows.
         date_column: A date by which reads skip days. In a keyed table it is part of the key.
+        rows_per_file: The most rows in one file, or 0 for as many as a task has.
     """
 
     name: str
@@ -43,6 +44,7 @@ class TableSpec:
     partition_by: str | None = None
     key: tuple[str, ...] = ()
     date_column: str | None = None
+    rows_per_file: int = 0
 
 
 @dataclass(frozen=True)
@@ -172,7 +174,8 @@ class Table:
 
     def _write(self, rows: DataFrame, head: _Commit) -> str:
         folder = f"{_folder_prefix(head.number + 1)}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.spec.partition_by)
+        writer = rows.write.option("maxRecordsPerFile", self.spec.rows_per_file)
+        writer.parquet(f"{self.path}/{folder}", partitionBy=self.spec.partition_by)
         return folder
 
 
