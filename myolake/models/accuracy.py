@@ -9,16 +9,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from myolake.operators.skew import lookup_join
+from myolake.session import materialize
 
 # A user's offset is shrunk as if they also had this many perfectly ordinary days.
 _PRIOR_DAYS = 2
 
+# The logarithms that describe a day's use, and the columns that they are taken of.
+_AMOUNTS = {
+    "log_signals": "total_signals",
+    "log_duration": "avg_duration",
+    "log_sessions": "session_count",
+}
+
+# Bins per factor of e, so that days within about 10% of each other count as equal.
+_BIN_DENSITY = 10
+
 
 @dataclass(frozen=True)
 class AccuracyModel:
     """A regression on how much the prosthesis was used, plus an offset for each user's skill.
 
-    The offsets grow with the users, so they are a table and are joined, not broadcast.
+    The offsets grow with the users, so they are a table and not part of the regression.
     """
 
     regression: LinearRegressionModel
@@ -26,15 +37,24 @@ class AccuracyModel:
 
     @classmethod
     def train(cls, daily: DataFrame) -> Self:
-        """Learn from the daily rows that have an accuracy between 0 and 1."""
-        rated = _with_features(daily.where(F.col("avg_accuracy").between(0, 1)))
-        if rated.isEmpty():
+        """Learn from the daily rows that have an accuracy between 0 and 1.
+
+        Days of nearly equal use are averaged first, and enter the regression as one weighted row.
+        """
+        rated = _with_amounts(daily.where(F.col("avg_accuracy").between(0, 1)))
+        alike = rated.groupBy(*(F.floor(F.col(name) * _BIN_DENSITY) for name in _AMOUNTS))
+        means = (F.avg(name).alias(name) for name in (*_AMOUNTS, "avg_accuracy"))
+        cells = materialize(alike.agg(*means, F.count("*").alias("days")))
+        if cells.isEmpty():
             raise ValueError("There are no days with an accuracy to learn from.")
-        learner = LinearRegression(labelCol="avg_accuracy", solver="normal", regParam=1e-4)
-        regression = learner.fit(rated)
+        learner = LinearRegression(
+            labelCol="avg_accuracy", weightCol="days", solver="normal", regParam=1e-4
+        )
+        regression = learner.fit(_with_features(cells))
         residual = F.col("avg_accuracy") - F.col("prediction")
         offset = (F.sum(residual) / (F.count("*") + _PRIOR_DAYS)).alias("offset")
-        return cls(regression, regression.transform(rated).groupBy("user_id").agg(offset))
+        offsets = regression.transform(_with_features(rated)).groupBy("user_id").agg(offset)
+        return cls(regression, materialize(offsets))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -51,18 +71,21 @@ class AccuracyModel:
         """Add `predicted_accuracy`, from 0 to 1. A user unseen in training has no offset."""
         known = lookup_join(daily, self.offsets, ["user_id"], "left")
         expected = F.col("prediction") + F.coalesce("offset", F.lit(0.0))
-        return self.regression.transform(_with_features(known)).select(
+        return self.regression.transform(_with_features(_with_amounts(known))).select(
             *daily.columns, _clamp(expected, 1).alias("predicted_accuracy")
         )
 
 
-def _with_features(daily: DataFrame) -> DataFrame:
-    amounts = [
-        F.log1p(_clamp(F.nanvl(F.col(name).cast("double"), F.lit(0.0)), 1e9))
-        for name in ("total_signals", "avg_duration", "session_count")
-    ]
-    squares = [amount**2 for amount in amounts]
-    return daily.withColumn("features", array_to_vector(F.array(*amounts, *squares)))
+def _with_amounts(daily: DataFrame) -> DataFrame:
+    def logarithm(name: str) -> Column:
+        return F.log1p(_clamp(F.nanvl(F.col(name).cast("double"), F.lit(0.0)), 1e9))
+
+    return daily.withColumns({amount: logarithm(name) for amount, name in _AMOUNTS.items()})
+
+
+def _with_features(amounts: DataFrame) -> DataFrame:
+    squares = [F.col(name) * F.col(name) for name in _AMOUNTS]
+    return amounts.withColumn("features", array_to_vector(F.array(*_AMOUNTS, *squares)))
 
 
 def _clamp(value: Column, highest: float) -> Column:

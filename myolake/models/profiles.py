@@ -20,7 +20,7 @@ def usage_traits(signals: DataFrame) -> DataFrame:
     )
     totals = sound.groupBy("user_id").agg(
         F.count("*").alias("amplitude_count"),
-        amplitude_sum().alias("amplitude_sum"),
+        amplitude_sum(),
         F.avg("signal_duration").alias("avg_duration"),
         F.avg("signal_frequency").alias("avg_frequency"),
     )

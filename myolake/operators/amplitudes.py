@@ -41,7 +41,7 @@ def amplitude_trends(signals: DataFrame, min_signals: int = 20) -> DataFrame:
         .groupBy("user_id", "muscle_group")
         .agg(
             F.count("*").alias("amplitude_count"),
-            amplitude_sum().alias("amplitude_sum"),
+            amplitude_sum(),
             F.regr_slope(amplitude.cast(DOUBLE), seconds).alias("slope"),
             (F.min(amplitude) < F.max(amplitude)).alias("varies"),
             (F.min("signal_date") < F.max("signal_date")).alias("spans_days"),

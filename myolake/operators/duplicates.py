@@ -7,7 +7,7 @@ from myolake.functions.evaluation import bind
 from myolake.functions.text import ascii_lower, digits_only, null_if_empty, strip
 from myolake.operators.components import connect_by_keys
 from myolake.operators.skew import lookup_join
-from myolake.session import materialize
+from myolake.session import materialize, shuffle_width
 
 # The details that confirm a nearly equal name, and those that confirm a single equal word.
 _CONFIRM_NAME = (["email"], ["phone"], ["address"], ["age", "gender", "country"])
@@ -52,8 +52,9 @@ def probable_duplicates(customers: DataFrame) -> DataFrame:
     has to be skipped. Matches chain; each record is scored against the first of its chain.
     """
     words = F.regexp_extract_all(F.lower("name"), F.lit(r"([\p{L}\p{M}]+)"))
+    # Each record becomes dozens of keys, so even a table that one task could read is spread first.
     people = materialize(
-        customers.select(
+        customers.repartition(shuffle_width(customers.sparkSession), "id").select(
             "id",
             "name",
             "age",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from myolake.functions.times import floor_time, micros, micros_between, utc_date
 from myolake.operators.sessions import SESSION_GAP
-from myolake.operators.skew import lookup_join
+from myolake.operators.skew import lookup_join, split_off_floods
 from myolake.session import materialize, shuffle_width
 
 # The most equal signals that one row stands for when they are unfolded again.
@@ -21,44 +21,37 @@ _NO_HOUR = -(2**63)
 def numbered_activations(signals: DataFrame, max_run: int = _MAX_RUN) -> DataFrame:
     """Each user's list of muscles by time, one row per item so that no list is too long.
 
-    Equal signals are counted rather than sorted, and each hour of a user is numbered on its own,
-    starting from the size of the hours before it.
+    Each hour of a user is numbered on its own, starting from the size of the hours before it. In
+    a flooded hour, equal signals are counted rather than sorted.
     """
     hour = F.unix_seconds(floor_time("signal_time", timedelta(hours=1)))
-    runs = (
-        signals.where(F.col("user_id").isNotNull() & F.col("muscle_group").isNotNull())
-        .groupBy("user_id", "signal_time", "muscle_group")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("hour", F.coalesce(hour, F.lit(_NO_HOUR)))
+    items = signals.dropna(subset=["user_id", "muscle_group"]).select(
+        "user_id", "signal_time", "muscle_group", F.coalesce(hour, F.lit(_NO_HOUR)).alias("hour")
     )
     block = ["user_id", "hour"]
-    sizes = runs.groupBy(*block).agg(F.sum("copies").alias("items"), F.max("copies").alias("most"))
-    hours_so_far = Window.partitionBy("user_id").orderBy("hour")
-    hours = sizes.select(
+    so_far = Window.partitionBy("user_id").orderBy("hour")
+    in_all = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    hours = items.groupBy(*block).count()
+    hours = hours.select(
         *block,
-        (F.col("most") > max_run).alias("has_long_run"),
-        (F.sum("items").over(hours_so_far) - F.col("items")).alias("offset"),
-        F.sum("items").over(Window.partitionBy("user_id")).alias("list_length"),
+        (F.sum("count").over(so_far) - F.col("count")).alias("offset"),
+        F.sum("count").over(in_all).alias("list_length"),
     )
     within_hour = Window.partitionBy(*block).orderBy("signal_time", "muscle_group")
-
-    def numbered(some_hours: DataFrame) -> DataFrame:
-        return (
-            runs.join(some_hours, block)
-            .withColumn("last", F.col("offset") + F.sum("copies").over(within_hour))
-            .withColumn("first", F.col("last") - F.col("copies") + 1)
-        )
-
-    # A flood of copies is cut into ranges of numbers, which many tasks then unfold.
-    spread = (
-        numbered(hours.where("has_long_run"))
-        .withColumn("first", F.explode(F.sequence("first", "last", F.lit(max_run).cast("long"))))
+    ordinary, floods = (part.join(hours, block) for part in split_off_floods(items, block))
+    numbered = ordinary.withColumn("item_no", F.col("offset") + F.row_number().over(within_hour))
+
+    # A run of copies is cut into ranges of numbers, which many tasks then unfold.
+    starts = F.sequence(F.expr("last - copies + 1"), "last", F.lit(max_run).cast("long"))
+    unfolded = (
+        floods.withColumn("last", F.col("offset") + F.sum("copies").over(within_hour))
+        .withColumn("first", F.explode(starts))
         .withColumn("last", F.least("last", F.col("first") + (max_run - 1)))
         .repartition(shuffle_width(signals.sparkSession), "user_id", "first")
+        .withColumn("item_no", F.explode(F.sequence("first", "last")))
     )
-    ranges = numbered(hours.where("NOT has_long_run")).unionByName(spread)
-    item_no = F.explode(F.sequence("first", "last")).alias("item_no")
-    return ranges.select("user_id", item_no, "signal_time", "muscle_group", "list_length")
+    columns = ["user_id", "item_no", "signal_time", "muscle_group", "list_length"]
+    return numbered.select(*columns).union(unfolded.select(*columns))
 
 
 def muscle_shares(signals: DataFrame) -> DataFrame:
@@ -86,13 +79,15 @@ def muscle_shares(signals: DataFrame) -> DataFrame:
 def transition_counts(signals: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """How often one muscle directly follows another within a session, per prosthesis type.
 
-    Equal signals are counted first, so a window holds at most one row per clock tick and muscle
-    of one day, however many signals the user sends.
+    The equal signals of a flooded day are counted first, so its window holds at most one row per
+    clock tick and muscle, however many signals the user sends.
     """
     keys = ["user_id", "prosthesis_type", "signal_time", "muscle_group"]
-    runs = signals.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("copies"))
-    day = Window.partitionBy(*keys[:2], "signal_date").orderBy(*keys[2:])
-    steps = runs.withColumn("signal_date", utc_date("signal_time")).select(
+    dated = signals.select(*keys).dropna().withColumn("signal_date", utc_date("signal_time"))
+    device_day = ["user_id", "prosthesis_type", "signal_date"]
+    ordinary, floods = split_off_floods(dated, device_day)
+    day = Window.partitionBy(*device_day).orderBy("signal_time", "muscle_group")
+    steps = ordinary.unionByName(floods).select(
         "prosthesis_type",
         "copies",
         F.col("muscle_group").alias("to_muscle"),

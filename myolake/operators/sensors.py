@@ -80,6 +80,8 @@ def _slot_evidence(signals: DataFrame, full_scale: Decimal) -> DataFrame:
             F.max(amplitude).alias("highest"),
             F.avg(F.when(~clipped, F.log(amplitude))).alias("level"),
         )
+        # The calendar now bounds a device's rows, and this one shuffle serves all further steps.
+        .repartition(*DEVICE)
     )
     all_muscles = Window.partitionBy(*DEVICE, "slot")
     is_flat = (

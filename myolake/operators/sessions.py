@@ -53,7 +53,7 @@ def session_pieces(
             F.min("signal_time").alias("session_start"),
             F.max("signal_time").alias("session_end"),
             F.count("*").alias("signal_count"),
-            duration_sum().alias("total_duration"),
+            duration_sum("total_duration"),
         )
         .select(*columns)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from myolake.schemas import DOUBLE, LONG, TIME, schema
+from myolake.schemas import LONG, TIME, schema
 
 _SUMS = schema(
     signal_count=LONG,
@@ -19,43 +19,47 @@ _SUMS = schema(
 _MAXIMA = schema(max_frequency=LONG, last_signal_time=TIME)
 TOTALS = schema(_SUMS, _MAXIMA)
 
+# The columns of a signal from which its totals are computed.
+MEASUREMENTS = ("signal_frequency", "signal_duration", "signal_amplitude", "signal_time")
 
-def duration_sum() -> Column:
+
+def duration_sum(name: str) -> Column:
     """Aggregate: the seconds of all signals, a missing duration counting as 0."""
-    return F.coalesce(F.sum("signal_duration"), F.lit(0))
+    return F.expr(f"coalesce(sum(signal_duration), 0) AS {name}")
 
 
 def amplitude_sum() -> Column:
     """Aggregate: the exact sum of the amplitudes."""
     # Widening gives the sum 18 digits: room for trillions of signals, still added as a long.
-    return F.sum(F.col("signal_amplitude").cast("decimal(8,2)"))
+    return F.expr("sum(CAST(signal_amplitude AS DECIMAL(8,2))) AS amplitude_sum")
 
 
 def total_signals(signals: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """The `TOTALS` of `signals` for each value of `keys`."""
     return signals.groupBy(*keys).agg(
-        F.count("*").alias("signal_count"),
-        F.count("signal_time").alias("timed_count"),
-        duration_sum().alias("duration_sum"),
-        F.count("signal_duration").alias("duration_count"),
-        amplitude_sum().alias("amplitude_sum"),
-        F.count("signal_amplitude").alias("amplitude_count"),
-        F.max("signal_frequency").alias("max_frequency"),
-        F.max("signal_time").alias("last_signal_time"),
+        F.expr("count(*) AS signal_count"),
+        F.expr("count(signal_time) AS timed_count"),
+        duration_sum("duration_sum"),
+        F.expr("count(signal_duration) AS duration_count"),
+        amplitude_sum(),
+        F.expr("count(signal_amplitude) AS amplitude_count"),
+        F.expr("max(signal_frequency) AS max_frequency"),
+        F.expr("max(signal_time) AS last_signal_time"),
     )
 
 
 def added_totals() -> list[Column]:
     """Aggregates that combine rows of `TOTALS` into one."""
-    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in _SUMS]
-    return sums + [F.max(name).alias(name) for name in _MAXIMA.names]
+    sums = [f"CAST(sum({c.name}) AS {c.dataType.simpleString()}) AS {c.name}" for c in _SUMS]
+    maxima = [f"max({name}) AS {name}" for name in _MAXIMA.names]
+    return [F.expr(aggregate) for aggregate in sums + maxima]
 
 
 def mean_duration() -> Column:
     """The mean duration in a row of `TOTALS`; null without values."""
-    return F.try_divide("duration_sum", "duration_count")
+    return F.expr("try_divide(duration_sum, duration_count)")
 
 
 def mean_amplitude() -> Column:
     """The mean amplitude in a row of `TOTALS`; null without values."""
-    return F.try_divide((F.col("amplitude_sum") * 100).cast(DOUBLE), F.col("amplitude_count") * 100)
+    return F.expr("try_divide(double(amplitude_sum * 100), amplitude_count * 100)")

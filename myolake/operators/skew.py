@@ -55,6 +55,19 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
     return counts.withColumn("all_rows", total).where(f"key_rows * {one_in} >= all_rows")
 
 
+def split_off_floods(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys as they are, and the distinct rows of hot keys, with `copies`.
+
+    This prepares a window over `keys`. Counting all equal rows first would protect it as well,
+    but would shuffle the whole table a second time for the sake of a few keys.
+    """
+    one_in = _SLICES_PER_TASK * shuffle_width(rows.sparkSession)
+    hot = F.broadcast(heavy_keys(rows, keys, one_in).select(*keys))
+    ordinary = null_safe_join(rows, hot, keys, "anti").selectExpr("*", "1L AS copies")
+    floods = null_safe_join(rows, hot, keys, "semi").groupBy(*rows.columns)
+    return ordinary, floods.agg(F.count("*").alias("copies"))
+
+
 def salt_hot_keys(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -98,7 +98,7 @@ def rolling_weeks(signals: DataFrame) -> DataFrame:
     days = (
         signals.dropna(subset=["user_id", "signal_time"])
         .groupBy("user_id", utc_date("signal_time").alias("signal_date"))
-        .agg(duration_sum().alias("day_duration"))
+        .agg(duration_sum("day_duration"))
         .withColumn("day", F.unix_date("signal_date"))
     )
     calendar = Window.partitionBy("user_id").orderBy("day")
@@ -157,7 +157,7 @@ def weekly_retention(signals: DataFrame) -> DataFrame:
 def top_users(customers: DataFrame, signals: DataFrame, top: int) -> DataFrame:
     """The `top` customers of each country by usage time, with their share of the country's."""
     usage = signals.groupBy("user_id").agg(
-        F.count("*").alias("signal_count"), duration_sum().alias("total_duration")
+        F.count("*").alias("signal_count"), duration_sum("total_duration")
     )
     residents = as_users(customers).select("user_id", "country")
     candidates = materialize(residents.join(usage, "user_id"))
