@@ -27,14 +27,14 @@ def refresh_totals(signals: DataFrame, totals: KeyedTable) -> None:
     def add(stored: DataFrame, new: DataFrame) -> DataFrame:
         return stored.unionByName(new).groupBy("user_id").agg(*added_totals())
 
-    for load, progress in new_arrivals(signals, "loaded_at", totals):
-        totals.merge(user_totals(load), add, progress)
+    if loads := new_arrivals(signals, "loaded_at", totals):
+        totals.merge(user_totals(loads.rows), add, loads.progress)
 
 
 def refresh_days(signals: DataFrame, days: KeyedTable, as_of: datetime) -> None:
     """Redo the user-days that the signals loaded since the last refresh fall into."""
-    for load, progress in new_arrivals(signals, "loaded_at", days):
-        merge_into_days(load, days, as_of, progress)
+    if loads := new_arrivals(signals, "loaded_at", days):
+        merge_into_days(loads.rows, days, as_of, loads.progress)
 
 
 def merge_into_days(

@@ -1,4 +1,4 @@
-"""The command line: `python -m myolake <job> --data-dir <folder>`."""
+"""The command line: `python -m myolake <job or feed> --data-dir <folder>`."""
 
 import argparse
 import importlib
@@ -6,71 +6,96 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from myolake import plans
+from myolake import feeds, plans
 from myolake.session import build_session
 
-_FOLDERS = {
+Commands = dict[str, Callable[..., DataFrame]]
+
+_HELP = {
+    "data_dir": "folder of the input tables",
     "output_dir": "folder to write to and resume from; default: a new one",
     "bucket_dir": "folder of the report files; default: reports in the output folder",
+    "as_of": "ISO time, read as UTC; default: now",
+    "folder": "folder of the files to read",
+    "url": "JDBC address of the database",
+    "brokers": "comma-separated host:port pairs",
+    "number": "number of this delivery",
+    "settings_file": "local JSON file with connection settings, such as user and password",
+    "every": "seconds between batches; default: work off what is there and end",
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs() -> Commands:
     """Every ready-made job by name: the public functions of the modules in `myolake.plans`."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-        for name, function in functions:
-            own = function.__module__ == found.name and not name.startswith("_")
-            if own and "data_dir" in inspect.signature(function).parameters:
-                jobs[name] = function
+        jobs |= _commands_in(importlib.import_module(found.name))
     return jobs
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand for each job, with an option for each of the job's keywords."""
-    parser = argparse.ArgumentParser(prog="myolake", description="Run one reporting job.")
-    commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(find_jobs().items()):
+    """One subcommand for each feed and job, with an option for each of its parameters."""
+    parser = argparse.ArgumentParser(prog="myolake", description="Run one feed or reporting job.")
+    commands = parser.add_subparsers(title="feeds and jobs", metavar="NAME", required=True)
+    for name, job in [*_commands_in(feeds).items(), *sorted(find_jobs().items())]:
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0]
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("--data-dir", required=True, help="folder of the input tables")
+        _, *parameters = inspect.signature(job).parameters.values()
+        for parameter in parameters:
+            text = _HELP.get(parameter.name, "default: %(default)s")
+            flag = f"--{parameter.name.replace('_', '-')}"
+            command.add_argument(flag, help=text, **_option(parameter))
         command.add_argument("--save", help="write the result to this new Parquet folder")
-        for keyword, default in (job.__kwdefaults__ or {}).items():
-            command.add_argument(f"--{keyword.replace('_', '-')}", **_option(keyword, default))
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job named in `arguments`, and save its result or show the first rows."""
+    """Run the feed or job named in `arguments`, and save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
-    job, data_dir, save = options.pop("job"), options.pop("data_dir"), options.pop("save")
+    job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("myolake").setLevel(logging.INFO)
-    result = job(build_session(f"myolake {job.__name__}"), data_dir, **options)
+    result = job(build_session(f"myolake {job.__name__}"), **options)
     if save:
         result.write.parquet(save)
     else:
         result.show()
 
 
-def _option(keyword: str, default: object) -> dict:
-    if keyword in _FOLDERS:
-        return {"help": _FOLDERS[keyword]}
-    if isinstance(default, datetime):
-        now = datetime.now(UTC).replace(microsecond=0)
-        return {"type": _utc_time, "default": now, "help": "ISO time, read as UTC; default: now"}
+def _commands_in(module: ModuleType) -> Commands:
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }
+
+
+def _option(parameter: inspect.Parameter) -> dict:
+    kind, default = parameter.annotation, parameter.default
+    if default is parameter.empty:
+        return {"type": kind, "required": True}
+    if kind is datetime:
+        return {"type": _utc_time, "default": datetime.now(UTC).replace(microsecond=0)}
+    if kind == timedelta | None:
+        return {"type": _seconds}
     if isinstance(default, tuple):
-        return {"nargs": "+", "default": default, "help": f"default: {' '.join(default)}"}
-    return {"type": type(default), "default": default, "help": "default: %(default)s"}
+        return {"nargs": "+", "default": default}
+    return {"type": int if kind is int else str, "default": default}
 
 
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))

@@ -34,6 +34,7 @@ from myolake.schemas import (
 TOPIC_PREFIX = "dbz"
 CAPTURED_SCHEMA = "public"
 CAPTURED_TABLES = ("customers", "orders")
+CUSTOMER_TOPIC = f"{TOPIC_PREFIX}.{CAPTURED_SCHEMA}.customers"
 
 # Create, snapshot read, update and delete.
 ROW_OPERATIONS = ("c", "r", "u", "d")

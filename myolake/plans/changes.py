@@ -11,7 +11,7 @@ from myolake.operators.changes import (
     versions_from_messages,
 )
 from myolake.operators.dimension import without_deletes
-from myolake.schemas import CUSTOMER_VERSION
+from myolake.schemas import CUSTOMER_VERSION, SIGNAL
 from myolake.sources.inputs import read_table
 from myolake.sources.replay import stream_table
 from myolake.sources.warehouse import Warehouse
@@ -80,7 +80,7 @@ def enrich_signals_stream(
     dimension = warehouse.table(tables.CUSTOMER_DIMENSION)
     enriched = warehouse.table(tables.ENRICHED_SIGNALS)
     seed_dimension(read_table(spark, data_dir, "customer_versions"), dimension)
-    stream = stream_table(spark, data_dir, "emg_signals", warehouse.inbox("enrich"))
+    stream = stream_table(spark, data_dir, "emg_signals", warehouse.inbox("enrich"), SIGNAL.names)
     runner = StreamRunner(warehouse.checkpoint("enrich"))
     append_enriched(stream, dimension, enriched, runner).awaitTermination()
     return enriched.read()

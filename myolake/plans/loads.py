@@ -73,7 +73,8 @@ def ingest_signal_files_stream(
     warehouse = Warehouse(spark, output_dir)
     signals = warehouse.table(tables.INGESTED_SIGNALS)
     quarantine = warehouse.table(tables.QUARANTINED_LINES)
-    lines = stream_table(spark, data_dir, "signal_csv_lines", warehouse.inbox("ingest"))
+    columns = ("file_name", "raw_line")
+    lines = stream_table(spark, data_dir, "signal_csv_lines", warehouse.inbox("ingest"), columns)
     runner = StreamRunner(warehouse.checkpoint("ingest"))
     ingest_lines(lines, signals, quarantine, runner).awaitTermination()
     return ingest_receipts(signals.read(), quarantine.read())
@@ -85,7 +86,7 @@ def dedupe_signals_stream(
     """Remove re-sent signals from the telemetry stream, so that retries do not inflate counts."""
     warehouse = Warehouse(spark, output_dir)
     distinct = warehouse.table(tables.DISTINCT_SIGNALS)
-    stream = stream_table(spark, data_dir, "emg_signals", warehouse.inbox("dedupe"))
+    stream = stream_table(spark, data_dir, "emg_signals", warehouse.inbox("dedupe"), SIGNAL.names)
     runner = StreamRunner(warehouse.checkpoint("dedupe"))
     append_distinct(stream, distinct, runner).awaitTermination()
     return distinct.read().select(*SIGNAL.names)

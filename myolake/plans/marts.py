@@ -9,6 +9,7 @@ from myolake import tables
 from myolake.batch.marts import rebuild_mart, refresh_totals
 from myolake.operators.dimension import live_customers
 from myolake.operators.mart import STATISTICS, as_users, user_totals, with_statistics
+from myolake.operators.signal_totals import MEASUREMENTS
 from myolake.operators.summary import usage_by_user, user_summary
 from myolake.plans import DEFAULT_AS_OF
 from myolake.plans.loads import load_customers_csv, load_telemetry_csv
@@ -98,7 +99,8 @@ def maintain_user_summary(
     usage = warehouse.table(tables.USER_USAGE)
     signals = read_table(spark, data_dir, "emg_signals")
     later = F.col("loaded_at") >= backfill_usage(signals, usage, as_of - timedelta(days=31))
-    stream = stream_table(spark, data_dir, "emg_signals", warehouse.inbox("usage"), where=later)
+    columns = ("user_id", "muscle_group", *MEASUREMENTS)
+    stream = stream_table(spark, data_dir, "emg_signals", warehouse.inbox("usage"), columns, later)
     maintain_usage(stream, usage, StreamRunner(warehouse.checkpoint("usage"))).awaitTermination()
     customers = live_customers(read_table(spark, data_dir, "customer_versions"))
     return user_summary(usage.read(), customers)

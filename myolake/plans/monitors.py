@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from myolake import tables
+from myolake.operators.dimension import VERSION_ORDER
+from myolake.operators.signal_totals import MEASUREMENTS
 from myolake.plans import DEFAULT_AS_OF
 from myolake.sources.replay import stream_table
 from myolake.sources.warehouse import Warehouse
@@ -24,8 +26,9 @@ def hourly_activity_stream(
     """Keep signals, users and signal levels per hour and prosthesis type as signals arrive."""
     warehouse = Warehouse(spark, output_dir)
     hourly = warehouse.table(tables.HOURLY_TOTALS)
+    columns = ("user_id", "prosthesis_type", *MEASUREMENTS)
     maintain_hourly(
-        stream_table(spark, data_dir, "emg_signals", warehouse.inbox("hourly")),
+        stream_table(spark, data_dir, "emg_signals", warehouse.inbox("hourly"), columns),
         hourly,
         warehouse.table(tables.HOURLY_USERS),
         StreamRunner(warehouse.checkpoint("hourly")),
@@ -39,10 +42,10 @@ def country_usage_two_streams(
     """Keep the usage of each country right while signals and customer changes both arrive."""
     warehouse = Warehouse(spark, output_dir)
     countries = warehouse.table(tables.COUNTRY_USAGE)
-    columns = ("user_id", "signal_duration")
+    usage, moves = ("user_id", "signal_duration"), ("id", *VERSION_ORDER, "is_deleted", "country")
     maintain_countries(
-        stream_table(spark, data_dir, "emg_signals", warehouse.inbox("country_signals"), columns),
-        stream_table(spark, data_dir, "customer_versions", warehouse.inbox("country_versions")),
+        stream_table(spark, data_dir, "emg_signals", warehouse.inbox("country_signals"), usage),
+        stream_table(spark, data_dir, "customer_versions", warehouse.inbox("country_moves"), moves),
         warehouse.table(tables.CUSTOMER_USAGE),
         countries,
         StreamRunner(warehouse.checkpoint("countries")),

@@ -1,51 +1,66 @@
 """The rows of a growing table that a stored table has not taken yet."""
 
-from itertools import pairwise
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from myolake.operators.skew import lookup_join
-from myolake.schemas import TIME
-from myolake.sources.table import Progress, Table
+from myolake.schemas import INT, TEXT, TIME, schema
+from myolake.sources.table import Progress, Table, TableSpec
 
+_LEDGER = TableSpec("ledger", schema(file_name=TEXT))
 
-def new_arrivals(
-    rows: DataFrame, arrival: str, table: Table, parts: int = 1
-) -> list[tuple[DataFrame, Progress]]:
-    """The rows that arrived after the last that `table` took, in up to `parts` successive parts.
 
-    `arrival` names a time or position that is never null and rises from load to load. Commit
-    each part with its `Progress`; the next call then starts after it. The bounds are plain
-    comparisons, so Parquet skips the earlier rows unread.
-    """
-    last = table.position(arrival)
-    if last is not None:
-        rows = rows.where(F.col(arrival) > _bound(rows, arrival, last))
-    return [(part, Progress(arrival, end)) for part, end in split_by_range(rows, arrival, parts)]
+@dataclass(frozen=True)
+class Arrivals:
+    """The `rows` whose `column` lies from `first` to `last`. Times count in microseconds."""
 
+    rows: DataFrame
+    column: str
+    first: int
+    last: int
+
+    @property
+    def progress(self) -> Progress:
+        """What a table commits with these rows, so that it does not take them again."""
+        return Progress(self.column, self.last)
+
+    def turn(self, turns: int) -> Column:
+        """In which of `turns` equally long periods each row arrived, counted from 0."""
+        starts = (self.first + (self.last + 1 - self.first) * n // turns for n in range(1, turns))
+        bounds = (_bound(self.rows, self.column, start) for start in starts)
+        return sum(((F.col(self.column) >= bound).cast(INT) for bound in bounds), F.lit(0))
 
-def new_files(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows whose `file_name` does not occur in `table`."""
-    if not (table.exists() and table.folders()):
-        return rows
-    loaded = table.read().select("file_name").distinct()
-    return lookup_join(rows, loaded, ["file_name"], "anti").select(*rows.columns)
 
+def new_arrivals(rows: DataFrame, column: str, table: Table) -> Arrivals | None:
+    """The rows that arrived after the last that `table` took, if there are any.
+
+    `column` names a time or position that is never null and rises from load to load. The bounds
+    are plain comparisons, so Parquet skips the earlier rows unread.
+    """
+    taken = table.position(column)
+    if taken is not None:
+        rows = rows.where(F.col(column) > _bound(rows, column, taken))
+    number = f"unix_micros({column})" if _is_time(rows, column) else column
+    first, last = rows.selectExpr(f"min({number})", f"max({number})").first()
+    if first is None:
+        return None
+    return Arrivals(rows.where(F.col(column) <= _bound(rows, column, last)), column, first, last)
 
-def split_by_range(rows: DataFrame, column: str, parts: int) -> list[tuple[DataFrame, int]]:
-    """All rows, in up to `parts` equally wide ranges of a time or integer, each with its end."""
-    number = F.unix_micros(column) if _is_time(rows, column) else F.col(column)
-    low, high = rows.agg(F.min(number), F.max(number)).first()
-    if low is None:
-        return []
-    starts = sorted({low + (high + 1 - low) * part // parts for part in range(parts + 1)})
-    ranges = [(start, following - 1) for start, following in pairwise(starts)]
 
-    def within(*ends: int) -> Column:
-        return F.col(column).between(*(_bound(rows, column, end) for end in ends))
+def new_files(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows whose `file_name` has not been loaded into `table`.
 
-    return [(rows.where(within(start, end)), end) for start, end in ranges]
+    A ledger of the names catches up with the table first. It is derived from committed rows, so
+    no failure can make the two disagree, and a load reads the last load's names, not the table's.
+    """
+    if not (table.exists() and table.folders()):
+        return rows
+    ledger = Table(table.spark, f"{table.path}/{_LEDGER.name}", _LEDGER)
+    added, commit_number = table.read_after(ledger.position("commits") or 0)
+    ledger.append(added.select("file_name").distinct(), Progress("commits", commit_number))
+    return lookup_join(rows, ledger.read(), ["file_name"], "anti").select(*rows.columns)
 
 
 def _is_time(rows: DataFrame, column: str) -> bool:

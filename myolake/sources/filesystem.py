@@ -1,10 +1,24 @@
 """Small files and listings on any file system that Spark is configured for."""
 
 import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Extent(NamedTuple):
+    """A number of files and their bytes."""
+
+    files: int
+    size: int
+
+
+def any_of(names: Sequence[str]) -> str:
+    """A glob pattern that fits exactly these names."""
+    return f"{{{','.join(names) or '_nothing'}}}"
+
+
 class Folder:
     """A folder reached through Hadoop's file system API. Meant for metadata, not for rows."""
 
@@ -30,13 +44,21 @@ class Folder:
         found = self._matching(pattern)
         return found[-1].getPath().getName() if found else None
 
-    def size(self, name: str) -> int:
-        """The bytes stored in and below an entry."""
-        return self._fs.getContentSummary(self._entry(name)).getLength()
+    def extent(self, name: str) -> Extent:
+        """What is stored in and below an entry, apart from its success marker."""
+        summary = self._fs.getContentSummary(self._entry(name))
+        return Extent(summary.getFileCount() - self.has(f"{name}/_SUCCESS"), summary.getLength())
+
+    def date_in_order(self, pattern: str) -> Extent:
+        """Date the files that fit a glob pattern by name, so that a stream takes them in order.
 
-    def file_count(self, name: str) -> int:
-        """The number of files in and below an entry."""
-        return self._fs.getContentSummary(self._entry(name)).getFileCount()
+        Object stores ignore this and keep the order of writing.
+        """
+        files = list(self._matching(pattern))
+        earliest = min((file.getModificationTime() for file in files), default=0)
+        for millisecond, file in enumerate(files, earliest):
+            self._fs.setTimes(file.getPath(), millisecond, -1)
+        return Extent(len(files), sum(file.getLen() for file in files))
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""

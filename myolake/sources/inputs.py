@@ -1,4 +1,8 @@
-"""The input tables: a folder with one Parquet file or folder `<name>.parquet` for each."""
+"""The folder of input tables.
+
+A table is either a Parquet file or folder `<name>.parquet` that someone else supplies, or a
+stored table `<name>` that one of the feeds fills.
+"""
 
 import logging
 from collections.abc import Iterable
@@ -8,9 +12,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from myolake.schemas import BOOLEAN, INPUT_TABLES, LONG, TEXT, schema
-from myolake.sources.filesystem import Folder
+from myolake.sources.filesystem import Extent, Folder, any_of
+from myolake.sources.table import committed_folders
 
 log = logging.getLogger(__name__)
 
@@ -23,44 +29,59 @@ _RAW_TEXT_TABLES = (
     "identity_claims",
 )
 
-# Spark splits no file into pieces below 4 MB, yet 1 MB of compressed text takes seconds to parse.
-_SMALLEST_SPLIT = 4 * 2**20
-_WORTH_SPREADING = 2**20
+# Spark splits no row group, yet the compressed text of a small one can take seconds to parse.
+_ROW_GROUP_BYTES = 16 * 2**20
+_TEXT_BYTES_WORTH_A_TASK = 128 * 2**10
 
 _ROW_COUNT = schema(table_name=TEXT, ok=BOOLEAN, row_count=LONG, error_text=TEXT)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema.
+class InputTable:
+    """The files that make up an input table at this moment."""
 
-    Raw text that would leave most cores idle is spread over them. No large table is shuffled.
-    """
-    rows = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
-    if name not in _RAW_TEXT_TABLES:
-        return rows
-    size, cores = table_bytes(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    tasks = max(table_files(spark, data_dir, name), size // _SMALLEST_SPLIT)
-    return rows.repartition(cores) if size >= _WORTH_SPREADING and 2 * tasks < cores else rows
+    def __init__(self, spark: SparkSession, data_dir: str, name: str):
+        committed = committed_folders(spark, f"{data_dir}/{name}")
+        self.is_fed = committed is not None
+        self._root = f"{data_dir}/{name}" if self.is_fed else data_dir
+        self._entries = committed if self.is_fed else [f"{name}.parquet"]
+        self._spark = spark
 
+    def read(self, columns: StructType) -> DataFrame:
+        """The rows, under a declared schema."""
+        paths = (f"{self._root}/{entry}" for entry in self._entries)
+        return self._spark.read.schema(columns).parquet(*paths)
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies."""
-    return f"{data_dir}/{name}.parquet"
+    def pattern(self) -> str:
+        """One path that stands for all of the files, as a stream needs it."""
+        return f"{self._root}/{any_of(self._entries) if self.is_fed else self._entries[0]}"
 
+    def extent(self) -> Extent:
+        """The number of the files and their size."""
+        parts = list(map(Folder(self._spark, self._root).extent, self._entries))
+        return Extent(sum(part.files for part in parts), sum(part.size for part in parts))
 
-def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The size of an input table on disk."""
-    return Folder(spark, data_dir).size(f"{name}.parquet")
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table under its declared schema.
 
-def table_files(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The number of files of an input table, its success marker included."""
-    return Folder(spark, data_dir).file_count(f"{name}.parquet")
+    Raw text that would leave most cores idle is spread over them. No large table is shuffled.
+    """
+    table = InputTable(spark, data_dir, name)
+    rows = table.read(INPUT_TABLES[name])
+    if name not in _RAW_TEXT_TABLES:
+        return rows
+    files, size = table.extent()
+    tasks = min(spark.sparkContext.defaultParallelism, size // _TEXT_BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if 2 * max(files, size // _ROW_GROUP_BYTES) < tasks else rows
 
 
 def list_tables(spark: SparkSession, data_dir: str) -> list[str]:
     """The names of the tables in `data_dir`."""
-    return [name.removesuffix(".parquet") for name in Folder(spark, data_dir).names("*.parquet")]
+    return [
+        name.removesuffix(".parquet")
+        for name in Folder(spark, data_dir).names("*")
+        if name.endswith(".parquet") or committed_folders(spark, f"{data_dir}/{name}") is not None
+    ]
 
 
 def count_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataFrame:
@@ -72,7 +93,8 @@ def count_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Da
         if name not in present:
             return {"ok": False, "error_text": f"No such table. Found: {', '.join(present)}."}
         try:
-            return {"ok": True, "row_count": spark.read.parquet(table_path(data_dir, name)).count()}
+            rows = InputTable(spark, data_dir, name).read(schema())
+            return {"ok": True, "row_count": rows.count()}
         except (PySparkException, Py4JJavaError) as error:
             log.warning("Cannot count %s", name, exc_info=True)
             cause = str(getattr(error, "java_exception", error)).partition("\n")[0]

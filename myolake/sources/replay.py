@@ -1,15 +1,17 @@
 """Input tables as streams, for backfills and for feeds that arrive as a growing table."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from myolake.schemas import INT, schema
 from myolake.session import shuffle_width
-from myolake.sources.arrivals import new_arrivals, new_files, split_by_range
-from myolake.sources.filesystem import Folder
-from myolake.sources.inputs import read_table, table_bytes, table_files, table_path
+from myolake.sources.arrivals import new_arrivals, new_files
+from myolake.sources.filesystem import Extent, Folder, any_of
+from myolake.sources.inputs import InputTable, read_table
 from myolake.sources.table import Table, TableSpec
 
 # The column by which the rows of each table arrive. Lines arrive file by file.
@@ -26,8 +28,8 @@ _ARRIVAL = {
 _BATCHES = 3
 _BATCH_BYTES_PER_TASK = 128 * 2**20
 
-# Deliveries come in small files, so that many tasks share the work of a batch.
-_INBOX_FILE_ROWS = 100_000
+# Deliveries come in small row groups, so that many tasks can share the work of a batch.
+_INBOX_ROW_GROUP_BYTES = 2 * 2**20
 
 
 def stream_table(
@@ -35,47 +37,45 @@ def stream_table(
     data_dir: str,
     name: str,
     inbox: str,
-    columns: Sequence[str] = (),
-    where: Column | None = None,
+    columns: Sequence[str] = ("*",),
+    where: Column | str = "true",
 ) -> DataFrame:
     """An input table, or the needed `columns` and rows of it, as a stream of several batches.
 
-    A table of many files is read where it lies, oldest file first, and may grow by further files.
-    One of very few files cannot be read in batches, so its rows are delivered unchanged to
-    `inbox` in order of arrival. Calling this again delivers only the rows that are new.
+    A table that is fed or has many files is read where it lies, oldest file first. One or two
+    files cannot be read in batches, so one pass delivers their rows unchanged to `inbox`, divided
+    by when they arrived. Calling this again delivers only the rows that are new.
     """
-
-    def needed(rows: DataFrame) -> DataFrame:
-        rows = rows if where is None else rows.where(where)
-        return rows.select(*dict.fromkeys([*columns, _ARRIVAL[name]])) if columns else rows
-
-    stored = read_table(spark, data_dir, name)
-    rows = needed(stored)
-    delivered = Table(spark, inbox, TableSpec("inbox", rows.schema, rows_per_file=_INBOX_FILE_ROWS))
-    if table_files(spark, data_dir, name) > _BATCHES and not delivered.exists():
-        share = table_bytes(spark, data_dir, name) // _BATCHES
-        return needed(_stream(spark, table_path(data_dir, name), stored.schema, share))
-
-    _deliver(rows, _ARRIVAL[name], delivered)
+    source, stored = InputTable(spark, data_dir, name), read_table(spark, data_dir, name)
+    needed = stored.selectExpr(*columns).schema
+    spec = TableSpec(
+        name, schema(needed, turn=INT), partition_by="turn", row_group_bytes=_INBOX_ROW_GROUP_BYTES
+    )
+    delivered, extent = Table(spark, inbox, spec), source.extent()
+    if source.is_fed or (extent.files >= _BATCHES and not delivered.exists()):
+        in_place = _stream(spark, source.pattern(), stored.schema, extent)
+        return in_place.where(where).selectExpr(*columns)
+
+    _deliver(stored.where(where), _ARRIVAL[name], delivered)
     # Naming the committed folders keeps the remains of a failed delivery out of the stream.
-    folders = delivered.folders()
-    largest = max(map(Folder(spark, inbox).size, folders), default=1)
-    return _stream(spark, f"{inbox}/{{{','.join(folders) or 'nothing'}}}", rows.schema, largest)
+    turns = f"{any_of(delivered.folders())}/turn=*"
+    extent = Folder(spark, inbox).date_in_order(f"{turns}/*.parquet")
+    return _stream(spark, f"{inbox}/{turns}", needed, extent)
 
 
 def _deliver(rows: DataFrame, arrival: str, inbox: Table) -> None:
-    inbox.create()
     if arrival == "file_name":
-        waiting = new_files(rows, inbox).withColumn("turn", F.xxhash64("file_name"))
-        for part, _ in split_by_range(waiting, "turn", _BATCHES):
-            inbox.append(part)
+        turn = F.pmod(F.hash("file_name"), _BATCHES)
+        inbox.append(new_files(rows, inbox).withColumn("turn", turn))
+    elif new := new_arrivals(rows, arrival, inbox):
+        inbox.append(new.rows.withColumn("turn", new.turn(_BATCHES)), new.progress)
     else:
-        for part, progress in new_arrivals(rows, arrival, inbox, _BATCHES):
-            inbox.append(part, progress)
+        inbox.create()
 
 
-def _stream(spark: SparkSession, path: str, schema: StructType, batch_bytes: int) -> DataFrame:
-    most = min(batch_bytes, _BATCH_BYTES_PER_TASK * shuffle_width(spark))
+def _stream(spark: SparkSession, path: str, columns: StructType, backlog: Extent) -> DataFrame:
+    affordable = backlog.files * _BATCH_BYTES_PER_TASK * shuffle_width(spark) // (backlog.size or 1)
+    files = max(1, min(math.ceil(backlog.files / _BATCHES), affordable))
     # By default Spark would ignore a file that turns up with a date more than a week old.
-    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=most, maxFileAge="36500d")
-    return reader.parquet(path)
+    reader = spark.readStream.options(maxFilesPerTrigger=files, maxFileAge="36500d")
+    return reader.schema(columns).parquet(path)

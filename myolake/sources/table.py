@@ -19,10 +19,10 @@ from pyspark.sql.types import StructType
 
 from myolake.operators.skew import cluster_by, null_safe_join
 from myolake.schemas import TEXT, schema
-from myolake.session import materialize
+from myolake.session import changed_setting, materialize
 from myolake.sources.filesystem import Folder
 
-# A keyed table is compacted when it has more folders than this.
+# A table that batches read from is compacted when it has more folders than this.
 MAX_FOLDERS = 16
 
 
@@ -35,7 +35,7 @@ class TableSpec:
         partition_by: A column whose values each get a folder.
         key: Columns by which `KeyedTable.upsert` replaces rows.
         date_column: A date by which reads skip days. In a keyed table it is part of the key.
-        rows_per_file: The most rows in one file, or 0 for as many as a task has.
+        row_group_bytes: The size of the pieces into which readers can split a file.
     """
 
     name: str
@@ -44,7 +44,7 @@ class TableSpec:
     partition_by: str | None = None
     key: tuple[str, ...] = ()
     date_column: str | None = None
-    rows_per_file: int = 0
+    row_group_bytes: int = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -92,27 +92,38 @@ class Table:
         """The rows of the dates that occur in `wanted`. Parquet's statistics skip other days."""
         return self.read().where(self._on_days_of(wanted))
 
+    def read_after(self, commit_number: int) -> tuple[DataFrame, int]:
+        """The rows that were written, or rewritten, after a commit, and the newest commit."""
+        head, first = self._head(), _folder_prefix(commit_number + 1)
+        return self._rows([name for name in head.folders if name > first]), head.number
+
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add `rows` without rewriting earlier ones, unless `progress` was reached before."""
         head = self._head()
         if not head.includes(progress):
-            self._commit(head, [*head.folders, self._write(self._clustered(rows), head)], progress)
+            self._add(head, self._clustered(rows, self.spec.order_by), progress)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make `rows` the whole content, unless `progress` was reached before."""
         head = self._head()
         if not head.includes(progress):
-            self._commit(head, [self._write(self._clustered(rows), head)], progress)
+            written = self._write(self._clustered(rows, self.spec.order_by), head)
+            self._commit(head, [written], progress)
 
     def compact(self) -> None:
-        """Fold the later folders into one, and into the first once they are a quarter of it."""
-        head = self._head()
-        if len(head.folders) < 2:
-            return
-        first, *later = map(Folder(self.spark, self.path).size, head.folders)
-        kept = 1 if 4 * sum(later) < first else 0
-        folded = self._write(self._clustered(self._rows(head.folders[kept:])), head)
-        self._commit(head, [*head.folders[:kept], folded])
+        """Fold the newest folders into one.
+
+        An older one is rewritten only when those after it reach a quarter of its size, so the
+        work of compacting follows what is added and not what the table holds.
+        """
+        head, root = self._head(), Folder(self.spark, self.path)
+        sizes = [root.extent(folder).size for folder in head.folders]
+        due = [n for n, size in enumerate(sizes[:-1]) if size <= 4 * sum(sizes[n + 1 :])]
+        if due:
+            kept, folded = head.folders[: due[0]], head.folders[due[0] :]
+            order = self.spec.order_by or tuple(filter(None, [self.spec.date_column]))
+            rows = self._clustered(self._rows(folded), order)
+            self._commit(head, [*kept, self._write(rows, head)])
 
     def position(self, writer: str) -> int | None:
         """The last position that `writer` committed."""
@@ -139,14 +150,18 @@ class Table:
         return [f"{self.path}/{name}" for name in unused]
 
     def _head(self) -> _Commit:
-        name = self._log.last_name("*.json")
-        return _Commit(**json.loads(self._log.read_text(name))) if name else _Commit()
+        return _newest_commit(self._log)
 
     def _commit(self, head: _Commit, folders: list[str], progress: Progress | None = None) -> None:
         reached = {progress.writer: progress.position} if progress else {}
         commit = _Commit(head.number + 1, folders, head.positions | reached)
         self._log.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
 
+    def _add(self, head: _Commit, rows: DataFrame, progress: Progress | None) -> None:
+        self._commit(head, [*head.folders, self._write(rows, head)], progress)
+        if len(head.folders) >= MAX_FOLDERS and (self.spec.key or self.spec.date_column):
+            self.compact()
+
     def _rows(self, folders: list[str]) -> DataFrame:
         return self._scan(folders).drop("commit")
 
@@ -167,15 +182,17 @@ class Table:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.spec.schema.names).to(self.spec.schema)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        order = [name for name in (self.spec.partition_by, *self.spec.order_by) if name]
-        rows = self._conformed(rows)
-        return cluster_by(rows, order) if order else rows
+    def _clustered(self, rows: DataFrame, order: tuple[str, ...]) -> DataFrame:
+        rows, folders = self._conformed(rows), filter(None, [self.spec.partition_by])
+        return cluster_by(rows, [*folders, *order]) if order else rows
 
     def _write(self, rows: DataFrame, head: _Commit) -> str:
         folder = f"{_folder_prefix(head.number + 1)}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.option("maxRecordsPerFile", self.spec.rows_per_file)
-        writer.parquet(f"{self.path}/{folder}", partitionBy=self.spec.partition_by)
+        writer = rows.write.option("parquet.block.size", self.spec.row_group_bytes)
+        # Spark's default form of times is slower to write, and no reader can skip rows by it.
+        time_form = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        with changed_setting(rows.sparkSession, *time_form):
+            writer.parquet(f"{self.path}/{folder}", partitionBy=self.spec.partition_by)
         return folder
 
 
@@ -217,10 +234,7 @@ class KeyedTable(Table):
         return self._newest(found) if len(folders) > 1 else found.drop("commit")
 
     def _upsert(self, head: _Commit, rows: DataFrame, progress: Progress | None) -> None:
-        ordered = self._conformed(rows).sortWithinPartitions(*self.spec.key)
-        self._commit(head, [*head.folders, self._write(ordered, head)], progress)
-        if len(head.folders) >= MAX_FOLDERS:
-            self.compact()
+        self._add(head, self._conformed(rows).sortWithinPartitions(*self.spec.key), progress)
 
     def _rows(self, folders: list[str]) -> DataFrame:
         """Only upserted rows are ranked against each other; the large first folder is filtered."""
@@ -237,6 +251,17 @@ class KeyedTable(Table):
         return ranked.where(F.col("_age") == 1).drop("_age", "commit")
 
 
+def committed_folders(spark: SparkSession, path: str) -> list[str] | None:
+    """The folders that hold the rows of the table at `path`, or none if there is no table."""
+    head = _newest_commit(Folder(spark, f"{path}/_commits"))
+    return head.folders if head.number else None
+
+
+def _newest_commit(log: Folder) -> _Commit:
+    name = log.last_name("*.json")
+    return _Commit(**json.loads(log.read_text(name))) if name else _Commit()
+
+
 def _folder_prefix(commit_number: int) -> str:
     return f"commit={commit_number:010d}"
 

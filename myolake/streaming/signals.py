@@ -30,10 +30,14 @@ def ingest_lines(
 def append_enriched(
     signals: DataFrame, dimension: KeyedTable, enriched: Table, runner: StreamRunner
 ) -> StreamingQuery:
-    """Append the signals of live customers with their profile as it is when each batch runs."""
+    """Append the signals of live customers with their profile as it is when each batch runs.
+
+    Only the batch's senders are fetched, so the join grows with the batch, not with the dimension.
+    """
 
     def append(batch: DataFrame, progress: Progress) -> None:
-        enriched.append(enrich_signals(batch, without_deletes(dimension.read())), progress)
+        senders = dimension.lookup(batch.selectExpr("user_id AS id").distinct())
+        enriched.append(enrich_signals(batch, without_deletes(senders)), progress)
 
     enriched.create()
     return runner.for_each_batch(signals.select(*SIGNAL.names), append)

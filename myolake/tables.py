@@ -182,3 +182,12 @@ CURRENT_REPORTS = TableSpec(
 RETAINED_SIGNALS = TableSpec("retained_signals", INPUT_TABLES["emg_signals"])
 RETAINED_DAYS = TableSpec("retained_days", DAILY_REPORT)
 RETAINED_OBJECTS = TableSpec("retained_objects", INPUT_TABLES["stored_reports"])
+
+# The input tables as the feeds keep them, some with further columns on where a row came from.
+FED_CUSTOMERS = replace(LOADED_CUSTOMERS, name="crm_customers")
+FED_SIGNALS = TableSpec(
+    "emg_signals", schema(INPUT_TABLES["emg_signals"], file_name=TEXT), _BY_DEVICE_AND_TIME
+)
+FED_VERSIONS = replace(CONSUMED_VERSIONS, name="customer_versions")
+FED_DAYS = replace(DELIVERED_DAYS, name="daily_reports")
+FED_OBJECTS = TableSpec("stored_reports", INPUT_TABLES["stored_reports"])

@@ -1,5 +1,7 @@
 """The Spark session and the folders of input tables that the tests share."""
 
+import uuid
+
 import pytest
 
 from myolake.session import build_session
@@ -58,3 +60,17 @@ def data_dir(request, awkward_dir):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def landing(tmp_path):
+    (tmp_path / "landing").mkdir()
+    return tmp_path / "landing"
+
+
+@pytest.fixture
+def database_url(spark):
+    """An in-memory database inside Spark's own process."""
+    quiet = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.setProperty("derby.stream.error.method", quiet)
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"

@@ -1,6 +1,5 @@
 """Loads, hand-offs and extracts. The customers and damaged lines are made up for the tests."""
 
-import uuid
 from itertools import pairwise
 from pathlib import Path
 
@@ -33,20 +32,6 @@ GOOD_LINE = "1,hand,Biceps,100,10,1.25,2024-01-15 10:00:00\n"
 HEADER = "id,name,email,age,gender,country,address,phone\n"
 
 
-@pytest.fixture
-def landing(tmp_path):
-    (tmp_path / "landing").mkdir()
-    return tmp_path / "landing"
-
-
-@pytest.fixture
-def database_url(spark):
-    """An in-memory database inside Spark's own process."""
-    quiet = "java.io.OutputStream.nullOutputStream"
-    spark._jvm.System.setProperty("derby.stream.error.method", quiet)
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-
-
 def test_a_refused_signal_file_loads_once_it_is_mended(spark, warehouse, landing):
     signals = warehouse.table(tables.LOADED_SIGNALS)
     refused = warehouse.table(tables.REFUSED_SIGNAL_FILES)
