@@ -9,6 +9,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from myolake.functions.evaluation import bind, fence
 from myolake.functions.numbers import parse_rounded_decimal
@@ -72,8 +73,8 @@ def as_number(value: Column) -> Column:
     return F.when(_is_number(value), value.try_cast("double"))
 
 
-def as_decimal(value: Column) -> Column:
-    """A decimal within ±999.99, rounded half up to two places.
+def as_decimal(value: Column, kind: DecimalType = DECIMAL) -> Column:
+    """A decimal that fits `kind`, by default ±999.99, once it is rounded half up.
 
     Change capture writes a decimal as a number, as plain decimal text, or as an object whose
     `value` is a base64 big-endian two's-complement integer to be divided by 10^`scale`.
@@ -81,11 +82,11 @@ def as_decimal(value: Column) -> Column:
 
     def decode(parts: Column) -> Column:
         digits = bind(as_text(parts["value"]), _base64_to_hex)
-        return bind(digits, lambda bound: _unscale(bound, as_integer(parts["scale"])))
+        return bind(digits, lambda bound: _unscale(bound, as_integer(parts["scale"]), kind))
 
     return F.coalesce(
-        F.when(_is_number(value), value.try_cast(DECIMAL)),
-        bind(as_text(value), parse_rounded_decimal),
+        F.when(_is_number(value), value.try_cast(kind)),
+        bind(as_text(value), lambda text: parse_rounded_decimal(text, kind)),
         bind(as_object(value, ["scale", "value"]), decode),
     )
 
@@ -118,7 +119,7 @@ def _base64_to_hex(text: Column) -> Column:
     return F.when(matches(text, _BASE64), F.hex(F.unbase64(text)))
 
 
-def _unscale(digits: Column, scale: Column) -> Column:
+def _unscale(digits: Column, scale: Column, kind: DecimalType) -> Column:
     """Exact for integers of up to 38 digits; longer ones are divided in double precision."""
     octets = F.regexp_extract_all(digits, F.lit("(..)"))
     sign = F.when(digits >= "8", -1).otherwise(0)
@@ -131,7 +132,8 @@ def _unscale(digits: Column, scale: Column) -> Column:
         return F.aggregate(octets, sign.cast(kind), shift_in)
 
     # Past these scales every 38-digit integer gives zero or is out of range anyway.
-    exponent = -F.when(scale > 50, 50).when(scale < -4, -4).otherwise(scale)
+    lowest, highest = -kind.precision, 39 + kind.scale
+    exponent = -F.when(scale > highest, highest).when(scale < lowest, lowest).otherwise(scale)
     exact = F.concat(integer("decimal(38,0)").cast("string"), F.lit("E"), exponent.cast("string"))
     close = F.round(F.try_divide(integer("double"), F.pow(F.lit(10.0), scale)), 10)
-    return F.coalesce(exact, close.cast("string")).try_cast(DECIMAL)
+    return F.coalesce(exact, close.cast("string")).try_cast(kind)

@@ -6,6 +6,7 @@ exponents and words such as `NaN`.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from myolake.functions.text import matches, strip
 from myolake.schemas import DECIMAL, LONG, UNSIGNED_MAX
@@ -30,9 +31,9 @@ def parse_truncated(text: Column) -> Column:
     return F.when(matches(text, _PLAIN_DECIMAL), F.substring_index(text, ".", 1).try_cast(LONG))
 
 
-def parse_rounded_decimal(text: Column) -> Column:
-    """A plain decimal that lies within ±999.99 once it is rounded half up to two places."""
-    return F.when(matches(text, _PLAIN_DECIMAL), text.try_cast(DECIMAL))
+def parse_rounded_decimal(text: Column, kind: DecimalType = DECIMAL) -> Column:
+    """A plain decimal that fits `kind`, by default ±999.99, once it is rounded half up."""
+    return F.when(matches(text, _PLAIN_DECIMAL), text.try_cast(kind))
 
 
 def parse_exact_decimal(text: Column) -> Column:

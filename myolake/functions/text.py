@@ -1,10 +1,18 @@
 """Text cleaning and lists of labels."""
 
 import string
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The accented letters of the Latin, Greek and Cyrillic blocks, each with its plain letter.
+_PLAIN_LETTERS = {
+    letter: parts[0]
+    for letter in map(chr, [*range(0xC0, 0x500), *range(0x1E00, 0x1F00)])
+    if letter.islower() and len(parts := unicodedata.normalize("NFD", letter)) > 1
+}
+
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether all of `text` fits `pattern`. Unlike `$`, this admits no trailing line feed."""
@@ -21,6 +29,12 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def fold(text: Column) -> Column:
+    """`text` in lower case and without accents, whether they are combined or separate marks."""
+    plain = F.translate(F.lower(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    return F.regexp_replace(plain, r"\p{InCombiningDiacriticalMarks}", "")
+
+
 def digits_only(text: Column) -> Column:
     """The ASCII digits of `text`."""
     return F.regexp_replace(text, "[^0-9]", "")

@@ -55,7 +55,7 @@ def route_envelopes(
 
     An envelope that is not a JSON object goes unchanged to `dead_letter_topic(prefix)`.
     """
-    opened = _open_envelopes(envelopes, tables)
+    opened = open_envelopes(envelopes, tables, ["id", *_MARKER_KEYS])
     readable = F.col("readable")
     topic = F.concat(F.lit(f"{prefix}.{CAPTURED_SCHEMA}."), "table")
     return opened.where(~readable | F.col("row").isNotNull()).select(
@@ -76,7 +76,7 @@ def dead_letter_topic(prefix: str = TOPIC_PREFIX) -> str:
 
 def versions_from_envelopes(envelopes: DataFrame) -> DataFrame:
     """One customer version, or a `reason`, for each customer change or unreadable envelope."""
-    changes = _open_envelopes(envelopes, ["customers"]).select(
+    changes = open_envelopes(envelopes, ["customers"], CUSTOMER.names).select(
         F.col("envelope_id").alias("message_id"),
         F.lit(1).alias("line_no"),
         F.col("captured_at").alias("arrived_at"),
@@ -112,8 +112,11 @@ def versions_from_messages(messages: DataFrame) -> DataFrame:
     return _typed_versions(changes)
 
 
-def _open_envelopes(envelopes: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """The row changes of `tables` and the unreadable envelopes. Null ones only mark deletes."""
+def open_envelopes(envelopes: DataFrame, tables: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """The changes of `tables` with the `keys` of their `row`, and the unreadable envelopes.
+
+    Null envelopes only mark deletes for the topic's compaction, and are left out.
+    """
     body, source = F.col("body"), F.col("source")
     deleted = as_text(body["op"]) == "d"
     image = F.when(deleted, body["before"]).otherwise(body["after"])
@@ -130,7 +133,7 @@ def _open_envelopes(envelopes: DataFrame, tables: Sequence[str]) -> DataFrame:
                 "op": as_text(body["op"]),
                 "deleted": deleted,
                 "image": image,
-                "row": as_object(image, [*CUSTOMER.names, *_MARKER_KEYS]),
+                "row": as_object(image, keys),
             }
         )
     )

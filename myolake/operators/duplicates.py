@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from myolake.functions.evaluation import bind
-from myolake.functions.text import ascii_lower, digits_only, null_if_empty, strip
+from myolake.functions.text import ascii_lower, digits_only, fold, null_if_empty, strip
 from myolake.operators.components import connect_by_keys
 from myolake.operators.skew import lookup_join
 from myolake.session import materialize, shuffle_width
@@ -43,15 +43,15 @@ def contact_groups(customers: DataFrame, signals: DataFrame) -> DataFrame:
 def probable_duplicates(customers: DataFrame) -> DataFrame:
     """Each record that probably describes the same person as an earlier one, `same_as_id`.
 
-    Case, spacing and punctuation are ignored. Two records match if
-    - their names differ by one typing error or in word order, and they agree on email, phone,
-      address, or all of age, gender and country; or
+    Case, accents, spacing and punctuation are ignored. Two records match if
+    - their names differ by one typing error, in word order or by an added word such as a middle
+      name, and they agree on email, phone, address, or all of age, gender and country; or
     - they agree on one word of the name, on age, and on email, phone or address.
 
     Matching records share a key, so no pairs are compared and no common name or placeholder phone
     has to be skipped. Matches chain; each record is scored against the first of its chain.
     """
-    words = F.regexp_extract_all(F.lower("name"), F.lit(r"([\p{L}\p{M}]+)"))
+    words = F.regexp_extract_all(fold(F.col("name")), F.lit(r"([\p{L}\p{M}]+)"))
     # Each record becomes dozens of keys, so even a table that one task could read is spread first.
     people = materialize(
         customers.repartition(shuffle_width(customers.sparkSession), "id").select(
@@ -104,17 +104,23 @@ def _match_keys(people: DataFrame) -> DataFrame:
 
 
 def _spellings() -> Column:
-    """A name in full, with its words sorted, and without each of its letters in turn.
+    """A name in full and without each letter in turn; sorted, in full and without each word.
 
-    Names that differ by a wrong, missing or swapped letter have one of these forms in common.
+    Names that differ by a wrong, missing or swapped letter have one of these forms in common. A
+    word is left out only if two remain, since relatives share a surname.
     """
 
     def shortened(letters: Column) -> Column:
         positions = F.sequence(F.lit(1), F.length(letters) + 1)
         return F.transform(positions, lambda position: F.overlay(letters, F.lit(""), position, 1))
 
-    reordered = F.array_join(F.sort_array("words"), "")
-    return F.array_append(bind(F.array_join("words", ""), shortened), reordered)
+    def reordered(words: Column) -> Column:
+        rests = F.transform(words, lambda word: F.array_remove(words, word))
+        names = F.array_append(F.filter(rests, lambda rest: F.array_size(rest) > 1), words)
+        return F.transform(names, lambda name: F.array_join(name, ""))
+
+    letters = F.array_join("words", "")
+    return F.concat(bind(letters, shortened), bind(F.sort_array("words"), reordered))
 
 
 def _name_similarity(words: Column, others: Column) -> Column:
@@ -139,4 +145,4 @@ def _phone() -> Column:
 
 
 def _bare(name: str) -> Column:
-    return null_if_empty(F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]", ""))
+    return null_if_empty(F.regexp_replace(fold(F.col(name)), r"[^\p{L}\p{N}]", ""))

@@ -5,9 +5,10 @@ from collections.abc import Iterable, Mapping
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from myolake.functions.text import fold, strip
 from myolake.functions.times import UNSET_CLOCK, micros, micros_between, utc_date
 from myolake.operators.dimension import VERSION_ORDER, current_versions
 from myolake.operators.ordering import greatest_per_key, with_earlier_max
@@ -154,6 +155,25 @@ def daily_feed_agreement(daily: DataFrame, signals: DataFrame) -> DataFrame:
     )
 
 
+def misspelt_labels(signals: DataFrame) -> DataFrame:
+    """The prosthesis and muscle labels that are another label but for case, accents or padding.
+
+    Reports compare labels exactly, so each of these splits off signals from its `usual_label`,
+    the spelling with the most signals. Only the counts of the labels are compared.
+    """
+    kinds = ["prosthesis_type", "muscle_group"]
+    counts = (
+        signals.groupBy(*kinds)
+        .count()
+        .unpivot("count", kinds, "label_kind", "label")
+        .groupBy("label_kind", "label")
+        .agg(F.sum("count").alias("signal_count"))
+    )
+    spellings = Window.partitionBy("label_kind", fold(strip(F.col("label"))))
+    usual = F.first("label").over(spellings.orderBy(F.desc("signal_count"), "label"))
+    return counts.withColumn("usual_label", usual).where("label != usual_label")
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 

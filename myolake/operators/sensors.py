@@ -1,4 +1,4 @@
-"""Signs of faulty sensors. A device is one user's prosthesis of one type."""
+"""Signs of faulty sensors and clocks. A device is one user's prosthesis of one type."""
 
 from datetime import timedelta
 from decimal import Decimal
@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from myolake.functions.times import floor_time
+from myolake.functions.times import UNSET_CLOCK, floor_time, micros, micros_between
 from myolake.operators.usage import dated_signals
 from myolake.session import materialize
 
@@ -22,8 +22,10 @@ _FLAT_SLOT = timedelta(minutes=30)
 # A trend needs this many daily levels more than the lines through them have parameters.
 _SPARE_DAYS = 5
 
-# Scores are lower confidence bounds, this many standard errors below what was observed.
-_CAUTION = 3.0
+# Scores are lower confidence bounds, this many standard errors below what was observed. Sound
+# devices have no flat or clipped readings, but each has some slope by chance, so trends need more.
+_CAUTION = 2.0
+_TREND_CAUTION = 3.0
 
 # Scores below this still order the devices, but name no fault.
 _SUSPICIOUS = 0.05
@@ -61,6 +63,35 @@ def rank_devices(signals: DataFrame, full_scale: Decimal = FULL_SCALE) -> DataFr
     return _with_rank(materialize(scored)).orderBy("service_rank", *DEVICE)
 
 
+def clock_faults(signals: DataFrame, tolerance: timedelta) -> DataFrame:
+    """The devices that have sent signals with a missing time, an unset clock or one running ahead.
+
+    A clock is ahead if a signal is dated more than `tolerance` after its own load. Such signals
+    fall on the wrong day or on none, so `is_current` tells whether the latest load still had any.
+    """
+    time, fault = F.col("signal_time"), F.col("fault")
+    lead = micros_between("loaded_at", time)
+    kind = (
+        F.when(time.isNull(), "untimed")
+        .when(time == UNSET_CLOCK, "unset")
+        .when(lead > micros(tolerance), "ahead")
+    )
+    last_fault = F.max(F.when(fault.isNotNull(), F.col("loaded_at")))
+    return (
+        signals.dropna(subset=["user_id"])
+        .withColumn("fault", kind)
+        .groupBy(*DEVICE)
+        .agg(
+            F.count("*").alias("signal_count"),
+            *(F.count_if(fault == f).alias(f"{f}_signals") for f in ("untimed", "unset", "ahead")),
+            F.floor(F.max(F.when(fault == "ahead", lead)) / 1e6).alias("max_seconds_ahead"),
+            last_fault.alias("last_fault_at"),
+            (last_fault == F.max("loaded_at")).alias("is_current"),
+        )
+        .dropna(subset=["last_fault_at"])
+    )
+
+
 def _slot_evidence(signals: DataFrame, full_scale: Decimal) -> DataFrame:
     """One row per device, half hour and muscle. Flat half hours have no `level`."""
     amplitude, second = F.col("signal_amplitude"), F.unix_seconds("signal_time")
@@ -133,7 +164,9 @@ def _drift_at_least() -> Column:
     """The relative change in level under the gentlest slope that the daily levels allow."""
     xx, xy, yy, spare_days = map(F.col, ("xx", "xy", "yy", "spare_days"))
     error = F.sqrt(F.try_divide(F.abs(xx * yy - xy * xy), spare_days * xx * xx))
-    slope = F.greatest(F.abs(F.try_divide(xy, xx)) - _CAUTION * error, F.lit(0.0))
+    # With few days the error is itself uncertain. This is close to the quantile of Student's t.
+    caution = _TREND_CAUTION * (1 + F.try_divide(F.lit(_TREND_CAUTION**2 + 1), 4 * spare_days - 8))
+    slope = F.greatest(F.abs(F.try_divide(xy, xx)) - caution * error, F.lit(0.0))
     return F.when(spare_days >= _SPARE_DAYS, 1 - F.exp(-slope * F.col("span"))).otherwise(0.0)
 
 

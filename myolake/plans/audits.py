@@ -14,6 +14,7 @@ from myolake.operators.quality import (
     count_key_violations,
     count_violations,
     daily_feed_agreement,
+    misspelt_labels,
     orphan_users,
 )
 from myolake.operators.skew import heavy_keys
@@ -80,6 +81,11 @@ def daily_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_feed_agreement(daily, read_table(spark, data_dir, "emg_signals"))
 
 
+def signal_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stray spellings that split one muscle or prosthesis type in two in every report."""
+    return misspelt_labels(read_table(spark, data_dir, "emg_signals"))
+
+
 def approx_heavy_users(spark: SparkSession, data_dir: str, *, one_in: int = 500) -> DataFrame:
     """Find the accounts that flood the telemetry: those with one in `one_in` signals or more.
 

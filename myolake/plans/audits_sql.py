@@ -1,6 +1,6 @@
 """What the jobs in `audits` return, as DuckDB SQL."""
 
-from myolake.plans.shared_sql import CURRENT_VERSIONS, UNSET_CLOCK
+from myolake.plans.shared_sql import CURRENT_VERSIONS, UNSET_CLOCK, stripped
 from myolake.schemas import CUSTOMER_ATTRIBUTES, INPUT_TABLES
 
 
@@ -113,3 +113,15 @@ SELECT user_id, count(*) AS estimated_signals, (sum(count(*)) OVER ())::BIGINT A
 FROM emg_signals WHERE user_id IS NOT NULL GROUP BY user_id
 QUALIFY 500 * estimated_signals >= all_signals
 """
+
+LABEL_VARIANTS = f"""
+SELECT *, first(label) OVER (
+    PARTITION BY label_kind, strip_accents(lower({stripped("label")}))
+    ORDER BY signal_count DESC, label) AS usual_label
+FROM (
+    SELECT 'muscle_group' AS label_kind, muscle_group AS label, count(*) AS signal_count
+    FROM emg_signals GROUP BY muscle_group
+    UNION ALL
+    SELECT 'prosthesis_type', prosthesis_type, count(*) FROM emg_signals GROUP BY prosthesis_type)
+QUALIFY label <> usual_label
+"""

@@ -11,6 +11,7 @@ from myolake.operators.changes import (
     versions_from_messages,
 )
 from myolake.operators.dimension import without_deletes
+from myolake.operators.orders import current_orders, order_totals
 from myolake.schemas import CUSTOMER_VERSION, SIGNAL
 from myolake.sources.inputs import read_table
 from myolake.sources.replay import stream_table
@@ -86,6 +87,11 @@ def enrich_signals_stream(
     return enriched.read()
 
 
+def customer_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each customer's orders by status, from the newest captured change of every order."""
+    return order_totals(current_orders(read_table(spark, data_dir, "change_envelopes")))
+
+
 def _merge_into_dimension(
     changes: DataFrame, data_dir: str, warehouse: Warehouse, stream_name: str
 ) -> DataFrame:

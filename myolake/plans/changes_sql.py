@@ -10,29 +10,29 @@ from myolake.plans.shared_sql import (
     json_text,
 )
 
-_AGE_BYTES = f"TRY(hex(from_base64(nullif({json_text('doc', 'age.value')}, ''))))"
 
-_UNSCALED_AGE = f"""list_reduce(
-    list_transform(regexp_extract_all({_AGE_BYTES}, '..'), lambda b: ('0x' || b)::INT),
-    lambda total, b: total * 256 + b,
-    CASE WHEN {_AGE_BYTES} >= '8' THEN -1 ELSE 0 END::HUGEINT)"""
-
-_AGE_SCALE = json_integer("doc", "age.scale")
-
-# Thousandths cut toward zero are all that rounding half up to hundredths looks at.
-_AGE_THOUSANDTHS = f"""{_UNSCALED_AGE} * ('1' || repeat('0', 3 - {_AGE_SCALE}))::HUGEINT
-    // ('1' || repeat('0', {_AGE_SCALE} - 3))::HUGEINT"""
-
-_AGE = f"""CASE json_type(doc, '$.age')
-    WHEN 'VARCHAR' THEN {cast_if("(doc->>'$.age')", PLAIN_DECIMAL, "DECIMAL(5,2)")}
-    WHEN 'OBJECT' THEN TRY_CAST(TRY_CAST({_AGE_THOUSANDTHS} AS INT) * 0.001 AS DECIMAL(5,2))
-    ELSE TRY_CAST(doc->>'$.age' AS DECIMAL(5,2)) END"""
+def _decimal(key: str, kind: str) -> str:
+    """The decimal under `key` of `doc`: a number, text, or a scale with base64 bytes."""
+    digits = f"TRY(hex(from_base64(nullif({json_text('doc', f'{key}.value')}, ''))))"
+    unscaled = f"""list_reduce(
+        list_transform(regexp_extract_all({digits}, '..'), lambda b: ('0x' || b)::INT),
+        lambda total, b: total * 256 + b,
+        CASE WHEN {digits} >= '8' THEN -1 ELSE 0 END::HUGEINT)"""
+    scale = json_integer("doc", f"{key}.scale")
+    # Thousandths cut toward zero are all that rounding half up to hundredths looks at.
+    thousandths = f"""{unscaled} * ('1' || repeat('0', 3 - {scale}))::HUGEINT
+        // ('1' || repeat('0', {scale} - 3))::HUGEINT"""
+    return f"""CASE json_type(doc, '$.{key}')
+        WHEN 'VARCHAR' THEN {cast_if(f"(doc->>'$.{key}')", PLAIN_DECIMAL, kind)}
+        WHEN 'OBJECT' THEN TRY_CAST(TRY_CAST({thousandths} AS BIGINT) * 0.001 AS {kind})
+        ELSE TRY_CAST(doc->>'$.{key}' AS {kind}) END"""
 
 
 def _accepted(changes: str) -> str:
     return f"""
     SELECT message_id, line_no, {json_integer("doc", "id")} AS id,
-        {json_text("doc", "name")} AS name, {json_text("doc", "email")} AS email, {_AGE} AS age,
+        {json_text("doc", "name")} AS name, {json_text("doc", "email")} AS email,
+        {_decimal("age", "DECIMAL(5,2)")} AS age,
         {json_text("doc", "gender")} AS gender, {json_text("doc", "country")} AS country,
         {json_text("doc", "address")} AS address, {json_text("doc", "phone")} AS phone,
         coalesce(deleted, false)::INT AS is_deleted,
@@ -85,3 +85,18 @@ ENRICHED_SIGNALS = f"""
 SELECT s.* EXCLUDE (loaded_at), name, age, gender, email, country
 FROM emg_signals s JOIN {LIVE_CUSTOMERS} ON user_id = id
 """
+
+ORDER_TOTALS = f"""
+SELECT customer_id, status, count(*) AS order_count,
+    count(*) FILTER (amount IS NULL) AS unpriced_orders,
+    sum(amount)::DECIMAL(28,2) AS total_amount, max(captured_at) AS last_captured_at
+FROM (
+    SELECT {json_integer("doc", "customer_id")} AS customer_id,
+        {json_text("doc", "status")} AS status, {_decimal("amount", "DECIMAL(18,2)")} AS amount,
+        captured_at, deleted
+    FROM ({CAPTURED_ROWS})
+    WHERE topic = 'dbz.public.orders' AND row_id IS NOT NULL AND seq IS NOT NULL
+    QUALIFY 1 = row_number() OVER (PARTITION BY row_id ORDER BY seq DESC, envelope_id DESC))
+WHERE NOT deleted
+GROUP BY ALL
+"""

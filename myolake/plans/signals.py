@@ -1,5 +1,7 @@
 """What the signals say about muscles and sensors."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from myolake.operators.amplitudes import (
@@ -14,7 +16,7 @@ from myolake.operators.muscles import (
     numbered_activations,
     transition_counts,
 )
-from myolake.operators.sensors import rank_devices
+from myolake.operators.sensors import clock_faults, rank_devices
 from myolake.operators.sessions import sessionize
 from myolake.sources.inputs import read_table
 
@@ -66,3 +68,11 @@ def robust_amplitude_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank devices for service by the signs of a stuck, saturated or drifting sensor."""
     return rank_devices(read_table(spark, data_dir, "emg_signals"))
+
+
+def device_clock_faults(
+    spark: SparkSession, data_dir: str, *, tolerance_seconds: int = 60
+) -> DataFrame:
+    """List the devices whose clock is missing, unset or ahead, and whether it still is."""
+    signals = read_table(spark, data_dir, "emg_signals")
+    return clock_faults(signals, timedelta(seconds=tolerance_seconds))

@@ -1,6 +1,6 @@
 """What the jobs in `signals` return, as DuckDB SQL."""
 
-from myolake.plans.shared_sql import DATED_SIGNALS, SIGNALS_IN_SESSIONS
+from myolake.plans.shared_sql import DATED_SIGNALS, SIGNALS_IN_SESSIONS, UNSET_CLOCK
 
 NUMBERED_ACTIVATIONS = """
 SELECT user_id,
@@ -109,3 +109,19 @@ SELECT prosthesis_type, muscle_group, value_count, len(cents) AS kept_count,
 FROM passes
 QUALIFY kept_count = min(kept_count) OVER (PARTITION BY prosthesis_type, muscle_group)
 """
+
+CLOCK_FAULTS = f"""
+SELECT user_id, prosthesis_type, count(*) AS signal_count,
+    count(*) FILTER (untimed) AS untimed_signals, count(*) FILTER (unset) AS unset_signals,
+    count(*) FILTER (ahead) AS ahead_signals,
+    max(lead_micros) FILTER (ahead) // 1000000 AS max_seconds_ahead,
+    max(loaded_at) FILTER (untimed OR unset OR ahead) AS last_fault_at,
+    last_fault_at = max(loaded_at) AS is_current
+FROM (
+    SELECT *, signal_time IS NULL AS untimed, signal_time = {UNSET_CLOCK} AS unset,
+        epoch_us(signal_time) - epoch_us(loaded_at) AS lead_micros,
+        lead_micros > 60000000 AND NOT unset AS ahead
+    FROM emg_signals WHERE user_id IS NOT NULL)
+GROUP BY user_id, prosthesis_type
+HAVING last_fault_at IS NOT NULL
+"""

@@ -182,6 +182,11 @@ def _envelopes() -> list[tuple]:
     texts += [envelope({"id": 1}, op) for op in ("t", "U", None, "d")]
     texts += [envelope({"id": 1}, schema="audit"), envelope({"id": 1}, table="Customers")]
     texts += [envelope({"id": 1, "amount": "1.50"}, "c", table="orders")]
+    amounts = ["1307.995", 5, encoded_decimal(-123456789, 2), encoded_decimal(7, -9), "1e3", None]
+    for number, amount in enumerate(amounts, 2):
+        order = {"id": number, "customer_id": number % 2, "status": "placed", "amount": amount}
+        texts.append(envelope(order, table="orders"))
+    texts += [envelope({"id": 2}, table="orders", lsn=lsn) for lsn in (19, None)]
     texts += [envelope({"id": 1}, lsn="9")]
     texts += [envelope(None, "d", {"id": 2}), envelope({"id": 4}, "r"), envelope({"id": 5}, lsn=6)]
     texts += [envelope({"id": 9, "name": name}, lsn=1) for name in ("z", "a later envelope")]

@@ -46,6 +46,7 @@ EXPECTED = {
     changes.maintain_customer_dim: changes_sql.DIMENSION_AFTER_MESSAGES,
     changes.envelopes_to_dimension_stream: changes_sql.LIVE_CUSTOMERS_AFTER_ENVELOPES,
     changes.enrich_signals_stream: changes_sql.ENRICHED_SIGNALS,
+    changes.customer_order_totals: changes_sql.ORDER_TOTALS,
     customers.compact_customer_dim: customers_sql.COMPACTED_CUSTOMERS,
     customers.customer_history: customers_sql.CUSTOMER_HISTORY,
     customers.signals_with_customer_as_of: customers_sql.SIGNALS_WITH_VERSION_IN_FORCE,
@@ -81,6 +82,7 @@ EXPECTED = {
     audits.late_arrival_profile: audits_sql.ARRIVAL_DELAYS,
     audits.change_feed_health: audits_sql.CHANGE_ARRIVALS,
     audits.daily_feed_reconcile: audits_sql.DAILY_FEED_AGREEMENT,
+    audits.signal_label_variants: audits_sql.LABEL_VARIANTS,
     audits.approx_heavy_users: audits_sql.HEAVY_USERS,
     usage.lapsed_customers: usage_sql.LAPSED_CUSTOMERS,
     usage.usage_by_segment: usage_sql.SEGMENT_TOTALS,
@@ -97,6 +99,7 @@ EXPECTED = {
     signals.amplitude_outliers: signals_sql.OUTLYING_SIGNALS,
     signals.approx_signal_quantiles: signals_sql.AMPLITUDE_PERCENTILES,
     signals.robust_amplitude_baseline: signals_sql.CLIPPED_BASELINES,
+    signals.device_clock_faults: signals_sql.CLOCK_FAULTS,
     monitors.hourly_activity_stream: monitors_sql.HOURLY_ACTIVITY,
     monitors.country_usage_two_streams: monitors_sql.COUNTRY_USAGE,
     monitors.device_silence_stream: monitors_sql.SILENCE_ALERTS,

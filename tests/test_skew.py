@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from myolake.operators.components import connect_by_keys
 from myolake.operators.muscles import numbered_activations
 from myolake.operators.sessions import session_pieces, sessionize
-from myolake.operators.skew import SALT, cluster_by, fits_broadcast, lookup_join, salt_hot_keys
+from myolake.operators.skew import (
+    SALT,
+    cluster_by,
+    fits_broadcast,
+    lookup_join,
+    salt_hot_keys,
+    split_off_floods,
+)
 from myolake.plans import signals_sql
 from myolake.sources.inputs import read_table
 from tests.support import assert_matches_sql, physical_plan, rows_of, signal, write_tables
@@ -57,6 +64,12 @@ def test_salting_splits_hot_keys_and_repeats_only_their_lookup_rows(facts, looku
     assert rows_of(repeated.groupBy("key").count().where("count > 1"), "key") == [(None,), (7,)]
 
 
+def test_only_the_rows_of_hot_keys_are_counted_and_none_is_lost(facts):
+    ordinary, floods = split_off_floods(facts.select("key"), ["key"])
+    assert rows_of(floods) == [(None, 2000), (7, 2000)]
+    assert rows_of(ordinary) == [(key, 1) for key in range(2, 6000, 3)]
+
+
 def test_clustering_parts_even_exact_copies(spark, facts):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

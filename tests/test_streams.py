@@ -22,6 +22,7 @@ from myolake.plans import changes, changes_sql, days, loads, marts, monitors, re
 from myolake.schemas import CUSTOMER_VERSION
 from myolake.sources.csv_files import stream_signal_lines
 from myolake.sources.inputs import read_table
+from myolake.sources.replay import stream_table
 from myolake.sources.table import Table
 from myolake.streaming.runner import StreamRunner
 from myolake.streaming.signals import ingest_lines
@@ -92,6 +93,16 @@ def test_shuffled_input_and_a_crash_in_mid_batch_change_nothing(spark, tmp_path,
     assert finished_batches(output_dir) == 3
 
 
+def test_a_single_file_is_replayed_whole_and_in_order_of_arrival(spark, tmp_path, warehouse):
+    rows = [signal(day, loaded=f"2024-01-{day}") for day in (28, 10, 19, 11, 19, 27)]
+    data_dir, batches = write_tables(tmp_path, emg_signals=rows), []
+    stream = stream_table(spark, data_dir, "emg_signals", warehouse.inbox("all"), ["user_id"])
+    runner = StreamRunner(warehouse.checkpoint("all"))
+    query = runner.for_each_batch(stream, lambda batch, _: batches.append(rows_of(batch)))
+    query.awaitTermination()
+    assert batches == [[(10,), (11,)], [(19,), (19,)], [(27,), (28,)]]
+
+
 def test_late_signals_withdraw_and_split_alerts_of_an_earlier_run(spark, tmp_path, warehouse):
     def alerts(rows):
         data_dir = write_tables(tmp_path, emg_signals=rows)

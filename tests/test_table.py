@@ -4,11 +4,14 @@ from dataclasses import replace
 from datetime import date
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from myolake.schemas import DATE, LONG, TEXT, schema
+from myolake.schemas import DATE, LONG, TEXT, TIME, schema
+from myolake.session import changed_setting
 from myolake.sources import table as table_module
+from myolake.sources.arrivals import new_files
 from myolake.sources.filesystem import Folder
 from myolake.sources.table import Progress, TableSpec
 from tests.support import rows_of
@@ -97,6 +100,45 @@ def test_many_small_upserts_are_folded_without_rewriting_the_base(spark, warehou
     assert table.read().count() == 20_000
 
 
+def test_compaction_leaves_large_earlier_folders_alone(spark, warehouse):
+    table = warehouse.table(PLAIN)
+    for size in (200_000, 20_000, 10, 10):
+        table.append(spark.range(size).selectExpr("string(id) AS name", "1L AS amount"))
+    before = table.folders()
+    table.compact()
+    assert len(table.folders()) == 3 and table.folders()[:2] == before[:2]
+    assert table.read().count() == 220_020
+
+
+def test_a_table_that_is_read_by_day_compacts_itself(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_FOLDERS", 2)
+    table = warehouse.table(TableSpec("days", schema(day=DATE), date_column="day"))
+    for number in (3, 1, 2):
+        table.append(spark.sql(f"SELECT make_date(2024, 1, {number}) AS day"))
+    assert len(table.folders()) == 1
+    assert [row.day.day for row in table.read().collect()] == [1, 2, 3]
+
+
+def test_times_are_stored_so_that_readers_can_skip_by_them(spark, warehouse):
+    table = warehouse.table(TableSpec("times", schema(time=TIME)))
+    with changed_setting(spark, "spark.sql.parquet.outputTimestampType", "INT96"):
+        table.append(spark.sql("SELECT now() AS time"))
+        assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+    [file] = table.read().inputFiles()
+    assert pq.read_metadata(file.removeprefix("file://")).row_group(0).column(0).is_stats_set
+
+
+def test_loaded_files_are_known_without_rereading_earlier_loads(spark, warehouse):
+    def files(*names):
+        return spark.createDataFrame(pa.table({"file_name": names}))
+
+    table = warehouse.table(TableSpec("loaded", schema(file_name=TEXT)))
+    table.append(files("a", "a"))
+    assert rows_of(new_files(files("a", "b"), table)) == [("b",)]
+    table.replace(files("b"))
+    assert rows_of(new_files(files("a", "b", "c"), table)) == [("c",)]
+
+
 def test_reading_by_day_finds_rows_without_a_date_too(spark, warehouse):
     def days(*values):
         return spark.createDataFrame(pa.table({"day": pa.array(values, pa.date32())}))
