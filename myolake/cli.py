@@ -20,6 +20,7 @@ _HELP = {
     "data_dir": "folder of the input tables",
     "output_dir": "folder to write to and resume from; default: a new one",
     "bucket_dir": "folder of the report files; default: reports in the output folder",
+    "model_dir": "folder of a saved model to score with; default: train a new one",
     "as_of": "ISO time, read as UTC; default: now",
     "folder": "folder of the files to read",
     "url": "JDBC address of the database",

@@ -2,10 +2,13 @@
 
 The predictive jobs hold out the two weeks before `as_of`, so that their result shows each
 prediction beside what really happened. Models are saved under `models/` in the output folder.
+Given such a `model_dir`, a job scores with that model instead of training a new one.
 """
 
+import logging
 from datetime import datetime, timedelta
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,8 @@ from myolake.session import materialize
 from myolake.sources.inputs import read_table
 from myolake.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 HELD_OUT = timedelta(days=14)
 
 
@@ -29,6 +34,7 @@ def classify_muscle_group(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    model_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Tell the muscle from each recent signal's measurements, to fill in or question its label."""
@@ -37,8 +43,11 @@ def classify_muscle_group(
     recent = signals.where(held_out).drop("loaded_at")
     if signals.isEmpty():
         return recent.withColumn("predicted_muscle", F.lit(None).cast(TEXT))
-    model = train_muscle_model(signals.where(~held_out))
-    model.save(Warehouse(spark, output_dir).new_path("models/muscle_labels"))
+    if model_dir:
+        model = PipelineModel.load(model_dir)
+    else:
+        model = train_muscle_model(signals.where(~held_out))
+        _save(model, Warehouse(spark, output_dir), "muscle_labels")
     return predict_muscles(model, recent)
 
 
@@ -47,6 +56,7 @@ def predict_daily_accuracy(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    model_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Predict the accuracy of each recent day, to fill gaps and spot days below expectation."""
@@ -54,8 +64,11 @@ def predict_daily_accuracy(
     held_out = F.col("report_date") >= date_of(as_of - HELD_OUT)
     if daily.isEmpty():
         return daily.withColumn("predicted_accuracy", F.lit(None).cast(DOUBLE))
-    model = AccuracyModel.train(daily.where(~held_out))
-    model.save(Warehouse(spark, output_dir).new_path("models/accuracy"))
+    if model_dir:
+        model = AccuracyModel.load(spark, model_dir)
+    else:
+        model = AccuracyModel.train(daily.where(~held_out))
+        _save(model, Warehouse(spark, output_dir), "accuracy")
     return model.predict(daily.where(held_out))
 
 
@@ -64,26 +77,38 @@ def abandonment_risk(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    model_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Score how likely each recent wearer is to stop using their prosthesis for two weeks."""
     signals = read_table(spark, data_dir, "emg_signals")
     cut = as_of - HELD_OUT
-    model = train_risk_model(signals, cut)
-    model.save(Warehouse(spark, output_dir).new_path("models/abandonment"))
+    if model_dir:
+        model = PipelineModel.load(model_dir)
+    else:
+        model = train_risk_model(signals, cut)
+        _save(model, Warehouse(spark, output_dir), "abandonment")
     scored = predict_risk(model, recent_activity(signals, cut))
     return with_outcome(scored, signals, cut).select("user_id", "recent_signals", "lapsed", "risk")
 
 
 def cluster_usage_profiles(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, profiles: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    profiles: int = 4,
 ) -> DataFrame:
     """Group the wearers into profiles by how much and how strongly they use their prosthesis."""
     traits = materialize(usage_traits(read_table(spark, data_dir, "emg_signals")))
     if traits.isEmpty():
         return traits.withColumn("profile_id", F.lit(None).cast(INT))
-    model = train_profiles(traits, profiles)
-    model.save(Warehouse(spark, output_dir).new_path("models/profiles"))
+    if model_dir:
+        model = PipelineModel.load(model_dir)
+    else:
+        model = train_profiles(traits, profiles)
+        _save(model, Warehouse(spark, output_dir), "profiles")
     return assign_profiles(model, traits)
 
 
@@ -96,3 +121,9 @@ def forecast_signal_volume(
     compared = forecast_week(volumes, date_of(as_of - HELD_OUT)).join(volumes, keys, "left")
     actual = F.coalesce("signals", F.lit(0)).alias("actual_signals")
     return compared.select(*keys, actual, "forecast_signals")
+
+
+def _save(model: PipelineModel | AccuracyModel, warehouse: Warehouse, name: str) -> None:
+    folder = warehouse.new_path(f"models/{name}")
+    model.save(folder)
+    log.info("Saved the model to %s", folder)

@@ -63,6 +63,15 @@ def test_models_cope_with_odd_rows_and_with_none(spark, awkward_dir, empty_dir,
     assert nothing.isEmpty() and nothing.dtypes == result.dtypes
 
 
+@pytest.mark.parametrize("job", JOBS[:4])
+def test_a_saved_model_scores_as_the_new_one_did(spark, awkward_dir, warehouse, job):
+    trained = rows_of(job(spark, awkward_dir, output_dir=warehouse.root))
+    folder = saved_model(warehouse)
+    reused = rows_of(job(spark, awkward_dir, output_dir=warehouse.root, model_dir=folder))
+    assert [row[-1] for row in reused] == [row[-1] for row in trained]
+    assert saved_model(warehouse) == folder
+
+
 def test_muscles_are_told_apart_far_better_than_by_prosthesis_type(spark, sample, warehouse):
     result = predictions.classify_muscle_group(spark, sample, output_dir=warehouse.root)
     held_out = f"SELECT * EXCLUDE (loaded_at) FROM emg_signals WHERE loaded_at >= '{CUT}'"
