@@ -1,4 +1,4 @@
-"""Joins and sorts that stay even when one key holds a large share of the rows."""
+"""Joins and sorts that shuffle little, and stay even when one key holds many of the rows."""
 
 from collections.abc import Sequence
 
@@ -13,6 +13,9 @@ SALT = "_salt"
 # A hot key is cut into slices of at most a quarter of an average task's rows.
 _SLICES_PER_TASK = 4
 
+# What a row of two longs takes in a broadcast table.
+_WORD_BYTES = 32
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on `keys`, with null equal to null. The key columns come from `left`."""
@@ -45,6 +48,24 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and rows.selectExpr(size).first()[0] <= limit
 
 
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All `rows` whose key occurs in `wanted`, and few others, without shuffling `rows`.
+
+    Each wanted key sets one bit of a table that is as large as the session's broadcast limit at
+    most, however many keys there are. More keys only let more other rows through, so an exact
+    join or aggregation must follow.
+    """
+    words = broadcast_limit(rows.sparkSession) // _WORD_BYTES
+    if words < 1:
+        return rows
+    typed = (f"CAST({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    hashed = f"xxhash64({', '.join(typed)})"
+    word, bit = f"pmod({hashed} >> 6, {words}) AS _word", f"shiftleft(1L, int({hashed} & 63))"
+    bits = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    probed = rows.selectExpr("*", word).join(F.broadcast(bits), "_word")
+    return probed.where(f"(_bits & {bit}) != 0").drop("_word", "_bits")
+
+
 def heavy_keys(rows: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
     """The keys that hold at least one in `one_in` rows, with `key_rows` and `all_rows`.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from myolake.operators.skew import cluster_by, null_safe_join
+from myolake.operators.skew import cluster_by, null_safe_join, sift
 from myolake.schemas import TEXT, schema
 from myolake.session import changed_setting, materialize
 from myolake.sources.filesystem import Folder
@@ -25,6 +25,9 @@ from myolake.sources.filesystem import Folder
 # A table that batches read from is compacted when it has more folders than this.
 MAX_FOLDERS = 16
 
+# A lookup in a larger table drops the rows of other keys before it shuffles any.
+SIFT_ABOVE_BYTES = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -116,8 +119,8 @@ class Table:
         An older one is rewritten only when those after it reach a quarter of its size, so the
         work of compacting follows what is added and not what the table holds.
         """
-        head, root = self._head(), Folder(self.spark, self.path)
-        sizes = [root.extent(folder).size for folder in head.folders]
+        head = self._head()
+        sizes = self._sizes(head.folders)
         due = [n for n, size in enumerate(sizes[:-1]) if size <= 4 * sum(sizes[n + 1 :])]
         if due:
             kept, folded = head.folders[: due[0]], head.folders[due[0] :]
@@ -162,6 +165,10 @@ class Table:
         if len(head.folders) >= MAX_FOLDERS and (self.spec.key or self.spec.date_column):
             self.compact()
 
+    def _sizes(self, folders: list[str]) -> list[int]:
+        root = Folder(self.spark, self.path)
+        return [root.extent(folder).size for folder in folders]
+
     def _rows(self, folders: list[str]) -> DataFrame:
         return self._scan(folders).drop("commit")
 
@@ -199,7 +206,8 @@ class Table:
 class KeyedTable(Table):
     """A table that is also updated by key: the latest write of a key supplies all of its rows.
 
-    An upsert writes only the changed keys, so its cost follows the change and not the table.
+    An upsert writes only the changed keys. A merge scans the table, or the changed days of it,
+    but shuffles little more than the rows of those keys.
     """
 
     def lookup(self, keys: DataFrame) -> DataFrame:
@@ -230,6 +238,8 @@ class KeyedTable(Table):
         stored = self._scan(folders)
         if folders and self.spec.date_column:
             stored = stored.where(self._on_days_of(keys))
+        if sum(self._sizes(folders)) > SIFT_ABOVE_BYTES:
+            stored = sift(stored, keys, self.spec.key)
         found = null_safe_join(stored, keys.select(*self.spec.key), self.spec.key, "semi")
         return self._newest(found) if len(folders) > 1 else found.drop("commit")
 

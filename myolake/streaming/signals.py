@@ -7,9 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from myolake.functions.times import utc_date
 from myolake.operators.csv_rows import check_signal_lines
 from myolake.operators.dimension import enrich_signals, without_deletes
-from myolake.operators.skew import fits_broadcast
+from myolake.operators.skew import sift
 from myolake.schemas import SIGNAL
-from myolake.session import materialize
 from myolake.sources.table import KeyedTable, Progress, Table
 from myolake.streaming.runner import StreamRunner, set_aside_rejects
 
@@ -62,17 +61,13 @@ def append_distinct(signals: DataFrame, distinct: Table, runner: StreamRunner) -
 def unseen_rows(rows: DataFrame, seen: Table) -> DataFrame:
     """The distinct `rows` that are not in `seen`, sorted by its date within each partition.
 
-    Only the days that `rows` fall on are read. If their user-days are few enough to broadcast,
-    the stored rows of other users are dropped before the shuffle as well.
+    Only the days that `rows` fall on are read, and the stored rows of other users on those days
+    are dropped before the shuffle.
     """
     day = seen.spec.date_column
-    candidates = rows.withColumn("_seen", F.lit(False))
+    candidates = rows.selectExpr("*", "false AS _seen")
     if seen.folders():
-        cell = F.xxhash64("user_id", day).alias("_cell")
-        cells = materialize(rows.select(cell, day).distinct())
-        stored = seen.read_days(cells).select(*rows.columns, cell, F.lit(True).alias("_seen"))
-        if fits_broadcast(cells.drop(day)):
-            stored = stored.join(F.broadcast(cells.drop(day)), "_cell", "semi")
-        candidates = candidates.unionByName(stored.drop("_cell"))
-    compared = candidates.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen"))
+        stored = sift(seen.read_days(rows), rows, ["user_id", day])
+        candidates = candidates.union(stored.selectExpr(*rows.columns, "true AS _seen"))
+    compared = candidates.groupBy(*rows.columns).agg(F.expr("bool_or(_seen) AS _seen"))
     return compared.where("NOT _seen").drop("_seen").sortWithinPartitions(day)

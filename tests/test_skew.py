@@ -15,9 +15,11 @@ from myolake.operators.skew import (
     fits_broadcast,
     lookup_join,
     salt_hot_keys,
+    sift,
     split_off_floods,
 )
 from myolake.plans import signals_sql
+from myolake.session import changed_setting
 from myolake.sources.inputs import read_table
 from tests.support import assert_matches_sql, physical_plan, rows_of, signal, write_tables
 
@@ -64,6 +66,16 @@ def test_salting_splits_hot_keys_and_repeats_only_their_lookup_rows(facts, looku
     assert rows_of(repeated.groupBy("key").count().where("count > 1"), "key") == [(None,), (7,)]
 
 
+@pytest.mark.parametrize(("limit", "most_strays"), [("10MB", 5), ("8KB", 300), ("32", 1000)])
+def test_sifting_keeps_every_wanted_row_however_small_the_broadcast(
+    spark, facts, lookup, limit, most_strays
+):
+    with changed_setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit):
+        kept = set(rows_of(sift(facts, lookup.selectExpr("int(key) AS key"), ["key"])))
+    wanted = set(rows_of(facts.where("key IS NULL OR key < 3000")))
+    assert wanted <= kept and len(kept - wanted) <= most_strays
+
+
 def test_only_the_rows_of_hot_keys_are_counted_and_none_is_lost(facts):
     ordinary, floods = split_off_floods(facts.select("key"), ["key"])
     assert rows_of(floods) == [(None, 2000), (7, 2000)]
