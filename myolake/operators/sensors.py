@@ -79,12 +79,12 @@ def clock_faults(signals: DataFrame, tolerance: timedelta) -> DataFrame:
     last_fault = F.max(F.when(fault.isNotNull(), F.col("loaded_at")))
     return (
         signals.dropna(subset=["user_id"])
-        .withColumn("fault", kind)
+        .withColumns({"fault": kind, "lead": lead})
         .groupBy(*DEVICE)
         .agg(
             F.count("*").alias("signal_count"),
             *(F.count_if(fault == f).alias(f"{f}_signals") for f in ("untimed", "unset", "ahead")),
-            F.floor(F.max(F.when(fault == "ahead", lead)) / 1e6).alias("max_seconds_ahead"),
+            F.expr("max(lead) FILTER (WHERE fault = 'ahead') DIV 1000000 AS max_seconds_ahead"),
             last_fault.alias("last_fault_at"),
             (last_fault == F.max("loaded_at")).alias("is_current"),
         )

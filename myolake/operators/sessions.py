@@ -64,7 +64,9 @@ def join_pieces(
 ) -> DataFrame:
     """Join the pieces of a key that overlap or lie at most `gap` apart, and number the results."""
     measures = [_COMBINE[name](name).alias(name) for name in pieces.columns if name in _COMBINE]
-    return _with_session_no(pieces, gap, keys).groupBy(*keys, "session_no").agg(*measures)
+    opened = F.sum("opens").over(Window.partitionBy(*keys).orderBy("session_start"))
+    numbered = _with_opens(pieces, gap, keys).withColumn("session_no", opened.cast("int"))
+    return numbered.groupBy(*keys, "session_no").agg(*measures)
 
 
 def sessionize(
@@ -82,7 +84,7 @@ def daily_rows(
     Signals usually carry no accuracy, so its mean is null unless `accuracy` names a column.
     """
     pieces = session_pieces(signals, gap, with_muscles=True)
-    days = _roll_up(_with_session_no(pieces, gap, USER_DAY), as_of)
+    days = _roll_up(_with_opens(pieces, gap, USER_DAY), F.sum("opens"), as_of)
     if accuracy is None:
         return days
     by_day = signals.groupBy("user_id", utc_date("signal_time").alias("report_date"))
@@ -102,6 +104,7 @@ def revise_days(
     sessions = join_pieces(earlier.unionByName(pieces.withColumn("revision", F.lit(0))), gap)
     days = _roll_up(
         sessions,
+        F.count("*"),
         as_of,
         F.sort_array(F.collect_list(F.struct(*SESSION_WITH_MUSCLES.names))).alias("sessions"),
         (F.max("revision") + 1).alias("revision"),
@@ -109,16 +112,15 @@ def revise_days(
     return days.select(*DAILY_REPORT.names, "sessions", "revision")
 
 
-def _with_session_no(pieces: DataFrame, gap: timedelta, keys: Sequence[str]) -> DataFrame:
+def _with_opens(pieces: DataFrame, gap: timedelta, keys: Sequence[str]) -> DataFrame:
+    """Add `opens`: 1 on the first piece of each session, else 0."""
     reach = F.max("session_end").over(earlier_rows(keys, "session_start"))
-    opens = F.when(micros_between(reach, "session_start") <= micros(gap), 0).otherwise(1)
-    opened = F.sum("opens").over(Window.partitionBy(*keys).orderBy("session_start"))
-    return pieces.withColumn("opens", opens).withColumn("session_no", opened.cast("int"))
+    continues = micros_between(reach, "session_start") <= micros(gap)
+    return pieces.withColumn("opens", F.when(continues, 0).otherwise(1))
 
 
-def _roll_up(numbered: DataFrame, as_of: datetime, *aggregates: Column) -> DataFrame:
-    sessions = F.max("session_no").cast(LONG)
-    return numbered.groupBy(*USER_DAY).agg(
+def _roll_up(parts: DataFrame, sessions: Column, as_of: datetime, *aggregates: Column) -> DataFrame:
+    return parts.groupBy(*USER_DAY).agg(
         F.sum("signal_count").alias("total_signals"),
         (F.sum("total_duration") / sessions).alias("avg_duration"),
         F.array_join(union_of_labels("muscles"), ",").alias("muscle_groups"),

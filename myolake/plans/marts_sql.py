@@ -16,12 +16,17 @@ FROM crm_customers c LEFT JOIN emg_signals s ON coalesce(s.user_id, 0) = c.id
 GROUP BY c.id
 """
 
+# DuckDB writes the hexadecimal digits of an escape in upper case; the mart uses lower case.
+_QUOTED_MUSCLE = r"""array_to_string(list_transform(
+    regexp_extract_all(to_json(muscle)::VARCHAR, '\\u.{4}|\\.|[^\\]+'),
+    lambda piece: if(starts_with(piece, '\u'), lower(piece), piece)), '')"""
+
 ACTIVITY_MART = f"""
 WITH muscles AS (
     SELECT coalesce(user_id, 0) AS id, coalesce(muscle_group, 'null') AS muscle, count(*) AS n
     FROM emg_signals GROUP BY ALL),
 histograms AS (
-    SELECT id, string_agg(to_json(muscle)::VARCHAR || ': ' || n, ', ' ORDER BY muscle) AS entries
+    SELECT id, string_agg({_QUOTED_MUSCLE} || ': ' || n, ', ' ORDER BY muscle) AS entries
     FROM muscles GROUP BY id)
 SELECT user_id, coalesce(name, '') AS name, coalesce(trunc(age), 0)::INT AS age,
     coalesce(gender, '') AS gender, coalesce(email, '') AS email, coalesce(country, '') AS country,

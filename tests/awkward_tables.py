@@ -17,7 +17,7 @@ def _signals() -> list[dict]:
     session_edges = ["10:00", "10:30", "11:00:01", "11:30:01.000001", "23:50", "23:59:59.999999"]
     rows = [signal(1, f"2024-01-15 {clock}") for clock in session_edges]
     rows += [signal(1, "2024-01-16 00:00"), signal(1, "2024-01-15 10:45", loaded="2024-01-25")]
-    rows += [signal(2, muscle_group=label) for label in [*_ODD_TEXTS, None, "🦾", "a", "B"]]
+    rows += [signal(2, muscle_group=label) for label in [*_ODD_TEXTS, None, "🦾", "a", "B", "\v"]]
     rows += [signal(2, prosthesis_type=kind) for kind in (None, "", "hand ")]
     rows += [signal(0), signal(None), signal(-5), signal(2**40), signal(99), signal(4), signal(5)]
     rows += [signal(3, None, None, signal_duration=None, signal_frequency=None, muscle_group=None)]
@@ -27,6 +27,7 @@ def _signals() -> list[dict]:
     quiet += ["2024-01-04 00:00:01", "2024-01-17 23:59:59", "2024-02-01", "2024-02-09"]
     rows += [signal(6, time, loaded="2024-01-02") for time in quiet]
     rows += [signal(6, "2024-01-10", loaded="2024-01-31"), signal(6, None, loaded="2024-02-03")]
+    rows.append(signal(6, "2600-01-01 00:00:00.999999"))
 
     start = at("2024-01-20 12:00")
     delays = [-1, 0, 3600, 3601, 86400, 86401, 7 * 86400, 7 * 86400 + 1]
