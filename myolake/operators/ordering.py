@@ -28,6 +28,21 @@ def greatest_per_key(
     return grouped.selectExpr(*columns, *aggregates)
 
 
+def with_running_sum(
+    rows: DataFrame, name: str, value: str, key: str, block: str, position: str
+) -> DataFrame:
+    """Add `name`: the sum of `value` over the key's rows up to this one, by block and position.
+
+    Each block of a key is sorted on its own and starts from the sum of the blocks before it.
+    """
+    blocks = rows.groupBy(key, block).agg(F.sum(value).alias("_sum"))
+    before = F.coalesce(F.sum("_sum").over(earlier_rows([key], block)), F.lit(0))
+    carried = blocks.select(key, block, before.alias("_carried"))
+    within_block = F.sum(value).over(Window.partitionBy(key, block).orderBy(position))
+    joined = rows.join(carried, [key, block])
+    return joined.withColumn(name, F.col("_carried") + within_block).drop("_carried")
+
+
 def with_earlier_max(rows: DataFrame, name: str, value: str, key: str, time: str) -> DataFrame:
     """Add `name`: the greatest `value` among the key's earlier rows. Times must be distinct.
 

@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from myolake.operators.ordering import with_running_sum
+from myolake.operators.skew import lookup_join
+from myolake.schemas import CUSTOMER_TEXT_LIMITS
+from myolake.session import materialize
 from myolake.sources.filesystem import Folder
 
 _HANDOFF_FORMAT = {
@@ -17,9 +21,8 @@ _HANDOFF_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A record runs to the first line end that is not inside a quoted field.
-_ANY_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\z)({_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\r?\n|\z)"
+# A valid customer record has no more line feeds than its text columns have room for.
+_MOST_LINES = 1 + sum(CUSTOMER_TEXT_LIMITS.values())
 
 
 def read_signal_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,12 +38,33 @@ def stream_signal_lines(spark: SparkSession, folder: str, files_per_batch: int =
 def read_customer_records(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name`, `record_no` and `raw_record` of every record in a folder of CRM exports.
 
-    Quoted fields may hold line feeds, so a file cannot be split and must fit in a task.
+    Quoted fields may hold line feeds, yet large files are split: a line opens a record if an even
+    number of quotes precede it in its file. After a stray quote, the rest of a file may look like
+    one record. Those lines are not joined, and share the next record number.
     """
-    files = _named_lines(spark.read.text(folder, wholetext=True))
-    records = F.posexplode(F.regexp_extract_all("raw_line", F.lit(_RECORD)))
-    numbered = files.select("file_name", records.alias("index", "raw_record"))
-    return numbered.selectExpr("file_name", "index + 1L AS record_no", "raw_record")
+    lines = spark.read.text(folder, lineSep="\n").selectExpr(
+        "_metadata.file_name AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS position",
+        "value",
+        "regexp_count(value, '\"') AS quotes",
+    )
+    in_order, record = ("file_name", "block", "position"), ["file_name", "record_no"]
+    counted = with_running_sum(lines, "quotes_so_far", "quotes", *in_order)
+    marked = counted.withColumn("opens", F.expr("1 - (quotes_so_far - quotes) % 2"))
+    numbered = materialize(with_running_sum(marked, "record_no", "opens", *in_order))
+
+    runaway = F.expr(f"count(*) > {_MOST_LINES} OR sum(quotes) % 2 = 1 AS runaway")
+    runaways = numbered.groupBy(*record).agg(runaway).where("runaway")
+    apart = F.col("runaway") & (F.col("opens") == 0)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(*in_order, "value")))["value"], "\n")
+    return (
+        lookup_join(numbered, runaways, record, "left")
+        .withColumn("record_no", F.col("record_no") + F.when(apart, 1).otherwise(0))
+        .groupBy(*record, F.when(apart, F.col("position")))
+        .agg(F.regexp_replace(text, r"\r\z", "").alias("raw_record"))
+        .select(*record, "raw_record")
+    )
 
 
 def write_handoff(rows: DataFrame, folder: str) -> None:

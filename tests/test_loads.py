@@ -11,6 +11,7 @@ from myolake import tables
 from myolake.batch.loading import append_daily_rows, load_customer_files, load_signal_files
 from myolake.plans import DEFAULT_AS_OF, audits, loads, marts, marts_sql
 from myolake.schemas import CUSTOMER
+from myolake.session import changed_setting
 from myolake.sources import csv_files
 from myolake.sources.database import read_customers
 from myolake.sources.inputs import list_tables, read_table
@@ -65,6 +66,25 @@ def test_customer_files_keep_quoted_text_and_cannot_reuse_a_loaded_id(spark, war
     assert rows_of(refused.read()) == [("b.csv", 1, "id_repeated"), ("c.csv", 2, "shape")]
 
 
+def test_records_stay_whole_wherever_a_file_is_split(spark, landing):
+    addresses = ["plain", '"two\nlines"', '"a ""b""\r\n\n7,c,,,,,,\n"', '""']
+    addresses.append('"' + "long\n" * 40 + '"')
+    records = [HEADER.strip(), *(f"{n},Пётр,,,,,{addresses[n % 5]}," for n in range(25))]
+    (landing / "a.csv").write_bytes("\r\n".join(records).encode())
+    (landing / "b.csv").write_bytes("\n".join([*records, ""]).encode())
+    with changed_setting(spark, "spark.sql.files.maxPartitionBytes", "97"):
+        read = rows_of(csv_files.read_customer_records(spark, str(landing)))
+    assert read == [(name, *row) for name in ("a.csv", "b.csv") for row in enumerate(records, 1)]
+
+
+@pytest.mark.parametrize("last", ["3,,,,,,,", '3,closed",,,,,,'])
+def test_a_stray_quote_does_not_gather_the_rest_of_a_file(spark, landing, last):
+    lines = ['id,"name', *["2,,,,,,,"] * 1000, last]
+    (landing / "a.csv").write_text("\n".join(lines))
+    read = csv_files.read_customer_records(spark, str(landing))
+    assert rows_of(read.where("record_no > 1"), "raw_record") == [(line,) for line in lines[1:]]
+
+
 def test_a_run_that_stopped_after_a_load_does_not_load_again(spark, awkward_dir, warehouse):
     loads.load_telemetry_csv(spark, awkward_dir, output_dir=warehouse.root)
     assert not warehouse.table(tables.LANDED_MART).exists()
