@@ -30,10 +30,13 @@ def append_versions(
 
 
 def seed_dimension(versions: DataFrame, dimension: KeyedTable) -> None:
-    """Start the dimension from a log of versions, unless it exists."""
-    if not dimension.exists():
-        no_message = {"message_id": F.lit(None), "line_no": F.lit(None)}
-        dimension.upsert(current_versions(versions).withColumns(no_message))
+    """Write those versions of a log that are newer than what the dimension holds, if anything."""
+    newer = current_versions(versions)
+    if dimension.exists():
+        version = F.struct(*VERSION_ORDER)
+        held = dimension.read().select("id", version.alias("held"))
+        newer = newer.join(held, "id", "left").where(F.isnull("held") | (version > F.col("held")))
+    dimension.upsert(newer.withColumns({"message_id": F.lit(None), "line_no": F.lit(None)}))
 
 
 def maintain_dimension(

@@ -131,6 +131,22 @@ def test_a_customers_signals_follow_moves_deletes_and_returns(spark, tmp_path, w
         assert rows_of(totals) == expected
 
 
+def test_later_signals_are_enriched_from_the_grown_version_log(spark, tmp_path, warehouse):
+    log = [version(1, 2), version(2, 2)]
+    later_log = [version(1, 3, country="FR"), version(2, 1, country="late"), version(3, 3)]
+    later_signals = [signal(user, loaded="2024-01-21") for user in (1, 2, 3)]
+    for versions, rows in [(log, [signal()]), (log + later_log, [signal(), *later_signals])]:
+        data_dir = write_tables(tmp_path, emg_signals=rows, customer_versions=versions)
+        enriched = changes.enrich_signals_stream(spark, data_dir, output_dir=warehouse.root)
+    assert rows_of(enriched, "user_id", "country") == [(1, "DE"), (1, "FR"), (2, "DE"), (3, "DE")]
+
+
+def test_a_rerun_does_not_undo_what_the_topic_changed(spark, awkward_dir, warehouse):
+    for _ in range(2):
+        dimension = changes.maintain_customer_dim(spark, awkward_dir, output_dir=warehouse.root)
+    assert_matches_sql(dimension, changes_sql.DIMENSION_AFTER_MESSAGES, awkward_dir)
+
+
 def test_a_copy_is_dropped_even_after_a_restart(spark, tmp_path, warehouse):
     originals = [signal(), signal(None, None, None)]
     resent = [row | {"loaded_at": at("2024-12-31")} for row in [*originals, signal(2), signal(2)]]
