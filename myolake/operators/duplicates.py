@@ -9,8 +9,9 @@ from myolake.operators.components import connect_by_keys
 from myolake.operators.skew import lookup_join
 from myolake.session import materialize, shuffle_width
 
-# The details that confirm a nearly equal name, and those that confirm a single equal word.
-_CONFIRM_NAME = (["email"], ["phone"], ["address"], ["age", "gender", "country"])
+# The details that confirm a nearly equal name, also a partly equal one, and a single equal word.
+_CONFIRM_NAME = (["age", "gender", "country"],)
+_CONFIRM_PART = (["email"], ["phone"], ["address"])
 _CONFIRM_WORD = (["email", "age"], ["phone", "age"], ["address", "age"])
 
 # Shorter forms of a name are initials or placeholders such as "NA".
@@ -44,8 +45,9 @@ def probable_duplicates(customers: DataFrame) -> DataFrame:
     """Each record that probably describes the same person as an earlier one, `same_as_id`.
 
     Case, accents, spacing and punctuation are ignored. Two records match if
-    - their names differ by one typing error, in word order or by an added word such as a middle
-      name, and they agree on email, phone, address, or all of age, gender and country; or
+    - their names differ by one typing error or in word order, and they agree on email, phone,
+      address, or all of age, gender and country; or
+    - their names agree but for a middle or second name, and they share email, phone or address; or
     - they agree on one word of the name, on age, and on email, phone or address.
 
     Matching records share a key, so no pairs are compared and no common name or placeholder phone
@@ -89,12 +91,17 @@ def _match_keys(people: DataFrame) -> DataFrame:
 
     Most details belong to one record alone, and are dropped before names are multiplied.
     """
-    rules = [*_CONFIRM_NAME, *_CONFIRM_WORD]
+    rules = [*_CONFIRM_NAME, *_CONFIRM_PART, *_CONFIRM_WORD]
     listed = F.posexplode(F.array(*map(_detail_key, rules))).alias("rule", "detail_key")
     details = people.select("id", "words", listed).dropna(subset=["detail_key"])
     shared = details.groupBy("detail_key").count().where("count > 1").drop("count")
 
-    forms = F.when(F.col("rule") < len(_CONFIRM_NAME), _spellings()).otherwise(F.col("words"))
+    rule, spellings = F.col("rule"), _spellings()
+    forms = (
+        F.when(rule < len(_CONFIRM_NAME), spellings)
+        .when(rule < len(_CONFIRM_NAME + _CONFIRM_PART), F.concat(spellings, _partial_names()))
+        .otherwise(F.col("words"))
+    )
     telling = F.array_distinct(F.filter(forms, lambda form: F.length(form) >= _SHORTEST_FORM))
     return (
         lookup_join(details, shared, ["detail_key"], "semi")
@@ -104,23 +111,28 @@ def _match_keys(people: DataFrame) -> DataFrame:
 
 
 def _spellings() -> Column:
-    """A name in full and without each letter in turn; sorted, in full and without each word.
+    """A name in full, with its words sorted, and without each of its letters in turn.
 
-    Names that differ by a wrong, missing or swapped letter have one of these forms in common. A
-    word is left out only if two remain, since relatives share a surname.
+    Names that differ by a wrong, missing or swapped letter have one of these forms in common.
     """
 
     def shortened(letters: Column) -> Column:
         positions = F.sequence(F.lit(1), F.length(letters) + 1)
         return F.transform(positions, lambda position: F.overlay(letters, F.lit(""), position, 1))
 
-    def reordered(words: Column) -> Column:
-        rests = F.transform(words, lambda word: F.array_remove(words, word))
-        names = F.array_append(F.filter(rests, lambda rest: F.array_size(rest) > 1), words)
-        return F.transform(names, lambda name: F.array_join(name, ""))
+    reordered = F.array_join(F.sort_array("words"), "")
+    return F.array_append(bind(F.array_join("words", ""), shortened), reordered)
+
 
-    letters = F.array_join("words", "")
-    return F.concat(bind(letters, shortened), bind(F.sort_array("words"), reordered))
+def _partial_names() -> Column:
+    """A name's sorted words, without each in turn.
+
+    The first word and one more must remain, since relatives share all but the given name.
+    """
+    rests = F.transform("words", lambda word: F.array_remove("words", word))
+    first_word = F.get("words", 0)
+    telling = F.filter(rests, lambda rest: (F.size(rest) > 1) & F.array_contains(rest, first_word))
+    return F.transform(telling, lambda rest: F.array_join(F.sort_array(rest), ""))
 
 
 def _name_similarity(words: Column, others: Column) -> Column:

@@ -69,6 +69,7 @@ def test_a_similar_name_needs_a_confirming_detail(spark):
 
 def test_middle_names_and_accents_do_not_hide_a_person_nor_join_relatives(spark):
     names = ["Renée Joël", "Renee Joel", 'Renée "Ria" Joël', "Joe\u0308l-Brandt, Renee", "Luc Joël"]
+    names += ["Eva Ria Joël", "", "Joël"]
     people = [customer(n, str(n), name=name, email="j@example.com") for n, name in enumerate(names)]
     matches = probable_duplicates(frame(spark, "crm_customers", people))
     assert rows_of(matches, "user_id", "same_as_id") == [(1, 0), (2, 0), (3, 0)]
