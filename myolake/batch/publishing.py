@@ -17,7 +17,7 @@ from myolake.operators.stored_reports import (
     with_cache_state,
 )
 from myolake.schemas import USER_REPORT
-from myolake.session import materialize
+from myolake.session import materialize, shuffle_width
 from myolake.sources.bucket import ReportBucket
 from myolake.sources.object_files import EXISTS, FAILED, WRITTEN
 from myolake.sources.table import Table
@@ -32,7 +32,9 @@ def serve(
 
     A stored report wins however old it is. Fresh reports are stored if they have data.
     """
-    found = users.join(published(bucket.objects()), "user_id", "left")
+    # Spark would size the tasks by their bytes, but parsing a body costs far more than moving it.
+    spread = users.repartition(shuffle_width(users.sparkSession), "user_id")
+    found = spread.join(published(bucket.objects()), "user_id", "left")
     parsed = materialize(parse_bodies(found, as_of))
     fresh = materialize(reports_for(parsed.where("report IS NULL"), versions, daily, as_of))
     bucket.put(as_objects(fresh, as_of), replace=True)

@@ -15,6 +15,7 @@ from myolake import tables
 from myolake.batch.loading import append_daily_rows, load_customer_files, load_signal_files
 from myolake.operators.changes import CUSTOMER_TOPIC, versions_from_messages
 from myolake.schemas import DAILY_DELIVERY
+from myolake.session import materialize
 from myolake.sources import csv_files
 from myolake.sources.bucket import scan_bucket
 from myolake.sources.database import read_customers
@@ -40,7 +41,8 @@ def extract_crm(
     """Replace `crm_customers` by the CRM's table, read over several JDBC connections."""
     customers = read_customers(spark, url, table, connections, _settings(settings_file))
     target = _target(spark, data_dir, tables.FED_CUSTOMERS)
-    target.replace(customers.withColumn("file_name", F.lit(None)))
+    # Ordering the table samples the rows first, which would read the database twice.
+    target.replace(materialize(customers).withColumn("file_name", F.lit(None)))
     return count_tables(spark, data_dir, [target.spec.name])
 
 

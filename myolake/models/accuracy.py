@@ -50,11 +50,10 @@ class AccuracyModel:
         learner = LinearRegression(
             labelCol="avg_accuracy", weightCol="days", solver="normal", regParam=1e-4
         )
-        regression = learner.fit(_with_features(cells))
-        residual = F.col("avg_accuracy") - F.col("prediction")
+        regression = learner.fit(cells.withColumn("features", array_to_vector(F.array(_terms()))))
+        residual = F.col("avg_accuracy") - _fitted(regression)
         offset = (F.sum(residual) / (F.count("*") + _PRIOR_DAYS)).alias("offset")
-        offsets = regression.transform(_with_features(rated)).groupBy("user_id").agg(offset)
-        return cls(regression, materialize(offsets))
+        return cls(regression, materialize(rated.groupBy("user_id").agg(offset)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -70,10 +69,9 @@ class AccuracyModel:
     def predict(self, daily: DataFrame) -> DataFrame:
         """Add `predicted_accuracy`, from 0 to 1. A user unseen in training has no offset."""
         known = lookup_join(daily, self.offsets, ["user_id"], "left")
-        expected = F.col("prediction") + F.coalesce("offset", F.lit(0.0))
-        return self.regression.transform(_with_features(_with_amounts(known))).select(
-            *daily.columns, _clamp(expected, 1).alias("predicted_accuracy")
-        )
+        expected = _fitted(self.regression) + F.coalesce("offset", F.lit(0.0))
+        predicted = _clamp(expected, 1).alias("predicted_accuracy")
+        return _with_amounts(known).select(*daily.columns, predicted)
 
 
 def _with_amounts(daily: DataFrame) -> DataFrame:
@@ -83,9 +81,15 @@ def _with_amounts(daily: DataFrame) -> DataFrame:
     return daily.withColumns({amount: logarithm(name) for amount, name in _AMOUNTS.items()})
 
 
-def _with_features(amounts: DataFrame) -> DataFrame:
-    squares = [F.col(name) * F.col(name) for name in _AMOUNTS]
-    return amounts.withColumn("features", array_to_vector(F.array(*_AMOUNTS, *squares)))
+def _terms() -> list[Column]:
+    amounts = [F.col(name) for name in _AMOUNTS]
+    return amounts + [amount * amount for amount in amounts]
+
+
+def _fitted(regression: LinearRegressionModel) -> Column:
+    """The regression as plain arithmetic, which spares every row a vector."""
+    weights = regression.coefficients.toArray().tolist()
+    return sum((w * term for w, term in zip(weights, _terms())), F.lit(regression.intercept))
 
 
 def _clamp(value: Column, highest: float) -> Column:

@@ -182,9 +182,10 @@ class Table:
     def _on_days_of(self, rows: DataFrame) -> str:
         """A filter for the dates in `rows`. The calendar bounds how many are fetched."""
         column = self.spec.date_column
-        days, undated = rows.selectExpr(f"collect_set({column})", f"any({column} IS NULL)").first()
-        listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
-        return f"{column} IN ({listed})" + (f" OR {column} IS NULL" if undated else "")
+        days = rows.select(column).distinct().selectExpr(f"string({column}) AS day")
+        found = [row.day for row in days.collect()]
+        listed = ", ".join(f"DATE '{day}'" for day in found if day) or "NULL"
+        return f"{column} IN ({listed})" + (f" OR {column} IS NULL" if None in found else "")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.spec.schema.names).to(self.spec.schema)
