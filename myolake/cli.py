@@ -22,6 +22,7 @@ _HELP = {
     "bucket_dir": "folder of the report files; default: reports in the output folder",
     "model_dir": "folder of a saved model to score with; default: train a new one",
     "as_of": "ISO time, read as UTC; default: now",
+    "held_out_days": "days before the run that are scored, not learned; default: %(default)s",
     "folder": "folder of the files to read",
     "url": "JDBC address of the database",
     "brokers": "comma-separated host:port pairs",

@@ -1,8 +1,11 @@
 """Models, trained and scored.
 
-The predictive jobs hold out the two weeks before `as_of`, so that their result shows each
-prediction beside what really happened. Models are saved under `models/` in the output folder.
-Given such a `model_dir`, a job scores with that model instead of training a new one.
+The predictive jobs learn nothing from the `held_out_days` before `as_of`, so that their result
+shows each prediction beside what really happened. With no such days, the risk and the forecast
+look into the future, and what has not happened yet is null.
+
+Models are saved under `models/` in the output folder. Given such a `model_dir`, a job scores with
+that model instead of training a new one.
 """
 
 import logging
@@ -13,20 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from myolake.functions.times import date_of
-from myolake.models.abandonment import predict_risk, recent_activity, train_risk_model, with_outcome
+from myolake.models.abandonment import (
+    HORIZON,
+    predict_risk,
+    recent_activity,
+    train_risk_model,
+    with_outcome,
+)
 from myolake.models.accuracy import AccuracyModel
 from myolake.models.muscle_labels import predict_muscles, train_muscle_model
 from myolake.models.profiles import assign_profiles, train_profiles, usage_traits
 from myolake.models.volume import daily_volumes, forecast_week
 from myolake.plans import DEFAULT_AS_OF
-from myolake.schemas import DOUBLE, INT, TEXT
+from myolake.schemas import BOOLEAN, DOUBLE, INT, TEXT
 from myolake.session import materialize
 from myolake.sources.inputs import read_table
 from myolake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-HELD_OUT = timedelta(days=14)
+HELD_OUT_DAYS = 14
 
 
 def classify_muscle_group(
@@ -36,10 +45,11 @@ def classify_muscle_group(
     output_dir: str | None = None,
     model_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    held_out_days: int = HELD_OUT_DAYS,
 ) -> DataFrame:
     """Tell the muscle from each recent signal's measurements, to fill in or question its label."""
     signals = read_table(spark, data_dir, "emg_signals")
-    held_out = F.col("loaded_at") >= as_of - HELD_OUT
+    held_out = F.col("loaded_at") >= as_of - timedelta(days=held_out_days)
     recent = signals.where(held_out).drop("loaded_at")
     if signals.isEmpty():
         return recent.withColumn("predicted_muscle", F.lit(None).cast(TEXT))
@@ -58,10 +68,11 @@ def predict_daily_accuracy(
     output_dir: str | None = None,
     model_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    held_out_days: int = HELD_OUT_DAYS,
 ) -> DataFrame:
     """Predict the accuracy of each recent day, to fill gaps and spot days below expectation."""
     daily = read_table(spark, data_dir, "daily_reports").drop("muscle_groups", "created_at")
-    held_out = F.col("report_date") >= date_of(as_of - HELD_OUT)
+    held_out = F.col("report_date") >= date_of(as_of - timedelta(days=held_out_days))
     if daily.isEmpty():
         return daily.withColumn("predicted_accuracy", F.lit(None).cast(DOUBLE))
     if model_dir:
@@ -79,17 +90,22 @@ def abandonment_risk(
     output_dir: str | None = None,
     model_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    held_out_days: int = HELD_OUT_DAYS,
 ) -> DataFrame:
     """Score how likely each recent wearer is to stop using their prosthesis for two weeks."""
     signals = read_table(spark, data_dir, "emg_signals")
-    cut = as_of - HELD_OUT
+    cut = as_of - timedelta(days=held_out_days)
     if model_dir:
         model = PipelineModel.load(model_dir)
     else:
         model = train_risk_model(signals, cut)
         _save(model, Warehouse(spark, output_dir), "abandonment")
     scored = predict_risk(model, recent_activity(signals, cut))
-    return with_outcome(scored, signals, cut).select("user_id", "recent_signals", "lapsed", "risk")
+    if cut + HORIZON <= as_of:
+        scored = with_outcome(scored, signals, cut)
+    else:
+        scored = scored.withColumn("lapsed", F.lit(None).cast(BOOLEAN))
+    return scored.select("user_id", "recent_signals", "lapsed", "risk")
 
 
 def cluster_usage_profiles(
@@ -113,14 +129,19 @@ def cluster_usage_profiles(
 
 
 def forecast_signal_volume(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    held_out_days: int = HELD_OUT_DAYS,
 ) -> DataFrame:
     """Forecast a week of daily signal loads for each prosthesis type, for capacity planning."""
     volumes = materialize(daily_volumes(read_table(spark, data_dir, "emg_signals")))
     keys = ["prosthesis_type", "load_date"]
-    compared = forecast_week(volumes, date_of(as_of - HELD_OUT)).join(volumes, keys, "left")
-    actual = F.coalesce("signals", F.lit(0)).alias("actual_signals")
-    return compared.select(*keys, actual, "forecast_signals")
+    forecast = forecast_week(volumes, date_of(as_of - timedelta(days=held_out_days)))
+    actual = F.when(F.col("load_date") < date_of(as_of), F.coalesce("signals", F.lit(0)))
+    compared = forecast.join(volumes, keys, "left")
+    return compared.select(*keys, actual.alias("actual_signals"), "forecast_signals")
 
 
 def _save(model: PipelineModel | AccuracyModel, warehouse: Warehouse, name: str) -> None:

@@ -72,6 +72,14 @@ def test_a_saved_model_scores_as_the_new_one_did(spark, awkward_dir, warehouse,
     assert saved_model(warehouse) == folder
 
 
+def test_without_held_out_days_the_future_is_predicted_and_left_open(spark, awkward_dir):
+    risk = predictions.abandonment_risk(spark, awkward_dir, held_out_days=0)
+    assert set(rows_of(risk.selectExpr("lapsed", "risk BETWEEN 0 AND 1"))) == {(None, True)}
+    forecast = predictions.forecast_signal_volume(spark, awkward_dir, held_out_days=0)
+    coming_week = {(date(2024, 2, number), None) for number in range(1, 8)}
+    assert set(rows_of(forecast, "load_date", "actual_signals")) == coming_week
+
+
 def test_muscles_are_told_apart_far_better_than_by_prosthesis_type(spark, sample, warehouse):
     result = predictions.classify_muscle_group(spark, sample, output_dir=warehouse.root)
     held_out = f"SELECT * EXCLUDE (loaded_at) FROM emg_signals WHERE loaded_at >= '{CUT}'"
