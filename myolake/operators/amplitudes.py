@@ -78,14 +78,14 @@ def outlying_signals(signals: DataFrame, deviations: int = 6, min_signals: int =
     keys = ["user_id", "muscle_group"]
     measured = signals.select(*keys, "signal_time", "signal_amplitude").dropna(subset=keys)
     group = Window.partitionBy(*keys)
+    size = F.sum("copies").over(group)
     distance = F.abs(F.col("signal_amplitude") - F.col("median_amplitude"))
     spread = F.col("median_deviation")
     outlying_values = (
         _histogram(measured, keys)
-        .withColumn("group_size", F.sum("copies").over(group))
-        .where(F.col("group_size") >= min_signals)
         .withColumn("upper_half", _from_percentile("signal_amplitude", 50, keys))
-        .withColumn("median_amplitude", F.min("upper_half").over(group))
+        .withColumns({"median_amplitude": F.min("upper_half").over(group), "group_size": size})
+        .where(F.col("group_size") >= min_signals)
         .withColumn("distance", distance)
         .withColumn("far_half", _from_percentile("distance", 50, keys))
         .withColumn("median_deviation", F.min("far_half").over(group))

@@ -77,6 +77,7 @@ class Table:
         self.path = path
         self.spec = spec
         self._log = Folder(spark, f"{path}/_commits")
+        self._last_seen = _Commit()
 
     def exists(self) -> bool:
         """Whether the table has been created, even without rows."""
@@ -144,7 +145,7 @@ class Table:
         return head.folders
 
     def superseded_paths(self) -> list[str]:
-        """What earlier commits and failed writes have left, for a retention policy to remove."""
+        """What earlier commits and failed writes have left, in the order in which to remove it."""
         head = self._head()
         folders = Folder(self.spark, self.path).names("commit=*")
         settled = {name for name in folders if name < _folder_prefix(head.number + 1)}
@@ -153,12 +154,17 @@ class Table:
         return [f"{self.path}/{name}" for name in unused]
 
     def _head(self) -> _Commit:
-        return _newest_commit(self._log)
+        """The newest commit. The log, which a stream makes long, is listed only if it moved."""
+        number = self._last_seen.number
+        if self._log.has(_commit_file(number + 1)) or not self._log.has(_commit_file(number)):
+            self._last_seen = _newest_commit(self._log)
+        return self._last_seen
 
     def _commit(self, head: _Commit, folders: list[str], progress: Progress | None = None) -> None:
         reached = {progress.writer: progress.position} if progress else {}
         commit = _Commit(head.number + 1, folders, head.positions | reached)
         self._log.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
+        self._last_seen = commit
 
     def _add(self, head: _Commit, rows: DataFrame, progress: Progress | None) -> None:
         self._commit(head, [*head.folders, self._write(rows, head)], progress)

@@ -168,6 +168,13 @@ def test_the_manifest_agrees_with_the_files(spark, users, bucket, sources):
     assert rows_of(bucket.objects(), "object_key", "body") == rows_of(on_disk, "object_key", "body")
 
 
+def test_a_repeated_task_reports_the_same_and_leaves_its_file_alone(spark, bucket):
+    objects = frame(spark, "stored_reports", [("report_9.json", DEFAULT_AS_OF, "{}")])
+    first, before = rows_of(bucket.put(objects)), files(bucket)
+    assert rows_of(bucket.put(objects)) == first
+    assert files(bucket) == before
+
+
 def test_no_key_escapes_the_bucket(spark, bucket):
     before = files(bucket)
     bucket.put(frame(spark, "stored_reports", [("../outside.json", DEFAULT_AS_OF, "{}")]))

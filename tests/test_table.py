@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -45,6 +46,19 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, warehouse):
     assert table.superseded_paths() == [f"{table.path}/{name}" for name in unused]
 
 
+def test_a_reader_finds_the_newest_commit_after_older_ones_have_expired(spark, warehouse):
+    reader, writer = warehouse.table(PLAIN), warehouse.table(PLAIN)
+    reader.create()
+    for amount in (1, 2):
+        writer.replace(amounts(spark, ("a", amount)))
+    for path in writer.superseded_paths():
+        if path.endswith(".json"):
+            Path(path).unlink()
+    assert rows_of(reader.read()) == [("a", 2)]
+    writer.replace(amounts(spark, ("a", 3)))
+    assert rows_of(reader.read()) == [("a", 3)]
+
+
 def test_a_failed_write_changes_nothing_and_can_be_retried(spark, warehouse):
     table = warehouse.table(replace(PLAIN, order_by=()))
     table.append(amounts(spark, ("a", 1)))
