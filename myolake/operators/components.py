@@ -1,13 +1,19 @@
 """Groups of records that are connected through shared keys, by chains of any length."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from myolake.operators.skew import lookup_join
 from myolake.session import materialize
 
+# Arrow batches that a task contracts at a time: two million edges with Spark's default batch size.
+_BATCHES_AT_A_TIME = 200
+
 
 def connect_by_keys(holders: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `group_id`, the lowest connected id, of each `id` that shares a key with another.
@@ -37,12 +43,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     These are the alternating steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). They never add edges, and each pass about halves the length of a chain.
     """
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+    edges = _contracted(edges.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = _contracted(_small_star(materialize(_large_star(edges))))
     return edges
 
 
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Turn the edges within each task into stars, so that only chains across tasks cost passes.
+
+    The stars depend on the order of the rows, so they are saved before any shuffle sees them.
+    """
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_A_TIME)):
+            ids = np.concatenate([chunk["high"].to_numpy(), chunk["low"].to_numpy()])
+            nodes, ends = np.unique(ids, return_inverse=True)
+            root, tops = np.arange(len(nodes)), ends.reshape(2, len(chunk))
+            while (tops[0] != tops[1]).any():
+                np.minimum.at(root, tops.max(axis=0), tops.min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+                tops = root[tops]
+            moved = nodes != nodes[root]
+            yield pa.record_batch({"high": nodes[moved], "low": nodes[root][moved]})
+
+    return materialize(edges.mapInArrow(stars, "high BIGINT, low BIGINT"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest one."""
     lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))

@@ -110,7 +110,8 @@ def test_floods_of_one_signal_are_numbered_without_gaps(spark, tmp_path):
     assert_matches_sql(numbered, signals_sql.NUMBERED_ACTIVATIONS, data_dir)
 
 
-def test_long_chains_and_a_hub_are_connected_exactly(spark):
+@pytest.mark.parametrize("in_one_task", ["true", "false"])
+def test_long_chains_and_a_hub_are_connected_exactly(spark, in_one_task):
     shuffled = random.Random(1).sample(range(1000, 1300), 300)
     chains = [list(range(200)), shuffled, [2000, 2001]]
     holders = [
@@ -122,8 +123,10 @@ def test_long_chains_and_a_hub_are_connected_exactly(spark):
     hub = [*range(5000, 6000), shuffled[-1]]
     holders += [(member, "placeholder") for member in hub] + [(9000, "alone")]
     ids, keys = zip(*holders)
+    held = spark.createDataFrame(pa.table({"id": ids, "key": keys}))
 
-    groups = connect_by_keys(spark.createDataFrame(pa.table({"id": ids, "key": keys})), ["key"])
+    with changed_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", in_one_task):
+        groups = connect_by_keys(held, ["key"])
 
     expected = {member: min(chain) for chain in chains for member in chain}
     expected |= dict.fromkeys(hub, 1000)
