@@ -14,7 +14,7 @@ from myolake.operators.csv_rows import (
 )
 from myolake.operators.mart import as_users
 from myolake.schemas import CUSTOMER, SIGNAL
-from myolake.sources.csv_files import read_handoff, write_handoff
+from myolake.sources.csv_files import read_customer_records, read_handoff, write_handoff
 from myolake.sources.inputs import read_table
 from myolake.sources.replay import stream_table
 from myolake.sources.warehouse import Warehouse
@@ -33,9 +33,18 @@ def load_customers_csv(
     return customers.read().select(*CUSTOMER.names)
 
 
-def customer_csv_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every rule that a CRM export record breaks, so that refused files can be mended."""
-    checked = check_customer_records(read_table(spark, data_dir, "customer_csv_records"))
+def customer_csv_violations(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
+    """List every rule that a CRM export record breaks, so that refused files can be mended.
+
+    Given a `folder`, it checks the CSV files there instead of the table of waiting records.
+    """
+    if folder:
+        records = read_customer_records(spark, folder)
+    else:
+        records = read_table(spark, data_dir, "customer_csv_records")
+    checked = check_customer_records(records)
     return checked.select("file_name", "record_no", F.explode("broken_rules").alias("rule_name"))
 
 

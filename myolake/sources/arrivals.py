@@ -60,6 +60,7 @@ def new_files(rows: DataFrame, table: Table) -> DataFrame:
     ledger = Table(table.spark, f"{table.path}/{_LEDGER.name}", _LEDGER)
     added, commit_number = table.read_after(ledger.position("commits") or 0)
     ledger.append(added.select("file_name").distinct(), Progress("commits", commit_number))
+    ledger.compact()
     return lookup_join(rows, ledger.read(), ["file_name"], "anti").select(*rows.columns)
 
 

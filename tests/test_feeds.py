@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from myolake import cli, feeds
-from myolake.plans import bucket, customers, days, marts, reports
+from myolake.plans import bucket, customers, days, loads, marts, reports
 from myolake.sources.inputs import list_tables, read_table
 from tests.support import arrow_table, at, customer, day, frame, rows_of, write_tables
 
@@ -107,6 +107,14 @@ def test_an_existing_bucket_is_imported(spark, inputs, landing):
     assert rows_of(bucket.read_stored_reports(spark, inputs), "username") == [("Ann",)]
 
 
+def test_the_faults_of_a_refused_export_can_be_listed(spark, inputs, landing):
+    (landing / "a.csv").write_text(f'{HEADER}1,"two\nlines",,,,,,\n2,,,adult,,,,\n')
+    refused = feeds.load_crm_exports(spark, inputs, str(landing))
+    assert rows_of(refused) == [("a.csv", 1, "age_format")]
+    faults = loads.customer_csv_violations(spark, inputs, folder=str(landing))
+    assert rows_of(faults) == [("a.csv", 3, "age_format")]
+
+
 def test_a_feed_never_hides_a_supplied_table(spark, tmp_path, landing):
     with pytest.raises(FileExistsError, match="emg_signals.parquet"):
         feeds.load_uploads(spark, write_tables(tmp_path), str(landing))

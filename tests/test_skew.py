@@ -66,6 +66,12 @@ def test_salting_splits_hot_keys_and_repeats_only_their_lookup_rows(facts, looku
     assert rows_of(repeated.groupBy("key").count().where("count > 1"), "key") == [(None,), (7,)]
 
 
+def test_a_recomputed_row_gets_the_same_salt_whatever_the_order(facts, lookup):
+    reordered = facts.sortWithinPartitions(F.desc("id"))
+    first, again = (rows_of(salt_hot_keys(rows, lookup, ["key"])[0]) for rows in (facts, reordered))
+    assert first == again
+
+
 @pytest.mark.parametrize(("limit", "most_strays"), [("10MB", 5), ("8KB", 300), ("32", 1000)])
 def test_sifting_keeps_every_wanted_row_however_small_the_broadcast(
     spark, facts, lookup, limit, most_strays
