@@ -49,6 +49,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges
 
 
+def as_stars(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+    """Edges that fit in a task, rewired from each node, `high`, to the lowest it reaches, `low`."""
+    nodes, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
+    root, tops = np.arange(len(nodes)), ends.reshape(2, len(one))
+    while (tops[0] != tops[1]).any():
+        np.minimum.at(root, tops.max(axis=0), tops.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        tops = root[tops]
+    moved = nodes != nodes[root]
+    return pa.record_batch({"high": nodes[moved], "low": nodes[root][moved]})
+
+
 def _contracted(edges: DataFrame) -> DataFrame:
     """Turn the edges within each task into stars, so that only chains across tasks cost passes.
 
@@ -57,16 +70,7 @@ def _contracted(edges: DataFrame) -> DataFrame:
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_A_TIME)):
-            ids = np.concatenate([chunk["high"].to_numpy(), chunk["low"].to_numpy()])
-            nodes, ends = np.unique(ids, return_inverse=True)
-            root, tops = np.arange(len(nodes)), ends.reshape(2, len(chunk))
-            while (tops[0] != tops[1]).any():
-                np.minimum.at(root, tops.max(axis=0), tops.min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
-                tops = root[tops]
-            moved = nodes != nodes[root]
-            yield pa.record_batch({"high": nodes[moved], "low": nodes[root][moved]})
+            yield as_stars(chunk["high"].to_numpy(), chunk["low"].to_numpy())
 
     return materialize(edges.mapInArrow(stars, "high BIGINT, low BIGINT"))
 

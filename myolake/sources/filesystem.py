@@ -26,11 +26,16 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_names: set[str] = set()
 
     def uri(self) -> str:
         """The folder's absolute URI, with its scheme."""
         return self._fs.makeQualified(self._root).toUri().toASCIIString()
 
+    def absolute(self) -> str:
+        """The folder's absolute path, with its scheme, as Spark's readers and writers take it."""
+        return self._fs.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry called `name`."""
         return self._fs.exists(self._entry(name))
@@ -79,6 +84,17 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._entry(name)):
             raise FileExistsError(f"Another writer has made {name} in {self.uri()}.")
 
+    def new_name(self, prefix: str) -> str:
+        """An unused name for an entry, which this object may later `discard`."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._own_names.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove an entry if it got its name from this object. Any other is left alone."""
+        if name in self._own_names:
+            self._fs.delete(self._entry(name), True)
+
     def _entry(self, name: str):
         return self._hadoop_path(self._root, name)
 

@@ -51,6 +51,15 @@ class InputTable:
         paths = (f"{self._root}/{entry}" for entry in self._entries)
         return self._spark.read.schema(columns).parquet(*paths)
 
+    def read_spread(self, columns: StructType) -> DataFrame:
+        """Like `read`, for rows that are costly to work on.
+
+        Files that would leave most cores idle are spread over them. No large table is shuffled.
+        """
+        rows, (files, size) = self.read(columns), self.extent()
+        tasks = min(self._spark.sparkContext.defaultParallelism, size // _TEXT_BYTES_WORTH_A_TASK)
+        return rows.repartition(tasks) if 2 * max(files, size // _ROW_GROUP_BYTES) < tasks else rows
+
     def pattern(self) -> str:
         """One path that stands for all of the files, as a stream needs it."""
         return f"{self._root}/{any_of(self._entries) if self.is_fed else self._entries[0]}"
@@ -62,17 +71,10 @@ class InputTable:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema.
-
-    Raw text that would leave most cores idle is spread over them. No large table is shuffled.
-    """
+    """An input table under its declared schema."""
     table = InputTable(spark, data_dir, name)
-    rows = table.read(INPUT_TABLES[name])
-    if name not in _RAW_TEXT_TABLES:
-        return rows
-    files, size = table.extent()
-    tasks = min(spark.sparkContext.defaultParallelism, size // _TEXT_BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if 2 * max(files, size // _ROW_GROUP_BYTES) < tasks else rows
+    read = table.read_spread if name in _RAW_TEXT_TABLES else table.read
+    return read(INPUT_TABLES[name])
 
 
 def list_tables(spark: SparkSession, data_dir: str) -> list[str]:
