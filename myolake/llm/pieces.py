@@ -1,5 +1,6 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import re
 import struct
 from collections.abc import Iterator, Sequence
 from pathlib import Path
@@ -21,6 +22,12 @@ _PIECE = schema(doc_id=LONG, piece=INT, start=LONG, length=LONG, ids=BinaryType(
 
 _REMEMBERED_WORDS = 690_000
 
+_LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+)([.,;:!?#$%&*]*)")
+
+# Byte-level vocabularies spell the bytes that do not print as the characters from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
+
 # A tokenizer that is sensitive to white space or case, or joins letters to marks, fails on this.
 _PROBE = "  The Quick,\tquick brown\n\nfox's den... ÉTÉ été, été 3.14 (x),  语言 done.\r\n"
 
@@ -79,14 +86,13 @@ class WordwiseTokenizer:
         return b"".join(map(self._words.__getitem__, text.split()))
 
     def _encode_word(self, word: bytes) -> bytes:
-        if word.isalpha():
-            if not word.islower():
-                return self._words[word.lower()]
-            return _packed([token.id for token in self._split_word(word.decode())])
-        stem = word.rstrip(b".,;:!?#$%&*")
-        if stem != word and stem[-1:].isalpha():
-            return self._words[stem] + self._words[word[len(stem) :]]
-        return self._encode_whole(word)
+        """Plain letters go straight to the model, which is the cheapest part of a tokenizer."""
+        if not (parts := _LETTERS_THEN_MARKS.fullmatch(word.decode(errors="replace"))):
+            return self._encode_whole(word)
+        if (letters := parts[1].lower().encode()) != word:
+            return self._words[letters] + self._words[parts[2].encode()]
+        tokens = self._split_word(word.decode("latin-1").translate(_BYTE_SYMBOLS))
+        return _packed([token.id for token in tokens])
 
 
 def _packed(ids: Sequence[int]) -> bytes:
