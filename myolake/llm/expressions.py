@@ -5,17 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+from myolake.functions.evaluation import bind
 
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once. In a lambda, Spark would redo it for each item."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def computed_once(value: Column) -> Column:
-    """`value` as a column of a `select` that later steps read instead of computing it again."""
-    return F.explode(F.array(value))
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def total(numbers: Column, kind: str = "long") -> Column:
@@ -36,7 +28,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         powers = F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int"))
         return F.aggregate(powers, items, sweep)
 
-    return let(values, swept)
+    return bind(values, swept)
 
 
 def find_all(text: Column, pattern: str, context: int = 0) -> Column:
@@ -61,9 +53,9 @@ def find_all(text: Column, pattern: str, context: int = 0) -> Column:
 
     def with_gaps(found: Column) -> Column:
         gaps = F.when(F.size(found) > 0, F.split(text, pattern))
-        return let(gaps, lambda between: located(found, between))
+        return bind(gaps, lambda between: located(found, between))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -87,11 +79,11 @@ def masked(text: Column, spans: Column) -> Column:
         # In UTF-32 a code point is found by its number. In UTF-8 every cut would count from 0.
         reached = running(ordered["end"], F.greatest)
         wide = F.encode(text, "UTF-32")
-        return let(wide, lambda data: let(reached, lambda ends: pieces(data, ordered, ends)))
+        return bind(wide, lambda data: bind(reached, lambda ends: pieces(data, ordered, ends)))
 
     fields = ("start", "end", "kind")
     by_start = F.transform(spans, lambda span: F.struct(*(span[n].alias(n) for n in fields)))
-    return F.when(F.size(spans) > 0, let(F.sort_array(by_start), rewritten)).otherwise(text)
+    return F.when(F.size(spans) > 0, bind(F.sort_array(by_start), rewritten)).otherwise(text)
 
 
 def listed(spans: Column) -> Column:

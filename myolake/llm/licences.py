@@ -15,8 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from myolake.functions.evaluation import bind
+from myolake.functions.text import ascii_lower
 from myolake.llm.corpus import KEY, document_key, whole_text
-from myolake.llm.expressions import let, total
+from myolake.llm.expressions import total
 from myolake.llm.licence_templates import TEMPLATES, Template
 from myolake.session import materialize
 
@@ -48,7 +50,7 @@ def find_licences(
     """
     parsed = [_parsed(template) for template in templates]
     vocabulary = sorted({word for words, _ in parsed for word in words})
-    counted = let(_words(), lambda words: _counted(words, vocabulary))
+    counted = bind(_words(), lambda words: _counted(words, vocabulary))
     files = materialize(docs.select("doc_id", *document_key(), F.inline(F.array(counted))))
 
     weights = _inverse_frequencies(files, vocabulary)
@@ -65,8 +67,7 @@ def find_licences(
 
 
 def _words() -> Column:
-    lower = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_remove(F.split(lower, f"[{_NON_WORD}]+"), "")
+    return F.array_remove(F.split(ascii_lower(whole_text()), f"[{_NON_WORD}]+"), "")
 
 
 def _counted(words: Column, vocabulary: list[str]) -> Column:
@@ -139,7 +140,7 @@ def _hits(docs: DataFrame, postings: list[dict]) -> DataFrame:
         return F.array_compact(F.transform(padded, entry))
 
     words = F.concat(F.array_repeat(F.lit(""), margin), _words())
-    found = docs.select(*document_key(), "text").select(*KEY, F.inline(let(words, rare_words)))
+    found = docs.select(*document_key(), "text").select(*KEY, F.inline(bind(words, rare_words)))
     # The templates bound the size of the index, whatever the corpus is.
     rows = F.inline(F.from_json(F.lit(json.dumps(postings)), _POSTINGS))
     index = F.broadcast(docs.sparkSession.range(1, numPartitions=1).select(rows))

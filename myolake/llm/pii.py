@@ -14,8 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from myolake.functions.evaluation import bind, fence
 from myolake.llm.corpus import boxed, unboxed, whole_text
-from myolake.llm.expressions import computed_once, find_all, let, masked, total
+from myolake.llm.expressions import find_all, masked, total
 from myolake.llm.label_model import estimate_reliabilities, fit_classifier
 from myolake.llm.pii_kinds import KINDS, LABELERS, Kind
 
@@ -82,9 +83,9 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     No row goes. Texts without a span, null among them, stay as they are. All columns pass through,
     whatever their names.
     """
-    found, spans = docs.select(boxed(docs), "text"), F.col("spans")
-    found = found.select("*", _spans(model))
-    return found.select(unboxed(docs, masked(F.col("text"), spans), F.size(spans) > 0))
+    found = docs.select(boxed(docs), "text").select("*", _spans(model))
+    redacted = found.withColumn("redacted", fence(masked(F.col("text"), F.col("spans"))))
+    return redacted.select(unboxed(docs, F.col("redacted"), F.size("spans") > 0))
 
 
 def _spans(model: SpanModel) -> Column:
@@ -101,7 +102,7 @@ def _spans(model: SpanModel) -> Column:
         spans = F.transform(matches, judged)
         return F.filter(spans, lambda span: span["certain"] | (span["probability"] > 0.5))
 
-    return computed_once(_per_kind(accepted)).alias("spans")
+    return fence(_per_kind(accepted)).alias("spans")
 
 
 def _probability(kind: Kind, match: Column, model: SpanModel) -> Column:
@@ -129,4 +130,4 @@ def _per_kind(digest: Callable[[Kind, Column], Column]) -> Column:
 
         return F.concat(*(digest(kind, candidates(kind)) for kind in KINDS))
 
-    return let(F.array(*map(text.rlike, needs)), joined)
+    return bind(F.array(*map(text.rlike, needs)), joined)

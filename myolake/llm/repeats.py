@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType
 
+from myolake.functions.evaluation import bind
 from myolake.llm.corpus import KEY, boxed, document_key, text_bytes, unboxed
-from myolake.llm.expressions import let
 from myolake.llm.suffix_index import SuffixIndex, prompt_shuffle_cleanup
 from myolake.llm.suffixes import Windows, repeated_windows
 from myolake.llm.tasks import light_batches, whole_groups
@@ -148,7 +148,7 @@ def _contexts(docs: DataFrame, runs: DataFrame, windows: Windows, group_rows: in
         return F.transform("runs", with_context)
 
     texts = sift(docs.select(*document_key(), text_bytes()), runs, KEY)
-    return texts.join(wanted, KEY).select(*KEY, F.inline(let(F.col("text"), with_contexts)))
+    return texts.join(wanted, KEY).select(*KEY, F.inline(bind(F.col("text"), with_contexts)))
 
 
 def _compared(contexts: DataFrame, windows: Windows) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from myolake.llm.expressions import let, total
+from myolake.functions.evaluation import bind
+from myolake.llm.expressions import total
 
 _WHITE_SPACE = r"\x20\x09-\x0D"
 _SYMBOL = r"[#*$%&|<>]"
@@ -35,7 +36,7 @@ def text_statistics(text: Column) -> Column:
 
     all_words = F.array_remove(F.split(text, f"[{_WHITE_SPACE}]+"), "")
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_WHITE_SPACE}]"))
-    return let(all_words, lambda words: let(all_lines, lambda lines: counts(words, lines)))
+    return bind(all_words, lambda words: bind(all_lines, lambda lines: counts(words, lines)))
 
 
 def _words_in_repeats(words: Column) -> Column:
@@ -64,5 +65,5 @@ def _words_in_repeats(words: Column) -> Column:
     return (
         F.when(windows < 2, 0)
         .when(F.size(F.array_distinct(hashes)) == windows, 0)
-        .otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
+        .otherwise(bind(bind(F.sort_array(placed), repeated_starts), covered))
     )
