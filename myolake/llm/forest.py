@@ -125,7 +125,10 @@ def _on_sphere(vectors: np.ndarray) -> np.ndarray:
 
 
 def _tree(points: np.ndarray, depth: int, random: np.random.Generator) -> list[np.ndarray]:
-    """Halve each node at the median along the line through two random points of its own."""
+    """Halve each node at the median along a line through two random points of its own.
+
+    The line is first turned to join the centres of its two sides, so that it cuts fewer clusters.
+    """
     size = -(-len(points) // 2**depth) * 2**depth
     members = np.resize(random.permutation(len(points)), (1, size)).astype(np.int32)
     normals = np.zeros((2**depth, points.shape[1]), np.float32)
@@ -133,12 +136,20 @@ def _tree(points: np.ndarray, depth: int, random: np.random.Generator) -> list[n
     for _ in range(depth):
         nodes, size = members.shape
         one, other = members[:, random.choice(size, 2, replace=False)].T
-        lines = points[one] - points[other]
-        lines /= np.maximum(np.linalg.norm(lines, axis=1, keepdims=True), np.finfo("f").tiny)
-        heights = (points.take(members, axis=0) @ lines[:, :, None])[:, :, 0]
+        clouds = points.take(members, axis=0)
+        _, heights = _projected(clouds, points[one] - points[other])
+        sides = np.sign(heights - heights.mean(axis=1, keepdims=True))
+        sides -= sides.mean(axis=1, keepdims=True)
+        lines, heights = _projected(clouds, (sides[:, None] @ clouds)[:, 0])
         middle = [size // 2 - 1, size // 2]
         order = np.argpartition(heights, middle, axis=1)
         normals[nodes : 2 * nodes] = lines
         cuts[nodes : 2 * nodes] = np.take_along_axis(heights, order[:, middle], 1).mean(axis=1)
         members = np.take_along_axis(members, order, 1).reshape(2 * nodes, -1)
     return [normals, cuts, members]
+
+
+def _projected(clouds: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lines at unit length, and the height of each cloud's points along its own line."""
+    lines = lines / np.maximum(np.linalg.norm(lines, axis=1, keepdims=True), np.finfo("f").tiny)
+    return lines, (clouds @ lines[:, :, None])[:, :, 0]
