@@ -6,21 +6,22 @@ from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
-from myolake.llm.corpus import text_bytes
-from myolake.llm.tasks import Memo, cut_between_words, light_batches, once_per_worker
+from myolake.llm.corpus import whole_text
+from myolake.llm.tasks import Memo, light_batches, once_per_worker
 from myolake.schemas import INT, LONG, schema
 
 ID_BYTES = 4
 
 _PIECE = schema(doc_id=LONG, piece=INT, start=LONG, length=LONG, ids=BinaryType())
 
-_REMEMBERED_WORDS = 690_000
+_TEXT_BYTES_AT_A_TIME = 8 * 2**20
 
 _LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+)([.,;:!?#$%&*]*)")
 
@@ -47,20 +48,21 @@ def tokenize_into_pieces(
     end, columns = _packed([end_id]), to_arrow_schema(_PIECE)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in light_batches(batches):
-            rows, encode = [], tokenizer().encode
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = encode(text) + end
+        for batch in light_batches(batches, _TEXT_BYTES_AT_A_TIME):
+            rows = []
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenizer().encode(batch["text"])):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids) // ID_BYTES, longest)):
                     part = ids[start * ID_BYTES : (start + longest) * ID_BYTES]
                     rows.append((doc_id, piece, start, len(part) // ID_BYTES, part))
             yield pa.record_batch(list(zip(*rows)), schema=columns)
 
-    return docs.select(F.col("doc_id").cast(LONG), text_bytes()).mapInArrow(pieces, _PIECE)
+    texts = docs.select(F.col("doc_id").cast(LONG), F.make_valid_utf8(whole_text()).alias("text"))
+    return texts.mapInArrow(pieces, _PIECE)
 
 
 class WordwiseTokenizer:
-    """A tokenizer that remembers the ids of each word, which is some ten times faster.
+    """A tokenizer that works on each distinct word once, which is some ten times faster.
 
     That is right for tokenizers that fold case and drop white space. Others get whole texts.
     """
@@ -68,31 +70,37 @@ class WordwiseTokenizer:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._split_word = self._tokenizer.model.tokenize
-        self._words = Memo(self._encode_word, _REMEMBERED_WORDS)
-        probe = _PROBE.encode()
-        self._wordwise = self._encode_words(probe) == self._encode_whole(probe)
-
-    def encode(self, text: bytes) -> bytes:
-        """The packed ids of a UTF-8 text."""
-        if not self._wordwise:
-            return self._encode_whole(text)
-        return b"".join(map(self._encode_words, cut_between_words(text)))
-
-    def _encode_whole(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return _packed(encoding.ids)
-
-    def _encode_words(self, text: bytes) -> bytes:
-        return b"".join(map(self._words.__getitem__, text.split()))
-
-    def _encode_word(self, word: bytes) -> bytes:
+        self._letters = Memo(self._encode_letters, 690_000)
+        self._others = Memo(self._encode_whole, 40_000)
+        self._wordwise = self._encode_words(pa.array([_PROBE])) == [self._encode_whole(_PROBE)]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The packed ids of each text."""
+        if self._wordwise:
+            return self._encode_words(texts)
+        return list(map(self._encode_whole, texts.to_pylist()))
+
+    def _encode_whole(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _encode_words(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts)
+        words, known = split.flatten().dictionary_encode(), self._letters.get
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array([known(word) or self._encode_word(word) for word in distinct], pa.binary())
+        by_text = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _encode_word(self, word: str) -> bytes:
+        if parts := _LETTERS_THEN_MARKS.fullmatch(word):
+            return self._letters[parts[1].lower()] + self._others[parts[2]]
+        return self._others[word]
+
+    def _encode_letters(self, letters: str) -> bytes:
         """Plain letters go straight to the model, which is the cheapest part of a tokenizer."""
-        if not (parts := _LETTERS_THEN_MARKS.fullmatch(word.decode(errors="replace"))):
-            return self._encode_whole(word)
-        if (letters := parts[1].lower().encode()) != word:
-            return self._words[letters] + self._words[parts[2].encode()]
-        tokens = self._split_word(word.decode("latin-1").translate(_BYTE_SYMBOLS))
-        return _packed([token.id for token in tokens])
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        return _packed([token.id for token in self._split_word(letters)])
 
 
 def _packed(ids: Sequence[int]) -> bytes:

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -60,14 +61,14 @@ def test_remembering_words_changes_no_id(both_tokenizers, parts):
     wordwise, plain = both_tokenizers
     text = "".join(parts)
     expected = plain.encode(text, add_special_tokens=False).ids
-    assert wordwise.encode(text.encode()) == packed(expected)
+    assert wordwise.encode(pa.array([text])) == [packed(expected)]
 
 
 def test_every_letter_that_skips_the_tokenizers_first_steps_gets_the_same_ids(both_tokenizers):
     wordwise, plain = both_tokenizers
     text = " ".join(f"{letter} a{letter}, {letter}B!" for letter in map(chr, range(0x500)))
     expected = plain.encode(text, add_special_tokens=False).ids
-    assert wordwise.encode(text.encode()) == packed(expected)
+    assert wordwise.encode(pa.array([text])) == [packed(expected)]
 
 
 def test_the_tightest_bin_takes_a_piece_and_the_fullest_closes():
