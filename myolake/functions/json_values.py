@@ -23,6 +23,12 @@ _STRICT_JSON = {
 }
 _BASE64 = "(?=.)(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?"
 
+# A random word that marks a string as standing for a number.
+_NUMBER_MARK = "n7c1e4b09d52f46a8b3e6f1a0c9d87254"
+
+# Long integers are built from groups of this many decimal digits.
+_GROUP_DIGITS = 15
+
 
 def parse_object(text: Column, keys: Iterable[str]) -> Column:
     """A struct with the values of `keys`; null unless `text` is exactly one JSON object.
@@ -107,6 +113,17 @@ def quote(text: Column) -> Column:
     return F.when(text.rlike(r'["\\\x00-\x1f]'), F.array_join(lowered, "")).otherwise(plain)
 
 
+def guard_numbers(text: Column) -> Column:
+    """JSON `text` with its numbers as marked strings, which Spark copies without rounding them."""
+    up_to_number = r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+    return F.regexp_replace(text, up_to_number, f'$1"{_NUMBER_MARK}$2"')
+
+
+def restore_numbers(text: Column) -> Column:
+    """JSON `text` with the strings of `guard_numbers` as the numbers that they were."""
+    return F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+
+
 def _variants(keys: Iterable[str]) -> str:
     return f"struct<{', '.join(f'`{key}` variant' for key in keys)}>"
 
@@ -120,20 +137,41 @@ def _base64_to_hex(text: Column) -> Column:
 
 
 def _unscale(digits: Column, scale: Column, kind: DecimalType) -> Column:
-    """Exact for integers of up to 38 digits; longer ones are divided in double precision."""
-    octets = F.regexp_extract_all(digits, F.lit("(..)"))
-    sign = F.when(digits >= "8", -1).otherwise(0)
-
-    def integer(kind: str) -> Column:
-        def shift_in(total: Column, octet: Column) -> Column:
-            shifted = F.try_multiply(total, F.lit(256))
-            return F.try_add(shifted, F.conv(octet, 16, 10).cast("int"))
-
-        return F.aggregate(octets, sign.cast(kind), shift_in)
-
-    # Past these scales every 38-digit integer gives zero or is out of range anyway.
-    lowest, highest = -kind.precision, 39 + kind.scale
-    exponent = -F.when(scale > highest, highest).when(scale < lowest, lowest).otherwise(scale)
-    exact = F.concat(integer("decimal(38,0)").cast("string"), F.lit("E"), exponent.cast("string"))
-    close = F.round(F.try_divide(integer("double"), F.pow(F.lit(10.0), scale)), 10)
-    return F.coalesce(exact, close.cast("string")).try_cast(kind)
+    """Exact for integers of any length. Rounding half up needs only their first digits."""
+    negative = digits >= "8"
+    inverted = F.translate(digits, "0123456789ABCDEF", "FEDCBA9876543210")
+    octets = F.regexp_extract_all(F.when(negative, inverted).otherwise(digits), F.lit("(..)"))
+
+    def shift_in(groups: Column, octet: Column) -> Column:
+        return _times_plus(groups, 256, F.conv(octet, 16, 10))
+
+    def written(groups: Column) -> Column:
+        magnitude = F.reverse(_times_plus(groups, 1, negative)).cast("array<string>")
+        padded = F.transform(magnitude, lambda group: F.lpad(group, _GROUP_DIGITS, "0"))
+        return F.regexp_replace(F.array_join(padded, ""), "^0+", "")
+
+    def scaled(number: Column) -> Column:
+        # Past these exponents every number gives zero or is out of range anyway.
+        lowest, highest = F.lit(-kind.scale - 1), F.lit(kind.precision - kind.scale + 1)
+        exponent = F.least(F.greatest(F.length(number) - scale.cast("double"), lowest), highest)
+        sign = F.when(negative, "-").otherwise("")
+        text = F.format_string("%s0.%sE%d", sign, F.left(number, F.lit(38)), exponent.cast("int"))
+        return F.when(number == "", "0").when(number != "", text).try_cast(kind)
+
+    integer = F.aggregate(octets, F.array().cast("array<long>"), shift_in, written)
+    return F.when(scale.isNotNull(), bind(integer, scaled))
+
+
+def _times_plus(groups: Column, factor: int, addend: Column) -> Column:
+    """An integer times `factor` plus `addend`, as groups of digits with the lowest first."""
+
+    def step(done: Column, group: Column) -> Column:
+        total = group * factor + done["carry"]
+        carry = F.call_function("div", total, F.lit(10**_GROUP_DIGITS)).alias("carry")
+        return F.struct(F.array_append(done["groups"], total % 10**_GROUP_DIGITS), carry)
+
+    def finish(done: Column) -> Column:
+        return F.concat(done["groups"], F.array_remove(F.array(done["carry"]), 0))
+
+    start = F.struct(F.array().cast("array<long>"), addend)
+    return F.aggregate(groups, start.cast("struct<groups:array<long>,carry:long>"), step, finish)

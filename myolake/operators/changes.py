@@ -15,8 +15,10 @@ from myolake.functions.json_values import (
     as_integer,
     as_object,
     as_text,
+    guard_numbers,
     is_given,
     parse_object,
+    restore_numbers,
 )
 from myolake.functions.times import whole_seconds
 from myolake.schemas import (
@@ -147,14 +149,13 @@ def open_envelopes(envelopes: DataFrame, tables: Sequence[str], keys: Sequence[s
 
 def _flat_message() -> Column:
     """The row's own JSON, followed by the change markers, which displace keys of their names."""
-    # Copying from the envelope keeps a number like 7.0 from turning into the integer 7.
-    copied = F.when(F.col("deleted"), F.get_json_object("envelope", "$.before")).otherwise(
-        F.get_json_object("envelope", "$.after")
-    )
-    entries = F.col("image").try_cast("map<string,variant>")
+    guarded = guard_numbers(F.col("envelope"))
+    before, after = (F.get_json_object(guarded, path) for path in ("$.before", "$.after"))
+    copied = F.when(F.col("deleted"), before).otherwise(after)
+    entries = F.coalesce(F.try_parse_json(copied), "image").try_cast("map<string,variant>")
     rebuilt = F.to_json(F.map_filter(entries, lambda key, _: ~key.isin(*_MARKER_KEYS)))
     clashes = F.coalesce(*(F.col("row")[key] for key in _MARKER_KEYS)).isNotNull()
-    fields = F.coalesce(F.when(~clashes, copied), rebuilt)
+    fields = restore_numbers(F.coalesce(F.when(~clashes, copied), rebuilt))
     markers = F.to_json(
         F.struct("op", "seq", F.col("deleted").cast("string").alias("__deleted")),
         {"ignoreNullFields": "false"},
