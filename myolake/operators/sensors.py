@@ -1,7 +1,6 @@
 """Signs of faulty sensors and clocks. A device is one user's prosthesis of one type."""
 
 from datetime import timedelta
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,12 +11,15 @@ from myolake.session import materialize
 
 DEVICE = ("user_id", "prosthesis_type")
 
-# The largest amplitude that a sensor can report.
-FULL_SCALE = Decimal("999.99")
+# A sensor looks stuck if at least this many readings in a row are the same. They are summed up
+# in slots, and a slot that holds any other reading ends the row.
+_FLAT_READINGS = 4
+_SLOT = timedelta(minutes=30)
 
-# A sensor looks stuck if at least this many readings within one slot are all the same.
-_FLAT_READINGS = 3
-_FLAT_SLOT = timedelta(minutes=30)
+# An amplitude looks like a ceiling if it tops at least so many slots outside such rows, and is
+# reached so many times as often as spikes exceed it.
+_CEILING_SLOTS = 3
+_CEILING_DOMINANCE = 3
 
 # A trend needs this many daily levels more than the lines through them have parameters.
 _SPARE_DAYS = 5
@@ -31,18 +33,19 @@ _TREND_CAUTION = 3.0
 _SUSPICIOUS = 0.05
 
 
-def rank_devices(signals: DataFrame, full_scale: Decimal = FULL_SCALE) -> DataFrame:
-    """Every device with scores from 0 to 1 for three faults, ranked by the highest of them.
+def rank_devices(signals: DataFrame) -> DataFrame:
+    """Every device with scores from 0 to 1 for three faults, and its rank by the highest of them.
 
-    - stuck: the share of readings that lie in half hours without any change;
-    - saturated: the share of readings at `full_scale`;
+    - stuck: the share of its readings, or of one muscle's, that lie in stretches without change;
+    - saturated: the share of readings that pile up at the device's own `ceiling`;
     - drifting: the share of its level that a steady trend has cost or added since the first day.
 
-    A device with few readings scores low until the evidence is clear. `drift_per_day` is the
-    trend in the logarithm of amplitude, so -0.01 is a loss of about 1% a day.
+    A device with few readings scores low until the evidence is clear, and re-sent signals add
+    none. `drift_per_day` is the trend in the logarithm of amplitude, so -0.01 is a loss of about
+    1% a day.
     """
     scores = {
-        "stuck": _share_at_least(F.col("flat"), F.col("readings")),
+        "stuck": F.greatest(_share_at_least(F.col("flat"), F.col("readings")), "flat_muscle"),
         "saturated": _share_at_least(F.col("clipped"), F.col("readings")),
         "drifting": _drift_at_least(),
     }
@@ -50,17 +53,18 @@ def rank_devices(signals: DataFrame, full_scale: Decimal = FULL_SCALE) -> DataFr
         *(F.struct(F.col(f"{f}_score").alias("score"), F.lit(f).alias("fault")) for f in scores)
     )
     scored = (
-        _device_evidence(_slot_evidence(signals, full_scale))
+        _device_evidence(_with_clipping(_with_flatness(_slots(signals))))
         .select(
             *DEVICE,
             "signal_count",
+            "ceiling",
             F.try_divide("xy", "xx").alias("drift_per_day"),
             *(score.alias(f"{fault}_score") for fault, score in scores.items()),
         )
         .withColumn("suspected_fault", F.when(worst["score"] >= _SUSPICIOUS, worst["fault"]))
         .withColumn("fault_score", F.round(worst["score"], 3))
     )
-    return _with_rank(materialize(scored)).orderBy("service_rank", *DEVICE)
+    return _with_rank(materialize(scored))
 
 
 def clock_faults(signals: DataFrame, tolerance: timedelta) -> DataFrame:
@@ -92,36 +96,66 @@ def clock_faults(signals: DataFrame, tolerance: timedelta) -> DataFrame:
     )
 
 
-def _slot_evidence(signals: DataFrame, full_scale: Decimal) -> DataFrame:
-    """One row per device, half hour and muscle. Flat half hours have no `level`."""
-    amplitude, second = F.col("signal_amplitude"), F.unix_seconds("signal_time")
-    clipped = F.abs(amplitude) >= full_scale
-    slot = floor_time("signal_time", _FLAT_SLOT).alias("slot")
-    # A sensor reads at most once a second, so a flood of re-sent signals adds no evidence.
-    readings = F.least(F.count("*"), F.max(second) - F.min(second) + 1)
-    slots = (
+def _slots(signals: DataFrame) -> DataFrame:
+    """One row per device, muscle and half hour, with the number of readings `at_highest`."""
+    amplitude, keys = F.col("signal_amplitude"), [*DEVICE, "muscle_group", "signal_date", "slot"]
+    values = (
         dated_signals(signals)
         .dropna(subset=["prosthesis_type", "signal_amplitude"])
-        .groupBy(*DEVICE, "muscle_group", "signal_date", slot)
-        .agg(
-            F.count("*").alias("signal_count"),
-            readings.alias("readings"),
-            (readings * F.avg(clipped.cast("int"))).alias("clipped"),
-            F.min(amplitude).alias("lowest"),
-            F.max(amplitude).alias("highest"),
-            F.avg(F.when(~clipped, F.log(amplitude))).alias("level"),
-        )
-        # The calendar now bounds a device's rows, and this one shuffle serves all further steps.
-        .repartition(*DEVICE)
+        .withColumn("slot", floor_time("signal_time", _SLOT))
+        .groupBy(*keys, amplitude)
+        .agg(F.count("*").alias("signal_count"), F.count_distinct("signal_time").alias("readings"))
     )
-    all_muscles = Window.partitionBy(*DEVICE, "slot")
-    is_flat = (
-        (F.min("lowest").over(all_muscles) == F.max("highest").over(all_muscles))
-        & (F.sum("readings").over(all_muscles) >= _FLAT_READINGS)
-        & (F.col("clipped") == 0)
+    slots = values.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in ("signal_count", "readings")),
+        F.min(amplitude).alias("lowest"),
+        F.max(amplitude).alias("highest"),
+        F.max_by("readings", amplitude).alias("at_highest"),
+        F.avg(F.log(amplitude)).alias("level"),
+    )
+    # The calendar now bounds a device's rows, and this one shuffle serves all further steps.
+    return slots.repartition(*DEVICE)
+
+
+def _with_flatness(slots: DataFrame) -> DataFrame:
+    """Add `is_flat`: whether the slot lies in a still stretch of its muscle or of the device."""
+    steady = F.when(F.col("lowest") == F.col("highest"), F.col("highest"))
+    slots = slots.withColumns({"steady": steady, "is_flat": F.lit(False)})
+    for sensor in (DEVICE, (*DEVICE, "muscle_group")):
+        in_order = Window.partitionBy(*sensor).orderBy("slot", "muscle_group")
+        continues = (F.col("steady") == F.lag("steady").over(in_order)).eqNullSafe(True)
+        length = F.sum("readings").over(Window.partitionBy(*sensor, "stretch"))
+        is_flat = F.col("is_flat") | (F.isnotnull("steady") & (length >= _FLAT_READINGS))
+        slots = (
+            slots.withColumn("moves", ~continues)
+            .withColumn("stretch", F.count_if("moves").over(in_order))
+            .withColumn("is_flat", is_flat)
+        )
+    return slots
+
+
+def _with_clipping(slots: DataFrame) -> DataFrame:
+    """Add the device's `ceiling`, and count each slot's readings as `clipped`, `flat` or neither.
+
+    Only slots with neither keep their `level`.
+    """
+    from_the_top = Window.partitionBy(*DEVICE).orderBy(F.desc("highest"))
+    equally_high = from_the_top.rangeBetween(Window.currentRow, Window.currentRow)
+    pile = F.sum("at_highest").over(equally_high)
+    above = F.sum("at_highest").over(from_the_top) - pile
+    visits = F.count_if(~F.col("is_flat")).over(equally_high)
+    is_ceiling = (visits >= _CEILING_SLOTS) & (pile >= _CEILING_DOMINANCE * above)
+    candidates = slots.withColumn("pile", F.when(is_ceiling, F.struct(pile, "highest")))
+    topped = candidates.withColumn("pile", F.max("pile").over(Window.partitionBy(*DEVICE)))
+    at_ceiling = F.col("highest").eqNullSafe(F.col("pile.highest"))
+    return topped.withColumns(
+        {
+            "ceiling": F.col("pile.highest"),
+            "clipped": F.when(at_ceiling, F.col("at_highest")).otherwise(0),
+            "flat": F.when(F.col("is_flat") & ~at_ceiling, F.col("readings")).otherwise(0),
+            "level": F.when(~F.col("is_flat") & ~at_ceiling, F.col("level")),
+        }
     )
-    judged = slots.withColumn("flat", F.when(is_flat, F.col("readings")).otherwise(0))
-    return judged.withColumn("level", F.when(F.col("flat") == 0, F.col("level")))
 
 
 def _device_evidence(slots: DataFrame) -> DataFrame:
@@ -130,6 +164,7 @@ def _device_evidence(slots: DataFrame) -> DataFrame:
     Each muscle is centred on its own level, so a change in the mix of muscles is not a drift.
     """
     counts = [F.sum(name).alias(name) for name in ("signal_count", "readings", "clipped", "flat")]
+    counts.append(F.max("ceiling").alias("ceiling"))
     day = F.unix_date("signal_date")
     measured_day = F.when(F.col("level").isNotNull(), day)
     return (
@@ -147,6 +182,7 @@ def _device_evidence(slots: DataFrame) -> DataFrame:
         .groupBy(*DEVICE)
         .agg(
             *counts,
+            F.max(_share_at_least(F.col("flat"), F.col("readings"))).alias("flat_muscle"),
             (F.sum("spare_days") - 1).alias("spare_days"),
             F.max("span").alias("span"),
             *(F.sum(name).alias(name) for name in ("xx", "xy", "yy")),

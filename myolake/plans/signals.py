@@ -70,6 +70,11 @@ def detect_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_devices(read_table(spark, data_dir, "emg_signals"))
 
 
+def detect_worn_readout_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank for service the older devices, whose signals are read out only at clinic visits."""
+    return rank_devices(read_table(spark, data_dir, "readout_signals"))
+
+
 def device_clock_faults(
     spark: SparkSession, data_dir: str, *, tolerance_seconds: int = 60
 ) -> DataFrame:

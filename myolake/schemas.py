@@ -74,6 +74,8 @@ INPUT_TABLES = {
     "stored_reports": schema(object_key=TEXT, stored_at=TIME, body=TEXT),
     "report_requests": schema(request_id=LONG, requested_at=TIME, request_kind=TEXT, user_id=LONG),
     "identity_claims": schema(login_id=LONG, seen_at=TIME, claims=TEXT),
+    "readout_signals": schema(SIGNAL, loaded_at=TIME),
+    "clinic_registrations": CUSTOMER,
 }
 
 # The longest text, in code points, that each CRM column accepts.

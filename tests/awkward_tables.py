@@ -256,4 +256,6 @@ def awkward_tables() -> dict[str, list]:
         "stored_reports": _objects(),
         "report_requests": _requests(),
         "identity_claims": _claims(),
+        "readout_signals": _signals(),
+        "clinic_registrations": [row | {"id": 700 + n} for n, row in enumerate(_customers())],
     }
