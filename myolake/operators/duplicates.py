@@ -9,13 +9,23 @@ from myolake.operators.components import connect_by_keys
 from myolake.operators.skew import lookup_join
 from myolake.session import materialize, shuffle_width
 
-# The details that confirm a nearly equal name, also a partly equal one, and a single equal word.
-_CONFIRM_NAME = (["age", "gender", "country"],)
-_CONFIRM_PART = (["email"], ["phone"], ["address"])
-_CONFIRM_WORD = (["email", "age"], ["phone", "age"], ["address", "age"])
+_CONTACTS = ("email", "phone", "address")
+_MATCH_KEY = ["name_key", "detail_key"]
 
-# Shorter forms of a name are initials or placeholders such as "NA".
-_SHORTEST_FORM = 3
+# A contact that more names than this share is that of a desk, not of a person or their household.
+_HOUSEHOLD_NAMES = 8
+
+# What is typed when there is no phone or no name.
+_NO_PHONE = r"^\d{0,6}$|(\d)\1{6}|1234567"
+_NO_NAME = ("na", "none", "null", "unknown")
+
+# A name that is altered to find its variants must keep this many letters.
+_SHORTEST_VARIANT = 3
+
+# Weak evidence counts if at most so many strangers are expected to share it by chance. A small
+# table is judged as a part of so many further people.
+_COINCIDENCES = 0.002
+_UNSEEN_PEOPLE = 10_000
 
 # What each agreement adds to a match score. Name similarity, from 0 to 1, supplies the rest.
 _WEIGHTS = {"email": 0.25, "phone": 0.15, "address": 0.1, "age": 0.1}
@@ -44,14 +54,19 @@ def contact_groups(customers: DataFrame, signals: DataFrame) -> DataFrame:
 def probable_duplicates(customers: DataFrame) -> DataFrame:
     """Each record that probably describes the same person as an earlier one, `same_as_id`.
 
-    Case, accents, spacing and punctuation are ignored. Two records match if
-    - their names differ by one typing error or in word order, and they agree on email, phone,
-      address, or all of age, gender and country; or
-    - their names agree but for a middle or second name, and they share email, phone or address; or
-    - they agree on one word of the name, on age, and on email, phone or address.
+    Case, accents, spacing and punctuation are ignored. Names are nearly equal if they differ by
+    one typing error or in word order. A contact, that is an email, phone or address, is personal
+    unless it is a placeholder or more names share it than a household has.
 
-    Matching records share a key, so no pairs are compared and no common name or placeholder phone
-    has to be skipped. Matches chain; each record is scored against the first of its chain.
+    Records surely match if they share a personal contact and their names are nearly equal, or
+    equal but for a middle name. These matches chain. The following do not, and need ages within
+    a year of each other:
+    - a personal contact, and the given name or else the initial and the family name;
+    - nearly equal names, and gender and country or any contact, if name and detail are together
+      too rare for strangers to be likely to share them.
+
+    Matching records share a key, so no pairs are compared and no common name has to be skipped.
+    Each record is scored against the first of its group.
     """
     words = F.regexp_extract_all(fold(F.col("name")), F.lit(r"([\p{L}\p{M}]+)"))
     # Each record becomes dozens of keys, so even a table that one task could read is spread first.
@@ -60,13 +75,20 @@ def probable_duplicates(customers: DataFrame) -> DataFrame:
             "id",
             "name",
             "age",
-            words.alias("words"),
+            F.when(~F.array_join(words, "").isin(*_NO_NAME, ""), words).alias("words"),
             _email().alias("email"),
             _phone().alias("phone"),
             *(_bare(name).alias(name) for name in ("address", "gender", "country")),
         )
     )
-    groups = connect_by_keys(_match_keys(people), ["name_key", "detail_key"])
+    people = people.dropna(subset=["words"])
+    contacts = materialize(_shared_contacts(people))
+    sure = _with_names(contacts.where("personal"), F.concat(_spellings(), _partial_names()))
+    groups = people.select("id").join(connect_by_keys(sure, _MATCH_KEY), "id", "left")
+    groups = materialize(groups.withColumn("group_id", F.coalesce("group_id", "id")))
+    weak = _household_keys(contacts).union(_rare_keys(people, contacts))
+    groups = _attached(groups, materialize(weak))
+
     later = materialize(people.join(groups.where(F.col("id") != F.col("group_id")), "id"))
     leaders = later.select("group_id").distinct()
     first = people.select(F.col("id").alias("group_id"), F.struct("*").alias("first"))
@@ -86,28 +108,74 @@ def probable_duplicates(customers: DataFrame) -> DataFrame:
     )
 
 
-def _match_keys(people: DataFrame) -> DataFrame:
-    """Each form of a name beside each detail that may confirm it.
+def _shared_contacts(people: DataFrame) -> DataFrame:
+    """Each record's contacts that another record has too, and whether they are `personal`."""
+    listed = F.posexplode(F.array(*(_detail_key([name]) for name in _CONTACTS)))
+    held = people.select("id", "words", "age", "phone", listed.alias("kind", "detail_key"))
+    held = held.dropna(subset=["detail_key"])
+    crowds = _with_crowd(held)
+    placeholder = (F.col("kind") == _CONTACTS.index("phone")) & F.col("phone").rlike(_NO_PHONE)
+    personal = (F.col("names") <= _HOUSEHOLD_NAMES) & ~placeholder
+    return crowds.select("id", "words", "age", "detail_key", personal.alias("personal"))
 
-    Most details belong to one record alone, and are dropped before names are multiplied.
-    """
-    rules = [*_CONFIRM_NAME, *_CONFIRM_PART, *_CONFIRM_WORD]
-    listed = F.posexplode(F.array(*map(_detail_key, rules))).alias("rule", "detail_key")
-    details = people.select("id", "words", listed).dropna(subset=["detail_key"])
-    shared = details.groupBy("detail_key").count().where("count > 1").drop("count")
-
-    rule, spellings = F.col("rule"), _spellings()
-    forms = (
-        F.when(rule < len(_CONFIRM_NAME), spellings)
-        .when(rule < len(_CONFIRM_NAME + _CONFIRM_PART), F.concat(spellings, _partial_names()))
-        .otherwise(F.col("words"))
-    )
-    telling = F.array_distinct(F.filter(forms, lambda form: F.length(form) >= _SHORTEST_FORM))
-    return (
-        lookup_join(details, shared, ["detail_key"], "semi")
-        .withColumn("form", F.explode(telling))
-        .select("id", F.xxhash64("form").alias("name_key"), "detail_key")
-    )
+
+def _household_keys(contacts: DataFrame) -> DataFrame:
+    """Parts of names, under personal contacts that only two names of one age have."""
+    given, family = F.get("words", 0), F.try_element_at("words", F.lit(-1))
+    parts = F.array(given, F.concat_ws(" ", F.left(given, F.lit(1)), family))
+    alike = _with_crowd(_by_age(contacts.where("personal"))).where("names <= 2")
+    return _with_names(alike, _long_enough(parts))
+
+
+def _rare_keys(people: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Spellings under details that many share, where chance does not explain that both agree."""
+    origin = _detail_key(["gender", "country"]).alias("detail_key")
+    common = contacts.where("NOT personal").drop("personal")
+    details = materialize(_by_age(common.union(people.select("id", "words", "age", origin))))
+    keys = _with_names(details, _long_enough(_spellings()))
+    shared = keys.groupBy(_MATCH_KEY).agg(F.count("*").alias("sharing")).where("sharing > 1")
+    names = _with_names(people.withColumn("detail_key", F.lit(0)), _spellings())
+    for key, holders in zip(_MATCH_KEY, (names, details)):
+        counts = holders.groupBy(key).count().where("count > 1").toDF(key, f"{key}_holders")
+        shared = lookup_join(materialize(shared), counts, [key], "inner")
+    strangers = F.expr("double(name_key_holders - sharing) * detail_key_holders")
+    rare = shared.where(strangers <= _COINCIDENCES * (people.count() + _UNSEEN_PEOPLE))
+    return lookup_join(keys, rare.select(_MATCH_KEY), _MATCH_KEY, "semi").select(keys.columns)
+
+
+def _attached(groups: DataFrame, keys: DataFrame) -> DataFrame:
+    """Let each group join the lowest that shares a key with it, unless that one moves as well."""
+    held = keys.join(groups, "id")
+    lowest = held.groupBy(_MATCH_KEY).agg(F.min("group_id").alias("target"))
+    offers = lookup_join(held, lowest, _MATCH_KEY, "inner").where("target < group_id")
+    moves = materialize(offers.groupBy("group_id").agg(F.min("target").alias("target")))
+    direct = lookup_join(moves, moves.selectExpr("group_id AS target"), ["target"], "anti")
+    moved = lookup_join(groups, direct, ["group_id"], "left")
+    return moved.select("id", F.coalesce("target", "group_id").alias("group_id"))
+
+
+def _with_crowd(holders: DataFrame) -> DataFrame:
+    """The holders of details that several hold, with the number of different `names` among them."""
+    names = F.count_distinct(F.xxhash64(F.sort_array("words"))).alias("names")
+    crowds = holders.groupBy("detail_key").agg(names, F.count("*").alias("holders"))
+    return lookup_join(holders, crowds.where("holders > 1"), ["detail_key"], "inner")
+
+
+def _by_age(holders: DataFrame) -> DataFrame:
+    """Each detail twice, so that holders whose years of age differ by one at most share one."""
+    keys = (F.xxhash64("detail_key", F.floor("age") + step) for step in (0, 1))
+    known = holders.dropna(subset=["age", "detail_key"])
+    return known.withColumn("detail_key", F.explode(F.array(*keys)))
+
+
+def _with_names(holders: DataFrame, forms: Column) -> DataFrame:
+    """A row of `id` and `_MATCH_KEY` for each form of each holder's name."""
+    named = holders.withColumn("form", F.explode(F.array_distinct(forms)))
+    return named.select("id", F.xxhash64("form").alias("name_key"), "detail_key")
+
+
+def _long_enough(forms: Column) -> Column:
+    return F.filter(forms, lambda form: F.length(form) >= _SHORTEST_VARIANT)
 
 
 def _spellings() -> Column:
@@ -117,11 +185,11 @@ def _spellings() -> Column:
     """
 
     def shortened(letters: Column) -> Column:
-        positions = F.sequence(F.lit(1), F.length(letters) + 1)
+        positions = F.sequence(F.lit(1), F.length(letters))
         return F.transform(positions, lambda position: F.overlay(letters, F.lit(""), position, 1))
 
-    reordered = F.array_join(F.sort_array("words"), "")
-    return F.array_append(bind(F.array_join("words", ""), shortened), reordered)
+    whole = F.array(F.array_join("words", ""), F.array_join(F.sort_array("words"), ""))
+    return F.concat(whole, _long_enough(bind(F.array_join("words", ""), shortened)))
 
 
 def _partial_names() -> Column:

@@ -96,3 +96,50 @@ def test_planted_typing_errors_are_found_despite_a_placeholder_phone(spark):
     ]
     matches = probable_duplicates(frame(spark, "crm_customers", originals + copies))
     assert rows_of(matches, "user_id", "same_as_id") == [(1000 + n, n) for n in range(150)]
+
+
+def test_short_names_match_when_contacts_confirm_them(spark):
+    home = {"email": "li@example.com", "phone": "555-0100", "address": "5 Elm Row"}
+    people = [customer(n, name=name, **home) for n, name in enumerate(["李明", "李明", "李华"])]
+    people += [customer(n, name="NA", **home) for n in (3, 4)]
+    matches = probable_duplicates(frame(spark, "crm_customers", people))
+    assert rows_of(matches, "user_id", "same_as_id") == [(1, 0)]
+
+
+@pytest.mark.parametrize("phone", ["000", "+999 000 000000000", "555-0100"])
+def test_strangers_with_one_word_and_a_phone_in_common_do_not_match(spark, phone):
+    names = ["Anna Schmidt", "Anna Kowalski", "Piotr Kowalski"]
+    people = [customer(n, name=name, phone=phone) for n, name in enumerate(names)]
+    assert probable_duplicates(frame(spark, "crm_customers", people)).isEmpty()
+
+
+def test_weak_matches_do_not_chain(spark):
+    people = [
+        customer(1, name="Anna Schmidt", address="5 Elm Row"),
+        customer(2, name="Anna Kowalski", address="5 Elm Row", phone="555-0100"),
+        customer(3, name="A. Kowalski", phone="555-0100"),
+    ]
+    matches = probable_duplicates(frame(spark, "crm_customers", people))
+    assert rows_of(matches, "user_id", "same_as_id") == [(2, 1)]
+
+
+def test_namesakes_on_a_desks_phone_stay_apart_while_true_copies_are_found(spark):
+    chance = random.Random(1)
+    given = "Anna Piotr Marta Jonas Elena Tomasz Sofia Viktor".split()
+    family = "Schmidt Kowalski Keller Novak Rossi Dubois".split()
+    people = [
+        customer(
+            n,
+            str(chance.randint(20, 70)),
+            name=f"{chance.choice(given)} {chance.choice(family)}",
+            gender=chance.choice("FM"),
+            phone=f"555 {n:04d} 31" if n % 3 else "+1 555 0199 200",
+        )
+        for n in range(900)
+    ]
+    copies = [
+        person | {"id": 1000 + n, "name": person["name"][:-1], "phone": None}
+        for n, person in enumerate(people[:100])
+    ]
+    matches = probable_duplicates(frame(spark, "crm_customers", people + copies))
+    assert rows_of(matches, "user_id", "same_as_id") == [(1000 + n, n) for n in range(100)]
