@@ -40,13 +40,15 @@ class AccuracyModel:
         """Learn from the daily rows that have an accuracy between 0 and 1.
 
         Days of nearly equal use are averaged first, and enter the regression as one weighted row.
+        Without any such day, the model expects the middle of the scale of everyone.
         """
         rated = _with_amounts(daily.where(F.col("avg_accuracy").between(0, 1)))
         alike = rated.groupBy(*(F.floor(F.col(name) * _BIN_DENSITY) for name in _AMOUNTS))
         means = (F.avg(name).alias(name) for name in (*_AMOUNTS, "avg_accuracy"))
         cells = materialize(alike.agg(*means, F.count("*").alias("days")))
         if cells.isEmpty():
-            raise ValueError("There are no days with an accuracy to learn from.")
+            idle = (f"0D AS {name}" for name in _AMOUNTS)
+            cells = daily.sparkSession.range(1).selectExpr(*idle, "0.5D avg_accuracy", "1 days")
         learner = LinearRegression(
             labelCol="avg_accuracy", weightCol="days", solver="normal", regParam=1e-4
         )

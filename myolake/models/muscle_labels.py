@@ -1,14 +1,15 @@
-"""Telling the muscle from a signal's prosthesis type and measurements.
+"""Telling the muscle from a signal's prosthesis type and measurements, by naive Bayes.
 
 Measurements are binned, so spikes and missing values get bins of their own instead of distorting
-a mean. Signals with the same type and bins look alike to the model. Naive Bayes is therefore
-trained on counts per such cell and applied once per cell, not once per signal.
+a mean. Signals with the same type and bins look alike, so each such cell is scored once. Labels
+are free text and there may be any number of them, so the model is a table of counts that is
+applied by a join.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from myolake.operators.skew import lookup_join
@@ -22,30 +23,61 @@ _BIN_DENSITY = 10
 # The bin of measurements that are missing, zero or negative.
 _UNUSABLE = -1000
 
+# Each label is credited with this many signals in each of about this many bins of a feature.
+_SMOOTHING = 0.01
+_BINS = 2000
+
+
+@dataclass(frozen=True)
+class MuscleModel:
+    """The signals of each `muscle_group`: `in_bin` for each `feature` and `bin`, and `in_all`."""
+
+    counts: DataFrame
+
+    @classmethod
+    def train(cls, signals: DataFrame) -> Self:
+        """Learn `muscle_group` from the signals that have one."""
+        labelled = _with_cell(signals.where(F.col("muscle_group").isNotNull()))
+        cells = materialize(labelled.groupBy(*_CELL, "muscle_group").count())
+        labels = cells.groupBy("muscle_group").agg(F.sum("count").alias("in_all"))
+        bins = _by_feature(cells).groupBy("muscle_group", "feature", "bin")
+        counts = bins.agg(F.sum("count").alias("in_bin"))
+        return cls(materialize(lookup_join(counts, labels, ["muscle_group"], "inner")))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that `save` wrote to `folder`."""
+        return cls(spark.read.parquet(folder))
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder."""
+        self.counts.write.parquet(folder)
+
+    def predict(self, signals: DataFrame) -> DataFrame:
+        """Add `predicted_muscle` to every signal. Its own label plays no part.
+
+        The labels that share a bin with a signal compete for it. If there is none it gets the
+        commonest label, and null only if no label was learned at all.
+        """
+        placed = _with_cell(signals)
+        cells = _by_feature(materialize(placed.select(*_CELL).distinct()))
+        met = lookup_join(cells, self.counts, ["feature", "bin"], "inner")
+        labels = met.groupBy(*_CELL, "muscle_group", "in_all").agg(
+            F.sum(F.log1p(F.col("in_bin") / _SMOOTHING)).alias("evidence")
+        )
+        prior = F.log("in_all") - len(_CELL) * F.log(F.col("in_all") + _SMOOTHING * _BINS)
+        verdicts = labels.groupBy(*_CELL).agg(_best(F.round(prior + F.col("evidence"), 9)))
+        commonest = self.counts.agg(_best(F.col("in_all"))).first()[0]
+        predicted = F.coalesce("best", F.lit(commonest)).alias("predicted_muscle")
+        return lookup_join(placed, verdicts, _CELL, "left").select(*signals.columns, predicted)
+
+
+def _best(score: Column) -> Column:
+    return F.max(F.struct(score, "muscle_group"))["muscle_group"].alias("best")
+
 
-def train_muscle_model(signals: DataFrame) -> PipelineModel:
-    """Learn `muscle_group` from the signals that have one."""
-    labelled = _with_cell(signals.where(F.col("muscle_group").isNotNull()))
-    counts = materialize(labelled.groupBy(*_CELL, "muscle_group").count())
-    if counts.isEmpty():
-        raise ValueError("There are no labelled signals to learn from.")
-    indexer = StringIndexer(inputCol="muscle_group", outputCol="label").fit(counts)
-    stages = [
-        FeatureHasher(
-            inputCols=_CELL, categoricalCols=_CELL, outputCol="features", numFeatures=8192
-        ),
-        NaiveBayes(weightCol="count", smoothing=0.01, probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_muscle", labels=indexer.labels),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(counts))
-
-
-def predict_muscles(model: PipelineModel, signals: DataFrame) -> DataFrame:
-    """Add `predicted_muscle` to every signal. Its own label plays no part."""
-    placed = _with_cell(signals)
-    verdicts = model.transform(placed.select(*_CELL).distinct()).select(*_CELL, "predicted_muscle")
-    scored = lookup_join(placed, verdicts, _CELL, "inner")
-    return scored.select(*signals.columns, "predicted_muscle")
+def _by_feature(cells: DataFrame) -> DataFrame:
+    return cells.select("*", F.posexplode(F.array(*_CELL)).alias("feature", "bin"))
 
 
 def _with_cell(signals: DataFrame) -> DataFrame:

@@ -24,11 +24,11 @@ from myolake.models.abandonment import (
     with_outcome,
 )
 from myolake.models.accuracy import AccuracyModel
-from myolake.models.muscle_labels import predict_muscles, train_muscle_model
+from myolake.models.muscle_labels import MuscleModel
 from myolake.models.profiles import assign_profiles, train_profiles, usage_traits
 from myolake.models.volume import daily_volumes, forecast_week
 from myolake.plans import DEFAULT_AS_OF
-from myolake.schemas import BOOLEAN, DOUBLE, INT, TEXT
+from myolake.schemas import BOOLEAN, INT
 from myolake.session import materialize
 from myolake.sources.inputs import read_table
 from myolake.sources.warehouse import Warehouse
@@ -50,15 +50,12 @@ def classify_muscle_group(
     """Tell the muscle from each recent signal's measurements, to fill in or question its label."""
     signals = read_table(spark, data_dir, "emg_signals")
     held_out = F.col("loaded_at") >= as_of - timedelta(days=held_out_days)
-    recent = signals.where(held_out).drop("loaded_at")
-    if signals.isEmpty():
-        return recent.withColumn("predicted_muscle", F.lit(None).cast(TEXT))
     if model_dir:
-        model = PipelineModel.load(model_dir)
+        model = MuscleModel.load(spark, model_dir)
     else:
-        model = train_muscle_model(signals.where(~held_out))
+        model = MuscleModel.train(signals.where(~held_out))
         _save(model, Warehouse(spark, output_dir), "muscle_labels")
-    return predict_muscles(model, recent)
+    return model.predict(signals.where(held_out).drop("loaded_at"))
 
 
 def predict_daily_accuracy(
@@ -73,8 +70,6 @@ def predict_daily_accuracy(
     """Predict the accuracy of each recent day, to fill gaps and spot days below expectation."""
     daily = read_table(spark, data_dir, "daily_reports").drop("muscle_groups", "created_at")
     held_out = F.col("report_date") >= date_of(as_of - timedelta(days=held_out_days))
-    if daily.isEmpty():
-        return daily.withColumn("predicted_accuracy", F.lit(None).cast(DOUBLE))
     if model_dir:
         model = AccuracyModel.load(spark, model_dir)
     else:
@@ -144,7 +139,7 @@ def forecast_signal_volume(
     return compared.select(*keys, actual.alias("actual_signals"), "forecast_signals")
 
 
-def _save(model: PipelineModel | AccuracyModel, warehouse: Warehouse, name: str) -> None:
+def _save(model: PipelineModel | AccuracyModel | MuscleModel, warehouse: Warehouse, name: str) -> None:
     folder = warehouse.new_path(f"models/{name}")
     model.save(folder)
     log.info("Saved the model to %s", folder)

@@ -8,10 +8,11 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from myolake.models.abandonment import predict_risk, recent_activity
 from myolake.models.accuracy import AccuracyModel
-from myolake.models.muscle_labels import predict_muscles, train_muscle_model
+from myolake.models.muscle_labels import MuscleModel
 from myolake.models.volume import daily_volumes, forecast_week
 from myolake.operators.sensors import rank_devices
 from myolake.operators.usage import active_user_estimates
@@ -96,7 +97,7 @@ def test_muscles_are_told_apart_far_better_than_by_prosthesis_type(spark, sample
     assert errors < errors_of_guessing / 3
 
     unlabelled = result.drop("muscle_group", "predicted_muscle")
-    rescored = predict_muscles(PipelineModel.load(saved_model(warehouse)), unlabelled)
+    rescored = MuscleModel.load(spark, saved_model(warehouse)).predict(unlabelled)
     assert rows_of(rescored) == rows_of(result.drop("muscle_group"))
 
 
@@ -107,11 +108,24 @@ def test_labels_of_later_loads_are_never_learned(spark, tmp_path):
     assert rows_of(result, "predicted_muscle") == [("Biceps",)] * 9
 
 
-def test_training_without_examples_is_an_error(spark):
-    with pytest.raises(ValueError):
-        train_muscle_model(frame(spark, "emg_signals", [signal(muscle_group=None)]))
-    with pytest.raises(ValueError):
-        AccuracyModel.train(frame(spark, "daily_reports", [day(1, avg_accuracy=None)]))
+def test_every_row_is_returned_even_without_examples_to_learn_from(spark, tmp_path):
+    signals = [signal(loaded="2024-01-17", muscle_group=None), signal(), signal()]
+    days = [day(1, avg_accuracy=None), day(1, CUT)]
+    data_dir = write_tables(tmp_path, emg_signals=signals, daily_reports=days)
+    muscles = predictions.classify_muscle_group(spark, data_dir)
+    assert rows_of(muscles, "predicted_muscle") == [(None,)] * 2
+    accuracy = predictions.predict_daily_accuracy(spark, data_dir)
+    assert rows_of(accuracy, "predicted_accuracy") == [(0.5,)]
+
+
+def test_the_muscle_model_is_a_table_however_many_labels_there_are(spark, without_broadcasts):
+    signals = frame(spark, "emg_signals", [signal(prosthesis_type=None)])
+    many = signals.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(20_000)))).withColumns(
+        dict.fromkeys(["muscle_group", "prosthesis_type"], F.col("n").cast("string"))
+    )
+    model = MuscleModel.train(many)
+    assert model.counts.count() == 4 * 20_000
+    assert rows_of(model.predict(many.where("n = 123")), "predicted_muscle") == [("123",)]
 
 
 def test_accuracy_is_predicted_better_than_by_the_mean(spark, sample, warehouse):
@@ -257,3 +271,28 @@ def test_planted_sensor_faults_are_ranked_first_and_named(spark):
     assert min(device["fault_score"] for device in faulty) > 0.4
     assert max(device["fault_score"] for device in devices.values()) < 0.02
     assert devices.keys() == {*range(3, 15), 100, 101}
+
+
+def test_one_stuck_muscle_and_a_low_ceiling_outrank_sound_devices(spark):
+    chance = random.Random(2)
+    levels = [
+        lambda step, usual: 2.57 if step % 2 else usual,
+        lambda step, usual: 9.5 if step % 2 and step > 80 else usual,
+        lambda step, usual: 60 if step % 50 == 0 else min(usual, 5),
+        *[lambda step, usual: usual] * 20,
+    ]
+    rows = []
+    for user, level in enumerate(levels):
+        for step in range(200):
+            time = at("2024-01-01") + timedelta(days=step // 10, minutes=17 * (step % 10))
+            amplitude = f"{level(step, chance.lognormvariate(1.68, 0.25)):.2f}"
+            rows.append(signal(user, time, amplitude, muscle_group=["Biceps", "Soleus"][step % 2]))
+    rows += [signal(99, "2024-01-15 10:00"), signal(99, "2024-01-15 10:20")] * 300
+
+    devices = by_key(rank_devices(frame(spark, "emg_signals", rows)))
+
+    faulty = [devices.pop(user) for user in range(3)]
+    named = [(device["suspected_fault"], device["ceiling"]) for device in faulty]
+    assert named == [("stuck", None), ("stuck", None), ("saturated", 5)]
+    assert min(device["fault_score"] for device in faulty) > 0.4
+    assert {device["suspected_fault"] for device in devices.values()} == {None}
