@@ -19,22 +19,26 @@ class Cleaning(NamedTuple):
     target: Table
 
 
-def erase_customers(
-    versions: DataFrame, signals: Cleaning, daily: Cleaning, objects: Cleaning
-) -> DataFrame:
-    """Write copies without the customers whose newest version is a delete; return a receipt.
-
-    The inputs are not changed. Each copy is read back and checked before the receipt is issued.
-    """
+def deleted_customers(versions: DataFrame) -> DataFrame:
+    """The `user_id`, `deleted_at` and report key of each id whose newest version is a delete."""
     current = current_versions(versions.select("id", *VERSION_ORDER, "is_deleted"))
-    erased = materialize(
+    return materialize(
         current.where(F.col("is_deleted") == 1).select(
             F.col("id").alias("user_id"),
             F.col("updated_at").alias("deleted_at"),
             report_key(F.col("id")).alias("object_key"),
         )
     )
-    receipt = erased
+
+
+def erase_customers(
+    versions: DataFrame, signals: Cleaning, daily: Cleaning, objects: Cleaning
+) -> DataFrame:
+    """Write copies without the customers whose newest version is a delete; return a receipt.
+
+    The inputs are not changed. Each copy is read back and checked before the receipt is issued.
+    """
+    receipt = erased = deleted_customers(versions)
     for cleaning, key, count in (
         (signals, "user_id", "signals_removed"),
         (daily, "user_id", "daily_rows_removed"),

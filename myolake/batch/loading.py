@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 from myolake.operators.csv_rows import check_customer_records, check_signal_lines, refused_files
 from myolake.operators.skew import lookup_join
 from myolake.session import materialize
-from myolake.sources.arrivals import new_files
+from myolake.sources.ledger import new_files
 from myolake.sources.table import Progress, Table
 
 log = logging.getLogger(__name__)
 
 
-def load_signal_files(lines: DataFrame, signals: Table, refused: Table) -> None:
+def load_signal_files(lines: DataFrame, signals: Table, refused: Table, batches: int = 1) -> None:
     """Append the telemetry files that have only valid lines, and list the others in `refused`.
 
-    Files that an earlier run loaded are skipped. Refused ones are tried again.
+    Files that an earlier run loaded are skipped. Refused ones are tried again. The files are dealt
+    into `batches` that are committed one by one, so that a failure loses only one batch's work.
     """
     checked = check_signal_lines(new_files(lines, signals))
-    _load_whole_files(checked, signals, refused)
+    _load_whole_files(checked, signals, refused, batches)
 
 
 def load_customer_files(records: DataFrame, customers: Table, refused: Table) -> None:
@@ -42,7 +43,7 @@ def append_daily_rows(
 ) -> None:
     """Append a delivery of daily rows. Without a `created_at` of their own, they get `as_of`.
 
-    Nothing is merged. Pass the delivery's number as `progress` to make a retry harmless.
+    Nothing is merged. Pass a `progress` that names the delivery to make a retry harmless.
     """
     daily.create()
     if "created_at" not in rows.columns:
@@ -50,10 +51,12 @@ def append_daily_rows(
     daily.append(rows, progress)
 
 
-def _load_whole_files(checked: DataFrame, target: Table, refused: Table) -> None:
-    """Commit the files without any `reason` in one step, after every row has been checked."""
+def _load_whole_files(checked: DataFrame, target: Table, refused: Table, batches: int = 1) -> None:
+    """Commit the files without any `reason`, each whole, after every row has been checked."""
     target.create()
     checked = materialize(checked.select(*target.spec.schema.names, "reason"))
     refused.replace(refused_files(checked))
-    target.append(lookup_join(checked, refused.read(), ["file_name"], "anti"))
+    accepted = lookup_join(checked, refused.read(), ["file_name"], "anti")
+    for batch in range(batches):
+        target.append(accepted.where(F.pmod(F.hash("file_name"), F.lit(batches)) == batch))
     log.info("Loaded %s; refused files are listed in %s", target.path, refused.path)

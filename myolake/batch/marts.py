@@ -3,11 +3,11 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from myolake.operators.mart import activity_mart, user_totals
 from myolake.operators.sessions import SESSION_GAP, revise_days, session_pieces
 from myolake.operators.signal_totals import added_totals
-from myolake.sources.arrivals import new_arrivals
 from myolake.sources.table import KeyedTable, Progress, Table
 
 
@@ -21,20 +21,13 @@ def rebuild_mart(customers: DataFrame, signals: DataFrame, mart: Table) -> None:
     mart.replace(activity_mart(customers, signals))
 
 
-def refresh_totals(signals: DataFrame, totals: KeyedTable) -> None:
-    """Add the signals loaded since the last refresh to the stored totals of their users."""
+def merge_into_totals(signals: DataFrame, totals: KeyedTable, progress: Progress) -> None:
+    """Add `signals` to the stored totals of their users, once for each `progress`."""
 
     def add(stored: DataFrame, new: DataFrame) -> DataFrame:
         return stored.unionByName(new).groupBy("user_id").agg(*added_totals())
 
-    if loads := new_arrivals(signals, "loaded_at", totals):
-        totals.merge(user_totals(loads.rows), add, loads.progress)
-
-
-def refresh_days(signals: DataFrame, days: KeyedTable, as_of: datetime) -> None:
-    """Redo the user-days that the signals loaded since the last refresh fall into."""
-    if loads := new_arrivals(signals, "loaded_at", days):
-        merge_into_days(loads.rows, days, as_of, loads.progress)
+    totals.merge(user_totals(signals), add, progress)
 
 
 def merge_into_days(
@@ -44,9 +37,14 @@ def merge_into_days(
     progress: Progress,
     gap: timedelta = SESSION_GAP,
 ) -> None:
-    """Add `signals` to the daily table, once for each `progress`. Other days are not rewritten."""
+    """Add `signals` to the daily table, once for each `progress`. Other days are not read.
+
+    Signals without a `loaded_at` count as loaded at `as_of`.
+    """
+    loaded = F.col("loaded_at") if "loaded_at" in signals.columns else F.lit(as_of)
+    times = {"first_loaded_at": F.min(loaded), "last_loaded_at": F.max(loaded)}
     days.merge(
-        session_pieces(signals, gap, with_muscles=True),
+        session_pieces(signals, gap, with_muscles=True, **times),
         lambda stored, pieces: revise_days(stored, pieces, as_of, gap),
         progress,
     )

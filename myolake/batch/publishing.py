@@ -37,7 +37,7 @@ def serve(
     found = spread.join(published(bucket.objects()), "user_id", "left")
     parsed = materialize(parse_bodies(found, as_of))
     fresh = materialize(reports_for(parsed.where("report IS NULL"), versions, daily, as_of))
-    bucket.put(as_objects(fresh, as_of), replace=True)
+    bucket.put(as_objects(fresh, as_of), "served", replace=True)
     stored = as_served(parsed).withColumn("origin", F.lit("stored"))
     return stored.unionByName(fresh.withColumn("origin", F.lit("fresh")))
 
@@ -58,7 +58,7 @@ def publish(
     wanted = materialize(users.join(published(bucket.objects().drop("body")), "user_id", "left"))
     listed = F.col("object_key").isNotNull()
     fresh = reports_for(wanted.where(~listed), versions, daily, as_of)
-    results = _store(as_objects(fresh, as_of), bucket, replace=False)
+    results = _as_read_back(bucket.put(as_objects(fresh, as_of), "published"))
     outcome = F.col("outcome")
     status = (
         F.when(listed | (outcome == EXISTS), "existing")
@@ -78,18 +78,20 @@ def refresh(
     versions: DataFrame,
     daily: DataFrame,
     as_of: datetime,
+    outdate_purges: bool = True,
 ) -> DataFrame:
     """Replace the reports that have expired or were purged, and return each report's `status`.
 
     The status is `kept`, `replaced`, `no_data` or `failed`. Rows that were replaced also hold the
-    new report as read back from its file.
+    new report as read back from its file. A report is dated `as_of`. With `outdate_purges` it is
+    dated after a purge that is later still, which the next run would otherwise answer again.
     """
     reports = materialize(with_cache_state(bucket.objects(), requests, as_of))
     due = F.col("expired") | F.col("purged")
     fresh = reports_for(reports.where(due), versions, daily, as_of).join(reports, "user_id")
-    # A report is dated after the purge that it answers, or the next run would replace it again.
-    stored_at = F.greatest(F.lit(as_of), F.expr("timestamp_micros(unix_micros(purged_at) + 1)"))
-    results = _store(as_objects(fresh, stored_at), bucket, replace=True)
+    after_purge = F.greatest(F.lit(as_of), F.expr("timestamp_micros(unix_micros(purged_at) + 1)"))
+    stored_at = after_purge if outdate_purges else as_of
+    results = _as_read_back(bucket.put(as_objects(fresh, stored_at), "refreshed", replace=True))
     status = (
         F.when(~due, "kept")
         .when(F.col("outcome") == WRITTEN, "replaced")
@@ -117,8 +119,7 @@ def export(reports: DataFrame, folder: str, manifest: Table) -> DataFrame:
     return documents
 
 
-def _store(objects: DataFrame, bucket: ReportBucket, replace: bool) -> DataFrame:
-    """Store reports. Gives each user's `outcome` and, if written, the `report` in the file."""
-    outcomes = published(bucket.put(objects, replace))
+def _as_read_back(outcomes: DataFrame) -> DataFrame:
+    """Each user's `outcome` and, if written, the `report` in the file."""
     report = F.when(F.col("outcome") == WRITTEN, F.from_json("body", USER_REPORT))
-    return outcomes.select("user_id", "outcome", report.alias("report"))
+    return published(outcomes).select("user_id", "outcome", report.alias("report"))

@@ -18,9 +18,9 @@ from myolake.schemas import DAILY_DELIVERY
 from myolake.session import materialize
 from myolake.sources import csv_files
 from myolake.sources.bucket import scan_bucket
+from myolake.sources.catalog import count_tables
 from myolake.sources.database import read_customers
 from myolake.sources.filesystem import Folder
-from myolake.sources.inputs import count_tables
 from myolake.sources.table import Progress, Table, TableSpec
 from myolake.sources.topics import as_messages, read_topic
 from myolake.sources.warehouse import Warehouse
@@ -105,11 +105,11 @@ def append_daily_delivery(
 ) -> DataFrame:
     """Append a Parquet delivery of the daily feed to `daily_reports`, stamped with the time now.
 
-    A delivery is skipped unless its `number` is higher than those that were appended before.
+    Each `number` is appended once, in whatever order the deliveries come.
     """
     target = _target(spark, data_dir, tables.FED_DAYS)
     rows = spark.read.parquet(folder).select(*DAILY_DELIVERY.names)
-    append_daily_rows(rows, target, datetime.now(UTC), Progress("deliveries", number))
+    append_daily_rows(rows, target, datetime.now(UTC), Progress(f"delivery {number}", 0))
     return count_tables(spark, data_dir, [target.spec.name])
 
 

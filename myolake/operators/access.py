@@ -3,17 +3,21 @@
 These operators filter data for audits and exports. They do not verify the identity documents.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from myolake.functions.json_values import as_array, as_text, parse_object
 from myolake.functions.numbers import parse_integer
+from myolake.functions.times import floor_time, micros
+from myolake.operators.ordering import with_running
 from myolake.operators.reports import reports_for
 from myolake.operators.skew import lookup_join
 from myolake.session import materialize
 
+SESSION_LIFETIME = timedelta(hours=24)
+
 _CLAIMS = (
     "sub",
     "id",
@@ -83,5 +87,43 @@ def link_conflicts(identities: DataFrame) -> DataFrame:
     )
 
 
+def linked_sign_ins(logins: DataFrame) -> DataFrame:
+    """The `login_id` and `seen_at` of each sign-in as a customer, who is its `user_id`."""
+    return _linked(principals(logins)).selectExpr("crm_user_id AS user_id", "login_id", "seen_at")
+
+
+def audit_requests(requests: DataFrame, sign_ins: DataFrame) -> DataFrame:
+    """Add to each request its `status`, its `covering_logins` and the latest one's `login_id`.
+
+    Requests are not paired with sign-ins. Each sign-in adds one to its customer's timeline and
+    takes it away when the session ends, and a request reads off the running sum.
+    """
+    start = F.struct(F.col("seen_at"), F.lit(1), F.struct("seen_at", "login_id"))
+    expiry = F.timestamp_micros(F.unix_micros("seen_at") + micros(SESSION_LIFETIME))
+    event = "STRUCT<requested_at: TIMESTAMP, change: INT, login: STRUCT<at: TIMESTAMP, id: LONG>>"
+    both = F.array(start.cast(event), F.struct(expiry, F.lit(-1), F.lit(None)).cast(event))
+    moment = ["user_id", "requested_at"]
+    timeline = materialize(
+        sign_ins.select("user_id", F.inline(both))
+        .unionByName(requests.where("user_id != 0").select(moment), allowMissingColumns=True)
+        .groupBy(*moment)
+        .agg(F.sum("change").alias("change"), F.max("login").alias("login"))
+        .withColumn("block", floor_time("requested_at", timedelta(hours=6)))
+    )
+    running = {"covering_logins": ("sum", "change"), "latest": ("max", "login")}
+    covered = (
+        with_running(timeline, "user_id", "block", "requested_at", **running)
+        .where("covering_logins > 0")
+        .selectExpr(*moment, "covering_logins", "latest.id AS login_id")
+    )
+    status = (
+        F.when(F.coalesce("user_id", F.lit(0)) == 0, "refused")
+        .when(F.col("covering_logins") > 0, "covered")
+        .otherwise("uncovered")
+    )
+    judged = lookup_join(requests, covered, moment, "left").fillna({"covering_logins": 0})
+    return judged.select(*requests.columns, status.alias("status"), "covering_logins", "login_id")
+
+
 def _linked(identities: DataFrame) -> DataFrame:
     return identities.where(F.col("crm_user_id") != 0)

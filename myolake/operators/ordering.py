@@ -28,19 +28,31 @@ def greatest_per_key(
     return grouped.selectExpr(*columns, *aggregates)
 
 
-def with_running_sum(
-    rows: DataFrame, name: str, value: str, key: str, block: str, position: str
+def with_running(
+    rows: DataFrame, key: str, block: str, position: str, own: bool = True, **values: Sequence[str]
 ) -> DataFrame:
-    """Add `name`: the sum of `value` over the key's rows up to this one, by block and position.
+    """Add each of `values`: the `sum` or `max` of a column over the key's rows up to this one.
 
-    Each block of a key is sorted on its own and starts from the sum of the blocks before it.
+    Rows are ordered by block and position, and `own` says whether a row counts itself. Each block
+    of a key is sorted apart and starts from what the blocks before it amount to.
     """
-    blocks = rows.groupBy(key, block).agg(F.sum(value).alias("_sum"))
-    before = F.coalesce(F.sum("_sum").over(earlier_rows([key], block)), F.lit(0))
-    carried = blocks.select(key, block, before.alias("_carried"))
-    within_block = F.sum(value).over(Window.partitionBy(key, block).orderBy(position))
-    joined = rows.join(carried, [key, block])
-    return joined.withColumn(name, F.col("_carried") + within_block).drop("_carried")
+    totals = {name: F.expr(f"{kind}({column})") for name, (kind, column) in values.items()}
+    blocks = rows.groupBy(key, block).agg(*(total.alias(name) for name, total in totals.items()))
+    before = (
+        F.expr(f"{kind}({name})").over(earlier_rows([key], block)).alias(name)
+        for name, (kind, _) in values.items()
+    )
+    frame = (Window.unboundedPreceding, Window.currentRow if own else -1)
+    within_block = Window.partitionBy(key, block).orderBy(position).rowsBetween(*frame)
+
+    def continued(name: str) -> Column:
+        carried, added = F.col(name), totals[name].over(within_block)
+        if values[name][0] == "sum":
+            return F.zeroifnull(carried) + F.zeroifnull(added)
+        return F.greatest(carried, added)
+
+    joined = rows.join(blocks.select(key, block, *before), [key, block])
+    return joined.withColumns({name: continued(name) for name in values})
 
 
 def with_earlier_max(rows: DataFrame, name: str, value: str, key: str, time: str) -> DataFrame:

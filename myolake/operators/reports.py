@@ -10,6 +10,7 @@ from myolake.functions.text import strip
 from myolake.functions.times import iso_text, utc_midnight
 from myolake.operators.dimension import VERSION_ORDER, live_customers
 from myolake.operators.ordering import greatest_per_key
+from myolake.operators.skew import sift
 from myolake.schemas import DAILY_REPORT, INT, USER_REPORT
 
 # Shown to a user who has no daily row: "no report data yet".
@@ -61,12 +62,13 @@ def reports_for(
     as_of: datetime,
     no_data_message: str = NO_DATA_MESSAGE,
 ) -> DataFrame:
-    """The report of each distinct `user_id` in `users`, even without a customer or daily rows."""
+    """The report of each distinct `user_id` in `users`, even without a customer or daily rows.
+
+    The rows of other users are dropped as they are read, before anything is aggregated.
+    """
     users = users.select("user_id")
-    # Catalyst moves these semi joins down to the scans when the users are few enough to
-    # broadcast. Otherwise they run after the aggregations, which have removed any skew.
-    figures = latest_figures(daily).join(users, "user_id", "semi")
-    names = identities(versions).join(users, "user_id", "semi")
+    figures = latest_figures(sift(daily, users, ["user_id"]))
+    names = identities(sift(versions, users.toDF("id"), ["id"]))
     found = users.join(figures, "user_id", "left").join(names, "user_id", "left")
     return _complete(found, as_of, no_data_message)
 

@@ -25,6 +25,9 @@ USER_DAY = ("user_id", "report_date")
 SESSION = schema(session_start=TIME, session_end=TIME, signal_count=LONG, total_duration=LONG)
 SESSION_WITH_MUSCLES = schema(SESSION, muscles=ArrayType(TEXT))
 
+_LOAD_TIMES = schema(first_loaded_at=TIME, last_loaded_at=TIME)
+REVISABLE_DAY = schema(DAILY_REPORT, _LOAD_TIMES, sessions=ArrayType(SESSION_WITH_MUSCLES))
+
 # How the columns of two pieces combine into those of a longer one.
 _COMBINE = {
     "session_start": F.min,
@@ -32,16 +35,20 @@ _COMBINE = {
     "signal_count": F.sum,
     "total_duration": F.sum,
     "muscles": union_of_labels,
-    "revision": F.max,
+    "first_loaded_at": F.min,
+    "last_loaded_at": F.max,
 }
 
 
 def session_pieces(
-    signals: DataFrame, gap: timedelta = SESSION_GAP, with_muscles: bool = False
+    signals: DataFrame, gap: timedelta = SESSION_GAP, with_muscles: bool = False, **extras: Column
 ) -> DataFrame:
-    """Unbroken pieces of sessions. Signals without a user or a time are left out."""
+    """Unbroken pieces of sessions, each with the aggregates named in `extras`.
+
+    Signals without a user or a time are left out.
+    """
     keys = ["user_id", utc_date("signal_time").alias("report_date"), floor_time("signal_time", gap)]
-    columns = [*USER_DAY, *SESSION.names]
+    columns = [*USER_DAY, *SESSION.names, *extras]
     if with_muscles:
         # Grouping by muscle keeps this a hash aggregation; collecting a set would sort the signals.
         keys.append("muscle_group")
@@ -54,6 +61,7 @@ def session_pieces(
             F.max("signal_time").alias("session_end"),
             F.count("*").alias("signal_count"),
             duration_sum("total_duration"),
+            *(aggregate.alias(name) for name, aggregate in extras.items()),
         )
         .select(*columns)
     )
@@ -97,19 +105,18 @@ def revise_days(
 ) -> DataFrame:
     """The daily rows after new `pieces` are added to the `stored` rows of the same days.
 
-    Each row carries its `sessions`, so that the next revision needs no earlier signals, and a
-    `revision` that counts how often the day has been written.
+    Each row carries its `sessions`, so that the next revision needs no earlier signals, and when
+    its first and its last signal were loaded.
     """
-    earlier = stored.select(*USER_DAY, F.inline("sessions"), "revision")
-    sessions = join_pieces(earlier.unionByName(pieces.withColumn("revision", F.lit(0))), gap)
+    earlier = stored.select(*USER_DAY, F.inline("sessions"), *_LOAD_TIMES.names)
     days = _roll_up(
-        sessions,
+        join_pieces(earlier.unionByName(pieces), gap),
         F.count("*"),
         as_of,
         F.sort_array(F.collect_list(F.struct(*SESSION_WITH_MUSCLES.names))).alias("sessions"),
-        (F.max("revision") + 1).alias("revision"),
+        *(_COMBINE[name](name).alias(name) for name in _LOAD_TIMES.names),
     )
-    return days.select(*DAILY_REPORT.names, "sessions", "revision")
+    return days.select(REVISABLE_DAY.names)
 
 
 def _with_opens(pieces: DataFrame, gap: timedelta, keys: Sequence[str]) -> DataFrame:

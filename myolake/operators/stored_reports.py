@@ -16,7 +16,7 @@ from myolake.schemas import BOOLEAN, DOUBLE, LONG, TEXT, USER_REPORT
 BASE_URL = "http://localhost:8888/reports"
 CACHE_LIFETIME = timedelta(days=7)
 
-_READING_KINDS = ("view", "generate")
+READING_KINDS = ("view", "generate")
 _TIME_KEYS = ("last_activity", "report_generated_at")
 
 # How a key of each type is read, and what stands in when it is absent, null or mistyped.
@@ -97,7 +97,7 @@ def requested_users(requests: DataFrame, kind: str) -> DataFrame:
 def publishing_backlog(requests: DataFrame, objects: DataFrame, daily: DataFrame) -> DataFrame:
     """The users who have asked for a report and have none stored, and whether one could be."""
     asked = (
-        requests.where(F.col("request_kind").isin(*_READING_KINDS) & (F.col("user_id") != 0))
+        requests.where(F.col("request_kind").isin(*READING_KINDS) & (F.col("user_id") != 0))
         .groupBy("user_id")
         .agg(
             F.count_distinct("request_id").alias("requests"),
@@ -194,7 +194,7 @@ def request_outcomes(requests: DataFrame, objects: DataFrame, daily: DataFrame)
 
 def _with_situation(requests: DataFrame, objects: DataFrame, daily: DataFrame) -> DataFrame:
     """Each view or generate request, once, with what was there for its user at that moment."""
-    asked = requests.where(F.col("request_kind").isin(*_READING_KINDS)).distinct()
+    asked = requests.where(F.col("request_kind").isin(*READING_KINDS)).distinct()
     data = daily.groupBy("user_id").agg(F.min("created_at").alias("data_since"))
     known = data.join(published(objects).select("user_id", "stored_at"), "user_id", "full")
     situation = (

@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType
 from myolake.functions.text import union_of_labels
 from myolake.operators.dimension import PROFILE
 from myolake.operators.signal_totals import (
+    MEASUREMENTS,
     TOTALS,
     added_totals,
     mean_amplitude,
@@ -15,6 +16,7 @@ from myolake.operators.signal_totals import (
 )
 from myolake.schemas import LONG, TEXT, schema
 
+USAGE_INPUTS = ("user_id", "muscle_group", *MEASUREMENTS)
 USAGE = schema(schema(user_id=LONG), TOTALS, muscles=ArrayType(TEXT), labelled_count=LONG)
 
 

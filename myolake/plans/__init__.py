@@ -7,6 +7,8 @@ as a DataFrame. Further settings are keywords:
   continues from what is there. By default it starts in a new folder under `spark.checkpoint.dir`.
 - `as_of`: the time at which the job is deemed to run. It is never read from the clock here, so
   a retry gives the same result.
+- `every`: makes a stream a standing job, which looks for new input at this interval until it is
+  stopped. Without it, a stream works off what is there and returns.
 
 The `*_sql` modules state the same results in plain DuckDB SQL, and the tests compare the two.
 """

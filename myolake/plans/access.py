@@ -1,14 +1,19 @@
 """Sign-ins and the reports that they lead to."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from myolake import tables
 from myolake.operators.access import link_conflicts, principals, reports_by_login
 from myolake.operators.reports import FIGURES
 from myolake.plans import DEFAULT_AS_OF
+from myolake.sources.inbox import in_step
 from myolake.sources.inputs import read_table
+from myolake.sources.warehouse import Warehouse
+from myolake.streaming.access import maintain_request_audit
+from myolake.streaming.runner import StreamRunner
 
 
 def normalize_principals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +45,22 @@ def entitled_reports(
 def account_link_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accounts that open several customers' reports, and customers with several accounts."""
     return link_conflicts(principals(read_table(spark, data_dir, "identity_claims")))
+
+
+def request_sign_in_audit_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    every: timedelta | None = None,
+) -> DataFrame:
+    """Tie each report request to its customer's sign-ins in the day before, or flag it."""
+    warehouse = Warehouse(spark, output_dir)
+    sign_ins, audit = warehouse.table(tables.SIGN_INS), warehouse.table(tables.REQUEST_AUDIT)
+    requests = warehouse.inbox("audited_requests", data_dir, "report_requests")
+    logins = warehouse.inbox("audited_logins", data_dir, "identity_claims")
+    runner = StreamRunner(warehouse.checkpoint("request_audit"))
+    for deliveries in in_step(requests, logins, every=every):
+        streams = (delivery.stream() for delivery in deliveries)
+        maintain_request_audit(*streams, sign_ins, audit, runner).awaitTermination()
+    return audit.read().drop("day")

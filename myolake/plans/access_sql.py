@@ -42,3 +42,15 @@ FROM {_SIGN_INS} WHERE crm_user_id <> 0 AND principal_id <> ''
 GROUP BY principal_id, crm_user_id
 QUALIFY customers_of_account > 1 OR accounts_of_customer > 1
 """
+
+AUDITED_REQUESTS = f"""
+SELECT request_id, r.user_id, requested_at,
+    CASE WHEN coalesce(r.user_id, 0) = 0 THEN 'refused' WHEN count(s.login_id) > 0 THEN 'covered'
+        ELSE 'uncovered' END AS status,
+    count(s.login_id) AS covering_logins,
+    last(s.login_id ORDER BY seen_at, s.login_id) AS login_id
+FROM (SELECT DISTINCT * FROM report_requests WHERE request_kind IN ('view', 'generate')) r
+LEFT JOIN (FROM {_SIGN_INS} WHERE crm_user_id <> 0) s ON crm_user_id = r.user_id
+    AND seen_at <= requested_at AND requested_at < seen_at + INTERVAL 24 HOUR
+GROUP BY request_id, r.user_id, requested_at
+"""

@@ -19,7 +19,8 @@ from myolake.operators.quality import (
 )
 from myolake.operators.skew import heavy_keys
 from myolake.schemas import CUSTOMER_TEXT_LIMITS
-from myolake.sources.inputs import count_tables, read_table
+from myolake.sources.catalog import count_tables, describe_tables
+from myolake.sources.inputs import read_table
 
 _UNSIGNED_COLUMNS = {
     "customer_versions": ("id",),
@@ -50,6 +51,11 @@ def table_row_counts(
     return count_tables(spark, data_dir, names)
 
 
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the tables of any input or output folder with their columns, types, rows and nulls."""
+    return describe_tables(spark, data_dir)
+
+
 def crm_dimension_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where the change-fed dimension has drifted from the CRM table."""
     customers = read_table(spark, data_dir, "crm_customers")

@@ -1,7 +1,9 @@
 """The report bucket and the requests that it answers.
 
-Input tables are never changed. Jobs that store reports work on a copy of `stored_reports`, the
-bucket's manifest, and write the files to `bucket_dir`, by default `reports` in the output folder.
+Input tables are never changed. Jobs that store reports keep a working bucket in their output
+folder: a manifest, which takes in what is new in `stored_reports` on every run, and files in
+`bucket_dir`, by default `reports` in the output folder. Jobs that only read look at that bucket
+if they are given its `output_dir`, and at `stored_reports` otherwise.
 """
 
 from datetime import datetime
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from myolake import tables
 from myolake.batch.publishing import publish, refresh, serve
+from myolake.batch.upkeep import current_objects, keep_up, object_states, working_bucket
 from myolake.operators.stored_reports import (
     BASE_URL,
     parse_bodies,
@@ -24,7 +27,6 @@ from myolake.operators.stored_reports import (
 )
 from myolake.plans import DEFAULT_AS_OF
 from myolake.session import materialize
-from myolake.sources.bucket import ReportBucket
 from myolake.sources.inputs import read_table
 from myolake.sources.warehouse import Warehouse
 
@@ -40,7 +42,7 @@ def serve_user_reports(
     """Answer all views at once: the stored report, or a new one that is stored if it has data."""
     return serve(
         requested_users(read_table(spark, data_dir, "report_requests"), "view"),
-        _working_bucket(Warehouse(spark, output_dir), data_dir, bucket_dir),
+        working_bucket(Warehouse(spark, output_dir), data_dir, bucket_dir),
         read_table(spark, data_dir, "customer_versions"),
         read_table(spark, data_dir, "daily_reports"),
         as_of,
@@ -59,7 +61,7 @@ def publish_reports(
     """Make sure that each requested report is stored as a named file, and return its link."""
     return publish(
         requested_users(read_table(spark, data_dir, "report_requests"), "generate"),
-        _working_bucket(Warehouse(spark, output_dir), data_dir, bucket_dir),
+        working_bucket(Warehouse(spark, output_dir), data_dir, bucket_dir),
         read_table(spark, data_dir, "customer_versions"),
         read_table(spark, data_dir, "daily_reports"),
         as_of,
@@ -78,36 +80,69 @@ def refresh_published_reports(
     """Republish the expired and purged reports from current data, leaving the others alone."""
     return refresh(
         read_table(spark, data_dir, "report_requests"),
-        _working_bucket(Warehouse(spark, output_dir), data_dir, bucket_dir),
+        working_bucket(Warehouse(spark, output_dir), data_dir, bucket_dir),
         read_table(spark, data_dir, "customer_versions"),
         read_table(spark, data_dir, "daily_reports"),
         as_of,
     ).drop("has_data", "message")
 
 
+def report_bucket_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    bucket_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Serve, publish, refresh and erase reports in one bucket, and tell what became of each key.
+
+    The published reports and the users who still wait for one are listed in two tables.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    bucket = working_bucket(warehouse, data_dir, bucket_dir)
+    requests = read_table(spark, data_dir, "report_requests")
+    daily = read_table(spark, data_dir, "daily_reports")
+    keep_up(bucket, requests, read_table(spark, data_dir, "customer_versions"), daily, as_of)
+    objects = bucket.objects()
+    warehouse.table(tables.PUBLISHED_REPORTS).replace(published(objects))
+    warehouse.table(tables.UNPUBLISHED_USERS).replace(publishing_backlog(requests, objects, daily))
+    return object_states(bucket)
+
+
 def reports_to_refresh(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Select the published reports whose cached copy is over seven days old or was purged."""
-    objects = read_table(spark, data_dir, "stored_reports")
+    objects = current_objects(spark, data_dir, output_dir)
     requests = read_table(spark, data_dir, "report_requests")
     return with_cache_state(objects, requests, as_of).where("expired OR purged").drop("purged_at")
 
 
-def unpublished_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpublished_users(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """List who is waiting for a report that is not stored, and whether there is data for it."""
     return publishing_backlog(
         read_table(spark, data_dir, "report_requests"),
-        read_table(spark, data_dir, "stored_reports"),
+        current_objects(spark, data_dir, output_dir),
         read_table(spark, data_dir, "daily_reports"),
     )
 
 
 def list_published_reports(
-    spark: SparkSession, data_dir: str, *, base_url: str = BASE_URL
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    base_url: str = BASE_URL,
 ) -> DataFrame:
     """List which users have a stored report, with its size and link."""
-    return published(read_table(spark, data_dir, "stored_reports")).select(
+    return published(current_objects(spark, data_dir, output_dir)).select(
         "user_id",
         "object_key",
         "stored_at",
@@ -124,33 +159,30 @@ def read_stored_reports(
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Read all published reports into typed rows, and list the unreadable ones in a table."""
-    objects = published(read_table(spark, data_dir, "stored_reports"))
+    objects = published(current_objects(spark, data_dir, output_dir))
     parsed = materialize(parse_bodies(objects, as_of))
     unreadable = F.col("report").isNull()
     Warehouse(spark, output_dir).table(tables.UNREADABLE_REPORTS).replace(parsed.where(unreadable))
     return parsed.where(~unreadable).select("object_key", "report.*")
 
 
-def outdated_stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def outdated_stored_reports(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Audit the bucket for reports that are unreadable, misfiled or overtaken by newer data."""
     return report_findings(
-        read_table(spark, data_dir, "stored_reports"),
+        current_objects(spark, data_dir, output_dir),
         read_table(spark, data_dir, "customer_versions"),
         read_table(spark, data_dir, "daily_reports"),
     )
 
 
-def request_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_outcomes_daily(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Count per day how often a report came from the bucket, was computed or had no data."""
     return request_outcomes(
         read_table(spark, data_dir, "report_requests"),
-        read_table(spark, data_dir, "stored_reports"),
+        current_objects(spark, data_dir, output_dir),
         read_table(spark, data_dir, "daily_reports"),
     )
-
-
-def _working_bucket(warehouse: Warehouse, data_dir: str, folder: str | None) -> ReportBucket:
-    manifest = warehouse.table(tables.BUCKET_MANIFEST)
-    bucket = ReportBucket(folder or warehouse.path("reports"), manifest)
-    bucket.seed(read_table(warehouse.spark, data_dir, "stored_reports"))
-    return bucket

@@ -2,6 +2,7 @@
 
 from myolake.plans.shared_sql import (
     AS_OF,
+    CURRENT_VERSIONS,
     LATEST_FIGURES,
     LIVE_CUSTOMERS,
     cast_if,
@@ -153,3 +154,27 @@ SELECT requested_at::DATE AS request_date, request_kind, outcome, count(*) AS re
     count(DISTINCT user_id) AS user_count
 FROM answered GROUP BY ALL
 """
+
+BUCKET_AFTER_UPKEEP = f"""
+WITH touched AS (
+    SELECT 'report_' || user_id || '.json' AS object_key, username, last_activity,
+        CASE WHEN doc IS NULL AND user_id <> 0 AND views > 0 THEN 'served'
+            WHEN body IS NULL AND user_id <> 0 AND generates > 0 THEN 'published' END AS asked,
+        CASE WHEN asked IS NULL THEN stored_at ELSE {AS_OF} END AS dated,
+        CASE WHEN dated < {AS_OF} - INTERVAL 7 DAY OR dated <= purged_at THEN 'refreshed'
+            ELSE asked END AS written
+    FROM {_WITH_DATA} LEFT JOIN {_PUBLISHED} USING (user_id) LEFT JOIN (
+        SELECT user_id, max(requested_at) FILTER (request_kind = 'purge') AS purged_at,
+            count_if(request_kind = 'view') AS views,
+            count_if(request_kind = 'generate') AS generates
+        FROM report_requests GROUP BY user_id) USING (user_id)),
+states AS (
+    SELECT *, object_key IN (
+        SELECT 'report_' || id || '.json' FROM {CURRENT_VERSIONS} WHERE is_deleted = 1) AS erased
+    FROM stored_reports FULL JOIN (FROM touched WHERE written IS NOT NULL) USING (object_key))
+SELECT object_key, coalesce(written, 'kept') AS last_action,
+    if(written IS NULL, stored_at, {AS_OF}) AS stored_at, username, last_activity
+FROM states WHERE NOT erased
+UNION ALL BY NAME
+SELECT object_key, 'erased' AS last_action FROM states WHERE erased
+"""

@@ -1,5 +1,8 @@
 """The CRM's change feed, from captured envelopes to the customer dimension."""
 
+from collections.abc import Callable, Iterator
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,77 +16,96 @@ from myolake.operators.changes import (
 from myolake.operators.dimension import without_deletes
 from myolake.operators.orders import current_orders, order_totals
 from myolake.schemas import CUSTOMER_VERSION, SIGNAL
+from myolake.sources.inbox import Delivery, Inbox, ticks
 from myolake.sources.inputs import read_table
-from myolake.sources.replay import stream_table
 from myolake.sources.warehouse import Warehouse
 from myolake.streaming.customers import (
     append_versions,
     capture_changes,
     maintain_dimension,
-    seed_dimension,
+    merge_into_dimension,
 )
 from myolake.streaming.runner import StreamRunner
 from myolake.streaming.signals import append_enriched
 
 
 def capture_changes_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Route captured changes to one topic per table, as flat rows with a delete marker."""
     warehouse = Warehouse(spark, output_dir)
     folder = warehouse.path("topics")
-    stream = stream_table(spark, data_dir, "change_envelopes", warehouse.inbox("capture"))
     runner = StreamRunner(warehouse.checkpoint("capture"))
-    capture_changes(stream, folder, runner).awaitTermination()
+    for envelopes in warehouse.inbox("capture", data_dir, "change_envelopes").deliveries(every):
+        capture_changes(envelopes.stream(), folder, runner).awaitTermination()
     routed = spark.read.schema(ROUTED_CHANGE).parquet(folder).select(*ROUTED_CHANGE.names)
     return routed.where(F.col("topic") != dead_letter_topic())
 
 
 def consume_customer_messages(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Decode the customer topic into a log of typed versions, quarantining unusable lines."""
     warehouse = Warehouse(spark, output_dir)
     versions = warehouse.table(tables.CONSUMED_VERSIONS)
     quarantine = warehouse.table(tables.UNCONSUMED_LINES)
-    stream = stream_table(spark, data_dir, "customer_messages", warehouse.inbox("consume"))
-    changes = versions_from_messages(stream)
     runner = StreamRunner(warehouse.checkpoint("consume"))
-    append_versions(changes, versions, quarantine, runner).awaitTermination()
+    for messages in warehouse.inbox("consume", data_dir, "customer_messages").deliveries(every):
+        changes = versions_from_messages(messages.stream())
+        append_versions(changes, versions, quarantine, runner).awaitTermination()
     return versions.read()
 
 
 def maintain_customer_dim(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Merge the customer topic into the dimension. Deleted ids stay, with `is_deleted` 1."""
     warehouse = Warehouse(spark, output_dir)
-    stream = stream_table(spark, data_dir, "customer_messages", warehouse.inbox("messages"))
-    changes = versions_from_messages(stream)
-    return _merge_into_dimension(changes, data_dir, warehouse, "messages")
+    inbox = warehouse.inbox("messages", data_dir, "customer_messages")
+    return _follow_changes(inbox, versions_from_messages, data_dir, warehouse, every)
 
 
 def envelopes_to_dimension_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Merge captured envelopes straight into the dimension, and return the live customers."""
     warehouse = Warehouse(spark, output_dir)
-    stream = stream_table(spark, data_dir, "change_envelopes", warehouse.inbox("envelopes"))
-    changes = versions_from_envelopes(stream)
-    return without_deletes(_merge_into_dimension(changes, data_dir, warehouse, "envelopes"))
+    inbox = warehouse.inbox("envelopes", data_dir, "change_envelopes")
+    dimension = _follow_changes(inbox, versions_from_envelopes, data_dir, warehouse, every)
+    return without_deletes(dimension)
 
 
 def enrich_signals_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Attach the customer's current attributes to each signal as it arrives."""
     warehouse = Warehouse(spark, output_dir)
     dimension = warehouse.table(tables.CUSTOMER_DIMENSION)
     enriched = warehouse.table(tables.ENRICHED_SIGNALS)
-    seed_dimension(read_table(spark, data_dir, "customer_versions"), dimension)
-    stream = stream_table(spark, data_dir, "emg_signals", warehouse.inbox("enrich"), SIGNAL.names)
+    inbox = warehouse.inbox("enrich", data_dir, "emg_signals", SIGNAL.names)
     runner = StreamRunner(warehouse.checkpoint("enrich"))
-    append_enriched(stream, dimension, enriched, runner).awaitTermination()
+    for signals in _after_logged_versions(inbox, data_dir, warehouse, every):
+        append_enriched(signals.stream(), dimension, enriched, runner).awaitTermination()
     return enriched.read()
 
 
@@ -92,12 +114,29 @@ def customer_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_totals(current_orders(read_table(spark, data_dir, "change_envelopes")))
 
 
-def _merge_into_dimension(
-    changes: DataFrame, data_dir: str, warehouse: Warehouse, stream_name: str
+def _follow_changes(
+    inbox: Inbox,
+    decode: Callable[[DataFrame], DataFrame],
+    data_dir: str,
+    warehouse: Warehouse,
+    every: timedelta | None,
 ) -> DataFrame:
     dimension = warehouse.table(tables.CUSTOMER_DIMENSION)
     quarantine = warehouse.table(tables.QUARANTINED_CHANGES)
-    seed_dimension(read_table(warehouse.spark, data_dir, "customer_versions"), dimension)
-    runner = StreamRunner(warehouse.checkpoint(stream_name))
-    maintain_dimension(changes, dimension, quarantine, runner).awaitTermination()
+    for changes in _after_logged_versions(inbox, data_dir, warehouse, every):
+        runner = StreamRunner(warehouse.checkpoint(changes.reader))
+        query = maintain_dimension(decode(changes.stream()), dimension, quarantine, runner)
+        query.awaitTermination()
     return dimension.read().select(*CUSTOMER_VERSION.names)
+
+
+def _after_logged_versions(
+    inbox: Inbox, data_dir: str, warehouse: Warehouse, every: timedelta | None
+) -> Iterator[Delivery]:
+    """The deliveries of `inbox`. Before each look, the version log's new files are merged in."""
+    dimension = warehouse.table(tables.CUSTOMER_DIMENSION)
+    log = warehouse.inbox("version_log", data_dir, "customer_versions", repeats_harmless=True)
+    for _ in ticks(every):
+        for versions in log.deliveries():
+            merge_into_dimension(versions.rows(), dimension, versions.progress)
+        yield from inbox.deliveries()

@@ -1,12 +1,16 @@
 """Customers over time, duplicates among them, and their erasure."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from myolake import tables
-from myolake.batch.erasure import Cleaning, erase_customers
+from myolake.batch.erasure import Cleaning, deleted_customers, erase_customers
+from myolake.batch.upkeep import current_objects, has_working_bucket, working_bucket
 from myolake.operators.dimension import current_versions, signals_as_of, validity_periods
 from myolake.operators.duplicates import contact_groups, probable_duplicates
+from myolake.plans import DEFAULT_AS_OF
 from myolake.sources.inputs import read_table
 from myolake.sources.warehouse import Warehouse
 
@@ -51,18 +55,33 @@ def match_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return probable_duplicates(read_table(spark, data_dir, "crm_customers"))
 
 
+def match_clinic_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the records that repeat a person once clinic registrations are merged into the CRM."""
+    known = read_table(spark, data_dir, "crm_customers")
+    typed = read_table(spark, data_dir, "clinic_registrations")
+    return probable_duplicates(known.union(typed.join(known, "id", "anti")))
+
+
 def erase_deleted_customers(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    bucket_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Copy signals, daily rows and reports without deleted customers, and return a receipt."""
-    warehouse = Warehouse(spark, output_dir)
-
-    def cleaning(source: str, target: tables.TableSpec) -> Cleaning:
-        return Cleaning(read_table(spark, data_dir, source), warehouse.table(target))
+    """Copy signals, daily rows and reports without deleted customers, and return a receipt.
 
-    return erase_customers(
-        read_table(spark, data_dir, "customer_versions"),
-        signals=cleaning("emg_signals", tables.RETAINED_SIGNALS),
-        daily=cleaning("daily_reports", tables.RETAINED_DAYS),
-        objects=cleaning("stored_reports", tables.RETAINED_OBJECTS),
+    If report jobs have worked in the same output folder, their bucket loses these reports too.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    table, versions = warehouse.table, read_table(spark, data_dir, "customer_versions")
+    receipt = erase_customers(
+        versions,
+        Cleaning(read_table(spark, data_dir, "emg_signals"), table(tables.RETAINED_SIGNALS)),
+        Cleaning(read_table(spark, data_dir, "daily_reports"), table(tables.RETAINED_DAYS)),
+        Cleaning(current_objects(spark, data_dir, output_dir), table(tables.RETAINED_OBJECTS)),
     )
+    if bucket_dir or has_working_bucket(warehouse):
+        working_bucket(warehouse, data_dir, bucket_dir).erase(deleted_customers(versions), as_of)
+    return receipt

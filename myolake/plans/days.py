@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from myolake import tables
-from myolake.batch.marts import refresh_days
+from myolake.batch.marts import merge_into_days
 from myolake.operators.sessions import SESSION, USER_DAY, daily_rows, sessionize
 from myolake.plans import DEFAULT_AS_OF
 from myolake.session import materialize
 from myolake.sources.inputs import read_table
-from myolake.sources.replay import stream_table
 from myolake.sources.warehouse import Warehouse
 from myolake.streaming.runner import StreamRunner
 from myolake.streaming.usage import maintain_days, maintain_sessions
 
 _SESSION_INPUTS = ("user_id", "signal_time", "signal_duration")
+_DAY_INPUTS = (*_SESSION_INPUTS, "muscle_group")
 _DAY_FIGURES = (*USER_DAY, "total_signals", "avg_duration", "muscle_groups", "session_count")
 
 
@@ -49,43 +49,52 @@ def merge_late_signals_daily(
 ) -> DataFrame:
     """Merge the last week's loads into the daily table, redoing only the user-days they touch.
 
-    The table is first brought up to the start of that week, which reads nothing if the job ran
-    then. `merge_action` tells whether the week's loads `kept`, `inserted` or `updated` a row.
+    Only signals that the table lacks are read, those loaded before that week first. `merge_action`
+    tells whether the week's loads `kept`, `inserted` or `updated` a row.
     """
-    days = Warehouse(spark, output_dir).table(tables.MERGED_DAYS)
-    signals = read_table(spark, data_dir, "emg_signals")
-    week_ago = as_of - timedelta(days=7)
-    days.create()
-    refresh_days(signals.where(F.col("loaded_at") < week_ago), days, week_ago)
-    refresh_days(signals, days, as_of)
+    warehouse, week_ago = Warehouse(spark, output_dir), as_of - timedelta(days=7)
+    days = warehouse.table(tables.MERGED_DAYS)
+    columns = (*_DAY_INPUTS, "loaded_at")
+    inbox = warehouse.inbox("late_signals", data_dir, "emg_signals", columns, cut=week_ago)
+    for delivery in inbox.deliveries():
+        for signals, progress in delivery.around_cut("loaded_at"):
+            merge_into_days(signals, days, as_of, progress)
     action = (
-        F.when(F.col("created_at") < as_of, "kept")
-        .when(F.col("revision") == 1, "inserted")
+        F.when(F.col("last_loaded_at") < week_ago, "kept")
+        .when(F.col("first_loaded_at") >= week_ago, "inserted")
         .otherwise("updated")
     )
     return days.read().select(*_DAY_FIGURES, action.alias("merge_action"))
 
 
 def usage_sessions_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Keep the session table current as signals arrive, merging sessions that late ones bridge."""
     warehouse = Warehouse(spark, output_dir)
     sessions = warehouse.table(tables.LIVE_SESSIONS)
-    inbox = warehouse.inbox("sessions")
-    stream = stream_table(spark, data_dir, "emg_signals", inbox, _SESSION_INPUTS)
+    inbox = warehouse.inbox("sessions", data_dir, "emg_signals", _SESSION_INPUTS)
     runner = StreamRunner(warehouse.checkpoint("sessions"))
-    maintain_sessions(stream, sessions, runner).awaitTermination()
+    for signals in inbox.deliveries(every):
+        maintain_sessions(signals.stream(), sessions, runner).awaitTermination()
     return sessions.read().select("user_id", *SESSION.names)
 
 
 def daily_rollup_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Keep the per-user daily figures current as signals arrive, however late they are."""
     warehouse = Warehouse(spark, output_dir)
     days = warehouse.table(tables.LIVE_DAYS)
-    columns = (*_SESSION_INPUTS, "muscle_group")
-    stream = stream_table(spark, data_dir, "emg_signals", warehouse.inbox("days"), columns)
-    maintain_days(stream, days, StreamRunner(warehouse.checkpoint("days"))).awaitTermination()
+    runner = StreamRunner(warehouse.checkpoint("days"))
+    for signals in warehouse.inbox("days", data_dir, "emg_signals", _DAY_INPUTS).deliveries(every):
+        maintain_days(signals.stream(), days, runner).awaitTermination()
     return days.read().select(*_DAY_FIGURES)

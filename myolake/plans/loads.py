@@ -1,5 +1,7 @@
 """Getting data in and out: CSV loads, ingestion, clustering and hand-offs."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,13 @@ from myolake.operators.csv_rows import (
 )
 from myolake.operators.mart import as_users
 from myolake.schemas import CUSTOMER, SIGNAL
-from myolake.sources.csv_files import read_customer_records, read_handoff, write_handoff
+from myolake.sources.csv_files import (
+    named_within,
+    read_customer_records,
+    read_handoff,
+    write_handoff,
+)
 from myolake.sources.inputs import read_table
-from myolake.sources.replay import stream_table
 from myolake.sources.warehouse import Warehouse
 from myolake.streaming.runner import StreamRunner
 from myolake.streaming.signals import append_distinct, ingest_lines
@@ -38,10 +44,11 @@ def customer_csv_violations(
 ) -> DataFrame:
     """List every rule that a CRM export record breaks, so that refused files can be mended.
 
-    Given a `folder`, it checks the CSV files there instead of the table of waiting records.
+    Given a `folder`, it checks the CSV files there instead of the table of waiting records, and
+    names them by their paths within it.
     """
     if folder:
-        records = read_customer_records(spark, folder)
+        records = named_within(read_customer_records(spark, folder), folder)
     else:
         records = read_table(spark, data_dir, "customer_csv_records")
     checked = check_customer_records(records)
@@ -76,28 +83,37 @@ def coerce_telemetry_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_signal_files_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Ingest telemetry files as they arrive, quarantining bad lines; give a receipt per file."""
     warehouse = Warehouse(spark, output_dir)
     signals = warehouse.table(tables.INGESTED_SIGNALS)
     quarantine = warehouse.table(tables.QUARANTINED_LINES)
-    columns = ("file_name", "raw_line")
-    lines = stream_table(spark, data_dir, "signal_csv_lines", warehouse.inbox("ingest"), columns)
+    inbox = warehouse.inbox("ingest", data_dir, "signal_csv_lines", ("file_name", "raw_line"))
     runner = StreamRunner(warehouse.checkpoint("ingest"))
-    ingest_lines(lines, signals, quarantine, runner).awaitTermination()
+    for lines in inbox.deliveries(every):
+        ingest_lines(lines.stream(), signals, quarantine, runner).awaitTermination()
     return ingest_receipts(signals.read(), quarantine.read())
 
 
 def dedupe_signals_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Remove re-sent signals from the telemetry stream, so that retries do not inflate counts."""
     warehouse = Warehouse(spark, output_dir)
     distinct = warehouse.table(tables.DISTINCT_SIGNALS)
-    stream = stream_table(spark, data_dir, "emg_signals", warehouse.inbox("dedupe"), SIGNAL.names)
+    inbox = warehouse.inbox("dedupe", data_dir, "emg_signals", SIGNAL.names)
     runner = StreamRunner(warehouse.checkpoint("dedupe"))
-    append_distinct(stream, distinct, runner).awaitTermination()
+    for signals in inbox.deliveries(every):
+        append_distinct(signals.stream(), distinct, runner).awaitTermination()
     return distinct.read().select(*SIGNAL.names)
 
 

@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from myolake import tables
-from myolake.batch.marts import rebuild_mart, refresh_totals
+from myolake.batch.marts import merge_into_totals, rebuild_mart
 from myolake.operators.dimension import live_customers
 from myolake.operators.mart import STATISTICS, as_users, user_totals, with_statistics
 from myolake.operators.signal_totals import MEASUREMENTS
-from myolake.operators.summary import usage_by_user, user_summary
+from myolake.operators.summary import USAGE_INPUTS, usage_by_user, user_summary
 from myolake.plans import DEFAULT_AS_OF
 from myolake.plans.loads import load_customers_csv, load_telemetry_csv
 from myolake.sources.inputs import read_table
-from myolake.sources.replay import stream_table
 from myolake.sources.warehouse import Warehouse
 from myolake.streaming.runner import StreamRunner
-from myolake.streaming.usage import backfill_usage, maintain_usage
+from myolake.streaming.usage import maintain_usage, merge_into_usage
 
 
 def activity_mart_nightly(
@@ -39,18 +38,20 @@ def incremental_mart_refresh(
 ) -> DataFrame:
     """Update the mart's statistics from the last day's loads instead of from all history.
 
-    The stored totals are first brought up to the start of that day, which reads nothing if the
-    job ran the day before. `new_rows` counts each customer's signals in the last day's loads.
+    Only signals that the stored totals lack are added to them, those loaded before that day first.
+    `new_rows` counts each customer's signals in the last day's loads.
     """
-    totals = Warehouse(spark, output_dir).table(tables.MART_TOTALS)
-    signals = read_table(spark, data_dir, "emg_signals")
-    is_new = F.col("loaded_at") >= as_of - timedelta(days=1)
-    totals.create()
-    refresh_totals(signals.where(~is_new), totals)
-    refresh_totals(signals, totals)
+    warehouse, day_ago = Warehouse(spark, output_dir), as_of - timedelta(days=1)
+    totals = warehouse.table(tables.MART_TOTALS)
+    columns = ("user_id", *MEASUREMENTS, "loaded_at")
+    inbox = warehouse.inbox("mart", data_dir, "emg_signals", columns, cut=day_ago)
+    for delivery in inbox.deliveries():
+        for signals, progress in delivery.around_cut("loaded_at"):
+            merge_into_totals(signals, totals, progress)
 
     users = as_users(read_table(spark, data_dir, "crm_customers"))
-    new_rows = user_totals(signals.where(is_new)).selectExpr("user_id", "signal_count AS new_rows")
+    last_loads = read_table(spark, data_dir, "emg_signals").where(F.col("loaded_at") >= day_ago)
+    new_rows = user_totals(last_loads).selectExpr("user_id", "signal_count AS new_rows")
     mart = with_statistics(users, totals.read()).select("user_id", *STATISTICS)
     return mart.join(new_rows, "user_id", "left").fillna({"new_rows": 0})
 
@@ -93,14 +94,17 @@ def maintain_user_summary(
     *,
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Keep the usage summary current: backfill all but the last 31 days, then stream the rest."""
     warehouse = Warehouse(spark, output_dir)
     usage = warehouse.table(tables.USER_USAGE)
-    signals = read_table(spark, data_dir, "emg_signals")
-    later = F.col("loaded_at") >= backfill_usage(signals, usage, as_of - timedelta(days=31))
-    columns = ("user_id", "muscle_group", *MEASUREMENTS)
-    stream = stream_table(spark, data_dir, "emg_signals", warehouse.inbox("usage"), columns, later)
-    maintain_usage(stream, usage, StreamRunner(warehouse.checkpoint("usage"))).awaitTermination()
+    columns, month_ago = (*USAGE_INPUTS, "loaded_at"), as_of - timedelta(days=31)
+    inbox = warehouse.inbox("usage", data_dir, "emg_signals", columns, cut=month_ago)
+    runner = StreamRunner(warehouse.checkpoint("usage"))
+    for signals in inbox.deliveries(every):
+        is_old = signals.before_cut("loaded_at")
+        merge_into_usage(signals.rows().where(is_old), usage, signals.progress)
+        maintain_usage(signals.stream().where(~is_old), usage, runner).awaitTermination()
     customers = live_customers(read_table(spark, data_dir, "customer_versions"))
     return user_summary(usage.read(), customers)

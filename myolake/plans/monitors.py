@@ -1,6 +1,6 @@
 """Live monitors of the fleet."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,7 @@ from myolake import tables
 from myolake.operators.dimension import VERSION_ORDER
 from myolake.operators.signal_totals import MEASUREMENTS
 from myolake.plans import DEFAULT_AS_OF
-from myolake.sources.replay import stream_table
+from myolake.sources.inbox import in_step
 from myolake.sources.warehouse import Warehouse
 from myolake.streaming.monitors import (
     hourly_activity,
@@ -21,35 +21,40 @@ from myolake.streaming.runner import StreamRunner
 
 
 def hourly_activity_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Keep signals, users and signal levels per hour and prosthesis type as signals arrive."""
     warehouse = Warehouse(spark, output_dir)
-    hourly = warehouse.table(tables.HOURLY_TOTALS)
+    hourly, users = warehouse.table(tables.HOURLY_TOTALS), warehouse.table(tables.HOURLY_USERS)
     columns = ("user_id", "prosthesis_type", *MEASUREMENTS)
-    maintain_hourly(
-        stream_table(spark, data_dir, "emg_signals", warehouse.inbox("hourly"), columns),
-        hourly,
-        warehouse.table(tables.HOURLY_USERS),
-        StreamRunner(warehouse.checkpoint("hourly")),
-    ).awaitTermination()
+    runner = StreamRunner(warehouse.checkpoint("hourly"))
+    for signals in warehouse.inbox("hourly", data_dir, "emg_signals", columns).deliveries(every):
+        maintain_hourly(signals.stream(), hourly, users, runner).awaitTermination()
     return hourly_activity(hourly.read())
 
 
 def country_usage_two_streams(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Keep the usage of each country right while signals and customer changes both arrive."""
     warehouse = Warehouse(spark, output_dir)
+    customers = warehouse.table(tables.CUSTOMER_USAGE)
     countries = warehouse.table(tables.COUNTRY_USAGE)
     usage, moves = ("user_id", "signal_duration"), ("id", *VERSION_ORDER, "is_deleted", "country")
-    maintain_countries(
-        stream_table(spark, data_dir, "emg_signals", warehouse.inbox("country_signals"), usage),
-        stream_table(spark, data_dir, "customer_versions", warehouse.inbox("country_moves"), moves),
-        warehouse.table(tables.CUSTOMER_USAGE),
-        countries,
-        StreamRunner(warehouse.checkpoint("countries")),
-    ).awaitTermination()
+    signals = warehouse.inbox("country_signals", data_dir, "emg_signals", usage)
+    versions = warehouse.inbox("country_moves", data_dir, "customer_versions", moves)
+    runner = StreamRunner(warehouse.checkpoint("countries"))
+    for deliveries in in_step(signals, versions, every=every):
+        streams = (delivery.stream() for delivery in deliveries)
+        maintain_countries(*streams, customers, countries, runner).awaitTermination()
     return countries.read()
 
 
@@ -59,12 +64,13 @@ def device_silence_stream(
     *,
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Raise an alert for every time that a wearer has sent no signal for over three days."""
     warehouse = Warehouse(spark, output_dir)
     silences = warehouse.table(tables.SILENCES)
-    columns = ("user_id", "signal_time")
-    stream = stream_table(spark, data_dir, "emg_signals", warehouse.inbox("silences"), columns)
+    inbox = warehouse.inbox("silences", data_dir, "emg_signals", ("user_id", "signal_time"))
     runner = StreamRunner(warehouse.checkpoint("silences"))
-    maintain_silences(stream, silences, runner).awaitTermination()
+    for signals in inbox.deliveries(every):
+        maintain_silences(signals.stream(), silences, runner).awaitTermination()
     return silence_alerts(silences.read(), as_of)

@@ -1,6 +1,6 @@
 """User reports: computing, showing and exporting them."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,6 @@ from myolake.plans import DEFAULT_AS_OF
 from myolake.plans.days import daily_rollup
 from myolake.session import materialize
 from myolake.sources.inputs import read_table
-from myolake.sources.replay import stream_table
 from myolake.sources.warehouse import Warehouse
 from myolake.streaming.runner import StreamRunner
 from myolake.streaming.usage import maintain_figures
@@ -69,14 +68,18 @@ def signals_to_reports(
 
 
 def current_reports_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Keep every user's stored report figures current as daily rows and corrections arrive."""
     warehouse = Warehouse(spark, output_dir)
     figures = warehouse.table(tables.CURRENT_REPORTS)
-    stream = stream_table(spark, data_dir, "daily_reports", warehouse.inbox("figures"))
     runner = StreamRunner(warehouse.checkpoint("figures"))
-    maintain_figures(stream, figures, runner).awaitTermination()
+    for daily in warehouse.inbox("figures", data_dir, "daily_reports").deliveries(every):
+        maintain_figures(daily.stream(), figures, runner).awaitTermination()
     return figures.read()
 
 

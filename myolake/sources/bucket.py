@@ -1,74 +1,117 @@
 """The report bucket: a folder of named JSON files that links point to, and its manifest."""
 
 import logging
+from datetime import datetime
 from functools import partial
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from myolake.schemas import TEXT, schema
-from myolake.session import materialize
-from myolake.sources import object_files
+from myolake.schemas import INPUT_TABLES, LONG, TEXT, schema
+from myolake.session import materialize, shuffle_width
 from myolake.sources.filesystem import Folder
-from myolake.sources.object_files import FAILED, write_objects
+from myolake.sources.object_files import EXISTS, FAILED, write_objects
 from myolake.sources.table import KeyedTable
 
 log = logging.getLogger(__name__)
 
-# Executors then need no installed copy of this library.
-cloudpickle.register_pickle_by_value(object_files)
+# The `last_action` of an object that someone else stored, and of one that is gone.
+KEPT, ERASED = "kept", "erased"
+
+_OBJECT = INPUT_TABLES["stored_reports"]
+_OUTCOME = schema(_OBJECT, file_time=LONG, outcome=TEXT, error=TEXT)
 
 
 class ReportBucket:
     """Writes objects as files on the executors, and keeps a manifest table of all objects.
 
-    The manifest holds each object's key, time and body. Jobs read it instead of the files, because
-    listing and fetching a small file for every user would be their slowest step by far. A file is
-    always written before the manifest names it.
+    The manifest holds each object's key, time and body, and what was last done to it. Jobs read it
+    instead of the files, because fetching a small file for every user would be their slowest step
+    by far. A file is always written before the manifest names it. The keys in `withheld` are about
+    to be erased, and get no new file.
     """
 
-    def __init__(self, folder: str, manifest: KeyedTable):
+    def __init__(self, folder: str, manifest: KeyedTable, withheld: DataFrame | None = None):
         self.folder = folder
         self.manifest = manifest
-
-    def seed(self, objects: DataFrame) -> None:
-        """Start the manifest as a copy of the objects stored so far, unless it exists."""
-        if not self.manifest.exists():
-            self.manifest.replace(objects)
+        self._withheld = withheld
 
     def objects(self) -> DataFrame:
         """The `object_key`, `stored_at` and `body` of every object."""
-        return self.manifest.read()
+        return self.manifest.read().where(F.col("last_action") != ERASED).select(_OBJECT.names)
 
-    def put(self, objects: DataFrame, replace: bool = False) -> DataFrame:
+    def take_in(self, objects: DataFrame) -> None:
+        """Enter those of the `objects` stored by others that are new, or newer than their entry."""
+        entries = objects.withColumns({"last_action": F.lit(KEPT), "file_time": F.lit(None)})
+        if not self.manifest.exists():
+            self.manifest.upsert(entries)
+            return
+        held = self.manifest.read().select("object_key", F.struct("*").alias("held"))
+        newer = entries.join(held, "object_key", "left").where(
+            "held IS NULL OR stored_at > held.stored_at"
+            f" OR stored_at = held.stored_at AND held.last_action = '{KEPT}' AND body != held.body"
+        )
+        self._enter(materialize(newer.drop("held")))
+
+    def take_in_files(self, unless: Column) -> None:
+        """Enter the files that others added or replaced, `unless` their `body` says otherwise.
+
+        The folder is listed, but only files with an unknown time are fetched.
+        """
+        spark = self.manifest.spark
+        if not Folder(spark, self.folder).has("."):
+            return
+        listed = scan_bucket(spark, self.folder).withColumn("file_time", F.unix_millis("stored_at"))
+        changed = listed.join(self.manifest.read(), ["object_key", "file_time"], "anti")
+        fetched = self._write(changed.withColumn("body", F.lit("")), F.lit(False), F.lit(False))
+        foreign = fetched.where((F.col("outcome") == EXISTS) & ~unless.eqNullSafe(True))
+        self._enter(foreign.withColumn("last_action", F.lit(KEPT)))
+
+    def put(self, objects: DataFrame, action: str, replace: bool = False) -> DataFrame:
         """Store `objects` now; return each with its `outcome` and its `body` as read back.
 
         The outcome is `written`, `exists` or `failed`. With `replace`, objects that the manifest
         names are replaced. A file that it does not name was left by a stopped run, and is kept.
         """
-        if replace:
-            known = self.objects().select("object_key", F.lit(True).alias("may_replace"))
-            outcomes = self._write(objects.join(known, "object_key", "left"))
-        else:
-            outcomes = self._write(objects.withColumn("may_replace", F.lit(False)))
+        objects = _flagged(objects, self.objects() if replace else None, "known")
+        objects = _flagged(objects, self._withheld, "withheld")
+        outcomes = self._write(objects, ~F.col("withheld"), F.col("known"))
         stored, failed, error = outcomes.agg(
             F.count("body"), F.count("error"), F.min("error")
         ).first()
         if failed:
             log.warning("%d objects could not be written to %s: %s", failed, self.folder, error)
         if stored:
-            self.manifest.upsert(outcomes.where(F.col("outcome") != FAILED))
+            entries = outcomes.where(F.col("outcome") != FAILED)
+            last_action = F.when(F.col("outcome") == EXISTS, KEPT).otherwise(action)
+            self.manifest.upsert(entries.withColumn("last_action", last_action))
         return outcomes
 
-    def _write(self, objects: DataFrame) -> DataFrame:
+    def erase(self, keys: DataFrame, as_of: datetime) -> None:
+        """Take the objects with these keys out of the manifest, and empty their files.
+
+        An empty file counts as no object, and is left for the store's own expiry rule to remove.
+        """
+        due = self.objects().join(keys, "object_key", "semi")
+        blanks = {"body": F.lit(""), "stored_at": F.greatest("stored_at", F.lit(as_of))}
+        outcomes = self._write(due.withColumns(blanks), F.lit(False), F.lit(True))
+        marks = {"body": F.lit(None), "last_action": F.lit(ERASED)}
+        self._enter(outcomes.where(F.col("outcome") != FAILED).withColumns(marks))
+        if failure := outcomes.where(F.col("outcome") == FAILED).first():
+            raise OSError(f"{failure.object_key} could not be erased: {failure.error}")
+
+    def _enter(self, entries: DataFrame) -> None:
+        if not entries.isEmpty():
+            self.manifest.upsert(entries)
+
+    def _write(self, objects: DataFrame, may_create: Column, may_replace: Column) -> DataFrame:
         spark = self.manifest.spark
         writer = partial(write_objects, uri=Folder(spark, self.folder).uri())
-        rows = objects.select(*self.manifest.spec.schema.names, "may_replace")
-        # Every core gets a share: the cost lies in the number of files, not in their bytes.
-        spread = rows.repartition(spark.sparkContext.defaultParallelism, "object_key")
-        answer = schema(self.manifest.spec.schema, outcome=TEXT, error=TEXT)
-        return materialize(spread.mapInArrow(writer, answer))
+        rights = (may_create.alias("may_create"), may_replace.alias("may_replace"))
+        rows = objects.select(*_OBJECT.names, *rights)
+        # Every task gets a share: the cost lies in the number of files, not in their bytes.
+        spread = rows.repartition(shuffle_width(spark), "object_key")
+        return materialize(spread.mapInArrow(writer, _OUTCOME))
 
 
 def scan_bucket(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +122,11 @@ def scan_bucket(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").alias("stored_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
+
+
+def _flagged(objects: DataFrame, keys: DataFrame | None, name: str) -> DataFrame:
+    """Add `name`: whether the object's key is among `keys`."""
+    if keys is None:
+        return objects.withColumn(name, F.lit(False))
+    flags = keys.select("object_key", F.lit(True).alias(name))
+    return objects.join(flags, "object_key", "left").fillna({name: False})

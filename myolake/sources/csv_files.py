@@ -1,12 +1,10 @@
 """CSV files: landed telemetry and CRM exports as raw rows, and hand-offs between jobs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from myolake.operators.ordering import with_running_sum
-from myolake.operators.skew import lookup_join
-from myolake.schemas import CUSTOMER_TEXT_LIMITS
+from myolake.operators.ordering import with_running
 from myolake.session import materialize
 from myolake.sources.filesystem import Folder
 
@@ -21,12 +19,13 @@ _HANDOFF_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A valid customer record has no more line feeds than its text columns have room for.
-_MOST_LINES = 1 + sum(CUSTOMER_TEXT_LIMITS.values())
+# The inside of a quoted field, and a line that ends within one. Only a field's start can open it.
+_QUOTED = r'(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z'
 
 
 def read_signal_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` and `raw_line` of every line in a folder. Large files are split."""
+    """Each `raw_line` in a folder, and as `file_name` its full path. Large files are split."""
     return _named_lines(spark.read.text(folder))
 
 
@@ -38,33 +37,27 @@ def stream_signal_lines(spark: SparkSession, folder: str, files_per_batch: int =
 def read_customer_records(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name`, `record_no` and `raw_record` of every record in a folder of CRM exports.
 
-    Quoted fields may hold line feeds, yet large files are split: a line opens a record if an even
-    number of quotes precede it in its file. After a stray quote, the rest of a file may look like
-    one record. Those lines are not joined, and share the next record number.
+    Quoted fields may hold any number of line feeds, yet large files are split. A quote carries a
+    record over a line's end only if it opens a field and the next lone quote closes that field.
+    So a stray quote spoils just its own line, and the records after it keep their numbers.
     """
     lines = spark.read.text(folder, lineSep="\n").selectExpr(
-        "_metadata.file_name AS file_name",
+        "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS position",
         "value",
-        "regexp_count(value, '\"') AS quotes",
     )
-    in_order, record = ("file_name", "block", "position"), ["file_name", "record_no"]
-    counted = with_running_sum(lines, "quotes_so_far", "quotes", *in_order)
-    marked = counted.withColumn("opens", F.expr("1 - (quotes_so_far - quotes) % 2"))
-    numbered = materialize(with_running_sum(marked, "record_no", "opens", *in_order))
-
-    runaway = F.expr(f"count(*) > {_MOST_LINES} OR sum(quotes) % 2 = 1 AS runaway")
-    runaways = numbered.groupBy(*record).agg(runaway).where("runaway")
-    apart = F.col("runaway") & (F.col("opens") == 0)
+    in_order, record = ("file_name", "block", "position"), ("file_name", "record_no")
+    numbered = with_running(_with_opens(materialize(lines)), *in_order, record_no=("sum", "opens"))
     text = F.array_join(F.sort_array(F.collect_list(F.struct(*in_order, "value")))["value"], "\n")
-    return (
-        lookup_join(numbered, runaways, record, "left")
-        .withColumn("record_no", F.col("record_no") + F.when(apart, 1).otherwise(0))
-        .groupBy(*record, F.when(apart, F.col("position")))
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("raw_record"))
-        .select(*record, "raw_record")
-    )
+    return numbered.groupBy(*record).agg(F.regexp_replace(text, r"\r\z", "").alias("raw_record"))
+
+
+def named_within(rows: DataFrame, folder: str) -> DataFrame:
+    """Shorten each `file_name` to what follows `folder`, if that is where the file lies."""
+    place = Folder(rows.sparkSession, folder).uri().partition(":")[2].strip("/")
+    prefix = rf"\A[^:]*:/*\Q{place}\E/"
+    return rows.withColumn("file_name", F.regexp_replace("file_name", prefix, ""))
 
 
 def write_handoff(rows: DataFrame, folder: str) -> None:
@@ -84,4 +77,34 @@ def read_handoff(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_name AS file_name", "value AS raw_line")
+    return text.selectExpr("_metadata.file_path AS file_name", "value AS raw_line")
+
+
+def _with_opens(lines: DataFrame) -> DataFrame:
+    """Add `opens`: 1 on the first line of each record, else 0.
+
+    A line starts inside or outside a quoted field. It either keeps that state, flips it, or ends
+    in one state whichever it started in. So the state after a line follows from the last line of
+    the third kind and the number of flips since.
+    """
+    value, place = F.col("value"), ("block", "position")
+    has_lone_quote = ~value.rlike(rf"\A{_QUOTED}\z")
+    closes = value.rlike(rf'\A{_QUOTED}"(?:,|\r?\z)').alias("closes")
+    backwards = lines.withColumns({"back_block": -F.col("block"), "back": -F.col("position")})
+    quote = F.when(has_lone_quote, F.struct("back_block", "back", closes))
+    quotes, from_the_end = backwards.withColumn("quote", quote), ("file_name", "back_block", "back")
+    ahead = with_running(quotes, *from_the_end, own=False, next=("max", "quote"))
+
+    def ends_inside(start: str) -> Column:
+        return F.concat(F.lit(start), value).rlike(_ENDS_IN_QUOTES) & F.expr("next.closes <=> true")
+
+    ends = (ends_inside("").alias("from_outside"), ends_inside('"').alias("from_inside"))
+    flip = F.expr("int(from_outside AND NOT from_inside) AS flip")
+    moves = materialize(ahead.select(*lines.columns, *ends, flip))
+    counted = with_running(moves, "file_name", *place, own=False, flips=("sum", "flip"))
+    base = F.expr("int(from_outside) + flips AS base")
+    reset = F.when(F.col("from_outside") == F.col("from_inside"), F.struct(*place, base))
+    resets = materialize(counted.withColumn("reset", reset))
+    states = with_running(resets, "file_name", *place, own=False, last=("max", "reset"))
+    opens = "1 - (flips + coalesce(last.base, 0)) % 2 AS opens"
+    return materialize(states.selectExpr(*lines.columns, opens))

@@ -1,10 +1,13 @@
 """Small files and listings on any file system that Spark is configured for."""
 
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from myolake.session import changed_setting
 
 
 class Extent(NamedTuple):
@@ -14,9 +17,26 @@ class Extent(NamedTuple):
     size: int
 
 
+def literally(name: str) -> str:
+    """A glob pattern that fits exactly this name."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", name)
+
+
 def any_of(names: Sequence[str]) -> str:
-    """A glob pattern that fits exactly these names."""
-    return f"{{{','.join(names) or '_nothing'}}}"
+    """A glob pattern that fits these names. Hadoop mangles escapes in it, so it uses wildcards."""
+    choices = (re.sub(r"[\\{}\[\]*,]", "?", name) for name in names)
+    return f"{{{','.join(choices) or '_nothing'}}}"
+
+
+def write_parquet(
+    rows: DataFrame, path: str, divided_by: str | None = None, row_group_bytes: int = 128 * 2**20
+) -> None:
+    """Write a new folder, with a subfolder for each value of `divided_by`."""
+    writer = rows.write.option("parquet.block.size", row_group_bytes)
+    # Spark's default form of times is slower to write, and no reader can skip rows by it.
+    time_form = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    with changed_setting(rows.sparkSession, *time_form):
+        writer.parquet(path, partitionBy=divided_by)
 
 
 class Folder:
@@ -49,12 +69,22 @@ class Folder:
         found = self._matching(pattern)
         return found[-1].getPath().getName() if found else None
 
-    def extent(self, name: str) -> Extent:
-        """What is stored in and below an entry, apart from its success marker."""
-        summary = self._fs.getContentSummary(self._entry(name))
-        return Extent(summary.getFileCount() - self.has(f"{name}/_SUCCESS"), summary.getLength())
+    def is_file(self, name: str) -> bool:
+        """Whether an entry is a file and not a folder."""
+        return self._fs.getFileStatus(self._entry(name)).isFile()
+
+    def size(self, name: str) -> int:
+        """The bytes in and below an entry."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
+    def extent(self, *names: str) -> Extent:
+        """What is stored in and below some entries, apart from their success markers."""
+        summaries = [self._fs.getContentSummary(self._entry(name)) for name in names]
+        markers = sum(self.has(f"{name}/_SUCCESS") for name in names)
+        files = sum(summary.getFileCount() for summary in summaries)
+        return Extent(files - markers, sum(summary.getLength() for summary in summaries))
 
-    def date_in_order(self, pattern: str) -> Extent:
+    def date_in_order(self, pattern: str) -> None:
         """Date the files that fit a glob pattern by name, so that a stream takes them in order.
 
         Object stores ignore this and keep the order of writing.
@@ -63,7 +93,6 @@ class Folder:
         earliest = min((file.getModificationTime() for file in files), default=0)
         for millisecond, file in enumerate(files, earliest):
             self._fs.setTimes(file.getPath(), millisecond, -1)
-        return Extent(len(files), sum(file.getLen() for file in files))
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""

@@ -4,21 +4,12 @@ A table is either a Parquet file or folder `<name>.parquet` that someone else su
 stored table `<name>` that one of the feeds fills.
 """
 
-import logging
-from collections.abc import Iterable
-
-import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from myolake.schemas import BOOLEAN, INPUT_TABLES, LONG, TEXT, schema
-from myolake.sources.filesystem import Extent, Folder, any_of
-from myolake.sources.table import committed_folders
-
-log = logging.getLogger(__name__)
+from myolake.schemas import INPUT_TABLES
+from myolake.sources.filesystem import Extent, Folder
+from myolake.sources.table import discover_table
 
 _RAW_TEXT_TABLES = (
     "signal_csv_lines",
@@ -33,23 +24,20 @@ _RAW_TEXT_TABLES = (
 _ROW_GROUP_BYTES = 16 * 2**20
 _TEXT_BYTES_WORTH_A_TASK = 128 * 2**10
 
-_ROW_COUNT = schema(table_name=TEXT, ok=BOOLEAN, row_count=LONG, error_text=TEXT)
-
 
 class InputTable:
     """The files that make up an input table at this moment."""
 
     def __init__(self, spark: SparkSession, data_dir: str, name: str):
-        committed = committed_folders(spark, f"{data_dir}/{name}")
-        self.is_fed = committed is not None
-        self._root = f"{data_dir}/{name}" if self.is_fed else data_dir
-        self._entries = committed if self.is_fed else [f"{name}.parquet"]
-        self._spark = spark
+        self.fed = discover_table(spark, f"{data_dir}/{name}")
+        self._spark, self._data_dir, self._supplied = spark, data_dir, f"{name}.parquet"
 
     def read(self, columns: StructType) -> DataFrame:
         """The rows, under a declared schema."""
-        paths = (f"{self._root}/{entry}" for entry in self._entries)
-        return self._spark.read.schema(columns).parquet(*paths)
+        if self.fed:
+            return self.fed.read().select(columns.names)
+        rows = self._spark.read.schema(columns).parquet(f"{self._data_dir}/{self._supplied}")
+        return rows.select(columns.names)
 
     def read_spread(self, columns: StructType) -> DataFrame:
         """Like `read`, for rows that are costly to work on.
@@ -60,14 +48,19 @@ class InputTable:
         tasks = min(self._spark.sparkContext.defaultParallelism, size // _TEXT_BYTES_WORTH_A_TASK)
         return rows.repartition(tasks) if 2 * max(files, size // _ROW_GROUP_BYTES) < tasks else rows
 
-    def pattern(self) -> str:
-        """One path that stands for all of the files, as a stream needs it."""
-        return f"{self._root}/{any_of(self._entries) if self.is_fed else self._entries[0]}"
-
     def extent(self) -> Extent:
         """The number of the files and their size."""
-        parts = list(map(Folder(self._spark, self._root).extent, self._entries))
-        return Extent(sum(part.files for part in parts), sum(part.size for part in parts))
+        if self.fed:
+            return Folder(self._spark, self.fed.path).extent(*self.fed.folders())
+        return Folder(self._spark, self._data_dir).extent(self._supplied)
+
+    def supplied_files(self) -> dict[str, str]:
+        """The time and size of each file, by its path within the input folder, oldest first."""
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load(f"{self._data_dir}/{self._supplied}")
+        files = listing.selectExpr("unix_millis(modificationTime)", "path", "length").collect()
+        root = Folder(self._spark, self._data_dir).absolute().rstrip("/") + "/"
+        return {path.removeprefix(root): f"{time} {size}" for time, path, size in sorted(files)}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,32 +68,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     table = InputTable(spark, data_dir, name)
     read = table.read_spread if name in _RAW_TEXT_TABLES else table.read
     return read(INPUT_TABLES[name])
-
-
-def list_tables(spark: SparkSession, data_dir: str) -> list[str]:
-    """The names of the tables in `data_dir`."""
-    return [
-        name.removesuffix(".parquet")
-        for name in Folder(spark, data_dir).names("*")
-        if name.endswith(".parquet") or committed_folders(spark, f"{data_dir}/{name}") is not None
-    ]
-
-
-def count_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataFrame:
-    """One row for each name with the table's row count, or with the reason why there is none."""
-    present = list_tables(spark, data_dir)
-    log.info("Tables in %s: %s", data_dir, ", ".join(present))
-
-    def outcome(name: str) -> dict:
-        if name not in present:
-            return {"ok": False, "error_text": f"No such table. Found: {', '.join(present)}."}
-        try:
-            rows = InputTable(spark, data_dir, name).read(schema())
-            return {"ok": True, "row_count": rows.count()}
-        except (PySparkException, Py4JJavaError) as error:
-            log.warning("Cannot count %s", name, exc_info=True)
-            cause = str(getattr(error, "java_exception", error)).partition("\n")[0]
-            return {"ok": False, "error_text": f"Cannot be read: {cause}"}
-
-    counts = [{"table_name": name, **outcome(name)} for name in dict.fromkeys(names)]
-    return spark.createDataFrame(pa.Table.from_pylist(counts, to_arrow_schema(_ROW_COUNT)))

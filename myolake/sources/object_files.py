@@ -1,7 +1,4 @@
-"""Writing single named files inside Spark tasks, which Spark's own writers cannot do.
-
-This module is sent along with the tasks, so it must import nothing from the library.
-"""
+"""Writing single named files inside Spark tasks, which Spark's own writers cannot do."""
 
 import re
 import uuid
@@ -9,7 +6,6 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -19,38 +15,46 @@ WRITTEN, EXISTS, FAILED = "written", "exists", "failed"
 # Requests that each task keeps in flight, since object stores answer slowly.
 _REQUESTS_PER_TASK = 8
 
+_ORDER = ("object_key", "body", "may_create", "may_replace")
+_ANSWER = {"body": "string", "file_time": "int64", "outcome": "string", "error": "string"}
+
 
 def write_objects(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    """Store each `body` under its `object_key`, replacing a file only if `may_replace` is set.
+    """Store each `body` under its `object_key`, as far as `may_create` and `may_replace` allow.
 
-    Each row comes back with the `body` that its file now holds, an `outcome` and any `error`. A
-    file that already had this very body counts as written, so a repeated task reports the same.
+    Each row comes back with the `body` and `file_time` that its file now has, an `outcome` and any
+    `error`. A file that already had this very body counts as written, so a repeated task reports
+    the same. So does one that may not be created. An empty file counts as missing.
     """
     store, folder = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
     store.create_dir(folder)
     with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
         for batch in batches:
-            arguments = (batch[name].to_pylist() for name in ("object_key", "body", "may_replace"))
+            arguments = (batch[name].to_pylist() for name in _ORDER)
             results = list(pool.map(partial(_store_object, store, folder), *arguments))
-            answered = batch.drop_columns(["body", "may_replace"])
-            for position, name in enumerate(("body", "outcome", "error")):
-                values = pa.array([result[position] for result in results], pa.string())
+            answered = batch.drop_columns(list(_ORDER[1:]))
+            for position, (name, kind) in enumerate(_ANSWER.items()):
+                values = pa.array([result[position] for result in results], kind)
                 answered = answered.append_column(name, values)
             yield answered
 
 
 def _store_object(
-    store: FileSystem, folder: str, key: str, body: str, may_replace: bool
-) -> tuple[str | None, str, str | None]:
-    path = f"{folder}/{quote(key, safe='')}"
+    store: FileSystem, folder: str, key: str, body: str, may_create: bool, may_replace: bool
+) -> tuple[str | None, int | None, str, str | None]:
+    path = f"{folder}/{key.replace('/', '%2F')}"
     try:
-        if may_replace or not store.get_file_info(path).is_file:
+        found = store.get_file_info(path)
+        if may_replace if found.size else may_create:
             _write_whole(store, f"{folder}/.{uuid.uuid4().hex}.draft", path, body.encode())
-        with store.open_input_stream(path) as stream:
+            found = store.get_file_info(path)
+        elif not found.size:
+            return body, None, WRITTEN, None
+        with store.open_input_stream(path, compression=None) as stream:
             stored = stream.read().decode(errors="replace")
     except OSError as error:
-        return None, FAILED, str(error)
-    return stored, WRITTEN if stored == body else EXISTS, None
+        return None, None, FAILED, str(error)
+    return stored, found.mtime_ns // 1_000_000, WRITTEN if stored == body else EXISTS, None
 
 
 def _write_whole(store: FileSystem, draft: str, path: str, content: bytes) -> None:

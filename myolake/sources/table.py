@@ -1,6 +1,6 @@
 """Parquet tables whose changes appear all at once and are never applied twice.
 
-Spark writes each change to a new folder. A small commit file then names the folders that make up
+Spark writes each change to new folders. A small commit file then names the folders that make up
 the table, so a reader sees all of a change or none of it, and a failed write does no harm. The
 same file records how far each writer has come, which lets a retry skip what is already in.
 
@@ -10,7 +10,8 @@ Folders that no longer count are left for readers still using them; see `Table.s
 
 import json
 import uuid
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,16 +19,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from myolake.operators.skew import cluster_by, null_safe_join, sift
-from myolake.schemas import TEXT, schema
-from myolake.session import changed_setting, materialize
-from myolake.sources.filesystem import Folder
+from myolake.schemas import INT, TEXT, schema
+from myolake.session import materialize
+from myolake.sources.filesystem import Folder, write_parquet
 
-# A table that batches read from is compacted when it has more folders than this.
+# A day, a bucket or an undivided table is compacted when it has more folders than this.
 MAX_FOLDERS = 16
 
-# A lookup in a larger table drops the rows of other keys before it shuffles any.
+# A lookup that has to read more drops the rows of other keys before it shuffles any.
 SIFT_ABOVE_BYTES = 64 * 2**20
 
+# Rows are sorted by a hash with this many values, by which Parquet's statistics skip the others.
+_SLOTS = 1024
+
+# Spark's name for the folder of rows without a date.
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -35,19 +42,38 @@ class TableSpec:
 
     Attributes:
         order_by: Columns by which rows are spread over files and sorted within them.
-        partition_by: A column whose values each get a folder.
         key: Columns by which `KeyedTable.upsert` replaces rows.
-        date_column: A date by which reads skip days. In a keyed table it is part of the key.
-        row_group_bytes: The size of the pieces into which readers can split a file.
+        date_column: A date whose values each get a folder. In a keyed table it is part of the key.
+        found_by: Columns by whose hash batches find stored rows; by default the rest of the key.
+        buckets: The number of folders into which that hash divides a table without a date.
     """
 
     name: str
     schema: StructType
     order_by: tuple[str, ...] = ()
-    partition_by: str | None = None
     key: tuple[str, ...] = ()
     date_column: str | None = None
-    row_group_bytes: int = 128 * 2**20
+    found_by: tuple[str, ...] = ()
+    buckets: int = 8
+
+    @property
+    def hashed(self) -> tuple[str, ...]:
+        """The columns that decide a row's slot."""
+        return self.found_by or tuple(name for name in self.key if name != self.date_column)
+
+    @property
+    def divided_by(self) -> str | None:
+        """The column whose values each get a folder."""
+        return self.date_column or ("bucket" if self.hashed else None)
+
+    def helper_columns(self) -> dict[str, str]:
+        """SQL for the columns that are stored only for the sake of the layout."""
+        if not self.hashed:
+            return {}
+        typed = (f"CAST({n} AS {self.schema[n].dataType.simpleString()})" for n in self.hashed)
+        slot = f"int(pmod(xxhash64({', '.join(typed)}), {_SLOTS}))"
+        bucket = {} if self.date_column else {"bucket": f"{slot} % {self.buckets}"}
+        return {"slot": slot} | bucket
 
 
 @dataclass(frozen=True)
@@ -60,9 +86,13 @@ class Progress:
 
 @dataclass(frozen=True)
 class _Commit:
+    """`folders` are oldest first, with their bytes. `appended` is null if rows were replaced."""
+
     number: int = 0
-    folders: list[str] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
+    appended: list[str] | None = None
     positions: dict[str, int] = field(default_factory=dict)
+    spec: dict = field(default_factory=dict)
 
     def includes(self, progress: Progress | None) -> bool:
         last = self.positions.get(progress.writer) if progress else None
@@ -76,6 +106,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.spec = spec
+        self._root = Folder(spark, path)
         self._log = Folder(spark, f"{path}/_commits")
         self._last_seen = _Commit()
 
@@ -86,48 +117,69 @@ class Table:
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._commit(_Commit(), [])
+            self._commit(_Commit(), {}, appended=[])
 
     def read(self) -> DataFrame:
         """The rows as of now. Later changes do not affect the returned DataFrame."""
         return self._rows(self.folders())
 
-    def read_days(self, wanted: DataFrame) -> DataFrame:
-        """The rows of the dates that occur in `wanted`. Parquet's statistics skip other days."""
-        return self.read().where(self._on_days_of(wanted))
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with one of `wanted` in date and `found_by`, and a few others.
+
+        Other days and buckets are not read, and other slots are skipped within the files.
+        """
+        return self._near(self._head(), wanted).drop("commit")
 
     def read_after(self, commit_number: int) -> tuple[DataFrame, int]:
         """The rows that were written, or rewritten, after a commit, and the newest commit."""
         head, first = self._head(), _folder_prefix(commit_number + 1)
         return self._rows([name for name in head.folders if name > first]), head.number
 
+    def appended_after(self, commit_number: int) -> tuple[list[str], int]:
+        """The folders of the rows that are new since a commit, and the newest commit.
+
+        Compaction adds none. It is an error if rows were replaced meanwhile.
+        """
+        head, folders = self._head(), []
+        if commit_number == 0:
+            return list(head.folders), head.number
+        for name in map(_commit_file, range(commit_number + 1, head.number + 1)):
+            appended = _read_commit(self._log, name if self._log.has(name) else None).appended
+            if appended is None:
+                raise RuntimeError(f"Commit {name} of {self.path} has expired or replaced rows.")
+            folders += appended
+        return folders, head.number
+
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add `rows` without rewriting earlier ones, unless `progress` was reached before."""
         head = self._head()
         if not head.includes(progress):
-            self._add(head, self._clustered(rows, self.spec.order_by), progress)
+            written = self._write(self._arranged(rows), head)
+            self._commit(head, head.folders | written, progress, appended=list(written))
+            self.compact(above=MAX_FOLDERS)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make `rows` the whole content, unless `progress` was reached before."""
         head = self._head()
         if not head.includes(progress):
-            written = self._write(self._clustered(rows, self.spec.order_by), head)
-            self._commit(head, [written], progress)
+            self._commit(head, self._write(self._clustered(rows), head), progress)
 
-    def compact(self) -> None:
-        """Fold the newest folders into one.
+    def compact(self, above: int = 1) -> None:
+        """Fold the newest folders of each day or bucket that has more than `above` into one.
 
         An older one is rewritten only when those after it reach a quarter of its size, so the
         work of compacting follows what is added and not what the table holds.
         """
-        head = self._head()
-        sizes = self._sizes(head.folders)
-        due = [n for n, size in enumerate(sizes[:-1]) if size <= 4 * sum(sizes[n + 1 :])]
-        if due:
-            kept, folded = head.folders[: due[0]], head.folders[due[0] :]
-            order = self.spec.order_by or tuple(filter(None, [self.spec.date_column]))
-            rows = self._clustered(self._rows(folded), order)
-            self._commit(head, [*kept, self._write(rows, head)])
+        head, folded = self._head(), []
+        for names in _by_division(head.folders):
+            sizes = [head.folders[name] for name in names]
+            due = [n for n, size in enumerate(sizes[:-1]) if size <= 4 * sum(sizes[n + 1 :])]
+            if due and len(names) > above:
+                folded += names[due[0] :]
+        if folded:
+            kept = dict(sorted(head.folders.items() - {(n, head.folders[n]) for n in folded}))
+            written = self._write(self._clustered(self._rows(folded)), head)
+            self._commit(head, kept | written, appended=[])
 
     def position(self, writer: str) -> int | None:
         """The last position that `writer` committed."""
@@ -142,84 +194,113 @@ class Table:
         head = self._head()
         if head.number == 0:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        return head.folders
+        return list(head.folders)
 
     def superseded_paths(self) -> list[str]:
         """What earlier commits and failed writes have left, in the order in which to remove it."""
-        head = self._head()
-        folders = Folder(self.spark, self.path).names("commit=*")
-        settled = {name for name in folders if name < _folder_prefix(head.number + 1)}
+        head, unused = self._head(), []
+        in_use = {name.partition("/")[0] for name in head.folders}
+        for top in self._root.names("commit=*"):
+            if top in in_use:
+                unused += [name for name in self._folders_in(top) if name not in head.folders]
+            elif top < _folder_prefix(head.number + 1):
+                unused.append(top)
         commits = [name for name in self._log.names("*.json") if name < _commit_file(head.number)]
-        unused = sorted(settled - set(head.folders)) + [f"_commits/{name}" for name in commits]
-        return [f"{self.path}/{name}" for name in unused]
+        return [f"{self.path}/{name}" for name in unused + [f"_commits/{c}" for c in commits]]
 
     def _head(self) -> _Commit:
         """The newest commit. The log, which a stream makes long, is listed only if it moved."""
         number = self._last_seen.number
         if self._log.has(_commit_file(number + 1)) or not self._log.has(_commit_file(number)):
-            self._last_seen = _newest_commit(self._log)
+            self._last_seen = _read_commit(self._log, self._log.last_name("*.json"))
+        if self._last_seen.spec.get("buckets", self.spec.buckets) != self.spec.buckets:
+            raise ValueError(f"{self.path} was written with another number of buckets.")
         return self._last_seen
 
-    def _commit(self, head: _Commit, folders: list[str], progress: Progress | None = None) -> None:
+    def _commit(
+        self,
+        head: _Commit,
+        folders: dict[str, int],
+        progress: Progress | None = None,
+        appended: list[str] | None = None,
+    ) -> None:
         reached = {progress.writer: progress.position} if progress else {}
-        commit = _Commit(head.number + 1, folders, head.positions | reached)
+        spec = vars(self.spec) | {"schema": self.spec.schema.jsonValue()}
+        commit = _Commit(head.number + 1, folders, appended, head.positions | reached, spec)
         self._log.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
         self._last_seen = commit
 
-    def _add(self, head: _Commit, rows: DataFrame, progress: Progress | None) -> None:
-        self._commit(head, [*head.folders, self._write(rows, head)], progress)
-        if len(head.folders) >= MAX_FOLDERS and (self.spec.key or self.spec.date_column):
-            self.compact()
-
-    def _sizes(self, folders: list[str]) -> list[int]:
-        root = Folder(self.spark, self.path)
-        return [root.extent(folder).size for folder in folders]
-
     def _rows(self, folders: list[str]) -> DataFrame:
         return self._scan(folders).drop("commit")
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(schema(self.spec.schema, commit=TEXT))
-        if not folders:
-            return reader.parquet().where(F.lit(False))
-        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{f}" for f in folders))
+    def _scan(self, folders: list[str], where: str = "true") -> DataFrame:
+        helpers = dict.fromkeys(self.spec.helper_columns(), INT)
+        reader = self.spark.read.schema(schema(self.spec.schema, commit=TEXT, **helpers))
+        if folders:
+            reader.option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))
+        rows = rows.where(where if folders else "false")
         return rows.selectExpr(*self.spec.schema.names, "commit")
 
-    def _on_days_of(self, rows: DataFrame) -> str:
-        """A filter for the dates in `rows`. The calendar bounds how many are fetched."""
-        column = self.spec.date_column
-        days = rows.select(column).distinct().selectExpr(f"string({column}) AS day")
-        found = [row.day for row in days.collect()]
-        listed = ", ".join(f"DATE '{day}'" for day in found if day) or "NULL"
-        return f"{column} IN ({listed})" + (f" OR {column} IS NULL" if None in found else "")
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.spec.schema.names).to(self.spec.schema)
-
-    def _clustered(self, rows: DataFrame, order: tuple[str, ...]) -> DataFrame:
-        rows, folders = self._conformed(rows), filter(None, [self.spec.partition_by])
-        return cluster_by(rows, [*folders, *order]) if order else rows
-
-    def _write(self, rows: DataFrame, head: _Commit) -> str:
-        folder = f"{_folder_prefix(head.number + 1)}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.option("parquet.block.size", self.spec.row_group_bytes)
-        # Spark's default form of times is slower to write, and no reader can skip rows by it.
-        time_form = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        with changed_setting(rows.sparkSession, *time_form):
-            writer.parquet(f"{self.path}/{folder}", partitionBy=self.spec.partition_by)
-        return folder
+    def _near(self, head: _Commit, wanted: DataFrame) -> DataFrame:
+        if not head.folders:
+            return self._scan([])
+        column, helpers = self.spec.divided_by, self.spec.helper_columns()
+        # The calendar and the number of slots bound what is fetched here.
+        values, slots = wanted.selectExpr(
+            f"collect_set(coalesce(string({helpers.get(column, column)}), '{_NO_DATE}'))",
+            f"collect_set({helpers.get('slot', 'NULL')})",
+        ).first()
+        touched = set(values)
+        folders = [name for name in head.folders if name.rpartition("=")[2] in touched]
+        selective = 0 < len(slots) <= _SLOTS // 2
+        rows = self._scan(folders, f"slot IN ({str(slots)[1:-1]})" if selective else "true")
+        if self.spec.hashed and sum(map(head.folders.get, folders)) > SIFT_ABOVE_BYTES:
+            return sift(rows, wanted, [*filter(None, [self.spec.date_column]), *self.spec.hashed])
+        return rows
+
+    def _stored_form(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows with the declared and the helper columns, and the order in which they lie."""
+        helpers = self.spec.helper_columns()
+        conformed = rows.selectExpr(*self.spec.schema.names).to(self.spec.schema)
+        order = filter(None, dict.fromkeys([self.spec.divided_by, *helpers, *self.spec.order_by]))
+        added = (f"{sql} AS {name}" for name, sql in helpers.items())
+        return conformed.selectExpr("*", *added), list(order)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        rows, order = self._stored_form(rows)
+        return cluster_by(rows, order) if order else rows
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Like `_clustered`, but a batch for a divided table is spared the pass that samples it."""
+        if not self.spec.divided_by:
+            return self._clustered(rows)
+        rows, order = self._stored_form(rows)
+        return rows.hint("rebalance", self.spec.divided_by).sortWithinPartitions(*order)
+
+    def _write(self, rows: DataFrame, head: _Commit) -> dict[str, int]:
+        top = f"{_folder_prefix(head.number + 1)}-{uuid.uuid4().hex[:12]}"
+        write_parquet(rows, f"{self.path}/{top}", self.spec.divided_by)
+        return {name: self._root.size(name) for name in self._folders_in(top)}
+
+    def _folders_in(self, top: str) -> list[str]:
+        if not self.spec.divided_by:
+            return [top]
+        return [f"{top}/{name}" for name in self._root.names(f"{top}/*=*")]
 
 
 class KeyedTable(Table):
     """A table that is also updated by key: the latest write of a key supplies all of its rows.
 
-    An upsert writes only the changed keys. A merge scans the table, or the changed days of it,
-    but shuffles little more than the rows of those keys.
+    An upsert writes only the changed keys, and a merge reads only their days or buckets.
     """
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in `keys`."""
-        return self._lookup(self._head().folders, keys)
+    def lookup(self, keys: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The current rows whose key occurs in `keys`.
+
+        `by` may name a part of the key instead, which must include the date and `found_by`.
+        """
+        return self._lookup(self._head(), keys, by or self.spec.key)
 
     def upsert(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Let `rows` replace all rows of their keys, unless `progress` was reached before."""
@@ -239,26 +320,24 @@ class KeyedTable(Table):
             return
         if head.folders:
             changes = materialize(changes)
-        self._upsert(head, combine(self._lookup(head.folders, changes), changes), progress)
+        self._upsert(head, combine(self._lookup(head, changes, self.spec.key), changes), progress)
 
-    def _lookup(self, folders: list[str], keys: DataFrame) -> DataFrame:
-        stored = self._scan(folders)
-        if folders and self.spec.date_column:
-            stored = stored.where(self._on_days_of(keys))
-        if sum(self._sizes(folders)) > SIFT_ABOVE_BYTES:
-            stored = sift(stored, keys, self.spec.key)
-        found = null_safe_join(stored, keys.select(*self.spec.key), self.spec.key, "semi")
-        return self._newest(found) if len(folders) > 1 else found.drop("commit")
+    def _lookup(self, head: _Commit, keys: DataFrame, by: Sequence[str]) -> DataFrame:
+        found = null_safe_join(self._near(head, keys), keys.select(*by), by, "semi")
+        rewritten = any(names[1:] for names in _by_division(head.folders))
+        return self._newest(found) if rewritten else found.drop("commit")
 
     def _upsert(self, head: _Commit, rows: DataFrame, progress: Progress | None) -> None:
-        self._add(head, self._conformed(rows).sortWithinPartitions(*self.spec.key), progress)
+        self._commit(head, head.folders | self._write(self._arranged(rows), head), progress)
+        self.compact(above=MAX_FOLDERS)
 
     def _rows(self, folders: list[str]) -> DataFrame:
-        """Only upserted rows are ranked against each other; the large first folder is filtered."""
-        base = super()._rows(folders[:1])
-        if len(folders) < 2:
+        """Only upserted rows are ranked against each other; large first folders are filtered."""
+        divisions = _by_division(folders)
+        base = super()._rows([names[0] for names in divisions])
+        if len(folders) == len(divisions):
             return base
-        upserts = self._scan(folders[1:])
+        upserts = self._scan([name for names in divisions for name in names[1:]])
         untouched = null_safe_join(base, upserts.select(*self.spec.key), self.spec.key, "anti")
         return untouched.unionByName(self._newest(upserts))
 
@@ -268,14 +347,29 @@ class KeyedTable(Table):
         return ranked.where(F.col("_age") == 1).drop("_age", "commit")
 
 
-def committed_folders(spark: SparkSession, path: str) -> list[str] | None:
-    """The folders that hold the rows of the table at `path`, or none if there is no table."""
-    head = _newest_commit(Folder(spark, f"{path}/_commits"))
-    return head.folders if head.number else None
+def table_at(spark: SparkSession, path: str, spec: TableSpec) -> Table:
+    """The table that `spec` describes; a `KeyedTable` if it has a key."""
+    return (KeyedTable if spec.key else Table)(spark, path, spec)
+
+
+def discover_table(spark: SparkSession, path: str) -> Table | None:
+    """The table at `path` as its last commit describes it, or none if there is no table."""
+    log = Folder(spark, f"{path}/_commits")
+    if not (spec := _read_commit(log, log.last_name("*.json")).spec):
+        return None
+    columns = StructType.fromJson(spec["schema"])
+    return table_at(spark, path, TableSpec(**spec | {"schema": columns}))
+
+
+def _by_division(folders: Iterable[str]) -> list[list[str]]:
+    """The folders of each day or bucket, in the order given."""
+    divisions = defaultdict(list)
+    for name in folders:
+        divisions[name.partition("/")[2]].append(name)
+    return list(divisions.values())
 
 
-def _newest_commit(log: Folder) -> _Commit:
-    name = log.last_name("*.json")
+def _read_commit(log: Folder, name: str | None) -> _Commit:
     return _Commit(**json.loads(log.read_text(name))) if name else _Commit()
 
 

@@ -7,7 +7,8 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from myolake.session import shared_folder
-from myolake.sources.table import KeyedTable, Table, TableSpec
+from myolake.sources.inbox import Inbox
+from myolake.sources.table import Table, TableSpec, table_at
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +27,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table that `spec` describes; a `KeyedTable` if it has a key."""
-        kind = KeyedTable if spec.key else Table
-        return kind(self.spark, self.path(spec.name), spec)
+        return table_at(self.spark, self.path(spec.name), spec)
 
     def path(self, name: str) -> str:
         """The path of `name` under the root."""
@@ -37,9 +37,10 @@ class Warehouse:
         """An unused path under `name` that sorts after those of earlier runs."""
         return self.path(f"{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
 
-    def inbox(self, stream_name: str) -> str:
-        """Where the input of a replayed stream is delivered."""
-        return self.path(f"inboxes/{stream_name}")
+    def inbox(self, reader: str, data_dir: str, table: str, columns=(), **settings) -> Inbox:
+        """The `Inbox` through which `reader` follows an input table."""
+        path = self.path(f"inboxes/{reader}")
+        return Inbox(self.spark, path, data_dir, table, columns, **settings)
 
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream keeps its offsets and state."""

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from myolake.operators.changes import route_envelopes
-from myolake.operators.dimension import VERSION_ORDER, current_versions
+from myolake.operators.dimension import VERSION_ORDER
 from myolake.operators.ordering import greatest_per_key
 from myolake.sources.table import KeyedTable, Progress, Table
 from myolake.streaming.runner import StreamRunner, set_aside_rejects
 
+_PLACE_IN_FEED = ("message_id", "line_no")
+
 
 def capture_changes(envelopes: DataFrame, folder: str, runner: StreamRunner) -> StreamingQuery:
     """Write the unwrapped changes of each topic, and the quarantine, to `folder/topic=<name>`."""
@@ -29,32 +31,29 @@ def append_versions(
     return runner.for_each_batch(changes, append)
 
 
-def seed_dimension(versions: DataFrame, dimension: KeyedTable) -> None:
-    """Write those versions of a log that are newer than what the dimension holds, if anything."""
-    newer = current_versions(versions)
-    if dimension.exists():
-        version = F.struct(*VERSION_ORDER)
-        held = dimension.read().select("id", version.alias("held"))
-        newer = newer.join(held, "id", "left").where(F.isnull("held") | (version > F.col("held")))
-    dimension.upsert(newer.withColumns({"message_id": F.lit(None), "line_no": F.lit(None)}))
+def merge_into_dimension(versions: DataFrame, dimension: KeyedTable, progress: Progress) -> None:
+    """Keep the newest version of each id in `dimension`, in whatever order `versions` arrive.
+
+    Deleted ids stay as markers, or a late update would bring them back. Of two equally new
+    versions the one later in the feed wins, and any of the feed beats one without a `message_id`.
+    """
+
+    def newest(rows: DataFrame) -> DataFrame:
+        rows = rows.select(*dimension.spec.schema.names)
+        return greatest_per_key(rows, ["id"], [*VERSION_ORDER, *_PLACE_IN_FEED])
+
+    unknown = {name: F.lit(None) for name in _PLACE_IN_FEED if name not in versions.columns}
+    changes = newest(versions.withColumns(unknown).to(dimension.spec.schema))
+    dimension.merge(changes, lambda stored, new: newest(stored.unionByName(new)), progress)
 
 
 def maintain_dimension(
     changes: DataFrame, dimension: KeyedTable, quarantine: Table, runner: StreamRunner
 ) -> StreamingQuery:
-    """Keep the newest version of each id in `dimension`, in whatever order `changes` arrive.
-
-    Deleted ids stay as markers, or a late update would bring them back. Of two equally new
-    versions the one later in the feed wins, and any of the feed beats a seeded one.
-    """
-
-    def newest(versions: DataFrame) -> DataFrame:
-        rows = versions.select(*dimension.spec.schema.names)
-        return greatest_per_key(rows, ["id"], [*VERSION_ORDER, "message_id", "line_no"])
+    """Merge decoded `changes` into the dimension, and quarantine those with a `reason`."""
 
     def merge(batch: DataFrame, progress: Progress) -> None:
-        accepted = newest(set_aside_rejects(batch, quarantine, progress))
-        dimension.merge(accepted, lambda stored, new: newest(stored.unionByName(new)), progress)
+        merge_into_dimension(set_aside_rejects(batch, quarantine, progress), dimension, progress)
 
     dimension.create()
     quarantine.create()

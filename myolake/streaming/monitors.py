@@ -86,6 +86,7 @@ def maintain_countries(
         customers.upsert(after, progress)
 
     countries.create()
+    customers.create()
     return runner.for_each_batch(events, merge)
 
 

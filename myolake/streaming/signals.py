@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from myolake.functions.times import utc_date
 from myolake.operators.csv_rows import check_signal_lines
 from myolake.operators.dimension import enrich_signals, without_deletes
-from myolake.operators.skew import sift
 from myolake.schemas import SIGNAL
+from myolake.session import materialize
 from myolake.sources.table import KeyedTable, Progress, Table
 from myolake.streaming.runner import StreamRunner, set_aside_rejects
 
@@ -35,7 +35,7 @@ def append_enriched(
     """
 
     def append(batch: DataFrame, progress: Progress) -> None:
-        senders = dimension.lookup(batch.selectExpr("user_id AS id").distinct())
+        senders = dimension.lookup(materialize(batch.selectExpr("user_id AS id").distinct()))
         enriched.append(enrich_signals(batch, without_deletes(senders)), progress)
 
     enriched.create()
@@ -59,15 +59,8 @@ def append_distinct(signals: DataFrame, distinct: Table, runner: StreamRunner) -
 
 
 def unseen_rows(rows: DataFrame, seen: Table) -> DataFrame:
-    """The distinct `rows` that are not in `seen`, sorted by its date within each partition.
-
-    Only the days that `rows` fall on are read, and the stored rows of other users on those days
-    are dropped before the shuffle.
-    """
-    day = seen.spec.date_column
-    candidates = rows.selectExpr("*", "false AS _seen")
-    if seen.folders():
-        stored = sift(seen.read_days(rows), rows, ["user_id", day])
-        candidates = candidates.union(stored.selectExpr(*rows.columns, "true AS _seen"))
+    """The distinct `rows` that are not in `seen`, of which only their days and users are read."""
+    stored = seen.read_near(rows).selectExpr(*rows.columns, "true AS _seen")
+    candidates = rows.selectExpr("*", "false AS _seen").union(stored)
     compared = candidates.groupBy(*rows.columns).agg(F.expr("bool_or(_seen) AS _seen"))
-    return compared.where("NOT _seen").drop("_seen").sortWithinPartitions(day)
+    return compared.where("NOT _seen").drop("_seen")

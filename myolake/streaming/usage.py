@@ -3,29 +3,19 @@
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from myolake.batch.marts import merge_into_days
-from myolake.functions.times import EPOCH, micros
 from myolake.operators.reports import latest_figures
 from myolake.operators.sessions import SESSION_GAP, join_pieces, session_pieces
 from myolake.operators.summary import add_usage, usage_by_user
 from myolake.sources.table import KeyedTable, Progress
 from myolake.streaming.runner import StreamRunner
 
-_BACKFILL = "backfill"
 
-
-def backfill_usage(signals: DataFrame, usage: KeyedTable, before: datetime) -> datetime:
-    """Add the signals loaded `before` a time to the usage table; return where streaming starts.
-
-    The table is backfilled once and remembers that time, so later calls return the first one.
-    """
-    if usage.position(_BACKFILL) is None:
-        earlier = usage_by_user(signals.where(F.col("loaded_at") < before))
-        usage.merge(earlier, add_usage, Progress(_BACKFILL, micros(before - EPOCH)))
-    return EPOCH + timedelta(microseconds=usage.position(_BACKFILL))
+def merge_into_usage(signals: DataFrame, usage: KeyedTable, progress: Progress) -> None:
+    """Add `signals` to the stored sums and counts of their users, once for each `progress`."""
+    usage.merge(usage_by_user(signals), add_usage, progress)
 
 
 def maintain_usage(signals: DataFrame, usage: KeyedTable, runner: StreamRunner) -> StreamingQuery:
@@ -36,7 +26,7 @@ def maintain_usage(signals: DataFrame, usage: KeyedTable, runner: StreamRunner)
     """
 
     def merge(batch: DataFrame, progress: Progress) -> None:
-        usage.merge(usage_by_user(batch), add_usage, progress)
+        merge_into_usage(batch, usage, progress)
 
     usage.create()
     return runner.for_each_batch(signals, merge)

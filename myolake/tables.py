@@ -2,9 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql.types import ArrayType
-
-from myolake.operators.sessions import SESSION, SESSION_WITH_MUSCLES
+from myolake.operators.sessions import REVISABLE_DAY, SESSION
 from myolake.operators.signal_totals import TOTALS
 from myolake.operators.summary import USAGE
 from myolake.schemas import (
@@ -40,13 +38,14 @@ _BY_ID = ("id",)
 _BY_USER = ("user_id",)
 _BY_DAY = ("report_date", "user_id")
 _BY_DEVICE_AND_TIME = ("user_id", "prosthesis_type", "signal_time")
+_BY_SIGNAL_DATE_AND_USER = {"date_column": "signal_date", "found_by": _BY_USER}
 
 # Signals. Loaded rows keep their file's name, by which a rerun knows what is in already.
 LOADED_SIGNALS = TableSpec("loaded_signals", schema(SIGNAL, file_name=TEXT), _BY_DEVICE_AND_TIME)
 INGESTED_SIGNALS = replace(LOADED_SIGNALS, name="ingested_signals")
 CLUSTERED_SIGNALS = TableSpec("clustered_signals", INPUT_TABLES["emg_signals"], _BY_DEVICE_AND_TIME)
 DISTINCT_SIGNALS = TableSpec(
-    "distinct_signals", schema(SIGNAL, signal_date=DATE), date_column="signal_date"
+    "distinct_signals", schema(SIGNAL, signal_date=DATE), **_BY_SIGNAL_DATE_AND_USER
 )
 ENRICHED_SIGNALS = TableSpec("enriched_signals", schema(SIGNAL, _PROFILE))
 QUARANTINED_LINES = TableSpec(
@@ -109,12 +108,17 @@ USER_SUMMARY = TableSpec(
 )
 USER_USAGE = TableSpec("user_usage", USAGE, _BY_USER, key=_BY_USER)
 
+# What the standing job keeps, beside its `FED_VERSIONS`.
+UPLOADED_SIGNALS = replace(LOADED_SIGNALS, name="emg_signals")
+LIVE_USAGE = replace(USER_USAGE, name="live_usage")
+LIVE_DIMENSION = replace(CUSTOMER_DIMENSION, name="live_dimension")
+
 # Days, sessions and live monitors.
 DELIVERED_DAYS = TableSpec("delivered_days", DAILY_REPORT, ("user_id", "report_date"))
-DAILY_ROLLUP = TableSpec("daily_rollup", DAILY_REPORT, _BY_USER, partition_by="report_date")
+DAILY_ROLLUP = TableSpec("daily_rollup", DAILY_REPORT, _BY_USER, date_column="report_date")
 MERGED_DAYS = TableSpec(
     "merged_days",
-    schema(DAILY_REPORT, sessions=ArrayType(SESSION_WITH_MUSCLES), revision=INT),
+    REVISABLE_DAY,
     _BY_DAY,
     key=_BY_DAY,
     date_column="report_date",
@@ -127,7 +131,7 @@ HOURLY_TOTALS = TableSpec(
     "hourly_totals", schema(_HOUR, TOTALS, user_count=LONG), ("hour_start",), key=tuple(_HOUR.names)
 )
 HOURLY_USERS = TableSpec(
-    "hourly_users", schema(_HOUR, _USER, signal_date=DATE), date_column="signal_date"
+    "hourly_users", schema(_HOUR, _USER, signal_date=DATE), **_BY_SIGNAL_DATE_AND_USER
 )
 SILENCES = TableSpec(
     "silences",
@@ -158,7 +162,15 @@ COUNTRY_USAGE = TableSpec(
 )
 
 # Reports.
-BUCKET_MANIFEST = TableSpec("bucket_manifest", INPUT_TABLES["stored_reports"], key=("object_key",))
+BUCKET_MANIFEST = TableSpec(
+    "bucket_manifest",
+    schema(INPUT_TABLES["stored_reports"], last_action=TEXT, file_time=LONG),
+    key=("object_key",),
+)
+PUBLISHED_REPORTS = TableSpec("published_reports", schema(_USER, object_key=TEXT, stored_at=TIME))
+UNPUBLISHED_USERS = TableSpec(
+    "unpublished_users", schema(_USER, requests=LONG, waiting_since=TIME, has_data=BOOLEAN)
+)
 UNREADABLE_REPORTS = TableSpec("unreadable_reports", schema(object_key=TEXT, stored_at=TIME))
 EXPORT_MANIFEST = TableSpec("export_manifest", schema(_USER, path=TEXT, report_generated_at=TIME))
 CURRENT_REPORTS = TableSpec(
@@ -178,6 +190,29 @@ CURRENT_REPORTS = TableSpec(
     key=_BY_USER,
 )
 
+# Requests and the sign-ins that cover them.
+SIGN_INS = TableSpec(
+    "sign_ins",
+    schema(_USER, login_id=LONG, seen_at=TIME, day=DATE),
+    date_column="day",
+    found_by=_BY_USER,
+)
+REQUEST_AUDIT = TableSpec(
+    "request_audit",
+    schema(
+        request_id=LONG,
+        user_id=LONG,
+        requested_at=TIME,
+        status=TEXT,
+        covering_logins=LONG,
+        login_id=LONG,
+        day=DATE,
+    ),
+    key=("day", "user_id", "request_id"),
+    date_column="day",
+    found_by=_BY_USER,
+)
+
 # Copies without the data of deleted customers.
 RETAINED_SIGNALS = TableSpec("retained_signals", INPUT_TABLES["emg_signals"])
 RETAINED_DAYS = TableSpec("retained_days", DAILY_REPORT)
@@ -188,6 +223,6 @@ FED_CUSTOMERS = replace(LOADED_CUSTOMERS, name="crm_customers")
 FED_SIGNALS = TableSpec(
     "emg_signals", schema(INPUT_TABLES["emg_signals"], file_name=TEXT), _BY_DEVICE_AND_TIME
 )
-FED_VERSIONS = replace(CONSUMED_VERSIONS, name="customer_versions")
+FED_VERSIONS = replace(CONSUMED_VERSIONS, name="customer_versions", order_by=_BY_ID)
 FED_DAYS = replace(DELIVERED_DAYS, name="daily_reports")
 FED_OBJECTS = TableSpec("stored_reports", INPUT_TABLES["stored_reports"])

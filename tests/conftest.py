@@ -3,11 +3,12 @@
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from myolake.session import build_session
 from myolake.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
-from tests.support import SESSION_SETTINGS, sample_dir, write_tables
+from tests.support import SESSION_SETTINGS, plan_tree, sample_dir, write_tables
 
 
 def pytest_addoption(parser):
@@ -57,6 +58,25 @@ def data_dir(request, awkward_dir):
     return awkward_dir
 
 
+@pytest.fixture
+def plans_run(spark, monkeypatch):
+    """The plans of all that is written or checkpointed, which is where most jobs do their work."""
+    plans, frame = [], type(spark.range(0))
+
+    def recorded(method, rows_of):
+        def call(self, *arguments, **settings):
+            plans.append(plan_tree(rows_of(self)))
+            return method(self, *arguments, **settings)
+
+        return call
+
+    monkeypatch.setattr(frame, "checkpoint", recorded(frame.checkpoint, lambda rows: rows))
+    for name in ("parquet", "json", "csv"):
+        method = recorded(getattr(DataFrameWriter, name), lambda writer: writer._df)
+        monkeypatch.setattr(DataFrameWriter, name, method)
+    return plans
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,4 +1,4 @@
-"""The SQL that states each job's result."""
+"""The SQL that states each job's result, and the tables that each stream follows."""
 
 from myolake.plans import (
     access,
@@ -13,6 +13,8 @@ from myolake.plans import (
     customers_sql,
     days,
     days_sql,
+    live,
+    live_sql,
     loads,
     loads_sql,
     marts,
@@ -33,6 +35,7 @@ EXPECTED = {
     marts.files_to_mart: marts_sql.MART_WITH_LANDED_FILES,
     marts.user_summary_backfill: marts_sql.USER_SUMMARY,
     marts.maintain_user_summary: marts_sql.USER_SUMMARY,
+    live.feeds_to_summary_stream: live_sql.SUMMARY_AFTER_FEEDS,
     loads.load_customers_csv: loads_sql.LOADED_CUSTOMERS,
     loads.customer_csv_violations: loads_sql.BROKEN_CUSTOMER_RULES,
     loads.load_telemetry_csv: loads_sql.LOADED_SIGNALS,
@@ -67,6 +70,7 @@ EXPECTED = {
     bucket.serve_user_reports: bucket_sql.SERVED_REPORTS,
     bucket.publish_reports: bucket_sql.REPORT_LINKS,
     bucket.refresh_published_reports: bucket_sql.REFRESHED_REPORTS,
+    bucket.report_bucket_upkeep: bucket_sql.BUCKET_AFTER_UPKEEP,
     bucket.reports_to_refresh: bucket_sql.DUE_REPORTS,
     bucket.unpublished_users: bucket_sql.PUBLISHING_BACKLOG,
     bucket.list_published_reports: bucket_sql.PUBLISHED_REPORTS,
@@ -76,6 +80,7 @@ EXPECTED = {
     access.normalize_principals: access_sql.PRINCIPALS,
     access.entitled_reports: access_sql.ENTITLED_REPORTS,
     access.account_link_conflicts: access_sql.LINK_CONFLICTS,
+    access.request_sign_in_audit_stream: access_sql.AUDITED_REQUESTS,
     audits.table_constraint_audit: audits_sql.CONSTRAINT_VIOLATIONS,
     audits.crm_dimension_reconcile: audits_sql.DIMENSION_DRIFT,
     audits.orphan_signal_users: audits_sql.ORPHAN_USERS,
@@ -104,3 +109,21 @@ EXPECTED = {
     monitors.country_usage_two_streams: monitors_sql.COUNTRY_USAGE,
     monitors.device_silence_stream: monitors_sql.SILENCE_ALERTS,
 }
+
+STREAMED_TABLES = {
+    marts.maintain_user_summary: ["emg_signals"],
+    loads.ingest_signal_files_stream: ["signal_csv_lines"],
+    loads.dedupe_signals_stream: ["emg_signals"],
+    changes.consume_customer_messages: ["customer_messages"],
+    changes.maintain_customer_dim: ["customer_messages"],
+    changes.envelopes_to_dimension_stream: ["change_envelopes"],
+    changes.enrich_signals_stream: ["emg_signals"],
+    days.usage_sessions_stream: ["emg_signals"],
+    days.daily_rollup_stream: ["emg_signals"],
+    reports.current_reports_stream: ["daily_reports"],
+    monitors.hourly_activity_stream: ["emg_signals"],
+    monitors.country_usage_two_streams: ["emg_signals", "customer_versions"],
+    monitors.device_silence_stream: ["emg_signals"],
+    access.request_sign_in_audit_stream: ["report_requests", "identity_claims"],
+    live.feeds_to_summary_stream: ["signal_csv_lines", "customer_messages", "emg_signals"],
+}

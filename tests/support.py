@@ -127,6 +127,11 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def plan_tree(result: DataFrame) -> str:
+    """The physical steps of `result`, each above those that feed it."""
+    return result._jdf.queryExecution().sparkPlan().toString()
+
+
 def run_sql(sql: str, data_dir: str, **results: DataFrame) -> pa.Table:
     """Run DuckDB SQL over the input tables in `data_dir` and any named `results`."""
     with duckdb.connect() as database:

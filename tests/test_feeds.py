@@ -12,7 +12,8 @@ import pytest
 
 from myolake import cli, feeds
 from myolake.plans import bucket, customers, days, loads, marts, reports
-from myolake.sources.inputs import list_tables, read_table
+from myolake.sources.catalog import list_tables
+from myolake.sources.inputs import read_table
 from tests.support import arrow_table, at, customer, day, frame, rows_of, write_tables
 
 HEADER = "id,name,email,age,gender,country,address,phone\n"
@@ -67,6 +68,15 @@ def test_streams_and_refreshes_follow_a_fed_table(spark, inputs, landing, wareho
     assert sessions_and_total() == ([(3,)], [(3,)])
 
 
+def test_files_of_one_name_in_two_folders_each_load_once(spark, inputs, landing):
+    for user in (1, 2):
+        (landing / f"day{user}").mkdir()
+        (landing / f"day{user}" / "upload.csv").write_text(line(user))
+    for folder in ("day1", "day2", "day1", "day*"):
+        feeds.load_uploads(spark, inputs, str(landing / folder))
+    assert rows_of(read_table(spark, inputs, "emg_signals"), "user_id") == [(1,), (2,)]
+
+
 def test_the_topic_is_read_once_with_the_given_settings(spark, inputs, landing, monkeypatch):
     payloads = [b'{"id": 1, "seq": 1, "name": "Ann"}\n{"id": 1', b'{"id": 1, "seq": 2, "op": "d"}']
     times = [at("2024-01-30")] * 2
@@ -89,11 +99,11 @@ def test_the_topic_is_read_once_with_the_given_settings(spark, inputs, landing,
     assert rows_of(compacted, "id", "is_deleted", "versions_dropped") == [(1, 1, 1)]
 
 
-def test_a_delivery_is_appended_once_and_stamped(spark, inputs, landing):
+def test_a_delivery_is_appended_once_in_any_order_and_stamped(spark, inputs, landing):
     delivery = arrow_table("daily_reports", [day(1), day(2)]).drop_columns("created_at")
     pq.write_table(delivery, landing / "days.parquet")
     started = datetime.now(UTC)
-    for number, expected in [(1, 2), (1, 2), (2, 4)]:
+    for number, expected in [(4, 2), (4, 2), (3, 4), (3, 4), (4, 4)]:
         receipt = feeds.append_daily_delivery(spark, inputs, str(landing), number)
         assert rows_of(receipt, "table_name", "row_count") == [("daily_reports", expected)]
     assert min(rows_of(read_table(spark, inputs, "daily_reports"), "created_at")) >= (started,)
@@ -110,7 +120,7 @@ def test_an_existing_bucket_is_imported(spark, inputs, landing):
 def test_the_faults_of_a_refused_export_can_be_listed(spark, inputs, landing):
     (landing / "a.csv").write_text(f'{HEADER}1,"two\nlines",,,,,,\n2,,,adult,,,,\n')
     refused = feeds.load_crm_exports(spark, inputs, str(landing))
-    assert rows_of(refused) == [("a.csv", 1, "age_format")]
+    assert rows_of(refused) == [(f"file:{landing}/a.csv", 1, "age_format")]
     faults = loads.customer_csv_violations(spark, inputs, folder=str(landing))
     assert rows_of(faults) == [("a.csv", 3, "age_format")]
 

@@ -4,16 +4,16 @@ import pytest
 
 from myolake.plans.marts import activity_mart_nightly
 from tests.expected import EXPECTED
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, plan_tree
 
 # Steps that compare all pairs of rows, or call Python for each row.
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("job", EXPECTED)
-def test_job_matches_sql(spark, data_dir, job):
+def test_job_matches_sql(spark, data_dir, plans_run, job):
     result = job(spark, data_dir)
-    plan = physical_plan(result)
+    plan = "\n".join([*plans_run, plan_tree(result)])
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
     assert_matches_sql(result, EXPECTED[job], data_dir)
 

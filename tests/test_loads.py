@@ -10,12 +10,13 @@ import pytest
 from myolake import tables
 from myolake.batch.loading import append_daily_rows, load_customer_files, load_signal_files
 from myolake.plans import DEFAULT_AS_OF, audits, loads, marts, marts_sql
-from myolake.schemas import CUSTOMER
+from myolake.schemas import CUSTOMER, DECIMAL, schema
 from myolake.session import changed_setting
 from myolake.sources import csv_files
+from myolake.sources.catalog import list_tables
 from myolake.sources.database import read_customers
-from myolake.sources.inputs import list_tables, read_table
-from myolake.sources.table import Progress
+from myolake.sources.inputs import read_table
+from myolake.sources.table import Progress, TableSpec
 from myolake.sources.topics import as_envelopes
 from tests.support import (
     assert_matches_sql,
@@ -33,12 +34,18 @@ GOOD_LINE = "1,hand,Biceps,100,10,1.25,2024-01-15 10:00:00\n"
 HEADER = "id,name,email,age,gender,country,address,phone\n"
 
 
+def landed_records(spark, landing):
+    records = csv_files.read_customer_records(spark, str(landing))
+    return csv_files.named_within(records, str(landing))
+
+
 def test_a_refused_signal_file_loads_once_it_is_mended(spark, warehouse, landing):
     signals = warehouse.table(tables.LOADED_SIGNALS)
     refused = warehouse.table(tables.REFUSED_SIGNAL_FILES)
 
     def load():
-        load_signal_files(csv_files.read_signal_lines(spark, str(landing)), signals, refused)
+        lines = csv_files.read_signal_lines(spark, str(landing))
+        load_signal_files(csv_files.named_within(lines, str(landing)), signals, refused)
         return rows_of(signals.read().groupBy("file_name").count()), rows_of(refused.read())
 
     (landing / "a.csv").write_text(GOOD_LINE * 2)
@@ -53,7 +60,7 @@ def test_customer_files_keep_quoted_text_and_cannot_reuse_a_loaded_id(spark, war
     refused = warehouse.table(tables.REFUSED_CUSTOMER_FILES)
 
     def load():
-        records = csv_files.read_customer_records(spark, str(landing))
+        records = landed_records(spark, landing)
         load_customer_files(records, customers, refused)
 
     (landing / "a.csv").write_bytes(f'{HEADER}1,"",,,,,"x,\r\n""y""",\r\n2,NA,,,,,,'.encode())
@@ -73,16 +80,26 @@ def test_records_stay_whole_wherever_a_file_is_split(spark, landing):
     (landing / "a.csv").write_bytes("\r\n".join(records).encode())
     (landing / "b.csv").write_bytes("\n".join([*records, ""]).encode())
     with changed_setting(spark, "spark.sql.files.maxPartitionBytes", "97"):
-        read = rows_of(csv_files.read_customer_records(spark, str(landing)))
+        read = rows_of(landed_records(spark, landing))
     assert read == [(name, *row) for name in ("a.csv", "b.csv") for row in enumerate(records, 1)]
 
 
-@pytest.mark.parametrize("last", ["3,,,,,,,", '3,closed",,,,,,'])
+@pytest.mark.parametrize("last", ["3,,,,,,,", '3,clo"sed,,,,,,', '3,"other",,,,,,'])
 def test_a_stray_quote_does_not_gather_the_rest_of_a_file(spark, landing, last):
     lines = ['id,"name', *["2,,,,,,,"] * 1000, last]
     (landing / "a.csv").write_text("\n".join(lines))
-    read = csv_files.read_customer_records(spark, str(landing))
-    assert rows_of(read.where("record_no > 1"), "raw_record") == [(line,) for line in lines[1:]]
+    read = landed_records(spark, landing)
+    assert rows_of(read, "record_no", "raw_record") == list(enumerate(lines, 1))
+
+
+def test_each_fault_is_listed_under_the_number_of_its_own_record(spark, tmp_path, landing):
+    address = '"' + "line\n" * 600 + '"'
+    records = [f"1,,,,,,{address},", "2,,,,,,,", '3,O"Neil,,,,,,', "4,,,adult,,,,"]
+    records += ['5,"never closed,,,,,,', '6,"two\nlines",,old,,,"a\nb",', "7,,,,,,,"]
+    (landing / "a.csv").write_text(HEADER + "\n".join(records))
+    faults = loads.customer_csv_violations(spark, str(tmp_path), folder=str(landing))
+    expected = {2: "address_length", 4: "shape", 5: "age_format", 6: "shape", 7: "age_format"}
+    assert rows_of(faults) == [("a.csv", *fault) for fault in expected.items()]
 
 
 def test_a_run_that_stopped_after_a_load_does_not_load_again(spark, awkward_dir, warehouse):
@@ -174,3 +191,27 @@ def test_a_count_that_fails_does_not_stop_the_others(spark, tmp_path):
         ("retired_reports", False, None, True),
     ]
     assert "daily_reports" in list_tables(spark, data_dir)
+
+
+def test_the_catalog_finds_finished_tables_of_any_layout(spark, warehouse):
+    def listed():
+        catalog = audits.warehouse_catalog(spark, warehouse.root)
+        return rows_of(catalog, "table_name", "column_no", "column_name", *catalog.columns[3:])
+
+    assert listed() == []
+    rows = spark.sql("SELECT DATE '2024-01-15' AS day, 1L AS Id, string(NULL) AS note")
+    keyed = warehouse.table(TableSpec("Days", rows.schema, key=("day", "Id"), date_column="day"))
+    for _ in range(2):
+        keyed.upsert(rows)
+    warehouse.table(TableSpec("empty", schema(amount=DECIMAL))).create()
+    rows.write.parquet(warehouse.path("unfinished/commit=0000000001-0"))
+    Path(warehouse.path("begun.parquet/_temporary")).mkdir(parents=True)
+    expected = [
+        ("Days", 1, "day", "DATE", 1, 0),
+        ("Days", 2, "Id", "BIGINT", 1, 0),
+        ("Days", 3, "note", "STRING", 1, 1),
+        ("empty", 1, "amount", "DECIMAL(5,2)", 0, 0),
+    ]
+    assert listed() == expected
+    spark.range(3).toDF("a.b").write.parquet(warehouse.path("later.parquet"))
+    assert listed() == [*expected, ("later", 1, "a.b", "BIGINT", 3, 0)]

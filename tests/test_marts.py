@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from myolake import tables
-from myolake.batch.marts import rebuild_mart, refresh_days, refresh_totals
+from myolake.batch.marts import merge_into_days, merge_into_totals, rebuild_mart
 from myolake.operators.dimension import current_versions, live_customers
 from myolake.operators.mart import activity_mart
 from myolake.operators.sessions import daily_rows, sessionize
 from myolake.operators.summary import add_usage, usage_by_user, user_summary
 from myolake.plans import DEFAULT_AS_OF, days
-from tests.support import at, customer, frame, rows_of, signal, version
+from myolake.sources.table import Progress
+from tests.support import at, customer, frame, rows_of, signal, version, write_tables
 
 CUSTOMERS = [
     customer(1, "41.90", name="Ann"),
@@ -73,20 +74,19 @@ def test_failed_rebuilds_leave_the_previous_mart(spark, warehouse, customers, si
     assert rows_of(mart.read()) == previous
 
 
-def test_a_refresh_takes_only_new_loads_and_each_of_them_once(spark, warehouse):
-    totals = warehouse.table(tables.MART_TOTALS)
-    refresh_totals(frame(spark, "emg_signals", [signal(), signal(signal_duration=20)]), totals)
-    # The earlier load is given differently now, which would show if it were read again.
-    late = signal(time="2023-12-01", loaded="2024-01-21", signal_duration=60)
-    grown = frame(spark, "emg_signals", [signal(signal_duration=999), late])
+def test_a_failed_refresh_changes_nothing_and_a_repeated_one_counts_once(spark, warehouse):
+    totals, first, second = warehouse.table(tables.MART_TOTALS), Progress("w", 1), Progress("w", 2)
+    early = frame(spark, "emg_signals", [signal(), signal(signal_duration=20)])
+    merge_into_totals(early, totals, first)
+    late = frame(spark, "emg_signals", [signal(time="2023-12-01", signal_duration=60)])
 
-    failing = grown.withColumn("signal_duration", F.raise_error("lost").cast("long"))
+    failing = late.withColumn("signal_duration", F.raise_error("lost").cast("long"))
     with pytest.raises(Exception, match="lost"):
-        refresh_totals(failing, totals)
+        merge_into_totals(failing, totals, second)
     assert rows_of(totals.read(), "signal_count") == [(2,)]
 
-    refresh_totals(grown, totals)
-    refresh_totals(grown, totals)
+    for rows, progress in [(late, second), (late, second), (early, first)]:
+        merge_into_totals(rows, totals, progress)
     stored = rows_of(totals.read(), "signal_count", "duration_sum", "last_signal_time")
     assert stored == [(3, 90, at("2024-01-15 10:00"))]
 
@@ -131,15 +131,30 @@ def test_the_daily_table_is_divided_by_date_and_a_rerun_adds_nothing(spark, awkw
     assert folders == {f"report_date={day}" for (day,) in rows_of(second, "report_date")}
 
 
-def test_a_late_signal_joins_two_sessions_and_rewrites_only_its_day(spark, warehouse, signals):
-    table = warehouse.table(tables.MERGED_DAYS)
-    refresh_days(signals, table, DEFAULT_AS_OF)
-    bridge = signal(1, "2024-01-15 10:45", loaded="2024-01-30", muscle_group="Soleus")
-    grown = frame(spark, "emg_signals", [*SIGNALS, bridge])
-    refresh_days(grown, table, DEFAULT_AS_OF)
-    refresh_days(grown, table, DEFAULT_AS_OF)
+def test_a_repeated_merge_keeps_its_actions_at_a_later_time(spark, tmp_path, warehouse):
+    loads = [(1, 20), (2, 20), (2, 30), (3, 30)]
+    rows = [signal(user, loaded=f"2024-01-{day}") for user, day in loads]
+    data_dir = write_tables(tmp_path, emg_signals=rows)
+    for as_of in (DEFAULT_AS_OF, DEFAULT_AS_OF + timedelta(minutes=5)):
+        got = days.merge_late_signals_daily(spark, data_dir, output_dir=warehouse.root, as_of=as_of)
+        actions = dict(rows_of(got, "user_id", "merge_action"))
+        assert actions == {1: "kept", 2: "updated", 3: "inserted"}
+
 
-    _, upserted = table.folders()
+def test_a_late_signal_joins_two_sessions_and_touches_only_its_day(spark, warehouse, signals):
+    table = warehouse.table(tables.MERGED_DAYS)
+    merge_into_days(signals, table, DEFAULT_AS_OF, Progress("w", 1))
+    other_days = {file: file.read_bytes() for file in Path(table.path).glob("*/*-16/*.parquet")}
+    for file, content in other_days.items():
+        file.write_bytes(bytes(len(content)))
+    bridge = frame(spark, "emg_signals", [signal(1, "2024-01-15 10:45", muscle_group="Soleus")])
+    for _ in range(2):
+        merge_into_days(bridge, table, DEFAULT_AS_OF, Progress("w", 2))
+    for file, content in other_days.items():
+        file.write_bytes(content)
+
+    _, _, upserted = table.folders()
+    assert other_days and upserted.endswith("report_date=2024-01-15")
     assert rows_of(spark.read.parquet(f"{table.path}/{upserted}"), "user_id") == [(1,)]
     assert rows_of(table.read(), "user_id", "session_count", "avg_duration", "muscle_groups") == [
         (1, 1, 100.0, "Biceps,Soleus,Triceps"),

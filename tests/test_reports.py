@@ -2,13 +2,14 @@
 
 import json
 import os
+import re
 from pathlib import Path
 
 import pytest
 
 from myolake import tables
 from myolake.batch.publishing import publish, refresh, serve
-from myolake.operators.reports import NO_DATA_MESSAGE, display_texts, latest_figures
+from myolake.operators.reports import NO_DATA_MESSAGE, display_texts, latest_figures, reports_for
 from myolake.plans import DEFAULT_AS_OF, reports
 from myolake.plans.bucket import read_stored_reports
 from myolake.schemas import USER_REPORT
@@ -51,7 +52,7 @@ def bucket(spark, warehouse):
     for key, stored_at, body in OBJECTS:
         Path(bucket.folder, key).write_text(body)
         os.utime(Path(bucket.folder, key), (stored_at.timestamp(), stored_at.timestamp()))
-    bucket.seed(scan_bucket(spark, bucket.folder))
+    bucket.take_in(scan_bucket(spark, bucket.folder))
     return bucket
 
 
@@ -89,6 +90,12 @@ def test_one_users_report_shows_the_latest_day_alone(spark, tmp_path):
     assert (unknown["total_signals"], unknown["message"]) == (0, NO_DATA_MESSAGE)
 
 
+def test_other_users_rows_are_dropped_before_anything_is_aggregated(users, sources):
+    steps = reports_for(users, *sources)._jdf.queryExecution().optimizedPlan().toString()
+    below_aggregates = re.findall(r"max\(struct\((?:seq|report_date).*?LocalRelation", steps, re.S)
+    assert len(below_aggregates) == 2 and all("Join Inner" in below for below in below_aggregates)
+
+
 def test_figures_as_the_page_shows_them(spark):
     shown = display_texts(latest_figures(frame(spark, "daily_reports", DAYS[:3])))
     assert rows_of(shown.drop("created_text")) == [
@@ -170,14 +177,15 @@ def test_the_manifest_agrees_with_the_files(spark, users, bucket, sources):
 
 def test_a_repeated_task_reports_the_same_and_leaves_its_file_alone(spark, bucket):
     objects = frame(spark, "stored_reports", [("report_9.json", DEFAULT_AS_OF, "{}")])
-    first, before = rows_of(bucket.put(objects)), files(bucket)
-    assert rows_of(bucket.put(objects)) == first
+    first, before = rows_of(bucket.put(objects, "published")), files(bucket)
+    assert rows_of(bucket.put(objects, "published")) == first
     assert files(bucket) == before
 
 
 def test_no_key_escapes_the_bucket(spark, bucket):
     before = files(bucket)
-    bucket.put(frame(spark, "stored_reports", [("../outside.json", DEFAULT_AS_OF, "{}")]))
+    objects = frame(spark, "stored_reports", [("../outside.json", DEFAULT_AS_OF, "{}")])
+    bucket.put(objects, "published")
     assert changed_files(bucket, before) == ["..%2Foutside.json"]
 
 

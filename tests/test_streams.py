@@ -6,6 +6,7 @@ The damaged messages and lines in this file are made up for the tests.
 import json
 import random
 from datetime import timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,21 +19,21 @@ from myolake.operators.changes import (
     versions_from_envelopes,
     versions_from_messages,
 )
-from myolake.plans import changes, changes_sql, days, loads, marts, monitors, reports
+from myolake.plans import access, changes, changes_sql, loads, monitors
 from myolake.schemas import CUSTOMER_VERSION
-from myolake.sources.csv_files import stream_signal_lines
+from myolake.sources.csv_files import named_within, stream_signal_lines
 from myolake.sources.inputs import read_table
-from myolake.sources.replay import stream_table
 from myolake.sources.table import Table
 from myolake.streaming.runner import StreamRunner
 from myolake.streaming.signals import ingest_lines
 from tests.awkward_tables import awkward_tables
-from tests.expected import EXPECTED
+from tests.expected import EXPECTED, STREAMED_TABLES
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     at,
     by_key,
+    frame,
     rows_of,
     run_sql,
     signal,
@@ -40,22 +41,6 @@ from tests.support import (
     write_tables,
 )
 
-STREAMED_TABLES = {
-    marts.maintain_user_summary: ["emg_signals"],
-    loads.ingest_signal_files_stream: ["signal_csv_lines"],
-    loads.dedupe_signals_stream: ["emg_signals"],
-    changes.consume_customer_messages: ["customer_messages"],
-    changes.maintain_customer_dim: ["customer_messages"],
-    changes.envelopes_to_dimension_stream: ["change_envelopes"],
-    changes.enrich_signals_stream: ["emg_signals"],
-    days.usage_sessions_stream: ["emg_signals"],
-    days.daily_rollup_stream: ["emg_signals"],
-    reports.current_reports_stream: ["daily_reports"],
-    monitors.hourly_activity_stream: ["emg_signals"],
-    monitors.country_usage_two_streams: ["emg_signals", "customer_versions"],
-    monitors.device_silence_stream: ["emg_signals"],
-}
-
 
 def write_shuffled(folder: Path, streamed: list[str]) -> str:
     """The awkward tables, with the rows of the streamed ones dealt at random into three files."""
@@ -79,9 +64,9 @@ def test_shuffled_input_and_a_crash_in_mid_batch_change_nothing(spark, tmp_path,
     data_dir, output_dir = write_shuffled(tmp_path, STREAMED_TABLES[job]), str(tmp_path / "out")
     commit = Table._commit
 
-    def crash_after_commit(table, head, folders, progress=None):
-        commit(table, head, folders, progress)
-        if progress and progress.position == 1:
+    def crash_after_commit(table, head, folders, progress=None, **details):
+        commit(table, head, folders, progress, **details)
+        if progress and finished_batches(output_dir) == 1:
             raise RuntimeError("crash before Spark has recorded the batch")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
@@ -96,7 +81,8 @@ def test_shuffled_input_and_a_crash_in_mid_batch_change_nothing(spark, tmp_path,
 def test_a_single_file_is_replayed_whole_and_in_order_of_arrival(spark, tmp_path, warehouse):
     rows = [signal(day, loaded=f"2024-01-{day}") for day in (28, 10, 19, 11, 19, 27)]
     data_dir, batches = write_tables(tmp_path, emg_signals=rows), []
-    stream = stream_table(spark, data_dir, "emg_signals", warehouse.inbox("all"), ["user_id"])
+    inbox = warehouse.inbox("all", data_dir, "emg_signals", ["user_id"])
+    stream = next(inbox.deliveries()).stream()
     runner = StreamRunner(warehouse.checkpoint("all"))
     query = runner.for_each_batch(stream, lambda batch, _: batches.append(rows_of(batch)))
     query.awaitTermination()
@@ -141,6 +127,25 @@ def test_later_signals_are_enriched_from_the_grown_version_log(spark, tmp_path,
     assert rows_of(enriched, "user_id", "country") == [(1, "DE"), (1, "FR"), (2, "DE"), (3, "DE")]
 
 
+def test_sign_ins_cover_exactly_a_day_also_when_they_are_read_late(spark, tmp_path, warehouse):
+    times = ["15 09:59:59", "15 10:00:00", "16 09:59:59", "16 10:00:00", "16 23:30:00"]
+    requests = [(n, at(f"2024-01-{time}"), "view", 7) for n, time in enumerate(times)]
+    requests += [(5, at("2024-01-15 12:00"), "generate", None), (6, at("2024-01-15"), "purge", 7)]
+    seen = {2: "10:00", 3: "10:00", 1: "23:30"}
+    logins = [(n, at(f"2024-01-15 {time}"), '{"crm_user_id": " +07"}') for n, time in seen.items()]
+    for known in ([], logins):
+        data_dir = write_tables(tmp_path, report_requests=requests * 2, identity_claims=known)
+        audit = access.request_sign_in_audit_stream(spark, data_dir, output_dir=warehouse.root)
+    assert rows_of(audit, "request_id", "status", "covering_logins", "login_id") == [
+        (0, "uncovered", 0, None),
+        (1, "covered", 2, 3),
+        (2, "covered", 3, 1),
+        (3, "covered", 1, 1),
+        (4, "uncovered", 0, None),
+        (5, "refused", 0, None),
+    ]
+
+
 def test_a_rerun_does_not_undo_what_the_topic_changed(spark, awkward_dir, warehouse):
     for _ in range(2):
         dimension = changes.maintain_customer_dim(spark, awkward_dir, output_dir=warehouse.root)
@@ -179,8 +184,9 @@ def test_a_running_stream_picks_up_csv_files_as_they_land(spark, tmp_path, wareh
             query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(signals.read(), "file_name", "user_id") == [("a.csv", 1), ("b.csv", 2)]
-    assert rows_of(quarantine.read()) == [("b.csv", "3,,,,,,soon", "bad_time")]
+    loaded, rejected = (named_within(table.read(), str(landing)) for table in (signals, quarantine))
+    assert rows_of(loaded, "file_name", "user_id") == [("a.csv", 1), ("b.csv", 2)]
+    assert rows_of(rejected) == [("b.csv", "3,,,,,,soon", "bad_time")]
 
 
 def test_rejected_lines_are_quarantined_with_their_text_and_reason(spark, tmp_path, warehouse):
@@ -207,12 +213,22 @@ def test_captured_messages_hold_the_row_and_its_markers(spark, data_dir):
     for row in run_sql(changes_sql.CAPTURED_ROWS, data_dir).to_pylist():
         markers = {"op": row["op"], "seq": row["seq"], "__deleted": json.dumps(row["deleted"])}
         message = messages[row["envelope_id"]]["message"]
-        expected = json.loads(row["doc"]) | markers
+        expected = json.loads(row["doc"], parse_float=Decimal) | markers
         assert "\n" not in message
-        assert json.loads(message) == expected
+        assert json.loads(message, parse_float=Decimal) == expected
         assert len(json.loads(message, object_pairs_hook=list)) == len(expected)
 
 
+@pytest.mark.parametrize("clash", ["", '"seq": 1.5, '])
+def test_captured_numbers_keep_every_digit(spark, clash):
+    row = r'"amount": 1234567890123456.78, "more": [7.0, -1e400, 0.10], "note": "\" 1.50 \\"'
+    source = '{"schema": "public", "table": "orders", "lsn": 5}'
+    envelope = f'{{"after": {{{clash}{row}}}, "source": {source}, "op": "c"}}'
+    routed = route_envelopes(frame(spark, "change_envelopes", [(1, at("2024-01-30"), envelope)]))
+    expected = json.loads(f"{{{row}}}", parse_float=str) | {"op": "c", "seq": 5}
+    assert json.loads(routed.first().message, parse_float=str) == expected | {"__deleted": "false"}
+
+
 def test_capture_resumes_and_gives_each_topic_its_own_folder(spark, tmp_path, warehouse):
     envelopes = awkward_tables()["change_envelopes"]
     for rows in (envelopes[:20], envelopes):

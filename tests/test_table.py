@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from myolake.schemas import DATE, LONG, TEXT, TIME, schema
 from myolake.session import changed_setting
 from myolake.sources import table as table_module
-from myolake.sources.arrivals import new_files
 from myolake.sources.filesystem import Folder
+from myolake.sources.ledger import new_files
 from myolake.sources.table import Progress, TableSpec
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 PLAIN = TableSpec("plain", schema(name=TEXT, amount=LONG), ("name",))
 KEYED = replace(PLAIN, name="keyed", key=("name",))
@@ -107,7 +107,7 @@ def test_a_merge_that_another_writer_overtakes_fails_and_loses_no_update(spark,
 
 def test_many_small_upserts_are_folded_without_rewriting_the_base(spark, warehouse, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_FOLDERS", 3)
-    table = warehouse.table(KEYED)
+    table = warehouse.table(replace(KEYED, buckets=1))
     table.upsert(spark.range(20_000).selectExpr("string(id) AS name", "0L AS amount"))
     [base] = table.folders()
     for amount in (1, 2, 3):
@@ -127,13 +127,39 @@ def test_compaction_leaves_large_earlier_folders_alone(spark, warehouse):
     assert table.read().count() == 220_020
 
 
-def test_a_table_that_is_read_by_day_compacts_itself(spark, warehouse, monkeypatch):
+def test_a_batch_with_one_key_reads_and_compacts_one_bucket(spark, warehouse, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_FOLDERS", 2)
-    table = warehouse.table(TableSpec("days", schema(day=DATE), date_column="day"))
-    for number in (3, 1, 2):
-        table.append(spark.sql(f"SELECT make_date(2024, 1, {number}) AS day"))
-    assert len(table.folders()) == 1
-    assert [row.day.day for row in table.read().collect()] == [1, 2, 3]
+    table, read = warehouse.table(KEYED), set()
+    table.upsert(spark.range(2000).selectExpr("string(id) AS name", "0L AS amount"))
+    seeded = table.folders()
+
+    def overwrite(stored, changes):
+        assert "EqualTo(slot," in physical_plan(stored)
+        read.update(Path(file).parent.name for file in stored.inputFiles())
+        return changes
+
+    for amount in (1, 2):
+        table.merge(amounts(spark, ("7", amount)), overwrite)
+    [folded] = set(seeded) - set(table.folders())
+    assert read == {Path(folded).name} and len(table.folders()) == len(seeded) == KEYED.buckets
+    assert f"{table.path}/{folded}" in table.superseded_paths()
+    assert rows_of(table.read().agg(F.count("*"), F.sum("amount"))) == [(2000, 2)]
+
+
+def test_the_number_of_buckets_cannot_change(spark, warehouse):
+    warehouse.table(KEYED).create()
+    with pytest.raises(ValueError, match="number of buckets"):
+        warehouse.table(replace(KEYED, buckets=3)).read()
+
+
+@pytest.mark.parametrize("date_column", ["day", None])
+def test_a_table_that_is_appended_to_compacts_itself(spark, warehouse, monkeypatch, date_column):
+    monkeypatch.setattr(table_module, "MAX_FOLDERS", 2)
+    table = warehouse.table(TableSpec("days", schema(day=DATE, n=LONG), date_column=date_column))
+    for number in (3, 1, 1, 1):
+        table.append(spark.sql(f"SELECT make_date(2024, 1, {number}) AS day, 0 AS n"))
+    assert len(table.folders()) == 2
+    assert [day.day for day, _ in rows_of(table.read())] == [1, 1, 1, 3]
 
 
 def test_times_are_stored_so_that_readers_can_skip_by_them(spark, warehouse):
@@ -160,12 +186,12 @@ def test_reading_by_day_finds_rows_without_a_date_too(spark, warehouse):
     def days(*values):
         return spark.createDataFrame(pa.table({"day": pa.array(values, pa.date32())}))
 
-    table = warehouse.table(TableSpec("days", schema(day=DATE), date_column="day"))
-    first, second = date(1970, 1, 1), date(2024, 1, 2)
-    table.append(days(first, second, None))
-    assert rows_of(table.read_days(days(first))) == [(first,)]
-    assert rows_of(table.read_days(days(None, second))) == [(None,), (second,)]
-    assert rows_of(table.read_days(days())) == []
+    table = warehouse.table(TableSpec("days", schema(day=DATE, n=LONG), date_column="day"))
+    first, second = date(1, 1, 1), date(2024, 1, 2)
+    table.append(days(first, second, None).withColumn("n", F.lit(0)))
+    assert rows_of(table.read_near(days(first)), "day") == [(first,)]
+    assert rows_of(table.read_near(days(None, second)), "day") == [(None,), (second,)]
+    assert rows_of(table.read_near(days())) == []
 
 
 def test_a_commit_file_is_never_overwritten(spark, tmp_path):
