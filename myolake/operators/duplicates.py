@@ -25,7 +25,7 @@ _SHORTEST_VARIANT = 3
 # Weak evidence counts if at most so many strangers are expected to share it by chance. A small
 # table is judged as a part of so many further people.
 _COINCIDENCES = 0.002
-_UNSEEN_PEOPLE = 10_000
+_UNSEEN_PEOPLE = 2500
 
 # What each agreement adds to a match score. Name similarity, from 0 to 1, supplies the rest.
 _WEIGHTS = {"email": 0.25, "phone": 0.15, "address": 0.1, "age": 0.1}
