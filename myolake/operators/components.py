@@ -1,7 +1,6 @@
 """Groups of records that are connected through shared keys, by chains of any length."""
 
-from collections.abc import Iterator, Sequence
-from itertools import batched
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 from myolake.operators.skew import lookup_join
 from myolake.session import materialize
 
-# Arrow batches that a task contracts at a time: two million edges with Spark's default batch size.
-_BATCHES_AT_A_TIME = 200
+# Edges that a task contracts at a time.
+_EDGES_PER_TASK = 1_000_000
 
 
 def connect_by_keys(holders: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,16 +62,16 @@ def as_stars(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
-    """Turn the edges within each task into stars, so that only chains across tasks cost passes.
+    """Turn bounded shares of the edges into stars, so only chains across shares cost passes."""
 
-    The stars depend on the order of the rows, so they are saved before any shuffle sees them.
-    """
-
-    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_A_TIME)):
-            yield as_stars(chunk["high"].to_numpy(), chunk["low"].to_numpy())
+    def stars(share: pa.Table) -> pa.Table:
+        return pa.table(as_stars(share["high"].to_numpy(), share["low"].to_numpy()))
 
-    return materialize(edges.mapInArrow(stars, "high BIGINT, low BIGINT"))
+    edges = materialize(edges)
+    shares = edges.count() // _EDGES_PER_TASK + 1
+    dealt = edges.withColumn("share", F.pmod(F.hash("high", "low"), F.lit(shares)))
+    grouped = dealt.repartitionById(shares, "share").groupBy("share")
+    return materialize(grouped.applyInArrow(stars, "high BIGINT, low BIGINT"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

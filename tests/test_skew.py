@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from myolake.operators import components
 from myolake.operators.components import connect_by_keys
 from myolake.operators.muscles import numbered_activations
 from myolake.operators.sessions import session_pieces, sessionize
@@ -116,8 +117,9 @@ def test_floods_of_one_signal_are_numbered_without_gaps(spark, tmp_path):
     assert_matches_sql(numbered, signals_sql.NUMBERED_ACTIVATIONS, data_dir)
 
 
-@pytest.mark.parametrize("in_one_task", ["true", "false"])
-def test_long_chains_and_a_hub_are_connected_exactly(spark, in_one_task):
+@pytest.mark.parametrize("edges_per_task", [60, 1_000_000])
+def test_long_chains_and_a_hub_are_connected_exactly(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "_EDGES_PER_TASK", edges_per_task)
     shuffled = random.Random(1).sample(range(1000, 1300), 300)
     chains = [list(range(200)), shuffled, [2000, 2001]]
     holders = [
@@ -131,8 +133,7 @@ def test_long_chains_and_a_hub_are_connected_exactly(spark, in_one_task):
     ids, keys = zip(*holders)
     held = spark.createDataFrame(pa.table({"id": ids, "key": keys}))
 
-    with changed_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", in_one_task):
-        groups = connect_by_keys(held, ["key"])
+    groups = connect_by_keys(held, ["key"])
 
     expected = {member: min(chain) for chain in chains for member in chain}
     expected |= dict.fromkeys(hub, 1000)
