@@ -83,15 +83,16 @@ def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     """
     member = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *KEY)
     prints = materialize(_fingerprints(docs, shingle_words)).withColumn("member", member)
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("member").alias("first")))
-    roots = connected_components(link_close_fingerprints(distinct, max_distance))
-    rooted = distinct.join(roots, F.col("fingerprint") == F.col("high"), "left").select(
-        "fingerprint", "first", F.coalesce("low", "fingerprint").alias("root")
-    )
-    rooted = materialize(rooted)
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("keeper"))
-    keepers = lookup_join(rooted, firsts, ["root"], "inner").select("fingerprint", "keeper")
-    return lookup_join(prints, keepers, ["fingerprint"], "inner")
+    by_print = F.min("member").alias("first"), F.count("*").alias("copies")
+    distinct = materialize(prints.groupBy("fingerprint").agg(*by_print))
+    stars = connected_components(link_close_fingerprints(distinct, max_distance))
+    roots = stars.selectExpr("explode(array(high, low)) AS fingerprint", "low AS root").distinct()
+    shared = distinct.join(roots, "fingerprint", "left").where("copies > 1 OR root IS NOT NULL")
+    shared = materialize(shared.withColumn("root", F.coalesce("root", "fingerprint")))
+    firsts = shared.groupBy("root").agg(F.min("first").alias("keeper"))
+    keepers = lookup_join(shared, firsts, ["root"], "inner").select("fingerprint", "keeper")
+    found = lookup_join(prints, keepers, ["fingerprint"], "left")
+    return found.withColumn("keeper", F.coalesce("keeper", "member"))
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
