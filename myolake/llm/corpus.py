@@ -51,18 +51,23 @@ def boxed(docs: DataFrame) -> Column:
     return F.struct(*(_named(name) for name in docs.columns if name != "text")).alias("row")
 
 
-def unboxed(docs: DataFrame, text: Column, changed: Column) -> list[Column]:
-    """The columns of `docs` again, with a new `text`. `n_chars` follows where it has `changed`."""
-
-    def restored(name: str) -> Column:
-        if name == "text":
-            return text
-        kept = F.col("row")[name]
-        if name == "n_chars":
-            return F.when(changed, F.length(text).cast(docs.schema[name].dataType)).otherwise(kept)
-        return kept
-
-    return [restored(name).alias(name) for name in docs.columns]
+def unboxed(docs: DataFrame, text: Column) -> list[Column]:
+    """The columns of `docs` again, from `row` and `text`."""
+    return [(text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns]
+
+
+def spare_name(docs: DataFrame) -> str:
+    """A name for a working column that `docs` does not have."""
+    return "_" * (max(map(len, docs.columns)) + 1)
+
+
+def rewritten(docs: DataFrame, new_text: str) -> DataFrame:
+    """Move the column `new_text` into `text` where it is not null, and let `n_chars` follow."""
+    columns = {"text": F.coalesce(new_text, "text")}
+    if "n_chars" in docs.columns:
+        length = F.length(new_text).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.coalesce(length, "n_chars")
+    return docs.withColumns(columns).drop(new_text)
 
 
 def _named(name: str) -> Column:

@@ -59,7 +59,10 @@ def find_all(text: Column, pattern: str, context: int = 0) -> Column:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """`text` with `[KIND]` in place of each span. Spans that overlap become the first one's tag."""
+    """`text` with `[KIND]` in place of each span, or null if there is no span.
+
+    Spans that overlap become the first one's tag.
+    """
 
     def pieces(wide: Column, ordered: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
@@ -83,7 +86,7 @@ def masked(text: Column, spans: Column) -> Column:
 
     fields = ("start", "end", "kind")
     by_start = F.transform(spans, lambda span: F.struct(*(span[n].alias(n) for n in fields)))
-    return F.when(F.size(spans) > 0, bind(F.sort_array(by_start), rewritten)).otherwise(text)
+    return F.when(F.size(spans) > 0, bind(F.sort_array(by_start), rewritten))
 
 
 def listed(spans: Column) -> Column:

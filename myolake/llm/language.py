@@ -79,7 +79,7 @@ def keep_identified(docs: DataFrame, model: LanguageCrf, min_score: float = 0.4)
         return docs.where(F.col("text").rlike(r"\p{L}"))
     labelled = _labelled(docs.select(boxed(docs), text_bytes()), model, ["row", "text"])
     kept = labelled.where((F.col("score") > 0) & (F.col("score") >= min_score))
-    return kept.select(unboxed(docs, F.col("text").cast("string"), F.lit(False)))
+    return kept.select(unboxed(docs, F.col("text").cast("string")))
 
 
 def is_held_out(folds: int = 4, fold: int = 2) -> Column:

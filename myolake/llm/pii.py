@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from myolake.functions.evaluation import bind, fence
-from myolake.llm.corpus import boxed, unboxed, whole_text
+from myolake.llm.corpus import rewritten, spare_name, whole_text
 from myolake.llm.expressions import find_all, masked, total
 from myolake.llm.label_model import estimate_reliabilities, fit_classifier
 from myolake.llm.pii_kinds import KINDS, LABELERS, Kind
@@ -74,7 +74,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     A null text is empty. Each row is treated by itself, so repeated rows and null ids pass
     through. Other columns are ignored.
     """
-    return docs.select("doc_id", _spans(model))
+    return docs.select("doc_id", fence(_spans(model)).alias("spans"))
 
 
 def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -83,9 +83,8 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     No row goes. Texts without a span, null among them, stay as they are. All columns pass through,
     whatever their names.
     """
-    found = docs.select(boxed(docs), "text").select("*", _spans(model))
-    redacted = found.withColumn("redacted", fence(masked(F.col("text"), F.col("spans"))))
-    return redacted.select(unboxed(docs, F.col("redacted"), F.size("spans") > 0))
+    redacted = bind(_spans(model), lambda spans: masked(F.col("text"), spans))
+    return rewritten(docs.withColumn(spare_name(docs), fence(redacted)), spare_name(docs))
 
 
 def _spans(model: SpanModel) -> Column:
@@ -102,7 +101,7 @@ def _spans(model: SpanModel) -> Column:
         spans = F.transform(matches, judged)
         return F.filter(spans, lambda span: span["certain"] | (span["probability"] > 0.5))
 
-    return fence(_per_kind(accepted)).alias("spans")
+    return _per_kind(accepted)
 
 
 def _probability(kind: Kind, match: Column, model: SpanModel) -> Column:

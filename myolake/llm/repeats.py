@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType
 
 from myolake.functions.evaluation import bind
-from myolake.llm.corpus import KEY, boxed, document_key, text_bytes, unboxed
+from myolake.llm.corpus import KEY, boxed, document_key, rewritten, spare_name, text_bytes, unboxed
 from myolake.llm.suffix_index import SuffixIndex, prompt_shuffle_cleanup
 from myolake.llm.suffixes import Windows, repeated_windows
 from myolake.llm.tasks import light_batches, whole_groups
@@ -64,9 +64,11 @@ def remove_repeats(docs: DataFrame, index: SuffixIndex, group_rows: int = 2048)
 
     carried = F.struct(boxed(docs), F.isnull("text").alias("no_text")).alias("row")
     cut = _cut(docs, carried, index, group_rows, whole_characters)
-    cut = cut.select("row.*", (F.size("spans") > 0).alias("changed"), F.expr("string(kept) kept"))
-    left = cut.where(~F.col("changed") | F.col("kept").rlike(r"\S"))
-    return left.select(unboxed(docs, F.when(~F.col("no_text"), F.col("kept")), F.col("changed")))
+    new_text, name = F.when(F.size("spans") > 0, F.col("kept")), spare_name(docs)
+    cut = cut.select("row.*", "spans", F.col("kept").cast("string"))
+    left = cut.where(F.isnull(new_text) | new_text.rlike(r"\S"))
+    columns = unboxed(docs, F.when(~F.col("no_text"), F.col("kept")))
+    return rewritten(left.select(*columns, new_text.alias(name)), name)
 
 
 def _cut(
