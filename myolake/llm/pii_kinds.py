@@ -53,6 +53,11 @@ LABELERS = ("check", "form", "gazetteer", "cue", "boundary")
 # Words that announce a number or title which is not about a person.
 _OTHER_NUMBERS = "version release build order invoice isbn serial sku tracking section chapter"
 
+_CARD_CUES = "card visa mastercard amex credit debit carte karte tarjeta"
+_PHONE_CUES = "phone tel telephone call mobile fax"
+
+_SIXTEEN_DIGITS = r"\d{4}(?:\d{12}|(?: \d{4}){3}|(?:-\d{4}){3})"
+
 _MAIL_PROVIDERS = "gmail googlemail yahoo hotmail outlook icloud protonmail gmx yandex aol"
 _ROLE_MAILBOXES = "noreply no-reply info support admin postmaster webmaster sales"
 
@@ -143,7 +148,7 @@ KINDS = (
         usual=r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
         unusual=r".{1,12}|.{24,}",
         known=rf"^(?=.{{15}}){_any_of(_CARD_ISSUERS)}|^3[47].{{13}}",
-        cues="card visa mastercard amex credit debit carte karte tarjeta",
+        cues=_CARD_CUES,
     ),
     Kind(
         "phone",
@@ -153,7 +158,16 @@ KINDS = (
         usual=r"\+\d{1,3} (?:\(\d{1,4}\)|\d{1,4})(?:[ -]\d{2,8}){1,4}",
         unusual=r"\+\d+\.\d+|.{1,7}",
         known=rf"^\+{_any_of(_DIALLING_CODES)}[ (-]",
-        cues="phone tel telephone call mobile fax",
+        cues=_PHONE_CUES,
+    ),
+    # A card number beside another number, with which the pattern for cards runs it together.
+    Kind(
+        "adjoined_card",
+        rf"(?<=\d[ -]){_SIXTEEN_DIGITS}(?!\d)|(?<!\d){_SIXTEEN_DIGITS}(?=[ -]\d)",
+        check=_is_card_number,
+        known=f"^{_any_of(_CARD_ISSUERS)}",
+        unknown=f"^(?!{_any_of(_CARD_ISSUERS)})",
+        cues=_CARD_CUES,
     ),
     Kind(
         "local_phone",
@@ -161,7 +175,7 @@ KINDS = (
         usual=r"\([2-9]\d\d\) ?\d{3}-\d{4}|[2-9]\d\d([.-])\d{3}\1\d{4}",
         unusual=r"\(?[01].*",
         unknown=rf"^\(?{_any_of(_TOLL_FREE_CODES)}",
-        cues="phone tel telephone call mobile fax",
+        cues=_PHONE_CUES,
     ),
     Kind(
         "national_id",

@@ -65,6 +65,7 @@ def test_the_classifier_adds_spans_and_leaves_lookalikes(spark):
         "He lives at 12 Example Street now.": ("street_address", "12 Example Street"),
         "We met Dr. Laura Mustermann there.": ("name", "Laura Mustermann"),
         "My amex card 3782 822463 10005 expired.": ("card", "3782 822463 10005"),
+        "Room 12 4111111111111111 has paid.": ("adjoined_card", "4111111111111111"),
     }
     harmless = [
         "Upgrade to version 300.1.2.3 first.",
