@@ -51,8 +51,11 @@ class LanguageCrf:
         """The probability of each language for each word, given the whole of its chain."""
         return _normalized(np.prod(self._forward_backward(emissions, opens_chain), axis=0))
 
-    def gradients(self, words: Words, labels: np.ndarray) -> list[np.ndarray]:
-        """Of one chain's log-likelihood, by `weights`, `listed_weights` and `transitions`."""
+    def gradients(self, words: Words, labels: np.ndarray) -> list[tuple]:
+        """Of one chain's log-likelihood, by `weights`, `listed_weights` and `transitions`.
+
+        Each is a pair: the rows of the table that the chain touches, and the gradient by them.
+        """
         opens_chain = np.arange(len(labels)) == 0
         before, own, after = self._forward_backward(self.emissions(words), opens_chain)
         truth = np.eye(len(self.languages))[labels]
@@ -64,10 +67,11 @@ class LanguageCrf:
 
         features, listed = self._word_features(words)
         characters = np.repeat(surprise, words.ends - words.starts + 1, axis=0)
-        rows = np.concatenate([features.ravel(), words.ngrams.ravel()])
+        rows, uses = np.unique(np.append(features, words.ngrams), return_inverse=True)
         shares = np.concatenate([surprise] * len(features) + [characters] * len(words.ngrams))
-        by_weight = [np.bincount(rows, share, len(self.weights)) for share in shares.T]
-        return [np.array(by_weight, np.float32).T, listed.T @ surprise, by_transition]
+        by_weight = np.column_stack([np.bincount(uses, share) for share in shares.T])
+        languages = np.arange(len(self.languages))
+        return [(rows, by_weight), (languages, listed.T @ surprise), (languages, by_transition)]
 
     def _word_features(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         entry = np.searchsorted(self.lexicon, words.hashes, side="right") - 1
@@ -82,7 +86,7 @@ class LanguageCrf:
         return [_messages(own, opens_chain, moves), own, after]
 
 
-def train(texts: Sequence[tuple[str, str]], steps: int = 200) -> LanguageCrf:
+def train(texts: Sequence[tuple[str, str]], steps_per_language: int = 50) -> LanguageCrf:
     """Fit a field to pairs of a language and a text by AdaGrad on the conditional likelihood.
 
     The texts are in one language each, so every step splices runs of their words into a new text
@@ -101,11 +105,12 @@ def train(texts: Sequence[tuple[str, str]], steps: int = 200) -> LanguageCrf:
     tables = [np.zeros((rows, size), np.float32) for rows in (2**FEATURE_BITS, size, size)]
     model = LanguageCrf(languages, *_lexicon(spellings), *tables)
     squares = [np.full_like(table, 1e-2) for table in tables]
-    for _ in range(steps if size > 1 else 0):
+    for _ in range(steps_per_language * size if size > 1 else 0):
         text, labels = _code_switched(pools, random)
-        for table, square, step in zip(tables, squares, model.gradients(reader.read(text), labels)):
-            square += step * step
-            table += _LEARNING_RATE * step / np.sqrt(square)
+        gradients = model.gradients(reader.read(text), labels)
+        for table, square, (rows, step) in zip(tables, squares, gradients):
+            square[rows] += step * step
+            table[rows] += _LEARNING_RATE * step / np.sqrt(square[rows])
     return model
 
 

@@ -83,11 +83,11 @@ def test_gradients_equal_finite_differences():
         return np.log(paths[tuple(labels)] / sum(paths.values()))
 
     tables = (field.weights, field.listed_weights, field.transitions)
-    for table, gradient in zip(tables, field.gradients(words, labels)):
-        steepest = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
+    for table, (rows, gradient) in zip(tables, field.gradients(words, labels)):
+        row, column = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
         before = log_likelihood()
-        table[steepest] += 1e-3
-        assert (log_likelihood() - before) / 1e-3 == pytest.approx(gradient[steepest], rel=0.03)
+        table[rows[row], column] += 1e-3
+        assert (log_likelihood() - before) / 1e-3 == pytest.approx(gradient[row, column], rel=0.03)
 
 
 def test_switches_of_language_are_found_at_the_word(spark, model):
