@@ -47,8 +47,8 @@ class BytePairCodec:
         self._table = pa.array([self._bytes.get(rank) for rank in range(max(self._bytes) + 1)])
         self._find_matches = regex.compile(SPLIT_PATTERN).findall
         self._find_cut = regex.compile(_BETWEEN_MATCHES).search
-        self._matches = Memo(self._encode_match, 340_000)
-        self._halves = Memo(self.encode_bytes, 170_000)
+        self._matches = Memo(self._encode_match, 690_000)
+        self._halves = Memo(self.encode_bytes, 340_000)
         self._holds = Memo(self._pair_holds, 170_000)
 
     def encode(self, text: str) -> bytes:
