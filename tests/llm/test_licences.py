@@ -55,7 +55,8 @@ def test_family_names_match_brute_force(spark, corpus_dir):
 
 
 def test_every_notice_is_found_inside_a_commented_file(spark):
-    files = [f"{prose(0, 9)}\n# {wording(t).replace(', ', ',\n# ')}\n{prose(1, 9)}" for t in NOTICES]
+    comments = (wording(template).replace(", ", ",\n# ") for template in NOTICES)
+    files = [f"{prose(0, 9)}\n# {comment}\n{prose(1, 9)}" for comment in comments]
     for template, scores in zip(NOTICES, scores_by_document(spark, files)):
         assert scores[template.label] == pytest.approx(1)
 

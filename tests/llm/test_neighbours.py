@@ -16,7 +16,7 @@ from tests.support import rows_of, sample_dir
 def vectors(spark, ids, embeddings):
     lists = pa.array(embeddings, pa.list_(pa.float32()))
     table = pa.table({"vec_id": pa.array(ids, pa.int64()), "embedding": lists})
-    return spark.createDataFrame(table).selectExpr("*", "'' shard", "'' tile", "'' score", "'' rank")
+    return spark.createDataFrame(table).selectExpr("*", "0 shard", "0 tile", "0 score", "0 rank")
 
 
 def recall(found, ids: np.ndarray, matrix: np.ndarray, query_ids: np.ndarray) -> float:
