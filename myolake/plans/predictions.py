@@ -139,7 +139,9 @@ def forecast_signal_volume(
     return compared.select(*keys, actual.alias("actual_signals"), "forecast_signals")
 
 
-def _save(model: PipelineModel | AccuracyModel | MuscleModel, warehouse: Warehouse, name: str) -> None:
+def _save(
+    model: PipelineModel | AccuracyModel | MuscleModel, warehouse: Warehouse, name: str
+) -> None:
     folder = warehouse.new_path(f"models/{name}")
     model.save(folder)
     log.info("Saved the model to %s", folder)
