@@ -10,8 +10,9 @@ from myolake.operators.ordering import (
     with_earlier_max,
     with_next_time,
 )
-from myolake.operators.skew import SALT, lookup_join, salt_hot_keys
+from myolake.operators.skew import SALT, key_counts, lookup_join, salt_hot_keys
 from myolake.schemas import CUSTOMER_ATTRIBUTES, SIGNAL
+from myolake.session import materialize
 
 # The position in the CRM's change log decides; arrival time only breaks ties.
 VERSION_ORDER = ("seq", "updated_at")
@@ -68,8 +69,9 @@ def signals_as_of(
     """
     keys = ["user_id", "_day"]
     dated = signals.withColumn("_day", utc_date("signal_time"))
-    day_versions = _versions_by_day(_best_arrivals(versions, attributes), dated.select(*keys))
-    dated, day_versions = salt_hot_keys(dated, day_versions, keys)
+    user_days = materialize(key_counts(dated, keys))
+    day_versions = _versions_by_day(_best_arrivals(versions, attributes), user_days.select(*keys))
+    dated, day_versions = salt_hot_keys(dated, day_versions, keys, user_days)
 
     is_signal = F.col("version").isNull()
     so_far = (
@@ -129,7 +131,7 @@ def _versions_by_day(arrivals: DataFrame, user_days: DataFrame) -> DataFrame:
         F.col("updated_at").alias("signal_time"),
         "version",
     )
-    wanted = user_days.distinct().withColumn("wanted", F.lit(True))
+    wanted = user_days.withColumn("wanted", F.lit(True))
     days = (
         during.unionByName(wanted, allowMissingColumns=True)
         .groupBy("user_id", "_day")

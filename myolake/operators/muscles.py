@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from myolake.functions.times import floor_time, micros, micros_between, utc_date
 from myolake.operators.sessions import SESSION_GAP
-from myolake.operators.skew import lookup_join, split_off_floods
+from myolake.operators.skew import key_counts, lookup_join, split_off_floods
 from myolake.session import materialize, shuffle_width
 
 # The most equal signals that one row stands for when they are unfolded again.
@@ -31,14 +31,14 @@ def numbered_activations(signals: DataFrame, max_run: int = _MAX_RUN) -> DataFra
     block = ["user_id", "hour"]
     so_far = Window.partitionBy("user_id").orderBy("hour")
     in_all = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    hours = items.groupBy(*block).count()
-    hours = hours.select(
+    counts = materialize(key_counts(items, block))
+    hours = counts.select(
         *block,
-        (F.sum("count").over(so_far) - F.col("count")).alias("offset"),
-        F.sum("count").over(in_all).alias("list_length"),
+        (F.sum("key_rows").over(so_far) - F.col("key_rows")).alias("offset"),
+        F.sum("key_rows").over(in_all).alias("list_length"),
     )
     within_hour = Window.partitionBy(*block).orderBy("signal_time", "muscle_group")
-    ordinary, floods = (part.join(hours, block) for part in split_off_floods(items, block))
+    ordinary, floods = (part.join(hours, block) for part in split_off_floods(items, block, counts))
     numbered = ordinary.withColumn("item_no", F.col("offset") + F.row_number().over(within_hour))
 
     # A run of copies is cut into ranges of numbers, which many tasks then unfold.

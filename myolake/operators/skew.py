@@ -66,31 +66,41 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     return probed.where(f"(_bits & {bit}) != 0").drop("_word", "_bits")
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
+def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key with its number of rows, `key_rows`."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
+
+
+def heavy_keys(
+    rows: DataFrame, keys: Sequence[str], one_in: int, counts: DataFrame | None = None
+) -> DataFrame:
     """The keys that hold at least one in `one_in` rows, with `key_rows` and `all_rows`.
 
-    There cannot be more than `one_in` of them, however large the input is.
+    There cannot be more than `one_in` of them, however large the input is. A caller who has the
+    `key_counts` already passes them as `counts`, here and below, and saves a pass over the rows.
     """
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
+    counts = key_counts(rows, keys) if counts is None else counts
     total = counts.agg(F.sum("key_rows")).scalar()
     return counts.withColumn("all_rows", total).where(f"key_rows * {one_in} >= all_rows")
 
 
-def split_off_floods(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_off_floods(
+    rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary keys as they are, and the distinct rows of hot keys, with `copies`.
 
     This prepares a window over `keys`. Counting all equal rows first would protect it as well,
     but would shuffle the whole table a second time for the sake of a few keys.
     """
     one_in = _SLICES_PER_TASK * shuffle_width(rows.sparkSession)
-    hot = F.broadcast(heavy_keys(rows, keys, one_in).select(*keys))
+    hot = F.broadcast(heavy_keys(rows, keys, one_in, counts).select(*keys))
     ordinary = null_safe_join(rows, hot, keys, "anti").selectExpr("*", "1L AS copies")
     floods = null_safe_join(rows, hot, keys, "semi").groupBy(*rows.columns)
     return ordinary, floods.agg(F.count("*").alias("copies"))
 
 
 def salt_hot_keys(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Add a `SALT` column to both sides, so that no key and salt holds many of the facts.
 
@@ -100,7 +110,8 @@ def salt_hot_keys(
     """
     all_slices = _SLICES_PER_TASK * shuffle_width(facts.sparkSession)
     needed = F.ceil(F.col("key_rows") * all_slices / F.col("all_rows"))
-    hot = F.broadcast(heavy_keys(facts, keys, all_slices).select(*keys, needed.alias("_slices")))
+    heavy = heavy_keys(facts, keys, all_slices, counts)
+    hot = F.broadcast(heavy.select(*keys, needed.alias("_slices")))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return null_safe_join(side, hot, keys, "left").withColumn(SALT, salt).drop("_slices")
