@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from myolake.operators.skew import lookup_join
 from myolake.schemas import INPUT_TABLES, LONG, TEXT, schema
 from myolake.session import materialize, shuffle_width
 from myolake.sources.filesystem import Folder
@@ -21,6 +22,10 @@ KEPT, ERASED = "kept", "erased"
 _OBJECT = INPUT_TABLES["stored_reports"]
 _OUTCOME = schema(_OBJECT, file_time=LONG, outcome=TEXT, error=TEXT)
 
+# When an object from outside replaces the one that is `held`. On a tie, only another such object.
+_NEWER = f"""held IS NULL OR stored_at > held.stored_at
+    OR stored_at = held.stored_at AND held.last_action = '{KEPT}' AND body != held.body"""
+
 
 class ReportBucket:
     """Writes objects as files on the executors, and keeps a manifest table of all objects.
@@ -46,12 +51,11 @@ class ReportBucket:
         if not self.manifest.exists():
             self.manifest.upsert(entries)
             return
-        held = self.manifest.read().select("object_key", F.struct("*").alias("held"))
-        newer = entries.join(held, "object_key", "left").where(
-            "held IS NULL OR stored_at > held.stored_at"
-            f" OR stored_at = held.stored_at AND held.last_action = '{KEPT}' AND body != held.body"
-        )
-        self._enter(materialize(newer.drop("held")))
+        state = ("stored_at", F.xxhash64("body").alias("body"))
+        entry = F.struct(*state, "last_action").alias("held")
+        held = self.manifest.read().select("object_key", entry)
+        newer = objects.select("object_key", *state).join(held, "object_key", "left").where(_NEWER)
+        self._enter(lookup_join(entries, newer.select("object_key"), ["object_key"], "semi"))
 
     def take_in_files(self, unless: Column) -> None:
         """Enter the files that others added or replaced, `unless` their `body` says otherwise.

@@ -184,6 +184,10 @@ class Inbox:
     def _appended(self, source: InputTable) -> list[_Entry]:
         known = self._entries[-1].commit if self._entries else 0
         folders, commit = source.fed.appended_after(known)
+        if folders is None:
+            if not self._repeats_harmless:
+                raise self._cannot_resume("its rows or commits have changed or gone")
+            folders, commit = source.fed.appended_after(0)
         return [_Entry(folders, commit=commit)] if commit > known else []
 
     def _supplied(self, source: InputTable) -> list[_Entry]:

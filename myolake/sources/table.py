@@ -135,10 +135,10 @@ class Table:
         head, first = self._head(), _folder_prefix(commit_number + 1)
         return self._rows([name for name in head.folders if name > first]), head.number
 
-    def appended_after(self, commit_number: int) -> tuple[list[str], int]:
+    def appended_after(self, commit_number: int) -> tuple[list[str] | None, int]:
         """The folders of the rows that are new since a commit, and the newest commit.
 
-        Compaction adds none. It is an error if rows were replaced meanwhile.
+        Compaction adds none. They are null if rows were replaced meanwhile, or commits expired.
         """
         head, folders = self._head(), []
         if commit_number == 0:
@@ -146,7 +146,7 @@ class Table:
         for name in map(_commit_file, range(commit_number + 1, head.number + 1)):
             appended = _read_commit(self._log, name if self._log.has(name) else None).appended
             if appended is None:
-                raise RuntimeError(f"Commit {name} of {self.path} has expired or replaced rows.")
+                return None, head.number
             folders += appended
         return folders, head.number
 
@@ -177,7 +177,7 @@ class Table:
             if due and len(names) > above:
                 folded += names[due[0] :]
         if folded:
-            kept = dict(sorted(head.folders.items() - {(n, head.folders[n]) for n in folded}))
+            kept = {name: head.folders[name] for name in sorted(head.folders.keys() - folded)}
             written = self._write(self._clustered(self._rows(folded)), head)
             self._commit(head, kept | written, appended=[])
 

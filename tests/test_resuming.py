@@ -135,7 +135,7 @@ def test_a_table_whose_past_has_changed_is_refused(spark, tmp_path, warehouse, g
         fed.replace(fed.read())
     else:
         grow(spark, tmp_path, "emg_signals", [], [signal(2), signal(3)])
-    with pytest.raises(RuntimeError, match="changed or gone|replaced rows"):
+    with pytest.raises(RuntimeError, match="changed or gone"):
         resume()
 
 
