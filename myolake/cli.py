@@ -36,15 +36,16 @@ def find_jobs() -> Commands:
     """Every ready-made job by name: the public functions of the modules in `myolake.plans`."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        jobs |= _commands_in(importlib.import_module(found.name))
+        jobs |= commands_in(importlib.import_module(found.name))
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand for each feed and job, with an option for each of its parameters."""
+def build_parser(offered: Commands | None = None) -> argparse.ArgumentParser:
+    """A subcommand for each feed and job, or each that is `offered`, with its parameters."""
+    offered = offered or commands_in(feeds) | dict(sorted(find_jobs().items()))
     parser = argparse.ArgumentParser(prog="myolake", description="Run one feed or reporting job.")
     commands = parser.add_subparsers(title="feeds and jobs", metavar="NAME", required=True)
-    for name, job in [*_commands_in(feeds).items(), *sorted(find_jobs().items())]:
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -58,9 +59,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Commands | None = None) -> None:
     """Run the feed or job named in `arguments`, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("myolake").setLevel(logging.INFO)
@@ -71,7 +72,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _commands_in(module: ModuleType) -> Commands:
+def commands_in(module: ModuleType) -> Commands:
+    """The public functions of a module that take an input folder."""
     return {
         name: function
         for name, function in inspect.getmembers(module, inspect.isfunction)
