@@ -20,6 +20,7 @@ from myolake.functions.text import ascii_lower
 from myolake.llm.corpus import KEY, document_key, whole_text
 from myolake.llm.expressions import total
 from myolake.llm.licence_templates import TEMPLATES, Template
+from myolake.operators.skew import lookup_join
 from myolake.session import materialize
 
 _NON_WORD = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
@@ -61,7 +62,7 @@ def find_licences(
     ]
     matches = _matches(_hits(docs, postings), min_score)
     none = F.array().cast(matches.schema["matches"].dataType)
-    return files.join(matches, KEY, "left").select(
+    return lookup_join(files, matches, KEY, "left").select(
         "doc_id", "n_words", F.coalesce("matches", none).alias("matches")
     )
 

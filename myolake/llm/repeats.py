@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType
@@ -150,6 +150,9 @@ def _contexts(docs: DataFrame, runs: DataFrame, windows: Windows, group_rows: in
         return F.transform("runs", with_context)
 
     texts = sift(docs.select(*document_key(), text_bytes()), runs, KEY)
+    # Two copies of a repeated row show all that more would.
+    copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
+    texts = texts.withColumn("copy", copy).where("copy <= 2")
     return texts.join(wanted, KEY).select(*KEY, F.inline(bind(F.col("text"), with_contexts)))
 
 
