@@ -57,11 +57,11 @@ def nearest_neighbours(
 
     A query is a `vec_id` and an `embedding`, and never finds its own id. The score is the exact
     inner product in double precision, and ties go to the smaller id. Queries visit the shards in
-    blocks of about `block_components` numbers. Those that could not be indexed get no rows. An
+    blocks of up to `block_components` numbers. Those that could not be indexed get no rows. An
     id that occurs in several rows, on either side, is listed once, with its best score.
     """
-    usable = _usable(queries)
-    blocks = _parts(usable, block_components)
+    usable, cores = _usable(queries), queries.sparkSession.sparkContext.defaultParallelism
+    blocks = max(_parts(usable, block_components), cores // index.shards)
 
     def search(forests: pa.Table, block: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
