@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from myolake.llm.pieces import SEQUENCE_TOKENS
 from myolake.schemas import LONG, schema
 from myolake.session import materialize
 
@@ -57,7 +58,10 @@ class OpenBins:
 
 
 def pack(
-    pieces: DataFrame, capacity: int = 4096, open_bins: int = 4096, stream_pieces: int = 16_384
+    pieces: DataFrame,
+    capacity: int = SEQUENCE_TOKENS,
+    open_bins: int = 4096,
+    stream_pieces: int = 16_384,
 ) -> DataFrame:
     """Add to each piece the `sequence_id` that takes it and its `offset` there, gapless from 0.
 

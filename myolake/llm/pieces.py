@@ -18,6 +18,8 @@ from myolake.llm.tasks import Memo, light_batches, once_per_worker
 from myolake.schemas import INT, LONG, schema
 
 ID_BYTES = 4
+SEQUENCE_TOKENS = 4096
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 _PIECE = schema(doc_id=LONG, piece=INT, start=LONG, length=LONG, ids=BinaryType())
 
@@ -34,7 +36,7 @@ _PROBE = "  The Quick,\tquick brown\n\nfox's den... ÉTÉ été, été 3.14 (x
 
 
 def tokenize_into_pieces(
-    docs: DataFrame, tokenizer_file: str, longest: int = 4096, end_id: int = 1
+    docs: DataFrame, tokenizer_file: str, longest: int = SEQUENCE_TOKENS, end_id: int = 1
 ) -> DataFrame:
     """One row per piece: `doc_id`, `piece` from 0, `start`, `length` and `ids`.
 
