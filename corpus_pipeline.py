@@ -6,10 +6,12 @@ by the operator that it calls.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from myolake.llm import language, pii, repeats, simhash
-from myolake.llm.corpus import read_documents
-from myolake.llm.reports import packing_layout
+from myolake.llm.corpus import read_documents, tokenizer_path
+from myolake.llm.packing import pack
+from myolake.llm.pieces import WORD_VOCABULARY, tokenize_into_pieces
 from myolake.sources.warehouse import Warehouse
 
 
@@ -35,8 +37,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 4096 tokens."""
-    return packing_layout(docs)
+    """Give the token `ids` of each piece of each document, in the order of their sequences."""
+    placed = pack(tokenize_into_pieces(docs, tokenizer_path(WORD_VOCABULARY)))
+    checked = placed.withColumn("ids_crc32", F.crc32("ids"))
+    return checked.sortWithinPartitions("sequence_id", "offset")
 
 
 STAGES = [
