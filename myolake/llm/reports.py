@@ -13,26 +13,21 @@ from myolake.llm.expressions import listed, total
 from myolake.llm.licence_templates import FAMILY_NAMES
 from myolake.llm.licences import find_licences
 from myolake.llm.packing import pack
-from myolake.llm.pieces import tokenize_into_pieces
+from myolake.llm.pieces import WORD_VOCABULARY, tokenize_into_pieces
 from myolake.llm.pii_kinds import KINDS
 from myolake.llm.quality import judge_quality
 from myolake.llm.secret_ledger import SecretLedger
 from myolake.llm.secret_rules import GENERIC_RULES
 from myolake.llm.simhash import near_duplicate_classes
 
-SEQUENCE_TOKENS = 4096
 
-
-def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell where each piece of each document lies in the training sequences."""
-    return packing_layout(read_documents(spark, data_dir))
-
-
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of each piece of `docs`, with a checksum in place of its ids."""
-    vocabulary = tokenizer_path("word_bpe_49k.json", tokenizer_dir)
-    pieces = tokenize_into_pieces(docs, vocabulary, SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def best_fit_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Tell where each piece of each document lies in training sequences of 4096 tokens."""
+    vocabulary = tokenizer_path(WORD_VOCABULARY, tokenizer_dir)
+    pieces = tokenize_into_pieces(read_documents(spark, data_dir), vocabulary)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ from myolake.llm.corpus import tokenizer_path
 from tests.llm.corpora import frame, numbered, texts_by_row, with_clashing_columns
 from tests.support import rows_of
 
-TEXTS = st.lists(st.sampled_from([*"aes' \n\t0=é语😀", "ing", "  "]) | st.text()).map("".join)
+# Regex engines differ on code points that only their newest Unicode version has assigned.
+ASSIGNED = st.text(st.characters(exclude_categories=["Cn", "Cs"]))
+TEXTS = st.lists(st.sampled_from([*"aes' \n\t0=é语😀", "ing", "  "]) | ASSIGNED).map("".join)
 
 
 def library(ranks: dict[bytes, int]) -> tiktoken.Encoding:

@@ -2,6 +2,7 @@
 
 import corpus_pipeline
 from myolake.llm.corpus import DOCUMENT
+from myolake.llm.packing import assemble_sequences
 from tests.llm.corpora import numbered, prose, write_documents
 from tests.support import rows_of
 
@@ -23,6 +24,7 @@ def test_each_planted_fault_is_removed_by_its_stage(spark, tmp_path):
     assert after("suffix_array_dedup") == expected
     assert after("pii_redaction") == expected | {8: "Write to [EMAIL] today"}
     assert rows_of(placed.where("piece = 0"), "doc_id") == [(n,) for n in expected]
+    assert all(len(row.ids) == 4 * row.length for row in assemble_sequences(placed).collect())
 
 
 def test_stages_hand_on_documents_whatever_the_input_is(spark, corpus_dir, tmp_path):
