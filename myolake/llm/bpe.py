@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from myolake.llm.corpus import text_bytes
-from myolake.llm.tasks import Memo, light_batches, once_per_worker
+from myolake.llm.tasks import Memo, light_batches, map_texts, once_per_worker
 from myolake.schemas import schema
 
 # The split pattern that belongs to the public 50k byte-level vocabularies.
@@ -161,7 +161,7 @@ class BytePairEncoding:
 
         given = rows.select("doc_id", source.alias("text"))
         results = dict.fromkeys(steps, given.schema["text"].dataType)
-        return given.mapInArrow(apply, schema(given.select("doc_id").schema, **results))
+        return map_texts(given, apply, schema(given.select("doc_id").schema, **results))
 
 
 def _encoded(codec: BytePairCodec, text: bytes) -> bytes:

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 from myolake.llm import crf
 from myolake.llm.corpus import boxed, text_bytes, unboxed
 from myolake.llm.crf import LanguageCrf
-from myolake.llm.tasks import cut_between_words, light_batches, once_per_worker
+from myolake.llm.tasks import cut_between_words, light_batches, map_texts, once_per_worker
 from myolake.llm.word_features import WordReader
 from myolake.schemas import DOUBLE, LONG, TEXT, schema
 
@@ -96,7 +96,7 @@ def _labelled(rows: DataFrame, model: LanguageCrf, carried: list[str]) -> DataFr
             columns = [*batch.select(carried).columns, *verdicts]
             yield pa.record_batch(columns, carried + _VERDICT.names)
 
-    return rows.mapInArrow(label, schema(rows.select(carried).schema, _VERDICT))
+    return map_texts(rows, label, schema(rows.select(carried).schema, _VERDICT))
 
 
 class _Labeller:

@@ -14,7 +14,7 @@ from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
 from myolake.llm.corpus import whole_text
-from myolake.llm.tasks import Memo, light_batches, once_per_worker
+from myolake.llm.tasks import Memo, light_batches, map_texts, once_per_worker
 from myolake.schemas import INT, LONG, schema
 
 ID_BYTES = 4
@@ -60,7 +60,7 @@ def tokenize_into_pieces(
             yield pa.record_batch(list(zip(*rows)), schema=columns)
 
     texts = docs.select(F.col("doc_id").cast(LONG), F.make_valid_utf8(whole_text()).alias("text"))
-    return texts.mapInArrow(pieces, _PIECE)
+    return map_texts(texts, pieces, _PIECE)
 
 
 class WordwiseTokenizer:

@@ -13,7 +13,7 @@ from myolake.functions.evaluation import bind
 from myolake.llm.corpus import KEY, boxed, document_key, rewritten, spare_name, text_bytes, unboxed
 from myolake.llm.suffix_index import SuffixIndex, prompt_shuffle_cleanup
 from myolake.llm.suffixes import Windows, repeated_windows
-from myolake.llm.tasks import light_batches, whole_groups
+from myolake.llm.tasks import light_batches, map_texts, whole_groups
 from myolake.operators.skew import lookup_join, sift
 from myolake.schemas import INT, LONG, schema
 from myolake.sources.warehouse import Warehouse
@@ -97,7 +97,7 @@ def _cut(
     result = schema(rows.select("row").schema, n_bytes=LONG, spans=_SPANS, kept=BinaryType())
     names = result.names
     judged = rows.join(_verdicts(docs, index, group_rows), KEY, "left")
-    return judged.select("row", "text", "verdicts").mapInArrow(cut, result)
+    return map_texts(judged.select("row", "text", "verdicts"), cut, result)
 
 
 def _covered(verdicts: pa.StructArray, size: int, length: int) -> list[tuple[int, int]]:

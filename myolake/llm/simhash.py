@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from myolake.llm.corpus import KEY, document_key, text_bytes
 from myolake.llm.pivots import link_close_fingerprints
-from myolake.llm.tasks import cut_between_words, light_batches
+from myolake.llm.tasks import cut_between_words, light_batches, map_texts
 from myolake.operators.components import connected_components
 from myolake.operators.skew import lookup_join
 from myolake.schemas import LONG, schema
@@ -103,4 +103,4 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             yield batch.drop_columns("text").append_column("fingerprint", column)
 
     texts = docs.select("doc_id", *document_key(), text_bytes())
-    return texts.mapInArrow(compute, schema(texts.drop("text").schema, fingerprint=LONG))
+    return map_texts(texts, compute, schema(texts.drop("text").schema, fingerprint=LONG))

@@ -27,7 +27,7 @@ from pyspark.sql.types import BinaryType
 
 from myolake.llm.corpus import KEY, document_key, text_bytes
 from myolake.llm.suffixes import Windows, anchored_runs, bytes_and_bounds, slices, sorted_with_lcp
-from myolake.llm.tasks import light_batches
+from myolake.llm.tasks import light_batches, map_texts
 from myolake.schemas import BOOLEAN, INT, LONG, schema
 from myolake.session import changed_setting, shared_folder, shuffle_width
 from myolake.sources.filesystem import Folder
@@ -177,7 +177,7 @@ def _merge_scans(spark: SparkSession) -> Iterator[None]:
 
 def _suffix_array(batch: DataFrame, windows: Windows, state: _State) -> DataFrame:
     texts = batch.select(*document_key(), text_bytes())
-    suffixes = texts.mapInArrow(partial(_anchored_suffixes, windows=windows), _SUFFIX)
+    suffixes = map_texts(texts, partial(_anchored_suffixes, windows=windows), _SUFFIX)
     equals = Window.partitionBy(*_ORDER).orderBy("salt")
     first = F.lag("salt").over(equals).isNull()
     last = F.lead("salt").over(equals).isNull()

@@ -1,12 +1,17 @@
 """Helpers that keep the memory of Python tasks bounded, whatever the size of a batch or a text."""
 
+import gc
 import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# Spark's default lets a batch of long texts take several times this, in the JVM and in Python.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
 
 _WHITE_SPACE = re.compile(rb"[\x20\x09-\x0d]")
 
@@ -26,6 +31,20 @@ class Memo(dict):
         return value
 
 
+def map_texts(rows: DataFrame, work: Callable, result: StructType) -> DataFrame:
+    """`mapInArrow` for large rows. It makes the session's batches small, unless a size is set."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+    def tidily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers are reused, and may still hold what an earlier operator built.
+        gc.collect()
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(tidily, result)
+
+
 def once_per_worker(spark: SparkSession, build: Callable, *arguments) -> Callable:
     """A function for tasks that gives `build(*arguments)`, made once in each Python worker."""
     shared = spark.sparkContext.broadcast({"arguments": arguments})
