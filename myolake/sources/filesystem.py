@@ -73,6 +73,10 @@ class Folder:
         """Whether an entry is a file and not a folder."""
         return self._fs.getFileStatus(self._entry(name)).isFile()
 
+    def modified(self, name: str) -> int:
+        """When an entry was last written, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._entry(name)).getModificationTime()
+
     def size(self, name: str) -> int:
         """The bytes in and below an entry."""
         return self._fs.getContentSummary(self._entry(name)).getLength()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from myolake.schemas import INPUT_TABLES
-from myolake.session import shuffle_width
+from myolake.session import changed_setting, shuffle_width
 from myolake.sources.filesystem import Folder, any_of, literally, write_parquet
 from myolake.sources.inputs import InputTable, read_table
 from myolake.sources.table import Progress
@@ -214,7 +214,10 @@ class Inbox:
         else:
             rows = rows.select(*names, _turn_of_arrival(rows, _ARRIVAL[self._name]))
         copy = self._folder.new_name("copy")
-        write_parquet(rows, f"{self._path}/{copy}", "turn", _COPY_ROW_GROUP_BYTES)
+        # With a writer open for each turn, Spark need not sort the rows first.
+        writers = ("spark.sql.maxConcurrentOutputFileWriters", str(_BATCHES + 1))
+        with changed_setting(self._spark, *writers):
+            write_parquet(rows, f"{self._path}/{copy}", "turn", _COPY_ROW_GROUP_BYTES)
         self._folder.date_in_order(f"{copy}/turn=*/*.parquet")
         return [f"{copy}/{turn}" for turn in self._folder.names(f"{copy}/turn=*")]
 

@@ -56,10 +56,13 @@ class InputTable:
 
     def supplied_files(self) -> dict[str, str]:
         """The time and size of each file, by its path within the input folder, oldest first."""
+        folder, name = Folder(self._spark, self._data_dir), self._supplied
+        if folder.is_file(name):
+            return {name: f"{folder.modified(name)} {folder.size(name)}"}
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
         listing = reader.load(f"{self._data_dir}/{self._supplied}")
         files = listing.selectExpr("unix_millis(modificationTime)", "path", "length").collect()
-        root = Folder(self._spark, self._data_dir).absolute().rstrip("/") + "/"
+        root = folder.absolute().rstrip("/") + "/"
         return {path.removeprefix(root): f"{time} {size}" for time, path, size in sorted(files)}
 
 

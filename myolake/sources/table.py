@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from myolake.operators.ordering import greatest_per_key
 from myolake.operators.skew import cluster_by, null_safe_join, sift
 from myolake.schemas import INT, TEXT, schema
 from myolake.session import materialize
@@ -128,7 +129,8 @@ class Table:
 
         Other days and buckets are not read, and other slots are skipped within the files.
         """
-        return self._near(self._head(), wanted).drop("commit")
+        head = self._head()
+        return self._near(head, wanted, self._touched(head, wanted)).drop("commit")
 
     def read_after(self, commit_number: int) -> tuple[DataFrame, int]:
         """The rows that were written, or rewritten, after a commit, and the newest commit."""
@@ -242,17 +244,20 @@ class Table:
         rows = rows.where(where if folders else "false")
         return rows.selectExpr(*self.spec.schema.names, "commit")
 
-    def _near(self, head: _Commit, wanted: DataFrame) -> DataFrame:
+    def _touched(self, head: _Commit, wanted: DataFrame) -> tuple[set[str], list[int]]:
+        """The dates or buckets of `wanted`, which the calendar bounds, and its slots."""
         if not head.folders:
-            return self._scan([])
+            return set(), []
         column, helpers = self.spec.divided_by, self.spec.helper_columns()
-        # The calendar and the number of slots bound what is fetched here.
-        values, slots = wanted.selectExpr(
+        divisions, slots = wanted.selectExpr(
             f"collect_set(coalesce(string({helpers.get(column, column)}), '{_NO_DATE}'))",
             f"collect_set({helpers.get('slot', 'NULL')})",
         ).first()
-        touched = set(values)
-        folders = [name for name in head.folders if name.rpartition("=")[2] in touched]
+        return set(divisions), slots
+
+    def _near(self, head: _Commit, wanted: DataFrame, touched: tuple) -> DataFrame:
+        divisions, slots = touched
+        folders = [name for name in head.folders if name.rpartition("=")[2] in divisions]
         selective = 0 < len(slots) <= _SLOTS // 2
         rows = self._scan(folders, f"slot IN ({str(slots)[1:-1]})" if selective else "true")
         if self.spec.hashed and sum(map(head.folders.get, folders)) > SIFT_ABOVE_BYTES:
@@ -300,7 +305,8 @@ class KeyedTable(Table):
 
         `by` may name a part of the key instead, which must include the date and `found_by`.
         """
-        return self._lookup(self._head(), keys, by or self.spec.key)
+        head = self._head()
+        return self._lookup(head, keys, by or self.spec.key, self._touched(head, keys))
 
     def upsert(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Let `rows` replace all rows of their keys, unless `progress` was reached before."""
@@ -320,10 +326,29 @@ class KeyedTable(Table):
             return
         if head.folders:
             changes = materialize(changes)
-        self._upsert(head, combine(self._lookup(head, changes, self.spec.key), changes), progress)
+        touched = self._touched(head, changes)
+        if any(touched) or not head.folders:
+            stored = self._lookup(head, changes, self.spec.key, touched)
+            self._upsert(head, combine(stored, changes), progress)
+
+    def keep_greatest(self, rows: DataFrame, order: Sequence[str], progress: Progress) -> None:
+        """Upsert the greatest of each key's `rows` by `order`, if it beats the stored row.
 
-    def _lookup(self, head: _Commit, keys: DataFrame, by: Sequence[str]) -> DataFrame:
-        found = null_safe_join(self._near(head, keys), keys.select(*by), by, "semi")
+        This needs one shuffle where `merge` needs three. It is for tables that are changed in no
+        other way, in which a superseded row can never win again.
+        """
+        head = self._head()
+        if not head.includes(progress):
+            names = self.spec.schema.names
+            near = self._near(head, rows, self._touched(head, rows))
+            both = near.selectExpr(*names, "true AS _held").union(rows.selectExpr(*names, "false"))
+            winners = greatest_per_key(both, self.spec.key, order)
+            self._upsert(head, winners.where("NOT _held"), progress)
+
+    def _lookup(
+        self, head: _Commit, keys: DataFrame, by: Sequence[str], touched: tuple
+    ) -> DataFrame:
+        found = null_safe_join(self._near(head, keys, touched), keys.select(*by), by, "semi")
         rewritten = any(names[1:] for names in _by_division(head.folders))
         return self._newest(found) if rewritten else found.drop("commit")
 

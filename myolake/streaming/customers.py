@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from myolake.operators.changes import route_envelopes
 from myolake.operators.dimension import VERSION_ORDER
-from myolake.operators.ordering import greatest_per_key
 from myolake.sources.table import KeyedTable, Progress, Table
 from myolake.streaming.runner import StreamRunner, set_aside_rejects
 
@@ -37,14 +36,9 @@ def merge_into_dimension(versions: DataFrame, dimension: KeyedTable, progress: P
     Deleted ids stay as markers, or a late update would bring them back. Of two equally new
     versions the one later in the feed wins, and any of the feed beats one without a `message_id`.
     """
-
-    def newest(rows: DataFrame) -> DataFrame:
-        rows = rows.select(*dimension.spec.schema.names)
-        return greatest_per_key(rows, ["id"], [*VERSION_ORDER, *_PLACE_IN_FEED])
-
     unknown = {name: F.lit(None) for name in _PLACE_IN_FEED if name not in versions.columns}
-    changes = newest(versions.withColumns(unknown).to(dimension.spec.schema))
-    dimension.merge(changes, lambda stored, new: newest(stored.unionByName(new)), progress)
+    order = [*VERSION_ORDER, *_PLACE_IN_FEED]
+    dimension.keep_greatest(versions.withColumns(unknown), order, progress)
 
 
 def maintain_dimension(

@@ -146,6 +146,15 @@ def test_a_batch_with_one_key_reads_and_compacts_one_bucket(spark, warehouse, mo
     assert rows_of(table.read().agg(F.count("*"), F.sum("amount"))) == [(2000, 2)]
 
 
+def test_only_rows_that_beat_the_stored_ones_are_written(spark, warehouse):
+    table = warehouse.table(KEYED)
+    batches = [[("a", 1), ("b", 5), (None, 1)], [("a", 3), ("a", 2), ("b", 4), (None, 1)]]
+    for number, rows in enumerate(batches):
+        table.keep_greatest(amounts(spark, *rows), ["amount"], Progress("w", number))
+    assert rows_of(table.read()) == [(None, 1), ("a", 3), ("b", 5)]
+    assert rows_of(table.read_after(1)[0]) == [("a", 3)]
+
+
 def test_the_number_of_buckets_cannot_change(spark, warehouse):
     warehouse.table(KEYED).create()
     with pytest.raises(ValueError, match="number of buckets"):
