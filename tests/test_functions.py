@@ -179,3 +179,10 @@ def test_encoded_decimals_of_extreme_size_or_scale(spark):
 def test_quoting_escapes_only_what_json_requires(spark, texts):
     expected = [json.dumps(value, ensure_ascii=False) for value in texts]
     assert evaluate(spark, texts, json_values.quote) == expected
+
+
+def test_long_encoded_decimals_round_exactly_next_to_a_tie(spark):
+    tie = 41_905 * 10**57
+    ages = {tie - 1: "41.90", tie: "41.91", 1 - tie: "-41.90", -tie: "-41.91"}
+    cases = {json.dumps(encoded_decimal(n, 60)): Decimal(age) for n, age in ages.items()}
+    assert_cases(spark, cases, *from_key(json_values.as_decimal))

@@ -1,5 +1,7 @@
 """Loads, hand-offs and extracts. The customers and damaged lines are made up for the tests."""
 
+import random
+import re
 from itertools import pairwise
 from pathlib import Path
 
@@ -92,6 +94,16 @@ def test_a_stray_quote_does_not_gather_the_rest_of_a_file(spark, landing, last):
     assert rows_of(read, "record_no", "raw_record") == list(enumerate(lines, 1))
 
 
+def test_records_of_random_quotes_equal_those_of_a_reader_that_goes_in_order(spark, landing):
+    content = "".join(random.Random(1).choices(['"', ",", "\n", "a", '""', ',"'], k=3000)) + "\n"
+    field = r'(?:"(?:[^"]|"")*+"(?=[,\n])|"(?:[^"\n]|"")*+(?:"[^,\n]*+)?|[^,\n]*+)'
+    expected = re.findall(rf"((?>{field})(?:,(?>{field}))*+)\n", content)
+    (landing / "a.csv").write_text(content)
+    with changed_setting(spark, "spark.sql.files.maxPartitionBytes", "300"):
+        read = rows_of(landed_records(spark, landing), "record_no", "raw_record")
+    assert read == list(enumerate(expected, 1))
+
+
 def test_each_fault_is_listed_under_the_number_of_its_own_record(spark, tmp_path, landing):
     address = '"' + "line\n" * 600 + '"'
     records = [f"1,,,,,,{address},", "2,,,,,,,", '3,O"Neil,,,,,,', "4,,,adult,,,,"]
