@@ -16,6 +16,7 @@ from myolake.operators.skew import lookup_join
 from myolake.session import materialize
 
 _CELL = ["type_bin", "frequency_bin", "duration_bin", "amplitude_bin"]
+_BIN = ["feature", "bin"]
 
 # Bins per factor of e, so that each is about 10% wider than the one before.
 _BIN_DENSITY = 10
@@ -27,6 +28,9 @@ _UNUSABLE = -1000
 _SMOOTHING = 0.01
 _BINS = 2000
 
+# A label is typical of a bin if it has one in this many of the bin's signals.
+_TYPICAL = 200
+
 
 @dataclass(frozen=True)
 class MuscleModel:
@@ -40,7 +44,7 @@ class MuscleModel:
         labelled = _with_cell(signals.where(F.col("muscle_group").isNotNull()))
         cells = materialize(labelled.groupBy(*_CELL, "muscle_group").count())
         labels = cells.groupBy("muscle_group").agg(F.sum("count").alias("in_all"))
-        bins = _by_feature(cells).groupBy("muscle_group", "feature", "bin")
+        bins = _by_feature(cells).groupBy("muscle_group", *_BIN)
         counts = bins.agg(F.sum("count").alias("in_bin"))
         return cls(materialize(lookup_join(counts, labels, ["muscle_group"], "inner")))
 
@@ -56,12 +60,14 @@ class MuscleModel:
     def predict(self, signals: DataFrame) -> DataFrame:
         """Add `predicted_muscle` to every signal. Its own label plays no part.
 
-        The labels that share a bin with a signal compete for it. If there is none it gets the
-        commonest label, and null only if no label was learned at all.
+        The labels that are typical of any bin of a signal compete for it, however rare they are
+        overall. If there is none it gets the commonest label, and null if no label was learned.
         """
         placed = _with_cell(signals)
         cells = _by_feature(materialize(placed.select(*_CELL).distinct()))
-        met = lookup_join(cells, self.counts, ["feature", "bin"], "inner")
+        offered = lookup_join(cells, self._typical_labels(), _BIN, "inner")
+        rivals = _by_feature(materialize(offered.select(*_CELL, "muscle_group").distinct()))
+        met = lookup_join(rivals, self.counts, ["muscle_group", *_BIN], "inner")
         labels = met.groupBy(*_CELL, "muscle_group", "in_all").agg(
             F.sum(F.log1p(F.col("in_bin") / _SMOOTHING)).alias("evidence")
         )
@@ -71,13 +77,19 @@ class MuscleModel:
         predicted = F.coalesce("best", F.lit(commonest)).alias("predicted_muscle")
         return lookup_join(placed, verdicts, _CELL, "left").select(*signals.columns, predicted)
 
+    def _typical_labels(self) -> DataFrame:
+        sizes = self.counts.groupBy(_BIN).agg(F.sum("in_bin").alias("bin_size"))
+        typical = F.col("in_bin") * _TYPICAL >= F.col("bin_size")
+        shares = lookup_join(self.counts, sizes, _BIN, "inner")
+        return shares.where(typical).select("muscle_group", *_BIN)
+
 
 def _best(score: Column) -> Column:
     return F.max(F.struct(score, "muscle_group"))["muscle_group"].alias("best")
 
 
 def _by_feature(cells: DataFrame) -> DataFrame:
-    return cells.select("*", F.posexplode(F.array(*_CELL)).alias("feature", "bin"))
+    return cells.select("*", F.posexplode(F.array(*_CELL)).alias(*_BIN))
 
 
 def _with_cell(signals: DataFrame) -> DataFrame:
