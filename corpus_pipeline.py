@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before has kept, and the input folder.
-All but the last return documents. What a stage does with null, empty and repeated rows is stated
-by the operator that it calls.
+All but the last return documents, with any further columns as they were, whatever their names. No
+stage minds a null id, language or source, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,28 +16,40 @@ from myolake.sources.warehouse import Warehouse
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not mainly in one of the languages that the corpus labels."""
+    """Drop the documents that are not mainly in one of the languages that the corpus labels.
+
+    Null and empty texts go. Repeated rows are judged alike.
+    """
     model = language.train_identifier(docs.where(~language.is_held_out()))
     return language.keep_identified(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates."""
+    """Keep the document with the lowest id of each group of near duplicates.
+
+    Null and empty texts make one group. Of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that occurs twice."""
+    """Cut out every passage of 200 bytes or more that occurs twice.
+
+    A document of which nothing is left goes, as long repeated rows do. Null and empty texts stay.
+    """
     return repeats.remove_repeats(docs, repeats.index_in_batches(docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with tags that name its kind."""
+    """Replace personal data with tags that name its kind. No row goes, and null texts stay null."""
     return pii.redact_personal_data(docs, pii.train_span_model(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the token `ids` of each piece of each document, in the order of their sequences."""
+    """Give the token `ids` of each piece of each document, in the order of their sequences.
+
+    A null or empty text is the end id alone, and repeated rows each get a place.
+    """
     placed = pack(tokenize_into_pieces(docs, tokenizer_path(WORD_VOCABULARY)))
     checked = placed.withColumn("ids_crc32", F.crc32("ids"))
     return checked.sortWithinPartitions("sequence_id", "offset")
