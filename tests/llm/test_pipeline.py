@@ -1,9 +1,11 @@
 """Each stage's decisions reach the packed sequences. The address in this file is made up."""
 
+import pytest
+
 import corpus_pipeline
 from myolake.llm.corpus import DOCUMENT
 from myolake.llm.packing import assemble_sequences
-from tests.llm.corpora import numbered, prose, write_documents
+from tests.llm.corpora import frame, numbered, prose, with_clashing_columns, write_documents
 from tests.support import rows_of
 
 
@@ -32,3 +34,13 @@ def test_stages_hand_on_documents_whatever_the_input_is(spark, corpus_dir, tmp_p
     results = [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(result.schema == DOCUMENT for result in results)
     assert rows_of(placed.where("piece = 0"), "doc_id") == rows_of(results[-1], "doc_id")
+
+
+@pytest.mark.parametrize(("number", "rows"), list(enumerate([2, 2, 5, 5, 5])))
+def test_each_stage_takes_nulls_repeats_and_clashing_columns_by_itself(spark, number, rows):
+    given = [*numbered([None, ""]), *[{"doc_id": 3, "text": "Twice over."}] * 2, {}]
+    docs = with_clashing_columns(frame(spark, given))
+    name, stage = corpus_pipeline.STAGES[number]
+    result = stage(spark, docs, "unused")
+    assert len(result.collect()) == rows
+    assert result.dtypes == docs.dtypes or name == "best_fit_packing"
