@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from myolake.operators.skew import lookup_join
-from myolake.session import materialize
+from myolake.session import materialize, shuffle_width
 
 # Edges that a task contracts at a time.
 _EDGES_PER_TASK = 1_000_000
@@ -70,7 +70,8 @@ def _contracted(edges: DataFrame) -> DataFrame:
     edges = materialize(edges)
     shares = edges.count() // _EDGES_PER_TASK + 1
     dealt = edges.withColumn("share", F.pmod(F.hash("high", "low"), F.lit(shares)))
-    grouped = dealt.repartitionById(shares, "share").groupBy("share")
+    tasks = min(shares, shuffle_width(edges.sparkSession))
+    grouped = dealt.repartitionById(tasks, "share").groupBy("share")
     return materialize(grouped.applyInArrow(stars, "high BIGINT, low BIGINT"))
 
 
