@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from myolake.llm.forest import Forest
-from myolake.session import materialize
+from myolake.session import materialize, shuffle_width
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,8 @@ def build_index(
         return pa.table({"shard": [key[0]], "forest": [forest.to_bytes()]})
 
     dealt = usable.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards)))
-    grouped = dealt.repartitionById(shards, "shard").groupBy("shard")
+    tasks = min(shards, shuffle_width(vectors.sparkSession))
+    grouped = dealt.repartitionById(tasks, "shard").groupBy("shard")
     return VectorIndex(materialize(grouped.applyInArrow(grow, "shard INT, forest BINARY")), shards)
 
 
@@ -62,6 +63,7 @@ def nearest_neighbours(
     """
     usable, cores = _usable(queries), queries.sparkSession.sparkContext.defaultParallelism
     blocks = max(_parts(usable, block_components), cores // index.shards)
+    tasks = 4 * min(index.shards * blocks, shuffle_width(queries.sparkSession))
 
     def search(forests: pa.Table, block: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
@@ -75,7 +77,7 @@ def nearest_neighbours(
     def tiled(rows: DataFrame, shard: str, block: str, *columns: str):
         placed = rows.selectExpr(f"{shard} AS shard", f"{block} AS block", *columns)
         tiles = placed.selectExpr(f"shard * {blocks}L + block AS tile", *columns)
-        return tiles.repartition(min(4 * index.shards * blocks, 2**20), "tile").groupBy("tile")
+        return tiles.repartition(tasks, "tile").groupBy("tile")
 
     every_block, every_shard = (f"explode(sequence(0, {n - 1}))" for n in (blocks, index.shards))
     forests = tiled(index.forests, "shard", every_block, "forest")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from myolake.llm.pieces import SEQUENCE_TOKENS
 from myolake.schemas import LONG, schema
-from myolake.session import materialize
+from myolake.session import materialize, shuffle_width
 
 _PLACE = ("sequence_id", "offset")
 
@@ -74,24 +74,31 @@ def pack(
     the input, and input columns named like the two new ones are replaced.
     """
     pieces = pieces.drop(*_PLACE)
-    length, arrival = F.coalesce("length", F.lit(0)), F.monotonically_increasing_id()
     numbered = materialize(
-        pieces.select(F.struct("*").alias("row"), length.alias("length"), arrival.alias("arrival"))
+        pieces.selectExpr(
+            "struct(*) AS row",
+            "coalesce(length, 0) AS length",
+            "monotonically_increasing_id() AS arrival",
+        )
     )
     streams = max(1, math.ceil(numbered.count() / stream_pieces))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins = OpenBins(capacity, open_bins)
+        current = bins = None
         for batch in batches:
-            stream = batch["stream"][0].as_py()
-            numbers, offsets = zip(*map(bins.place, batch["length"].to_pylist()))
-            ids = [number * streams + stream for number in numbers]
+            ids, offsets = [], []
+            for stream, length in zip(batch["stream"].to_pylist(), batch["length"].to_pylist()):
+                if stream != current:
+                    current, bins = stream, OpenBins(capacity, open_bins)
+                number, offset = bins.place(length)
+                ids.append(number * streams + stream)
+                offsets.append(offset)
             yield pa.record_batch([batch["row"], ids, offsets], ["row", *_PLACE])
 
     return (
         numbered.withColumn("stream", F.pmod(F.hash("arrival"), F.lit(streams)))
-        .repartitionById(streams, "stream")
-        .sortWithinPartitions(F.desc("length"), "arrival")
+        .repartitionById(min(streams, shuffle_width(pieces.sparkSession)), "stream")
+        .sortWithinPartitions("stream", F.desc("length"), "arrival")
         .mapInArrow(place, schema(row=pieces.schema, sequence_id=LONG, offset=LONG))
         .select("row.*", *_PLACE)
     )

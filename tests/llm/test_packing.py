@@ -89,7 +89,7 @@ def test_the_number_of_open_bins_is_bounded():
 
 def test_several_streams_share_no_sequence_and_waste_little(spark):
     pieces = spark.range(6000).selectExpr("id", "nullif(pmod(hash(id), 60), 0) length", "0 offset")
-    placed = pack(pieces, capacity=100, stream_pieces=1500).fillna(0)
+    placed = pack(pieces, capacity=100, stream_pieces=500).fillna(0)
     lengths = sequence_lengths(placed)
     assert placed.count() == 6000 and max(lengths) == 100
     assert len(lengths) <= 1.01 * sum(lengths) / 100
