@@ -139,7 +139,7 @@ def _contexts(docs: DataFrame, runs: DataFrame, windows: Windows, group_rows: in
     """Each run with the text under it, its `context`, and whether its group is `crowded`."""
     crowded = runs.groupBy("group").agg((F.count("*") > group_rows).alias("crowded"))
     marked = lookup_join(runs, crowded.where("crowded"), ["group"], "left").fillna(False)
-    run = F.struct("first", "windows", "lead", "group", "crowded")
+    run = F.struct("first", "windows", "lead", "settled", "group", "crowded")
     wanted = marked.groupBy(KEY).agg(F.collect_set(run).alias("runs"))
 
     def with_contexts(text: Column) -> Column:
@@ -171,12 +171,14 @@ def _compared(contexts: DataFrame, windows: Windows) -> DataFrame:
 def _counted(contexts: DataFrame, windows: Windows) -> DataFrame:
     """Verdicts on groups of any size: all windows recur, but for those that a count finds once.
 
-    Windows are counted by a 128-bit digest, first within each task, so no key is hot.
+    Windows are counted by a 128-bit digest, first within each task, so no key is hot. Those of a
+    settled run count twice, since it stands for others.
     """
     window = f"substring(context, offset + 1, {windows.length})"
+    digest = (f"xxhash64({window}) AS high", f"xxhash64(1, {window}) AS low")
     each = contexts.selectExpr("*", "explode(sequence(0, windows - 1)) AS offset").selectExpr(
-        *KEY, "first + offset AS first", f"xxhash64({window}) high", f"xxhash64(1, {window}) low"
+        *KEY, *digest, "first + offset AS first", "if(settled, 2, 1) AS copies"
     )
-    owner = (F.min(name).alias(name) for name in (*KEY, "first"))
-    once = each.groupBy("high", "low").agg(F.count("*").alias("copies"), *owner).where("copies = 1")
+    owner, copies = (F.min(name).alias(name) for name in (*KEY, "first")), F.sum("copies")
+    once = each.groupBy("high", "low").agg(copies.alias("copies"), *owner).where("copies = 1")
     return contexts.select(_VERDICT.names).union(once.select(*KEY, "first", F.lit(0)))

@@ -59,11 +59,11 @@ def test_digests_match_brute_force(spark, corpus_dir):
     assert Counter(rows_of(reports.suffix_array_dedup(spark, corpus_dir))) == expected
 
 
-@pytest.mark.parametrize("depth", [3, 13])
-def test_spans_are_exact_however_groups_are_split(spark, without_broadcasts, depth):
+@pytest.mark.parametrize(("depth", "parts"), [(3, 3), (13, 3), (3, 1)])
+def test_spans_are_exact_however_groups_are_split(spark, without_broadcasts, depth, parts):
     texts = spliced_texts(300)
-    docs = frame(spark, numbered(texts))
-    index = index_in_batches(docs, batches=3, windows=Windows(length=24, depth=depth))
+    docs = frame(spark, numbered(texts)).coalesce(parts)
+    index = index_in_batches(docs, batches=parts, windows=Windows(length=24, depth=depth))
     expected = spans_by_counting([text.encode() for text in texts], 24)
     for group_rows in (2, 10_000):
         assert found_spans(cut_repeats(docs, index, group_rows)) == expected
