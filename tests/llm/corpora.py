@@ -25,6 +25,15 @@ CLASHING_NAMES = """
     n_words distance stratum own matches word
 """.split()
 
+_FRAGMENTS = [
+    [*"aZ9@@..-_+ é"],
+    [*"0129.... x", "25", "00", "256"],
+    [*"0148 -+().x😀", "4111", "1111", "111 "],
+    [*"  =:'\"/G\n", "token", "ApiKey", "api_key", "SECRET", "AKIA", "0123ABCD", "89abcdef"],
+    [*"   -_\né", "cc", "BY", "cc by", "mit ", "Apache ", "license", "GNU general public "],
+    [*"\n\r#<", *["a ", "b "] * 12],
+]
+
 
 def prose(seed: int, words: int, lang: str = "en") -> str:
     """Sentences of invented words, the same for the same arguments."""
@@ -33,6 +42,13 @@ def prose(seed: int, words: int, lang: str = "en") -> str:
     return "".join(word + draw.choice([" "] * 12 + [", ", ".\n"]) for word in made).strip()
 
 
+def jumbles(count: int) -> list[str]:
+    """Random strings of the bits and pieces that the operators' patterns look for."""
+    draw = random.Random(0)
+    piles = draw.choices(_FRAGMENTS, k=count)
+    return ["".join(draw.choices(pile, k=draw.randint(0, 150))) for pile in piles]
+
+
 def document(doc_id: int | None, text: str | None, lang="en", source="web") -> dict:
     """A row of `documents`."""
     size = None if text is None else len(text)
@@ -44,7 +60,7 @@ def numbered(texts: Iterable[str | None]) -> list[dict]:
     return [document(*entry) for entry in enumerate(texts)]
 
 
-def odd_documents() -> list[dict]:
+def odd_documents(jumbled: int = 600) -> list[dict]:
     """Nulls in every column, repeated rows and ids, and texts that are empty, long or strange."""
     passage = prose(99, 70)
     texts = [
@@ -74,6 +90,7 @@ def odd_documents() -> list[dict]:
     return [
         *numbered(texts),
         *(document(100 + n, prose(n, 60, lang), lang) for n, lang in enumerate([*SYLLABLES] * 8)),
+        *(document(-1 - n, text, None) for n, text in enumerate(jumbles(jumbled))),
         *(document(200, prose(5, 90)),) * 3,
         document(201, prose(6, 90)),
         document(201, prose(7, 90)),
