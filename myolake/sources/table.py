@@ -46,7 +46,8 @@ class TableSpec:
         key: Columns by which `KeyedTable.upsert` replaces rows.
         date_column: A date whose values each get a folder. In a keyed table it is part of the key.
         found_by: Columns by whose hash batches find stored rows; by default the rest of the key.
-        buckets: The number of folders into which that hash divides a table without a date.
+        buckets: The number of folders into which that hash divides a table without a date. With 0
+            there is no hash, which spares a shuffle if the table is only ever read whole.
     """
 
     name: str
@@ -60,7 +61,8 @@ class TableSpec:
     @property
     def hashed(self) -> tuple[str, ...]:
         """The columns that decide a row's slot."""
-        return self.found_by or tuple(name for name in self.key if name != self.date_column)
+        rest_of_key = tuple(name for name in self.key if name != self.date_column)
+        return (self.found_by or rest_of_key) if self.buckets else ()
 
     @property
     def divided_by(self) -> str | None:
@@ -246,18 +248,18 @@ class Table:
 
     def _touched(self, head: _Commit, wanted: DataFrame) -> tuple[set[str], list[int]]:
         """The dates or buckets of `wanted`, which the calendar bounds, and its slots."""
-        if not head.folders:
-            return set(), []
         column, helpers = self.spec.divided_by, self.spec.helper_columns()
+        if not (head.folders and column):
+            return {""}, []
         divisions, slots = wanted.selectExpr(
             f"collect_set(coalesce(string({helpers.get(column, column)}), '{_NO_DATE}'))",
             f"collect_set({helpers.get('slot', 'NULL')})",
         ).first()
-        return set(divisions), slots
+        return {f"{column}={value}" for value in divisions}, slots
 
     def _near(self, head: _Commit, wanted: DataFrame, touched: tuple) -> DataFrame:
         divisions, slots = touched
-        folders = [name for name in head.folders if name.rpartition("=")[2] in divisions]
+        folders = [name for name in head.folders if name.partition("/")[2] in divisions]
         selective = 0 < len(slots) <= _SLOTS // 2
         rows = self._scan(folders, f"slot IN ({str(slots)[1:-1]})" if selective else "true")
         if self.spec.hashed and sum(map(head.folders.get, folders)) > SIFT_ABOVE_BYTES:
@@ -327,7 +329,7 @@ class KeyedTable(Table):
         if head.folders:
             changes = materialize(changes)
         touched = self._touched(head, changes)
-        if any(touched) or not head.folders:
+        if any(touched):
             stored = self._lookup(head, changes, self.spec.key, touched)
             self._upsert(head, combine(stored, changes), progress)
 

@@ -166,6 +166,7 @@ BUCKET_MANIFEST = TableSpec(
     "bucket_manifest",
     schema(INPUT_TABLES["stored_reports"], last_action=TEXT, file_time=LONG),
     key=("object_key",),
+    buckets=0,
 )
 PUBLISHED_REPORTS = TableSpec("published_reports", schema(_USER, object_key=TEXT, stored_at=TIME))
 UNPUBLISHED_USERS = TableSpec(

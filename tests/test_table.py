@@ -80,11 +80,13 @@ def test_each_writer_applies_a_position_once(spark, warehouse):
     assert len(table.folders()) == 1
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_an_upsert_replaces_all_rows_of_its_keys_even_null(spark, warehouse, monkeypatch, large):
+@pytest.mark.parametrize(("large", "buckets"), [(False, 8), (True, 8), (True, 0)])
+def test_an_upsert_replaces_all_rows_of_its_keys_even_null(
+    spark, warehouse, monkeypatch, large, buckets
+):
     if large:
         monkeypatch.setattr(table_module, "SIFT_ABOVE_BYTES", 0)
-    table = warehouse.table(KEYED)
+    table = warehouse.table(replace(KEYED, buckets=buckets))
     table.upsert(amounts(spark, ("a", 1), ("a", 2), ("b", 3), (None, 4)))
     table.upsert(amounts(spark, ("a", 5), (None, 6), ("c", 7)))
     table.upsert(amounts(spark, ("c", 8), ("c", 9)))
