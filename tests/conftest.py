@@ -17,6 +17,11 @@ def pytest_addoption(parser):
         default="awkward,sf0.001",
         help="comma-separated sample folders on which jobs are compared with their SQL",
     )
+    parser.addoption(
+        "--every-layout",
+        action="store_true",
+        help="resume each job on every layout of its input, instead of on one of them in turn",
+    )
 
 
 def pytest_generate_tests(metafunc):

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from itertools import cycle, product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -79,8 +80,13 @@ def run_standing(monkeypatch, job, *between_turns) -> None:
         job(every=timedelta(minutes=1))
 
 
-@pytest.mark.parametrize("grow", LAYOUTS)
-@pytest.mark.parametrize("job", GROWING_TABLES)
+def pytest_generate_tests(metafunc):
+    if "job" in metafunc.fixturenames:
+        every, in_turn = product(GROWING_TABLES, LAYOUTS), zip(GROWING_TABLES, cycle(LAYOUTS))
+        cases = every if metafunc.config.getoption("every_layout") else in_turn
+        metafunc.parametrize(("job", "grow"), list(cases))
+
+
 def test_rows_with_equal_and_earlier_stamps_count_once(spark, awkward_dir, tmp_path, job, grow):
     rows = awkward_tables()
     for name in rows.keys() - GROWING_TABLES[job]:
