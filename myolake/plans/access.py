@@ -13,7 +13,7 @@ from myolake.sources.inbox import in_step
 from myolake.sources.inputs import read_table
 from myolake.sources.warehouse import Warehouse
 from myolake.streaming.access import maintain_request_audit
-from myolake.streaming.runner import StreamRunner
+from myolake.streaming.runner import StreamRunner, finish
 
 
 def normalize_principals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,5 +62,5 @@ def request_sign_in_audit_stream(
     runner = StreamRunner(warehouse.checkpoint("request_audit"))
     for deliveries in in_step(requests, logins, every=every):
         streams = (delivery.stream() for delivery in deliveries)
-        maintain_request_audit(*streams, sign_ins, audit, runner).awaitTermination()
+        finish(maintain_request_audit(*streams, sign_ins, audit, runner))
     return audit.read().drop("day")

@@ -25,7 +25,7 @@ from myolake.streaming.customers import (
     maintain_dimension,
     merge_into_dimension,
 )
-from myolake.streaming.runner import StreamRunner
+from myolake.streaming.runner import StreamRunner, finish
 from myolake.streaming.signals import append_enriched
 
 
@@ -41,7 +41,7 @@ def capture_changes_stream(
     folder = warehouse.path("topics")
     runner = StreamRunner(warehouse.checkpoint("capture"))
     for envelopes in warehouse.inbox("capture", data_dir, "change_envelopes").deliveries(every):
-        capture_changes(envelopes.stream(), folder, runner).awaitTermination()
+        finish(capture_changes(envelopes.stream(), folder, runner))
     routed = spark.read.schema(ROUTED_CHANGE).parquet(folder).select(*ROUTED_CHANGE.names)
     return routed.where(F.col("topic") != dead_letter_topic())
 
@@ -60,7 +60,7 @@ def consume_customer_messages(
     runner = StreamRunner(warehouse.checkpoint("consume"))
     for messages in warehouse.inbox("consume", data_dir, "customer_messages").deliveries(every):
         changes = versions_from_messages(messages.stream())
-        append_versions(changes, versions, quarantine, runner).awaitTermination()
+        finish(append_versions(changes, versions, quarantine, runner))
     return versions.read()
 
 
@@ -105,7 +105,7 @@ def enrich_signals_stream(
     inbox = warehouse.inbox("enrich", data_dir, "emg_signals", SIGNAL.names)
     runner = StreamRunner(warehouse.checkpoint("enrich"))
     for signals in _after_logged_versions(inbox, data_dir, warehouse, every):
-        append_enriched(signals.stream(), dimension, enriched, runner).awaitTermination()
+        finish(append_enriched(signals.stream(), dimension, enriched, runner))
     return enriched.read()
 
 
@@ -125,8 +125,7 @@ def _follow_changes(
     quarantine = warehouse.table(tables.QUARANTINED_CHANGES)
     for changes in _after_logged_versions(inbox, data_dir, warehouse, every):
         runner = StreamRunner(warehouse.checkpoint(changes.reader))
-        query = maintain_dimension(decode(changes.stream()), dimension, quarantine, runner)
-        query.awaitTermination()
+        finish(maintain_dimension(decode(changes.stream()), dimension, quarantine, runner))
     return dimension.read().select(*CUSTOMER_VERSION.names)
 
 

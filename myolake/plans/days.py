@@ -12,7 +12,7 @@ from myolake.plans import DEFAULT_AS_OF
 from myolake.session import materialize
 from myolake.sources.inputs import read_table
 from myolake.sources.warehouse import Warehouse
-from myolake.streaming.runner import StreamRunner
+from myolake.streaming.runner import StreamRunner, finish
 from myolake.streaming.usage import maintain_days, maintain_sessions
 
 _SESSION_INPUTS = ("user_id", "signal_time", "signal_duration")
@@ -80,7 +80,7 @@ def usage_sessions_stream(
     inbox = warehouse.inbox("sessions", data_dir, "emg_signals", _SESSION_INPUTS)
     runner = StreamRunner(warehouse.checkpoint("sessions"))
     for signals in inbox.deliveries(every):
-        maintain_sessions(signals.stream(), sessions, runner).awaitTermination()
+        finish(maintain_sessions(signals.stream(), sessions, runner))
     return sessions.read().select("user_id", *SESSION.names)
 
 
@@ -96,5 +96,5 @@ def daily_rollup_stream(
     days = warehouse.table(tables.LIVE_DAYS)
     runner = StreamRunner(warehouse.checkpoint("days"))
     for signals in warehouse.inbox("days", data_dir, "emg_signals", _DAY_INPUTS).deliveries(every):
-        maintain_days(signals.stream(), days, runner).awaitTermination()
+        finish(maintain_days(signals.stream(), days, runner))
     return days.read().select(*_DAY_FIGURES)

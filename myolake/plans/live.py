@@ -15,7 +15,7 @@ from myolake.sources.inbox import ticks
 from myolake.sources.inputs import read_table
 from myolake.sources.warehouse import Warehouse
 from myolake.streaming.customers import append_versions, merge_into_dimension
-from myolake.streaming.runner import StreamRunner
+from myolake.streaming.runner import StreamRunner, finish
 from myolake.streaming.usage import merge_into_usage
 
 _LOAD_BATCHES = 3
@@ -59,12 +59,10 @@ class _Feeds:
             refused = table(tables.REFUSED_SIGNAL_FILES)
             load_signal_files(lines, table(tables.UPLOADED_SIGNALS), refused, _LOAD_BATCHES)
         for messages in self._messages.deliveries():
-            append_versions(
-                versions_from_messages(messages.stream()),
-                table(tables.FED_VERSIONS),
-                table(tables.UNCONSUMED_LINES),
-                StreamRunner(self._warehouse.checkpoint(messages.reader)),
-            ).awaitTermination()
+            changes = versions_from_messages(messages.stream())
+            versions, quarantine = table(tables.FED_VERSIONS), table(tables.UNCONSUMED_LINES)
+            runner = StreamRunner(self._warehouse.checkpoint(messages.reader))
+            finish(append_versions(changes, versions, quarantine, runner))
 
 
 class _Summary:

@@ -24,7 +24,7 @@ from myolake.sources.csv_files import (
 )
 from myolake.sources.inputs import read_table
 from myolake.sources.warehouse import Warehouse
-from myolake.streaming.runner import StreamRunner
+from myolake.streaming.runner import StreamRunner, finish
 from myolake.streaming.signals import append_distinct, ingest_lines
 
 
@@ -96,7 +96,7 @@ def ingest_signal_files_stream(
     inbox = warehouse.inbox("ingest", data_dir, "signal_csv_lines", ("file_name", "raw_line"))
     runner = StreamRunner(warehouse.checkpoint("ingest"))
     for lines in inbox.deliveries(every):
-        ingest_lines(lines.stream(), signals, quarantine, runner).awaitTermination()
+        finish(ingest_lines(lines.stream(), signals, quarantine, runner))
     return ingest_receipts(signals.read(), quarantine.read())
 
 
@@ -113,7 +113,7 @@ def dedupe_signals_stream(
     inbox = warehouse.inbox("dedupe", data_dir, "emg_signals", SIGNAL.names)
     runner = StreamRunner(warehouse.checkpoint("dedupe"))
     for signals in inbox.deliveries(every):
-        append_distinct(signals.stream(), distinct, runner).awaitTermination()
+        finish(append_distinct(signals.stream(), distinct, runner))
     return distinct.read().select(*SIGNAL.names)
 
 

@@ -15,7 +15,7 @@ from myolake.plans import DEFAULT_AS_OF
 from myolake.plans.loads import load_customers_csv, load_telemetry_csv
 from myolake.sources.inputs import read_table
 from myolake.sources.warehouse import Warehouse
-from myolake.streaming.runner import StreamRunner
+from myolake.streaming.runner import StreamRunner, finish
 from myolake.streaming.usage import maintain_usage, merge_into_usage
 
 
@@ -105,6 +105,6 @@ def maintain_user_summary(
     for signals in inbox.deliveries(every):
         is_old = signals.before_cut("loaded_at")
         merge_into_usage(signals.rows().where(is_old), usage, signals.progress)
-        maintain_usage(signals.stream().where(~is_old), usage, runner).awaitTermination()
+        finish(maintain_usage(signals.stream().where(~is_old), usage, runner))
     customers = live_customers(read_table(spark, data_dir, "customer_versions"))
     return user_summary(usage.read(), customers)

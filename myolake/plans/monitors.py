@@ -17,7 +17,7 @@ from myolake.streaming.monitors import (
     maintain_silences,
     silence_alerts,
 )
-from myolake.streaming.runner import StreamRunner
+from myolake.streaming.runner import StreamRunner, finish
 
 
 def hourly_activity_stream(
@@ -33,7 +33,7 @@ def hourly_activity_stream(
     columns = ("user_id", "prosthesis_type", *MEASUREMENTS)
     runner = StreamRunner(warehouse.checkpoint("hourly"))
     for signals in warehouse.inbox("hourly", data_dir, "emg_signals", columns).deliveries(every):
-        maintain_hourly(signals.stream(), hourly, users, runner).awaitTermination()
+        finish(maintain_hourly(signals.stream(), hourly, users, runner))
     return hourly_activity(hourly.read())
 
 
@@ -54,7 +54,7 @@ def country_usage_two_streams(
     runner = StreamRunner(warehouse.checkpoint("countries"))
     for deliveries in in_step(signals, versions, every=every):
         streams = (delivery.stream() for delivery in deliveries)
-        maintain_countries(*streams, customers, countries, runner).awaitTermination()
+        finish(maintain_countries(*streams, customers, countries, runner))
     return countries.read()
 
 
@@ -72,5 +72,5 @@ def device_silence_stream(
     inbox = warehouse.inbox("silences", data_dir, "emg_signals", ("user_id", "signal_time"))
     runner = StreamRunner(warehouse.checkpoint("silences"))
     for signals in inbox.deliveries(every):
-        maintain_silences(signals.stream(), silences, runner).awaitTermination()
+        finish(maintain_silences(signals.stream(), silences, runner))
     return silence_alerts(silences.read(), as_of)

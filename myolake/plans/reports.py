@@ -21,7 +21,7 @@ from myolake.plans.days import daily_rollup
 from myolake.session import materialize
 from myolake.sources.inputs import read_table
 from myolake.sources.warehouse import Warehouse
-from myolake.streaming.runner import StreamRunner
+from myolake.streaming.runner import StreamRunner, finish
 from myolake.streaming.usage import maintain_figures
 
 
@@ -79,7 +79,7 @@ def current_reports_stream(
     figures = warehouse.table(tables.CURRENT_REPORTS)
     runner = StreamRunner(warehouse.checkpoint("figures"))
     for daily in warehouse.inbox("figures", data_dir, "daily_reports").deliveries(every):
-        maintain_figures(daily.stream(), figures, runner).awaitTermination()
+        finish(maintain_figures(daily.stream(), figures, runner))
     return figures.read()
 
 

@@ -4,10 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from myolake.session import materialize
+from myolake.session import changed_setting, materialize
 from myolake.sources.table import KeyedTable, Progress, Table
 
 
@@ -36,7 +36,8 @@ class StreamRunner:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             apply(batch, Progress(query_id or self.checkpoint, number))
 
-        return self._start(stream.writeStream.outputMode(mode).foreachBatch(on_batch))
+        writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
+        return self._start(stream.sparkSession, writer)
 
     def upsert_into(self, aggregate: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Keep `table` equal to a streaming aggregate by upserting the groups that change."""
@@ -54,15 +55,27 @@ class StreamRunner:
     def append_to(self, stream: DataFrame, folder: str, partition_by: str) -> StreamingQuery:
         """Append to a Parquet folder through Spark's file sink, which logs the finished files."""
         writer = stream.writeStream.format("parquet").option("path", folder)
-        return self._start(writer.partitionBy(partition_by))
+        return self._start(stream.sparkSession, writer.partitionBy(partition_by))
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", self.checkpoint)
         if self.every is None:
-            return writer.trigger(availableNow=True).start()
+            # Spark then reports the last, idle trigger, by which `finish` knows a complete run.
+            with changed_setting(spark, "spark.sql.streaming.noDataProgressEventInterval", "0"):
+                return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{self.every.total_seconds()} seconds").start()
 
 
+def finish(query: StreamingQuery) -> None:
+    """Wait for a stream to work off what is there, and fail if someone stops it before.
+
+    Its delivery then stays open, and the next run continues with it.
+    """
+    query.awaitTermination()
+    if query.lastProgress is None or "addBatch" in query.lastProgress.durationMs:
+        raise InterruptedError("The stream was stopped before it had read all of its input.")
+
+
 def set_aside_rejects(batch: DataFrame, quarantine: Table, progress: Progress) -> DataFrame:
     """Append the rows that have a `reason` to `quarantine` and return the others."""
     batch = materialize(batch)

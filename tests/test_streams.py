@@ -5,6 +5,7 @@ The damaged messages and lines in this file are made up for the tests.
 
 import json
 import random
+import time
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -12,6 +13,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from myolake import tables
 from myolake.operators.changes import (
@@ -78,6 +80,21 @@ def test_shuffled_input_and_a_crash_in_mid_batch_change_nothing(spark, tmp_path,
     assert finished_batches(output_dir) == 3
 
 
+def test_a_stream_that_is_stopped_by_hand_resumes_its_delivery(spark, tmp_path, monkeypatch):
+    data_dir, output_dir = write_shuffled(tmp_path, ["emg_signals"]), str(tmp_path / "out")
+    job = loads.dedupe_signals_stream
+
+    def stop_after_one_batch(query):
+        while query.isActive and not finished_batches(output_dir):
+            time.sleep(0.02)
+        query.stop()
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StreamingQuery, "awaitTermination", stop_after_one_batch)
+        job(spark, data_dir, output_dir=output_dir)
+    assert_matches_sql(job(spark, data_dir, output_dir=output_dir), EXPECTED[job], data_dir)
+
+
 def test_a_single_file_is_replayed_whole_and_in_order_of_arrival(spark, tmp_path, warehouse):
     rows = [signal(day, loaded=f"2024-01-{day}") for day in (28, 10, 19, 11, 19, 27)]
     data_dir, batches = write_tables(tmp_path, emg_signals=rows), []
