@@ -15,22 +15,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from myolake.llm.corpus import text_bytes
+from myolake.llm.splitting import Splitter, byte_level_splitter
 from myolake.llm.tasks import Memo, light_batches, map_texts, once_per_worker
 from myolake.schemas import schema
 
-# The split pattern that belongs to the public 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 ID_BYTES = 4
 
-# Where white space follows anything else, one match of the pattern ends and the next begins.
-_BETWEEN_MATCHES = r"(?<=\S)\s"
-
 _LEAF_CHARS = 2**14
 _LEAF_BYTES = 4
 _LEAF_IDS = 2**14
@@ -41,21 +35,19 @@ Tokens = tuple[int, ...]
 class BytePairCodec:
     """Encodes and decodes one text at a time, by the tokens of a vocabulary and their ranks."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
+    def __init__(self, ranks: dict[bytes, int], splitter: Splitter):
+        self._ranks, self._splitter = ranks, splitter
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._table = pa.array([self._bytes.get(rank) for rank in range(max(self._bytes) + 1)])
-        self._find_matches = regex.compile(SPLIT_PATTERN).findall
-        self._find_cut = regex.compile(_BETWEEN_MATCHES).search
         self._matches = Memo(self._encode_match, 690_000)
         self._halves = Memo(self.encode_bytes, 340_000)
         self._holds = Memo(self._pair_holds, 170_000)
 
     def encode(self, text: str) -> bytes:
         """The packed ids of `text`. No merge crosses a match, so these halves join as they are."""
-        if len(text) > _LEAF_CHARS and (cut := self._find_cut(text, len(text) // 2)):
-            return self.encode(text[: cut.start()]) + self.encode(text[cut.start() :])
-        return b"".join(map(self._matches.__getitem__, self._find_matches(text)))
+        if len(text) > _LEAF_CHARS and (cut := self._splitter.next_cut(text, len(text) // 2)):
+            return self.encode(text[:cut]) + self.encode(text[cut:])
+        return b"".join(map(self._matches.__getitem__, self._splitter.matches(text)))
 
     def encode_bytes(self, data: bytes) -> Tokens:
         """The tokens that merging makes of `data`, found from those of its halves."""
@@ -134,7 +126,7 @@ class BytePairEncoding:
     def __init__(self, spark: SparkSession, rank_file: str):
         lines = filter(None, map(bytes.split, Path(rank_file).read_bytes().splitlines()))
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self._codec = once_per_worker(spark, BytePairCodec, ranks)
+        self._codec = once_per_worker(spark, BytePairCodec, ranks, byte_level_splitter())
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """The `doc_id` and `ids` of each `text`, without special tokens."""

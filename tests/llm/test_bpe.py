@@ -13,14 +13,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from myolake.llm import bpe, reports
-from myolake.llm.bpe import SPLIT_PATTERN, BytePairCodec, BytePairEncoding
+from myolake.llm.bpe import BytePairCodec, BytePairEncoding
 from myolake.llm.corpus import tokenizer_path
+from myolake.llm.splitting import SPLIT_PATTERN, byte_level_splitter
 from tests.llm.corpora import frame, numbered, texts_by_row, with_clashing_columns
 from tests.support import rows_of
 
-# Regex engines differ on code points that only their newest Unicode version has assigned.
-ASSIGNED = st.text(st.characters(exclude_categories=["Cn", "Cs"]))
-TEXTS = st.lists(st.sampled_from([*"aes' \n\t0=é语😀", "ing", "  "]) | ASSIGNED).map("".join)
+TEXTS = st.lists(st.sampled_from([*"aes' \n\t0=é语😀", "ing", "  "]) | st.text()).map("".join)
 
 
 def library(ranks: dict[bytes, int]) -> tiktoken.Encoding:
@@ -31,7 +30,7 @@ def library(ranks: dict[bytes, int]) -> tiktoken.Encoding:
 def both_encoders():
     lines = Path(tokenizer_path("byte_bpe_50k.tiktoken")).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return BytePairCodec(ranks), library(ranks)
+    return BytePairCodec(ranks, byte_level_splitter()), library(ranks)
 
 
 def test_digests_match_the_library(spark, corpus_dir, both_encoders):
@@ -55,13 +54,22 @@ def test_any_text_survives_the_smallest_leaves(both_encoders, text):
         assert codec.decode(ids) == text.encode()
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_character_is_classed_as_the_library_classes_it(both_encoders, plane):
+    codec, expected = both_encoders
+    codes = (code for code in range(plane << 16, (plane + 1) << 16) if not 0xD800 <= code < 0xE000)
+    # The apostrophe begins a match after a letter or number, and continues that of a symbol.
+    text = "".join(f"{chr(code)}'s " for code in codes)
+    assert np.array_equal(np.frombuffer(codec.encode(text), "<u4"), expected.encode_ordinary(text))
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.randoms(), st.text("ab", min_size=7, max_size=80), st.integers(0, 80))
 def test_joins_are_exact_at_any_seam_under_any_ranks(random, text, seam):
     merges = [bytes(t) for size in range(2, 7) for t in itertools.product(b"ab", repeat=size)]
     tokens = [bytes([byte]) for byte in range(256)] + random.sample(merges, 70)
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    codec, data = BytePairCodec(ranks), text.encode()
+    codec, data = BytePairCodec(ranks, byte_level_splitter()), text.encode()
     joined = codec.join(codec.encode_bytes(data[:seam]), codec.encode_bytes(data[seam:]))
     assert list(joined) == library(ranks).encode_ordinary(text)
 
