@@ -18,7 +18,9 @@ _FINDING = schema(rule=LONG, start=INT, end=INT)
 
 # One row for each time that a blob was scanned: the versions of the rules, and what they found.
 SCANS = TableSpec(
-    "secret_scans", schema(blob=BinaryType(), rules=ArrayType(LONG), findings=ArrayType(_FINDING))
+    "secret_scans",
+    schema(blob=BinaryType(), rules=ArrayType(LONG), findings=ArrayType(_FINDING)),
+    found_by=("blob",),
 )
 
 
@@ -26,7 +28,8 @@ class SecretLedger:
     """Remembers which blobs, known by their SHA-256, each version of each rule has scanned.
 
     It lives in `folder`, or in a new one under `spark.checkpoint.dir`, and holds places but no
-    secrets. A scan is recorded whole or not at all.
+    secrets. A scan is recorded whole or not at all. The records are divided by a hash of the blob,
+    so a few new versions are checked against a part of the ledger and not against all history.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -48,37 +51,39 @@ class SecretLedger:
         blobs = versions.select(F.struct(*names).alias("row"), whole_text())
         blobs = blobs.withColumn("blob", F.unhex(F.sha2("text", 256)))
         paths = materialize(blobs.drop("text"))
-        pending = materialize(self._pending(paths, rules))
+        pending = materialize(_pending(paths, self.scans.read_near(paths), rules))
         if not pending.isEmpty():
             self.scans.append(_scanned(blobs, pending, rules))
-        found = lookup_join(paths, self._spans(rules), ["blob"], "left")
+        found = lookup_join(paths, _spans(self.scans.read_near(paths), rules), ["blob"], "left")
         none = F.array().cast(found.schema["spans"].dataType)
         return found.select("row.*", F.coalesce("spans", none).alias("spans"))
 
-    def _pending(self, paths: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        """Each `blob` with the `rules` that have yet to see it."""
-        applied = F.flatten(F.collect_list("rules")).alias("done")
-        done = self.scans.read().groupBy("blob").agg(applied)
-        due = F.coalesce(F.array_except(_versions(rules), "done"), _versions(rules))
-        known = paths.select("blob").distinct().join(done, "blob", "left")
-        return known.select("blob", due.alias("rules")).where(F.size("rules") > 0)
-
-    def _spans(self, rules: Sequence[Rule]) -> DataFrame:
-        """The `spans` of each `blob` that has findings, by these versions of the rules alone."""
-        kinds = F.lit([rule.kind for rule in rules])
-
-        def sortable(finding: Column) -> Column:
-            number = F.array_position(_versions(rules), finding["rule"]).cast("int").alias("number")
-            return F.struct(finding["start"].alias("start"), number, finding["end"].alias("end"))
-
-        def span(found: Column) -> Column:
-            kind = F.element_at(kinds, found["number"]).alias("kind")
-            return F.struct(kind, found["start"].alias("start"), found["end"].alias("end"))
-
-        ordered = F.sort_array(F.transform(F.flatten(F.collect_list("findings")), sortable))
-        spans = F.transform(F.filter(ordered, lambda found: found["number"] > 0), span)
-        fruitful = self.scans.read().where(F.size("findings") > 0)
-        return fruitful.groupBy("blob").agg(spans.alias("spans"))
+
+def _pending(paths: DataFrame, scans: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each `blob` with the `rules` that have yet to see it."""
+    applied = F.flatten(F.collect_list("rules")).alias("done")
+    done = scans.groupBy("blob").agg(applied)
+    due = F.coalesce(F.array_except(_versions(rules), "done"), _versions(rules))
+    known = paths.select("blob").distinct().join(done, "blob", "left")
+    return known.select("blob", due.alias("rules")).where(F.size("rules") > 0)
+
+
+def _spans(scans: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The `spans` of each `blob` that has findings, by these versions of the rules alone."""
+    kinds = F.lit([rule.kind for rule in rules])
+
+    def sortable(finding: Column) -> Column:
+        number = F.array_position(_versions(rules), finding["rule"]).cast("int").alias("number")
+        return F.struct(finding["start"].alias("start"), number, finding["end"].alias("end"))
+
+    def span(found: Column) -> Column:
+        kind = F.element_at(kinds, found["number"]).alias("kind")
+        return F.struct(kind, found["start"].alias("start"), found["end"].alias("end"))
+
+    ordered = F.sort_array(F.transform(F.flatten(F.collect_list("findings")), sortable))
+    spans = F.transform(F.filter(ordered, lambda found: found["number"] > 0), span)
+    fruitful = scans.where(F.size("findings") > 0)
+    return fruitful.groupBy("blob").agg(spans.alias("spans"))
 
 
 def _scanned(blobs: DataFrame, pending: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -8,8 +8,10 @@ import re
 from collections import Counter
 from dataclasses import replace
 
+import pyarrow.parquet as pq
+
 from myolake.llm import reports
-from myolake.llm.secret_ledger import SecretLedger
+from myolake.llm.secret_ledger import SCANS, SecretLedger
 from myolake.llm.secret_rules import GENERIC_RULES
 from tests.llm.corpora import frame, numbered, texts_by_row, with_clashing_columns
 from tests.support import rows_of
@@ -79,3 +81,18 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path, without
     keener = (replace(GENERIC_RULES[0], shortest=8), *GENERIC_RULES[1:])
     assert scan(history, keener) == ([("a", 1), ("b", 2), ("c", 2), ("moved", 3)], 16)
     assert scan(history, GENERIC_RULES[1:]) == ([], 16)
+
+
+def test_one_version_is_checked_against_one_bucket_of_the_ledger(spark, tmp_path):
+    history = numbered(f"password=not-a-real-one-{n:03}" for n in range(200))
+    ledger = SecretLedger(spark, str(tmp_path))
+    expected = ledger.scan(frame(spark, history)).where("doc_id = 0").collect()
+
+    # Every other bucket is overwritten with made-up bytes, so reading any of them would fail.
+    blob = hashlib.sha256(history[0]["text"].encode()).digest()
+    files = list(tmp_path.rglob("*.parquet"))
+    others = [file for file in files if blob not in pq.ParquetFile(file).read()["blob"].to_pylist()]
+    assert len(others) == SCANS.buckets - 1
+    for file in others:
+        file.write_bytes(b"unreadable")
+    assert ledger.scan(frame(spark, history[:1])).collect() == expected
