@@ -36,10 +36,15 @@ def live_customers(versions: DataFrame) -> DataFrame:
     return without_deletes(current_versions(versions))
 
 
-def enrich_signals(signals: DataFrame, customers: DataFrame) -> DataFrame:
-    """The signals of `customers`, each with the customer's `PROFILE`."""
+def enrich_signals(
+    signals: DataFrame, customers: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
+    """The signals of `customers`, each with the customer's `PROFILE`.
+
+    `counts` are the signals' `key_counts` by user, if at hand.
+    """
     profiles = customers.select(F.col("id").alias("user_id"), *PROFILE)
-    return lookup_join(signals.select(*SIGNAL.names), profiles, ["user_id"], "inner")
+    return lookup_join(signals.select(*SIGNAL.names), profiles, ["user_id"], "inner", counts)
 
 
 def validity_periods(versions: DataFrame) -> DataFrame:

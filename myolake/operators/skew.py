@@ -24,20 +24,28 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """Join large, skewed `facts` to a `lookup` of any size that has few rows per key.
 
     `how` is `inner`, `left`, `semi` or `anti`. The lookup is computed and measured first. If it
     is within the session's broadcast limit, the facts are not shuffled at all; otherwise their
     hot keys are salted. Adaptive execution does neither here: it learns the size only after it
     has shuffled the facts, and it cannot split a join whose other side is an aggregation.
+
+    `counts` are the facts' `key_counts`, if at hand. Salting then needs no pass of its own.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A salted {how} join would repeat lookup rows.")
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    facts, lookup = salt_hot_keys(facts, lookup, keys)
+    facts, lookup = salt_hot_keys(facts, lookup, keys, counts)
     return facts.join(lookup, [*keys, SALT], how).drop(SALT)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from myolake.functions.times import utc_date
 from myolake.operators.csv_rows import check_signal_lines
 from myolake.operators.dimension import enrich_signals, without_deletes
+from myolake.operators.skew import key_counts
 from myolake.schemas import SIGNAL
 from myolake.session import materialize
 from myolake.sources.table import KeyedTable, Progress, Table
@@ -32,11 +33,14 @@ def append_enriched(
     """Append the signals of live customers with their profile as it is when each batch runs.
 
     Only the batch's senders are fetched, so the join grows with the batch, not with the dimension.
+    One count per sender serves both to fetch them and to find those who flood the batch.
     """
 
     def append(batch: DataFrame, progress: Progress) -> None:
-        senders = dimension.lookup(materialize(batch.selectExpr("user_id AS id").distinct()))
-        enriched.append(enrich_signals(batch, without_deletes(senders)), progress)
+        if not enriched.has_reached(progress):
+            counts = materialize(key_counts(batch, ["user_id"]))
+            senders = dimension.lookup(counts.selectExpr("user_id AS id"))
+            enriched.append(enrich_signals(batch, without_deletes(senders), counts), progress)
 
     enriched.create()
     return runner.for_each_batch(signals.select(*SIGNAL.names), append)

@@ -14,15 +14,23 @@ from myolake.operators.skew import (
     SALT,
     cluster_by,
     fits_broadcast,
+    key_counts,
     lookup_join,
     salt_hot_keys,
     sift,
     split_off_floods,
 )
 from myolake.plans import signals_sql
-from myolake.session import changed_setting
+from myolake.session import changed_setting, materialize
 from myolake.sources.inputs import read_table
-from tests.support import assert_matches_sql, physical_plan, rows_of, signal, write_tables
+from tests.support import (
+    assert_matches_sql,
+    physical_plan,
+    plan_tree,
+    rows_of,
+    signal,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -44,6 +52,12 @@ def test_a_salted_join_equals_a_plain_one(facts, lookup, how, without_broadcasts
     assert rows_of(joined) == rows_of(facts.join(lookup, "key", how))
 
 
+def test_a_salted_join_reads_counted_facts_only_once(facts, lookup, without_broadcasts):
+    joined = lookup_join(facts, lookup, ["key"], "left", materialize(key_counts(facts, ["key"])))
+    assert plan_tree(joined).count("Range") == 1
+    assert rows_of(joined) == rows_of(facts.join(lookup, "key", "left"))
+
+
 def test_a_small_lookup_spares_the_facts_a_shuffle(facts, lookup):
     joined = lookup_join(facts, lookup, ["key"], "left")
     assert "hashpartitioning" not in physical_plan(joined)
