@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from myolake.operators.csv_rows import check_customer_records, check_signal_lines, refused_files
 from myolake.operators.skew import lookup_join
 from myolake.session import materialize
-from myolake.sources.ledger import new_files
+from myolake.sources.ledger import FileLedger
 from myolake.sources.table import Progress, Table
 
 log = logging.getLogger(__name__)
@@ -20,22 +20,29 @@ def load_signal_files(lines: DataFrame, signals: Table, refused: Table, batches:
 
     Files that an earlier run loaded are skipped. Refused ones are tried again. The files are dealt
     into `batches` that are committed one by one, so that a failure loses only one batch's work.
+
+    A loaded file that has since gained or lost lines keeps the rows that were loaded. It is listed
+    as `changed_after_load`, with the number of lines by which it differs.
     """
-    checked = check_signal_lines(new_files(lines, signals))
-    _load_whole_files(checked, signals, refused, batches)
+    ledger = FileLedger(signals)
+    checked = check_signal_lines(ledger.new_files(lines))
+    _load_whole_files(checked, ledger.changed_files(lines), signals, refused, batches)
 
 
 def load_customer_files(records: DataFrame, customers: Table, refused: Table) -> None:
     """Append the CRM exports that have only valid records, and list the others in `refused`.
 
-    Files that an earlier run loaded are skipped, and an id that they hold refuses a new file.
+    Files that an earlier run loaded are skipped, and an id that they hold refuses a new file. One
+    that has since gained or lost records is listed as `changed_after_load`.
     """
-    checked = check_customer_records(new_files(records, customers))
+    ledger = FileLedger(customers)
+    checked = check_customer_records(ledger.new_files(records))
     if customers.exists():
         taken = customers.read().select("id", F.lit("id_repeated").alias("clash"))
         checked = lookup_join(checked, taken, ["id"], "left")
         checked = checked.withColumn("reason", F.coalesce("reason", "clash"))
-    _load_whole_files(checked, customers, refused)
+    changed = ledger.changed_files(records.where(F.col("record_no") != 1))
+    _load_whole_files(checked, changed, customers, refused)
 
 
 def append_daily_rows(
@@ -51,11 +58,16 @@ def append_daily_rows(
     daily.append(rows, progress)
 
 
-def _load_whole_files(checked: DataFrame, target: Table, refused: Table, batches: int = 1) -> None:
+def _load_whole_files(
+    checked: DataFrame, changed: DataFrame | None, target: Table, refused: Table, batches: int = 1
+) -> None:
     """Commit the files without any `reason`, each whole, after every row has been checked."""
     target.create()
     checked = materialize(checked.select(*target.spec.schema.names, "reason"))
-    refused.replace(refused_files(checked))
+    listed = refused_files(checked)
+    if changed is not None:
+        listed = listed.union(changed.withColumn("reasons", F.lit("changed_after_load")))
+    refused.replace(listed)
     accepted = lookup_join(checked, refused.read(), ["file_name"], "anti")
     for batch in range(batches):
         target.append(accepted.where(F.pmod(F.hash("file_name"), F.lit(batches)) == batch))

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from myolake.operators.ordering import with_running
 from myolake.session import materialize
-from myolake.sources.filesystem import Folder
+from myolake.sources.filesystem import Folder, file_stream
 
 _HANDOFF_FORMAT = {
     "header": True,
@@ -31,7 +31,7 @@ def read_signal_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_signal_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Like `read_signal_lines`, as a stream that picks up files as they land."""
-    return _named_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder))
+    return _named_lines(file_stream(spark, files_per_batch).text(folder))
 
 
 def read_customer_records(spark: SparkSession, folder: str) -> DataFrame:

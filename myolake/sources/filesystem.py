@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from myolake.session import changed_setting
 
@@ -28,6 +29,11 @@ def any_of(names: Sequence[str]) -> str:
     return f"{{{','.join(choices) or '_nothing'}}}"
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark ignores one dated over a week back."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def write_parquet(
     rows: DataFrame, path: str, divided_by: str | None = None, row_group_bytes: int = 128 * 2**20
 ) -> None:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from myolake.schemas import INPUT_TABLES
 from myolake.session import changed_setting, shuffle_width
-from myolake.sources.filesystem import Folder, any_of, literally, write_parquet
+from myolake.sources.filesystem import Folder, any_of, file_stream, literally, write_parquet
 from myolake.sources.inputs import InputTable, read_table
 from myolake.sources.table import Progress
 
@@ -106,9 +106,7 @@ class Delivery:
         files, size = Folder(self.spark, self.root).extent(*self.paths)
         affordable = files * _BATCH_BYTES_PER_TASK * shuffle_width(self.spark) // (size or 1)
         per_batch = max(1, min(math.ceil(files / _BATCHES), affordable))
-        # By default Spark would ignore a file that turns up with a date more than a week old.
-        reader = self.spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
-        reader = reader.schema(self.columns).options(**self.options)
+        reader = file_stream(self.spark, per_batch).schema(self.columns).options(**self.options)
         return reader.parquet(f"{self.root}/{any_of(self.paths)}").select(self.columns.names)
 
 

@@ -1,24 +1,49 @@
-"""The landed files that a stored table has not loaded yet."""
+"""The landed files that a stored table has not loaded yet, and those that changed after loading."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from myolake.operators.skew import lookup_join
-from myolake.schemas import TEXT, schema
+from myolake.schemas import LONG, TEXT, schema
 from myolake.sources.table import Progress, Table, TableSpec
 
-_LEDGER = TableSpec("ledger", schema(file_name=TEXT))
+_LEDGER = TableSpec("ledger", schema(file_name=TEXT, loaded_rows=LONG))
 
 
-def new_files(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows whose `file_name` has not been loaded into `table`.
+class FileLedger:
+    """The name and number of rows of each file that `table` holds at this moment.
 
-    A ledger of the names catches up with the table first. It is derived from committed rows, so
-    no failure can make the two disagree, and a load reads the last load's names, not the table's.
+    The ledger is derived from committed rows, so no failure can make the two disagree, and to
+    catch up it reads the last load's names, not the table's.
     """
-    if not (table.exists() and table.folders()):
-        return rows
+
+    def __init__(self, table: Table):
+        self._files = _caught_up(table) if table.exists() and table.folders() else None
+
+    def new_files(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `file_name` has not been loaded."""
+        if self._files is None:
+            return rows
+        names = self._files.select("file_name")
+        return lookup_join(rows, names, ["file_name"], "anti").select(*rows.columns)
+
+    def changed_files(self, rows: DataFrame) -> DataFrame | None:
+        """Each loaded file that now has another number of `rows`, with the `difference`.
+
+        This is none if no file has been loaded.
+        """
+        if self._files is None:
+            return None
+        both = rows.groupBy("file_name").count().join(self._files, "file_name")
+        compared = both.selectExpr("file_name", "abs(count - loaded_rows) AS difference")
+        return compared.where("difference > 0").distinct()
+
+
+def _caught_up(table: Table) -> DataFrame:
+    """The ledger's rows. A file is listed again each time that compaction rewrites its rows."""
     ledger = Table(table.spark, f"{table.path}/{_LEDGER.name}", _LEDGER)
     added, commit_number = table.read_after(ledger.position("commits") or 0)
-    ledger.append(added.select("file_name").distinct(), Progress("commits", commit_number))
+    files = added.groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
+    ledger.append(files, Progress("commits", commit_number))
     ledger.compact()
-    return lookup_join(rows, ledger.read(), ["file_name"], "anti").select(*rows.columns)
+    return ledger.read()

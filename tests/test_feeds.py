@@ -4,6 +4,7 @@ The customers, the damaged lines and the connection settings are made up for the
 """
 
 import json
+import os
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from myolake import cli, feeds
 from myolake.plans import bucket, customers, days, loads, marts, reports
 from myolake.sources.catalog import list_tables
 from myolake.sources.inputs import read_table
+from myolake.sources.table import discover_table
 from tests.support import arrow_table, at, customer, day, frame, rows_of, write_tables
 
 HEADER = "id,name,email,age,gender,country,address,phone\n"
@@ -77,6 +79,39 @@ def test_files_of_one_name_in_two_folders_each_load_once(spark, inputs, landing)
     assert rows_of(read_table(spark, inputs, "emg_signals"), "user_id") == [(1,), (2,)]
 
 
+def test_a_watched_file_is_loaded_however_old_its_date_is(spark, inputs, landing):
+    (landing / "recent.csv").write_text(line(1))
+    feeds.watch_uploads(spark, inputs, str(landing))
+    (landing / "restored.csv").write_text(line(2))
+    os.utime(landing / "restored.csv", (at("2024-01-15").timestamp(),) * 2)
+    feeds.watch_uploads(spark, inputs, str(landing))
+    assert rows_of(read_table(spark, inputs, "emg_signals"), "user_id") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize(
+    ("feed", "table", "start", "record"),
+    [
+        (feeds.load_uploads, "emg_signals", "", line),
+        (feeds.load_crm_exports, "crm_customers", HEADER, "{},Ann,,,,,,\n".format),
+    ],
+    ids=["uploads", "exports"],
+)
+def test_a_file_that_grows_after_its_load_is_reported(
+    spark, inputs, landing, feed, table, start, record
+):
+    (landing / "grows.csv").write_text(start + record(1))
+    (landing / "stays.csv").write_text(start + record(2) + record(3))
+    assert rows_of(feed(spark, inputs, str(landing))) == []
+
+    (landing / "grows.csv").write_text(start + record(1) + record(4) + record(5))
+    (landing / "new.csv").write_text(start + record(6))
+    for _ in range(2):
+        refused = feed(spark, inputs, str(landing))
+        assert rows_of(refused) == [(f"file:{landing}/grows.csv", 2, "changed_after_load")]
+        assert read_table(spark, inputs, table).count() == 4
+        discover_table(spark, f"{inputs}/{table}").compact()
+
+
 def test_the_topic_is_read_once_with_the_given_settings(spark, inputs, landing, monkeypatch):
     payloads = [b'{"id": 1, "seq": 1, "name": "Ann"}\n{"id": 1', b'{"id": 1, "seq": 2, "op": "d"}']
     times = [at("2024-01-30")] * 2

@@ -13,7 +13,7 @@ from myolake.schemas import DATE, LONG, TEXT, TIME, schema
 from myolake.session import changed_setting
 from myolake.sources import table as table_module
 from myolake.sources.filesystem import Folder
-from myolake.sources.ledger import new_files
+from myolake.sources.ledger import FileLedger
 from myolake.sources.table import Progress, TableSpec
 from tests.support import physical_plan, rows_of
 
@@ -188,9 +188,9 @@ def test_loaded_files_are_known_without_rereading_earlier_loads(spark, warehouse
 
     table = warehouse.table(TableSpec("loaded", schema(file_name=TEXT)))
     table.append(files("a", "a"))
-    assert rows_of(new_files(files("a", "b"), table)) == [("b",)]
+    assert rows_of(FileLedger(table).new_files(files("a", "b"))) == [("b",)]
     table.replace(files("b"))
-    assert rows_of(new_files(files("a", "b", "c"), table)) == [("c",)]
+    assert rows_of(FileLedger(table).new_files(files("a", "b", "c"))) == [("c",)]
 
 
 def test_reading_by_day_finds_rows_without_a_date_too(spark, warehouse):
