@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from myolake.functions.times import UNSET_CLOCK, floor_time, micros, micros_between
+from myolake.operators.skew import deal_by_size
 from myolake.operators.usage import dated_signals
 from myolake.session import materialize
 
@@ -32,6 +33,10 @@ _TREND_CAUTION = 3.0
 # Scores below this still order the devices, but name no fault.
 _SUSPICIOUS = 0.05
 
+# A task holds its rows in several sorts and hash tables at once, so its memory is many times the
+# compressed bytes by which Spark would size it.
+_SIGNALS_PER_TASK = 300_000
+
 
 def rank_devices(signals: DataFrame) -> DataFrame:
     """Every device with scores from 0 to 1 for three faults, and its rank by the highest of them.
@@ -99,12 +104,15 @@ def clock_faults(signals: DataFrame, tolerance: timedelta) -> DataFrame:
 def _slots(signals: DataFrame) -> DataFrame:
     """One row per device, muscle and half hour, with the number of readings `at_highest`."""
     amplitude, keys = F.col("signal_amplitude"), [*DEVICE, "muscle_group", "signal_date", "slot"]
-    values = (
+    measured = (
         dated_signals(signals)
         .dropna(subset=["prosthesis_type", "signal_amplitude"])
         .withColumn("slot", floor_time("signal_time", _SLOT))
-        .groupBy(*keys, amplitude)
-        .agg(F.count("*").alias("signal_count"), F.count_distinct("signal_time").alias("readings"))
+        .select(*keys, amplitude, "signal_time")
+    )
+    dealt, tasks = deal_by_size(measured, keys, _SIGNALS_PER_TASK)
+    values = dealt.groupBy(*keys, amplitude).agg(
+        F.sum("copies").alias("signal_count"), F.count_distinct("signal_time").alias("readings")
     )
     slots = values.groupBy(*keys).agg(
         *(F.sum(name).alias(name) for name in ("signal_count", "readings")),
@@ -114,7 +122,7 @@ def _slots(signals: DataFrame) -> DataFrame:
         F.avg(F.log(amplitude)).alias("level"),
     )
     # The calendar now bounds a device's rows, and this one shuffle serves all further steps.
-    return slots.repartition(*DEVICE)
+    return slots.repartition(tasks, *DEVICE)
 
 
 def _with_flatness(slots: DataFrame) -> DataFrame:

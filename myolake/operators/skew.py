@@ -1,5 +1,6 @@
 """Joins and sorts that shuffle little, and stay even when one key holds many of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,9 @@ SALT = "_salt"
 # A hot key is cut into slices of at most a quarter of an average task's rows.
 _SLICES_PER_TASK = 4
 
+# Keys too many to count are hashed into lots, each far smaller than a slice unless a key is hot.
+_LOTS_PER_TASK = 16 * _SLICES_PER_TASK
+
 # What a row of two longs takes in a broadcast table.
 _WORD_BYTES = 32
 
@@ -107,6 +111,23 @@ def split_off_floods(
     return ordinary, floods.agg(F.count("*").alias("copies"))
 
 
+def deal_by_size(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> tuple[DataFrame, int]:
+    """`rows` with `copies`, dealt by `keys` to tasks of about `rows_per_task`, and their number.
+
+    This prepares aggregations whose groups are nearly as many as the rows. Left to itself, Spark
+    would hold the groups of a whole file split in memory before it shuffles them. Here only
+    floods are counted up beforehand, so that their copies do not all travel to one task.
+    """
+    spark = rows.sparkSession
+    lot = F.pmod(F.xxhash64(*keys), F.lit(_LOTS_PER_TASK * shuffle_width(spark)))
+    in_lots = rows.withColumn("_lot", lot)
+    counts = materialize(key_counts(in_lots, ["_lot"]))
+    total = counts.agg(F.sum("key_rows")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_task))
+    ordinary, floods = split_off_floods(in_lots, ["_lot"], counts)
+    return ordinary.unionByName(floods).drop("_lot").repartition(tasks, *keys), tasks
+
+
 def salt_hot_keys(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:

@@ -6,13 +6,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from myolake.operators import components
+from myolake.operators import components, sensors
 from myolake.operators.components import connect_by_keys
 from myolake.operators.muscles import numbered_activations
 from myolake.operators.sessions import session_pieces, sessionize
 from myolake.operators.skew import (
     SALT,
     cluster_by,
+    deal_by_size,
     fits_broadcast,
     key_counts,
     lookup_join,
@@ -103,6 +104,21 @@ def test_only_the_rows_of_hot_keys_are_counted_and_none_is_lost(facts):
     assert rows_of(ordinary) == [(key, 1) for key in range(2, 6000, 3)]
 
 
+def test_dealing_by_size_counts_floods_up_and_keeps_other_copies_together(facts):
+    rows = facts.selectExpr("key DIV 6 AS key")
+    dealt, tasks = deal_by_size(rows, ["key"], 300)
+    placed = dealt.withColumn("task", F.spark_partition_id())
+    assert dealt.rdd.getNumPartitions() == tasks >= 20
+    assert max(rows_of(placed.groupBy("task").count(), "count")) < (300,)
+    gathered = placed.groupBy("task", "key").sum("copies").drop("task")
+    assert rows_of(gathered) == rows_of(rows.groupBy("key").count())
+
+
+def test_dealing_no_rows_gives_none(facts):
+    dealt, tasks = deal_by_size(facts.where("id < 0"), ["key"], 300)
+    assert dealt.isEmpty() and tasks > 0
+
+
 def test_clustering_parts_even_exact_copies(spark, facts):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
@@ -152,3 +168,19 @@ def test_long_chains_and_a_hub_are_connected_exactly(spark, monkeypatch, edges_p
     expected = {member: min(chain) for chain in chains for member in chain}
     expected |= dict.fromkeys(hub, 1000)
     assert rows_of(groups) == sorted(expected.items())
+
+
+@pytest.mark.parametrize("devices", [800, 2400])
+def test_more_devices_are_ranked_by_more_tasks_not_by_larger_ones(spark, monkeypatch, devices):
+    monkeypatch.setattr(sensors, "_SIGNALS_PER_TASK", 1000)
+    signals = spark.range(10 * devices).selectExpr(
+        "id DIV 10 AS user_id",
+        "IF(id % 20 < 10, 'hand', 'thigh') AS prosthesis_type",
+        "IF(id % 2 = 0, 'Biceps', NULL) AS muscle_group",
+        "CAST(1 + id % 7 AS DECIMAL(5, 2)) AS signal_amplitude",
+        "timestamp_seconds(3600 * (1 + id % 10)) AS signal_time",
+    )
+    ranked = sensors.rank_devices(signals)
+    by_task = ranked.groupBy(F.spark_partition_id()).agg(F.sum("signal_count").alias("signals"))
+    assert rows_of(by_task, "signals")[-1] < (1500,)
+    assert rows_of(ranked, "user_id", "signal_count") == [(user, 10) for user in range(devices)]
